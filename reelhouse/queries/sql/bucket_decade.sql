@@ -1,0 +1 @@
+SELECT src_order, release_year, decade FROM titled_movies

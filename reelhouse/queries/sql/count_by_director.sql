@@ -1,0 +1 @@
+SELECT director, count(*) AS movie_count FROM label_unknown GROUP BY ALL

@@ -1,0 +1 @@
+SELECT src_order, title, release_year FROM titled_movies

@@ -1,0 +1 @@
+SELECT genre_id, name FROM extend_genres

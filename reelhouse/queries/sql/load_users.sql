@@ -1,0 +1 @@
+SELECT DISTINCT user_id FROM load_ratings

@@ -1,0 +1 @@
+SELECT src_order, title, lookup_title FROM titled_movies

@@ -1,0 +1 @@
+SELECT src_order, release_year, decade, lookup_title FROM titled_movies

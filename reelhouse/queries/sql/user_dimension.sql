@@ -1,0 +1 @@
+SELECT user_id FROM extend_users

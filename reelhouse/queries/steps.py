@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from reelhouse.operators import audit, enrichment, genres, movies, ratings
 from reelhouse.operators.keyed import absent_from, union_all
 from reelhouse.plans.export import CleanedExport, Export
 from reelhouse.schemas import METADATA_COLUMNS, MOVIE_GENRES, STORED_TABLES, USERS
-from reelhouse.session import run_together
 from reelhouse.sources.dataset import Dataset
 
 
@@ -169,9 +166,7 @@ def reject_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the five stored tables into a new store in one publication; return the rows read back from each."""
     data = Dataset(spark, data_dir)
-    draft = data.working_store().draft()
-    run_together(spark, [partial(draft.replace, name, rows) for name, rows in data.stored_tables().items()])
-    copy = draft.publish()
+    copy = data.working_store().replace_all(data.stored_tables())
     return union_all(
         copy.read(name).select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in STORED_TABLES

@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelhouse.operators.keyed import last_per_key
+from reelhouse.session import run_together
 from reelhouse.sources import files
 
 # A table that grows by small writes has this many folders of equal rank folded into one of the next rank.
@@ -73,10 +75,13 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish `rows` as one table in place of any earlier one, and return them as written."""
+        return self.replace_all({name: rows}).read(name)
+
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> Snapshot:
+        """Write several tables side by side and publish them together. Other tables stay as they are."""
         draft = self.draft()
-        written = draft.replace(name, rows)
-        draft.publish()
-        return written
+        run_together(self.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
+        return draft.publish()
 
     def manifest_path(self, version: int) -> str:
         return files.join(self.root, "versions", f"{version:010d}.json")

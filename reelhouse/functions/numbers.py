@@ -1,7 +1,7 @@
 """Reading numbers from dirty text, and the arithmetic that the reports share.
 
-Text is matched against a pattern before it is cast. That keeps out the extra spellings that a cast accepts,
-such as "NaN" or "1d", and spares Spark an exception for every unreadable cell.
+Text is matched against a pattern before it is cast. That keeps out the extra spellings that a cast accepts, such as
+"NaN" or "1d", and spares Spark an exception for every unreadable cell.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import ColumnOrName, trim
+from reelhouse.functions.text import ColumnOrName
 
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -17,28 +17,32 @@ _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 REPORT_DECIMALS = 3
 
 
-def _matching(text: ColumnOrName, pattern: str) -> Column:
-    """The first group of `pattern` if it matches the whole text but for padding, else null."""
-    return F.nullif(F.regexp_extract(text, rf"(?U)\A\s*+{pattern}\s*+\z", 1), F.lit(""))
+def _matches(text: ColumnOrName, pattern: str) -> Column:
+    """An array with the pattern's first group if it matches the whole text but for padding, else an empty one.
+
+    Going through an array names the text only once. A `when` or `nullif` would run the pattern twice.
+    """
+    return F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+{pattern}\s*+\z"), 1)
 
 
 def to_integer(text: ColumnOrName, kind: str = "bigint") -> Column:
     """Optionally signed ASCII digits as an integer of the given type; null for all else and on overflow."""
-    return _matching(text, f"({_INTEGER})").try_cast(kind)
+    return F.get(_matches(text, f"({_INTEGER})"), 0).try_cast(kind)
 
 
 def to_finite_double(text: ColumnOrName) -> Column:
     """A decimal number, with or without an exponent; null for all else and on overflow."""
-    value = _matching(text, f"({_DECIMAL}(?:[eE]{_INTEGER})?)").cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    values = _matches(text, f"({_DECIMAL}(?:[eE]{_INTEGER})?)").cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(values, float("inf")), float("-inf")), 0)
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
     """A decimal number cut toward zero, if that fits 64 bits. No digit is lost to floating point."""
-    # Eighteen decimals are all that the cast keeps. Dropping the rest first stops it from rounding up.
-    shortened = F.regexp_replace(trim(text), r"(\.[0-9]{18})[0-9]++\z", "$1")
-    exact = _matching(shortened, rf"({_DECIMAL}(?:[eE][+-]?[0-9]{{1,3}})?)").try_cast("decimal(38,18)")
-    return F.coalesce(to_integer(text), exact.try_cast("bigint"))
+    before_point = F.get(_matches(text, rf"({_INTEGER})(?:\.[0-9]*+)?"), 0)
+    # The cast keeps nineteen decimals. Dropping the rest first stops it from rounding up.
+    shortened = F.regexp_replace(text, r"(\.[0-9]{19})[0-9]++(?![eE])", "$1")
+    any_form = F.get(_matches(shortened, rf"({_DECIMAL}(?:[eE][+-]?0*[0-9]{{1,3}})?)"), 0).try_cast("decimal(38,19)")
+    return F.coalesce(before_point.try_cast("bigint"), any_form.try_cast("bigint"))
 
 
 def box_office_dollars(text: ColumnOrName) -> Column:
@@ -48,7 +52,7 @@ def box_office_dollars(text: ColumnOrName) -> Column:
 
 def runtime_minutes(text: ColumnOrName) -> Column:
     """Minutes from text such as "81 min" or "81"."""
-    return to_integer(F.regexp_replace(trim(text), r"(?i) min\z", ""), "int")
+    return F.get(_matches(text, rf"({_INTEGER})(?:\s* [mM][iI][nN])?"), 0).try_cast("int")
 
 
 def is_number(value: ColumnOrName) -> Column:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# The characters with Unicode's White_Space property. Spark's own trim removes only the plain blank.
+# The characters with Unicode's White_Space property, which patterns match as (?U)\s.
+# Spark's own trim removes only the plain blank.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -28,9 +29,18 @@ def trim(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def is_blank(text: ColumnOrName) -> Column:
+    """Whether the text is empty or all white space."""
+    return F.rlike(text, F.lit(r"(?U)\A\s*+\z"))
+
+
+def null_if_empty(text: ColumnOrName) -> Column:
+    return F.nullif(text, F.lit(""))
+
+
 def is_blank_or(text: ColumnOrName, stand_in: str) -> Column:
     """Whether the trimmed text is empty, or is `stand_in` in any case."""
-    return F.rlike(text, F.lit(rf"\A[{WHITE_SPACE}]*+(?i:\Q{stand_in}\E)?[{WHITE_SPACE}]*+\z"))
+    return F.rlike(text, F.lit(rf"\A(?U:\s*+)(?i:\Q{stand_in}\E)?(?U:\s*+)\z"))
 
 
 def null_if_unavailable(text: Column) -> Column:

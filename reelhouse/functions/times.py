@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import ColumnOrName
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
 
 # The greatest number of seconds, either side of 1970, that a 64-bit nanosecond timestamp can hold.
 MAX_EPOCH_SECONDS = 9_223_372_036

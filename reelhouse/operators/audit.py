@@ -2,51 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import genre_names
 from reelhouse.operators import enrichment, movies, ratings
 from reelhouse.operators.keyed import union_all
-from reelhouse.schemas import REJECTS
+from reelhouse.schemas import REJECTS, SUMMARY
+
+INVALID_RATING = "invalid_rating"
+ORPHAN_RATING = "orphan_rating"
+
+
+class _Event(NamedTuple):
+    """How a verdict or an outcome is logged. `detail` is an SQL expression over the logged row."""
+
+    level: str
+    reason: str
+    detail: str
+
 
-# For each verdict or outcome that is logged: its level, its reason and an SQL expression for its detail.
-# A detail points to a reply by id and never quotes it, because error texts can echo the caller's credentials.
 _MOVIE_EVENTS = {
-    movies.INVALID: ("ERROR", "invalid_movie", "IF(movie_id IS NULL, 'no movie id', 'no title')"),
-    movies.DUPLICATE: ("SKIP", "duplicate_movie", "concat('same title and year as row ', first_order)"),
+    movies.INVALID: _Event("ERROR", "invalid_movie", "IF(movie_id IS NULL, 'no movie id', 'no title')"),
+    movies.DUPLICATE: _Event("SKIP", "duplicate_movie", "concat('same title and year as row ', first_order)"),
 }
+# A detail points to a reply by id and never quotes it, because error texts can echo the caller's credentials.
 _LOOKUP_EVENTS = {
-    enrichment.HTTP_ERROR: ("WARN", "lookup_http", "concat('reply ', reply_id, ' has status ', status)"),
-    enrichment.MISS: ("WARN", "lookup_miss", "concat('reply ', reply_id, ' names no film')"),
-    enrichment.EXCEPTION: (
+    enrichment.HTTP_ERROR: _Event("WARN", "lookup_http", "concat('reply ', reply_id, ' has status ', status)"),
+    enrichment.MISS: _Event("WARN", "lookup_miss", "concat('reply ', reply_id, ' names no film')"),
+    enrichment.EXCEPTION: _Event(
         "ERROR",
         "lookup_exception",
         "concat('reply ', reply_id, IF(status IS NULL, ' failed in transport', ' is no JSON object'))",
     ),
-    enrichment.NO_REPLY: ("ERROR", "lookup_exception", "'the request has no reply'"),
+    enrichment.NO_REPLY: _Event("ERROR", "lookup_exception", "'the request has no reply'"),
 }
 _RATING_EVENTS = {
-    ratings.MISSING_ID: ("ERROR", "invalid_rating", "IF(user_id IS NULL, 'no user id', 'no movie id')"),
-    ratings.ORPHAN: ("SKIP", "orphan_rating", "'the movie is not known'"),
-    ratings.MISSING_VALUE: ("ERROR", "invalid_rating", "'the rating is missing or not a number'"),
+    ratings.MISSING_ID: _Event("ERROR", INVALID_RATING, "IF(user_id IS NULL, 'no user id', 'no movie id')"),
+    ratings.ORPHAN: _Event("SKIP", ORPHAN_RATING, "'the movie is not known'"),
+    ratings.MISSING_VALUE: _Event("ERROR", INVALID_RATING, "'the rating is missing or not a number'"),
 }
 
-COUNTERS = [
-    "movies_total",
-    "movies_ok",
-    "movies_err",
-    "genre_links_ok",
-    "genre_links_err",
-    "ratings_total",
-    "ratings_ok",
-    "ratings_err",
-    "users_ok",
-    "users_err",
-]
-
-
-def _log(rows: DataFrame, source: str, column: str, events: dict[str, tuple[str, str, str]]) -> DataFrame:
+
+def _log(rows: DataFrame, source: str, column: str, events: dict[str, _Event]) -> DataFrame:
+    """A log entry for each row whose `column` holds one of the values in `events`."""
     cases = " ".join(
         f"WHEN '{value}' THEN named_struct('level', '{level}', 'reason', '{reason}', 'detail', {detail})"
         for value, (level, reason, detail) in events.items()
@@ -74,30 +75,34 @@ def rating_rejects(judged_ratings: DataFrame) -> DataFrame:
     return _log(judged_ratings, "ratings", "verdict", _RATING_EVENTS)
 
 
-def _count_of(*verdicts: str) -> Column:
-    return F.count_if(F.col("verdict").isin(*verdicts))
-
-
-def load_summary(judged_movies: DataFrame, judged_ratings: DataFrame) -> DataFrame:
+def load_summary(judged_movies: DataFrame, raw_ratings: DataFrame, rejects: DataFrame) -> DataFrame:
     """One row of counters. They count attempts, not the rows that end up in the tables.
 
-    A duplicate movie is neither ok nor an error, a genre repeated in a list counts twice, and an overwritten
-    rating still counts as ok. `users_ok` counts every rating of a known movie, with or without a value. Links
-    and users are written in bulk and cannot fail one by one, so their error counters are always 0.
+    A duplicate movie is neither ok nor an error, a genre repeated in a list counts twice, and an overwritten rating
+    still counts as ok. `users_ok` counts every rating of a known movie, with or without a value. Links and users are
+    written in bulk and cannot fail one by one, so their error counters are always 0.
+
+    The rating counters come from the reject log and a bare row count, so the ratings are not judged a second time.
     """
-    links = F.when(F.col("verdict") == movies.SURVIVOR, F.size(genre_names("genres")))
+    survives = F.col("verdict") == movies.SURVIVOR
     of_movies = judged_movies.agg(
         F.count("*").alias("movies_total"),
-        _count_of(movies.SURVIVOR).alias("movies_ok"),
-        _count_of(movies.INVALID).alias("movies_err"),
-        F.sum(links).alias("genre_links_ok"),
-        F.lit(0).alias("genre_links_err"),
+        F.count_if(survives).alias("movies_ok"),
+        F.count_if(F.col("verdict") == movies.INVALID).alias("movies_err"),
+        F.sum(F.when(survives, F.size(genre_names("genres")))).alias("genre_links_ok"),
+    )
+    of_rejects = rejects.where(F.col("source") == "ratings").agg(
+        F.count("*").alias("ratings_err"),
+        F.count_if(~ratings.has_ids() | (F.col("reason") == ORPHAN_RATING)).alias("unplaced"),
     )
-    of_ratings = judged_ratings.agg(
-        F.count("*").alias("ratings_total"),
-        _count_of(ratings.ACCEPTED).alias("ratings_ok"),
-        _count_of(*_RATING_EVENTS).alias("ratings_err"),
-        _count_of(ratings.ACCEPTED, ratings.MISSING_VALUE).alias("users_ok"),
-        F.lit(0).alias("users_err"),
+    counts = union_all([of_movies, raw_ratings.agg(F.count("*").alias("ratings_total")), of_rejects])
+    totals = counts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns))
+    return SUMMARY.conform(
+        totals.selectExpr(
+            "*",
+            "ratings_total - ratings_err AS ratings_ok",
+            "ratings_total - unplaced AS users_ok",
+            "0 AS genre_links_err",
+            "0 AS users_err",
+        )
     )
-    return union_all([of_movies, of_ratings]).selectExpr(*(f"coalesce(sum({c}), 0) AS {c}" for c in COUNTERS))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from reelhouse.functions.numbers import is_number
 from reelhouse.functions.times import iso_time
 from reelhouse.operators.keyed import last_per_key
-from reelhouse.operators.skew import lookup_join
+from reelhouse.operators.skew import fits_broadcast, lookup_join
 from reelhouse.schemas import RATINGS
+from reelhouse.workspace import materialize
 
 ACCEPTED = "accepted"
 MISSING_ID = "missing_id"
@@ -29,16 +30,19 @@ def is_complete() -> Column:
     return has_ids() & is_number("rating")
 
 
-def judge_ratings(raw_ratings: DataFrame, routes: DataFrame) -> DataFrame:
-    """Every raw row with its `verdict` and the `target_id` of its movie; see `movies.rating_routes`."""
+def judge_ratings(raw_ratings: DataFrame, routes: DataFrame, *, reused: bool = False) -> DataFrame:
+    """Every raw row with its `verdict` and the `target_id` of its movie; see `movies.rating_routes`.
+
+    A result that will be `reused` is written down if the join takes a shuffle. A broadcast join is cheaper to repeat.
+    """
     verdict = (
         F.when(~has_ids(), MISSING_ID)
         .when(F.isnull("target_id"), ORPHAN)
         .when(~is_number("rating"), MISSING_VALUE)
         .otherwise(ACCEPTED)
     )
-    routed = lookup_join(raw_ratings, routes, "movie_id", "left", spread_by="src_order")
-    return routed.withColumn("verdict", verdict)
+    judged = lookup_join(raw_ratings, routes, "movie_id", "left", spread_by="src_order").withColumn("verdict", verdict)
+    return materialize(judged, "judged-ratings") if reused and not fits_broadcast(routes) else judged
 
 
 def accepted(judged: DataFrame) -> DataFrame:

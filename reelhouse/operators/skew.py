@@ -67,9 +67,12 @@ class Spread:
         """The number of pieces for a row's key; 1 unless it is hot."""
         if self.is_even:
             return F.lit(1)
-        entries = ", ".join(f"{slot}L, {count}" for slot, count in self.pieces_by_slot.items())
-        slot = F.pmod(F.xxhash64(*self.key), self.slots)
-        return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), slot), F.lit(1))
+        hottest_first = sorted(self.pieces_by_slot, key=self.pieces_by_slot.get, reverse=True)
+        slot = f"pmod(xxhash64({', '.join(self.key)}), {self.slots})"
+        hot_slots = ", ".join(f"{number}L" for number in hottest_first)
+        entries = ", ".join(f"{number}L, {self.pieces_by_slot[number]}" for number in hottest_first)
+        # Spark searches a map entry by entry but hashes an IN list, so cold rows are kept away from the map.
+        return F.expr(f"IF({slot} IN ({hot_slots}), map({entries})[{slot}], 1)")
 
     def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
         """Send each row to one piece of its key. The choice is a hash, so a retried task repeats it."""

@@ -1,4 +1,4 @@
-"""The full refresh from folders of CSV files."""
+"""The full refresh from CSV files."""
 
 from __future__ import annotations
 
@@ -7,62 +7,59 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import movies, ratings
 from reelhouse.plans.export import CleanedExport, Export, Responses
-from reelhouse.plans.full_load import write_load
+from reelhouse.plans.full_load import FullLoad, LoadOptions
 from reelhouse.session import run_together
 from reelhouse.sources import csv_files
 from reelhouse.sources.store import Snapshot, Store
-from reelhouse.workspace import materialize
+from reelhouse.workspace import scratch_scope
 
 REJECTED_LINES = "rejected_lines"
 
 
+def load_csv(
+    spark: SparkSession,
+    movie_folder: str,
+    rating_folder: str,
+    output: str,
+    responses: Responses | None = None,
+    options: LoadOptions = LoadOptions(),
+) -> Snapshot:
+    """Load CSV files, or folders of them, into the store at `output`, as `full_load.load_export` does.
+
+    File names, then line numbers, decide which of two rows is the earlier. Lines that are not loaded are kept in the
+    table `rejected_lines`, so that whoever made the files can find and mend them.
+    """
+    draft = Store(spark, output).draft()
+    with scratch_scope(spark):
+        load = FullLoad(read_csv_export(spark, movie_folder, rating_folder, responses), draft, options)
+        run_together(spark, [load.write, lambda: draft.replace(REJECTED_LINES, rejected_lines(load.cleaned))])
+    return draft.publish()
+
+
 def read_csv_export(
     spark: SparkSession, movie_folder: str, rating_folder: str, responses: Responses | None = None
 ) -> Export:
-    """Scan both folders into an export. The typed rows are written down, so each line is parsed only once."""
+    """Scan both folders into an export, for a full or an incremental load."""
     raw_movies, raw_ratings = run_together(
         spark,
-        [
-            lambda: materialize(csv_files.scan_movies(spark, movie_folder), "csv-movies"),
-            lambda: materialize(csv_files.scan_ratings(spark, rating_folder), "csv-ratings"),
-        ],
+        [lambda: csv_files.scan_movies(spark, movie_folder), lambda: csv_files.scan_ratings(spark, rating_folder)],
     )
     return Export(raw_movies, raw_ratings, responses)
 
 
 def malformed_lines(scanned: DataFrame) -> DataFrame:
-    """The lines of a scan that could not be split into cells, with their file and their text."""
-    return scanned.where("malformed").select("src_order", "file_name", "line_text")
+    """The lines of a scan that could not be split into cells, with their place and their text."""
+    return scanned.where("malformed").select("src_order", "file_name", "line_no", "line_text")
 
 
 def rejected_lines(cleaned: CleanedExport) -> DataFrame:
-    """Every line of a CSV export that is not loaded, with its file, its text and the reason."""
+    """Every line of a CSV export that is not loaded, with its place, its text and the reason."""
 
-    def of(judged: DataFrame, source: str, loaded: str) -> DataFrame:
+    def not_loaded(judged: DataFrame, source: str, loaded: str) -> DataFrame:
         reason = F.when(F.col("malformed"), "malformed_line").otherwise(F.col("verdict"))
         return judged.where(F.col("verdict") != loaded).select(
-            F.lit(source).alias("source"), "src_order", "file_name", "line_text", reason.alias("reason")
+            F.lit(source).alias("source"), "src_order", "file_name", "line_no", "line_text", reason.alias("reason")
         )
 
-    return of(cleaned.judged_movies, "movies", movies.SURVIVOR).unionByName(
-        of(cleaned.judged_ratings(), "ratings", ratings.ACCEPTED)
-    )
-
-
-def load_csv(
-    spark: SparkSession,
-    movie_folder: str,
-    rating_folder: str,
-    output: str,
-    responses: Responses | None = None,
-    **options,
-) -> Snapshot:
-    """Load CSV files into the store at `output`, as `full_load.load_export` does with its `options`.
-
-    File names, then line numbers, decide which of two rows is the earlier. Lines that are not loaded are kept
-    in the table `rejected_lines`, so that whoever made the files can find and mend them.
-    """
-    draft = Store(spark, output).draft()
-    cleaned = write_load(read_csv_export(spark, movie_folder, rating_folder, responses), draft, **options)
-    draft.replace(REJECTED_LINES, rejected_lines(cleaned))
-    return draft.publish()
+    of_movies = not_loaded(cleaned.judged_movies, "movies", movies.SURVIVOR)
+    return of_movies.unionByName(not_loaded(cleaned.judged_ratings(), "ratings", ratings.ACCEPTED))

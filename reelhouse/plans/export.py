@@ -11,24 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse import schemas
 from reelhouse.operators import audit, enrichment, genres, movies, ratings
 from reelhouse.operators.keyed import union_all
-from reelhouse.operators.skew import fits_broadcast
 from reelhouse.session import small_frame
 from reelhouse.sources.dataset import read_parquet
 from reelhouse.workspace import materialize
 
+# A log of replies, or a function that turns lookup requests into one, such as `plans.fetch.fetch_replies`.
 Responses = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 class Export:
-    """Raw movies and ratings, and where their metadata comes from.
+    """Raw movies and ratings, and where their metadata comes from. Without `responses`, enrichment is off."""
 
-    `responses` is a log of replies, or a function from lookup requests to such a log (see `plans.fetch`), or
-    None to switch enrichment off.
-    """
-
-    def __init__(
-        self, raw_movies: DataFrame, raw_ratings: DataFrame | None = None, responses: Responses | None = None
-    ):
+    def __init__(self, raw_movies: DataFrame, raw_ratings: DataFrame | None = None, responses: Responses | None = None):
         if raw_ratings is None:
             raw_ratings = small_frame(raw_movies.sparkSession, [], schemas.RAW_RATINGS.ddl)
         self.raw_movies = raw_movies.drop("received_at")
@@ -39,6 +33,8 @@ class Export:
     def from_parquet(
         cls, spark: SparkSession, movies_path: str, ratings_path: str | None, responses_path: str | None
     ) -> Export:
+        """Read each input with its declared schema."""
+
         def read(path: str | None, table: schemas.Table) -> DataFrame | None:
             return None if path is None else read_parquet(spark, path, table)
 
@@ -49,22 +45,11 @@ class Export:
         )
 
 
-def _once(step: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-    """Run a step on first use only, even if several threads ask for it at the same moment."""
-    lock, remembered = threading.Lock(), cache(step)
-
-    def result() -> DataFrame:
-        with lock:
-            return remembered()
-
-    return result
-
-
 class CleanedExport:
     """The results of cleaning an export. A step runs only if it is asked for, and shared steps run once.
 
-    `stored_movies` are the movies that ratings may name besides those of the export. With `audited`, the reject
-    log will be read as well as the tables, so the steps that feed both are worth writing down.
+    `stored_movies` are the movies that ratings may name besides those of the export. `audited` says that the reject
+    log will be read as well as the tables, which makes the steps that feed both worth writing down.
     """
 
     def __init__(self, export: Export, stored_movies: DataFrame | None = None, *, audited: bool = True):
@@ -85,10 +70,8 @@ class CleanedExport:
         return materialize(rows, "enriched-movies") if self.audited and responses is not None else rows
 
     def _judge_ratings(self) -> DataFrame:
-        """The ratings with their verdicts. A map-side join is cheaper to repeat than to write; a shuffle is not."""
         routes = movies.rating_routes(self.judged_movies, self.stored_movies)
-        rows = ratings.judge_ratings(self.export.raw_ratings, routes)
-        return materialize(rows, "judged-ratings") if self.audited and not fits_broadcast(routes) else rows
+        return ratings.judge_ratings(self.export.raw_ratings, routes, reused=self.audited)
 
     def movies(self) -> DataFrame:
         return movies.movie_table(self.enriched())
@@ -111,5 +94,13 @@ class CleanedExport:
             ]
         )
 
-    def summary(self) -> DataFrame:
-        return audit.load_summary(self.judged_movies, self.judged_ratings())
+
+def _once(step: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Run a step on first use only, even if several threads ask for it at the same moment."""
+    lock, remembered = threading.Lock(), cache(step)
+
+    def result() -> DataFrame:
+        with lock:
+            return remembered()
+
+    return result

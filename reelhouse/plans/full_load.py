@@ -3,20 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import genres, ratings
+from reelhouse.operators import audit, genres, ratings
 from reelhouse.operators.quality import require_sound
 from reelhouse.plans.export import CleanedExport, Export
-from reelhouse.schemas import STORED_TABLES
+from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES, RATINGS, REJECTS, STORED_TABLES, SUMMARY, USERS, Table
 from reelhouse.session import run_together
+from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft, Snapshot, Store
+from reelhouse.workspace import scratch_scope
 
-ALL_OUTPUTS = (*STORED_TABLES, "rejects", "summary")
+ALL_OUTPUTS = (*STORED_TABLES, REJECTS.name, SUMMARY.name)
 
-CATALOGUE_WRITTEN = "movies, genres and links are written"
-RATINGS_WRITTEN = "ratings, users, rejects and summary are written"
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a full load is run.
+
+    outputs: the tables to replace.
+    validate: check keys, required columns and references on the written files, and raise `ConstraintError` instead of
+        publishing if one is broken.
+    before_ratings: called with the unpublished tables once movies, genres and links are written and before any rating
+        is. It may raise to cancel the load ahead of its costly part. Without it, both parts run side by side.
+    """
+
+    outputs: Collection[str] = ALL_OUTPUTS
+    validate: bool = True
+    before_ratings: Callable[[Snapshot], None] | None = None
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.outputs) - set(ALL_OUTPUTS):
+            raise ValueError(f"a load has no output named {', '.join(sorted(unknown))}")
 
 
 def load_parquet(
@@ -27,69 +47,74 @@ def load_parquet(
     output: str,
     *,
     enrich: bool = True,
-    **options,
+    options: LoadOptions = LoadOptions(),
 ) -> Snapshot:
-    """Load a Parquet export into the store at `output`. `options` are those of `write_load`.
-
-    With `enrich` off the replies are not read and every metadata column is null.
-    """
+    """Load a Parquet export into the store at `output`. With `enrich` off, no reply is read and no metadata is set."""
     export = Export.from_parquet(spark, movies_path, ratings_path, responses_path if enrich else None)
-    return load_export(export, Store(spark, output), **options)
+    return load_export(export, Store(spark, output), options)
 
 
-def load_export(export: Export, store: Store, **options) -> Snapshot:
-    """Replace the store's tables by the export's, all at once. `options` are those of `write_load`.
+def load_export(export: Export, store: Store, options: LoadOptions = LoadOptions()) -> Snapshot:
+    """Replace the store's tables by the export's, all at once.
 
-    Bad rows and failed lookups are logged and never stop the load. Nothing of the old tables carries over, so
-    a rerun gives the same result, and a run that fails or is stopped leaves the old tables as they were.
+    Bad rows and failed lookups are logged and never stop the load. Nothing of the old tables carries over, so a rerun
+    gives the same result, and a run that fails or is stopped leaves the old tables as they were.
     """
     draft = store.draft()
-    write_load(export, draft, **options)
+    with scratch_scope(store.spark):
+        FullLoad(export, draft, options).write()
     return draft.publish()
 
 
-def write_load(
-    export: Export,
-    draft: Draft,
-    *,
-    outputs: Collection[str] = ALL_OUTPUTS,
-    validate: bool = True,
-    on_progress: Callable[[str], None] = lambda milestone: None,
-) -> CleanedExport:
-    """Write the chosen outputs of a load into a draft.
-
-    With `validate`, keys, required columns and references are checked on what was written, and a violation
-    raises `ConstraintError`. `on_progress` hears of each milestone and may raise to cancel the load.
-    """
-    if unknown := set(outputs) - set(ALL_OUTPUTS):
-        raise ValueError(f"a load has no output named {', '.join(sorted(unknown))}")
-    spark = draft.store.spark
-    cleaned = CleanedExport(export, audited="rejects" in outputs and len(outputs) > 1)
-
-    def write(name: str, build: Callable[[], DataFrame]) -> None:
-        if name in outputs:
-            draft.replace(name, STORED_TABLES[name].conform(build()) if name in STORED_TABLES else build())
-
-    def written_or(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return draft.read(name) if name in outputs else build()
-
-    def genre_table() -> DataFrame:
-        return genres.new_genres(cleaned.genre_mentions())
-
-    def write_genres() -> None:
-        write("genres", genre_table)
-        write("movie_genres", lambda: genres.genre_links(cleaned.genre_mentions(), written_or("genres", genre_table)))
-
-    def write_ratings() -> None:
-        write("ratings", cleaned.ratings)
-        write("users", lambda: ratings.user_table(written_or("ratings", cleaned.accepted_ratings)))
-
-    run_together(spark, [lambda: write("movies", cleaned.movies), write_genres])
-    on_progress(CATALOGUE_WRITTEN)
-    run_together(
-        spark, [write_ratings, lambda: write("rejects", cleaned.rejects), lambda: write("summary", cleaned.summary)]
-    )
-    on_progress(RATINGS_WRITTEN)
-    if validate and any(name in outputs for name in STORED_TABLES):
-        require_sound({name: draft.read(name) for name in STORED_TABLES if name in draft})
-    return cleaned
+class FullLoad:
+    """The writes of one full load into a draft. Publishing is left to the caller, who may add tables of their own."""
+
+    def __init__(self, export: Export, draft: Draft, options: LoadOptions):
+        self.draft = draft
+        self.options = options
+        self.cleaned = CleanedExport(export, audited=self._wants(REJECTS) and self._wants(MOVIES, RATINGS, USERS))
+
+    def write(self) -> None:
+        spark = self.draft.spark
+        catalogue = [self._write_movies, self._write_genres_and_links]
+        rest = [self._write_ratings_and_users, self._write_rejects_and_summary]
+        if self.options.before_ratings:
+            run_together(spark, catalogue)
+            self.options.before_ratings(self.draft)
+            run_together(spark, rest)
+        else:
+            run_together(spark, catalogue + rest)
+        if self.options.validate and self._wants(*STORED_TABLES.values()):
+            require_sound({name: self.draft.read_by_key(name) for name in STORED_TABLES if name in self.draft})
+
+    def _write_movies(self) -> None:
+        if self._wants(MOVIES):
+            self._output(MOVIES, self.cleaned.movies())
+
+    def _write_genres_and_links(self) -> None:
+        if self._wants(GENRES, MOVIE_GENRES):
+            mentions = self.cleaned.genre_mentions()
+            genre_table = self._output(GENRES, genres.new_genres(mentions))
+            if self._wants(MOVIE_GENRES):
+                self._output(MOVIE_GENRES, genres.genre_links(mentions, genre_table))
+
+    def _write_ratings_and_users(self) -> None:
+        if self._wants(RATINGS):
+            buckets = Buckets.for_session(self.draft.spark, RATINGS.key)
+            written = self._output(RATINGS, buckets.arrange(self.cleaned.ratings()), buckets)
+            self._output(USERS, ratings.user_table(written))
+        elif self._wants(USERS):
+            self._output(USERS, ratings.user_table(self.cleaned.accepted_ratings()))
+
+    def _write_rejects_and_summary(self) -> None:
+        if self._wants(REJECTS, SUMMARY):
+            cleaned = self.cleaned
+            rejects = self._output(REJECTS, cleaned.rejects())
+            self._output(SUMMARY, audit.load_summary(cleaned.judged_movies, cleaned.export.raw_ratings, rejects))
+
+    def _wants(self, *tables: Table) -> bool:
+        return any(table.name in self.options.outputs for table in tables)
+
+    def _output(self, table: Table, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Write the rows if their table is wanted. Later steps then read the files instead of computing them again."""
+        return self.draft.replace(table.name, table.conform(rows), buckets) if self._wants(table) else rows

@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import genres, keyed, ratings
 from reelhouse.plans.export import CleanedExport, Export
-from reelhouse.schemas import STORED_TABLES
+from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES, RATINGS, REJECTS, STORED_TABLES, USERS, Table
 from reelhouse.session import run_together, small_frame
+from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft, Snapshot, Store
 
-ALL_OUTPUTS = (*STORED_TABLES, "rejects")
+ALL_OUTPUTS = (*STORED_TABLES, REJECTS.name)
 
 
 @dataclass(frozen=True)
 class TableChange:
     """What a merge did to one table.
 
-    `rows` is the merged table with `action` (movies and ratings) or `is_new` (the others) for each row. It
-    costs nothing unless it is read.
+    `rows` is the merged table with `action` (movies and ratings) or `is_new` (the others) for each row. It costs
+    nothing unless it is read.
     """
 
     rows: DataFrame
@@ -40,83 +41,81 @@ class Merge:
 
     def report(self) -> DataFrame:
         """Per merged table: its rows before, the keys inserted and updated, and its rows after."""
-        before, after = (count_rows(snapshot, self.changes) for snapshot in (self.before, self.after))
+        before, after = self.before.row_counts(self.changes), self.after.row_counts(self.changes)
         return small_frame(
-            self.after.store.spark,
-            [(name, before[name], c.inserted, c.updated, after[name]) for name, c in self.changes.items()],
+            self.after.spark,
+            [(name, before[name], done.inserted, done.updated, after[name]) for name, done in self.changes.items()],
             "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint",
         )
 
 
-def count_rows(snapshot: Snapshot, names: Collection[str] = tuple(STORED_TABLES)) -> dict[str, int]:
-    """The number of rows that a reader gets from each table; 0 if the store does not have it."""
-    counts = {name: snapshot.read(name).count for name in names if name in snapshot}
-    return dict.fromkeys(names, 0) | dict(zip(counts, run_together(snapshot.store.spark, counts.values())))
-
-
 def merge_export(export: Export, store: Store, outputs: Collection[str] = ALL_OUTPUTS) -> Merge:
     """Merge an export into the chosen tables of a store and publish them together.
 
-    Movies and ratings of the export replace stored rows with the same key. Genres, links and users are only
-    added, and their stored files are not rewritten. Nothing is deleted, so merging the same export again changes
-    no row. Duplicate titles are sought within the export only; its ratings may also name stored movies.
+    Movies and ratings of the export replace stored rows with the same key. Genres, links and users are only added,
+    and their stored files are not rewritten. Nothing is deleted, so merging the same export again changes no row.
+    Duplicate titles are sought within the export only; its ratings may also name stored movies.
     """
     if unknown := set(outputs) - set(ALL_OUTPUTS):
         raise ValueError(f"a merge has no output named {', '.join(sorted(unknown))}")
     if "movie_genres" in outputs and "genres" not in outputs:
         raise ValueError("new links may need new genres, so movie_genres cannot be merged without genres")
     draft = store.draft()
-    known_movies = draft.read("movies") if "movies" in draft else None
-    cleaned = CleanedExport(export, known_movies, audited="rejects" in outputs)
+    cleaned = CleanedExport(export, _stored(draft, MOVIES), audited="rejects" in outputs)
     changes: dict[str, TableChange] = {}
 
     def merge_movies() -> None:
-        changes["movies"] = _upsert(draft, "movies", cleaned.movies())
+        changes["movies"] = _upsert(draft, MOVIES, cleaned.movies())
 
     def merge_genres() -> None:
         mentions = cleaned.genre_mentions()
-        changes["genres"] = _append(draft, "genres", genres.new_genres(mentions, _stored(draft, "genres")))
+        changes["genres"] = _append(draft, GENRES, genres.new_genres(mentions, _stored(draft, GENRES)))
         if "movie_genres" in outputs:
             links = genres.genre_links(mentions, draft.read("genres"))
-            changes["movie_genres"] = _insert_absent(draft, "movie_genres", links)
+            changes["movie_genres"] = _insert_absent(draft, MOVIE_GENRES, links)
 
     def merge_users() -> None:
-        changes["users"] = _insert_absent(draft, "users", ratings.user_table(cleaned.accepted_ratings()))
+        changes["users"] = _insert_absent(draft, USERS, ratings.user_table(cleaned.accepted_ratings()))
 
     def merge_ratings() -> None:
-        changes["ratings"] = _upsert(draft, "ratings", cleaned.ratings())
+        changes["ratings"] = _upsert(draft, RATINGS, cleaned.ratings(), draft.buckets_for("ratings", RATINGS.key))
+
+    def log_rejects() -> None:
+        draft.replace("rejects", cleaned.rejects())
 
     steps = {
         "movies": merge_movies,
         "genres": merge_genres,
         "users": merge_users,
         "ratings": merge_ratings,
-        "rejects": lambda: draft.replace("rejects", cleaned.rejects()),
+        "rejects": log_rejects,
     }
     run_together(store.spark, [step for name, step in steps.items() if name in outputs])
     return Merge(draft.base, draft.publish(), {name: changes[name] for name in STORED_TABLES if name in changes})
 
 
-def _stored(draft: Draft, name: str) -> DataFrame:
-    if name in draft.base:
-        return draft.base.read(name)
-    return small_frame(draft.store.spark, [], STORED_TABLES[name].ddl)
+def _stored(draft: Draft, table: Table) -> DataFrame:
+    """A table as it was before the merge; empty if the store did not have it."""
+    return draft.base.read_by_key(table.name) if table.name in draft.base else small_frame(draft.spark, [], table.ddl)
 
 
-def _upsert(draft: Draft, name: str, batch: DataFrame) -> TableChange:
-    """The changes are counted while the table is written, so the stored rows are read and shuffled once."""
-    merged = keyed.upsert(_stored(draft, name), batch, STORED_TABLES[name].key)
-    seen = Observation()
+def _upsert(draft: Draft, table: Table, batch: DataFrame, buckets: Buckets | None = None) -> TableChange:
+    """Changes are counted during the write, so stored rows are read once; if bucketed, they are not even shuffled."""
+    stored = _stored(draft, table)
+    if buckets:
+        stored, batch = buckets.arrange(stored), buckets.arrange(batch)
+    merged = keyed.upsert(stored, batch, table.key)
+    counts = Observation()
     counters = [F.count_if(F.col("action") == action).alias(action) for action in (keyed.INSERTED, keyed.UPDATED)]
-    draft.replace(name, merged.observe(seen, *counters).drop("action"))
-    return TableChange(merged, seen.get.get(keyed.INSERTED, 0), seen.get.get(keyed.UPDATED, 0))
+    draft.replace(table.name, merged.observe(counts, *counters).drop("action"), buckets)
+    return TableChange(merged, counts.get.get(keyed.INSERTED, 0), counts.get.get(keyed.UPDATED, 0))
 
 
-def _insert_absent(draft: Draft, name: str, batch: DataFrame) -> TableChange:
-    return _append(draft, name, keyed.absent_from(_stored(draft, name), batch, STORED_TABLES[name].key))
+def _insert_absent(draft: Draft, table: Table, batch: DataFrame) -> TableChange:
+    return _append(draft, table, keyed.absent_from(_stored(draft, table), batch, table.key))
 
 
-def _append(draft: Draft, name: str, new_rows: DataFrame) -> TableChange:
-    added = draft.append(name, new_rows)
-    rows = _stored(draft, name).withColumn("is_new", F.lit(False))
-    return TableChange(rows.unionByName(added.withColumn("is_new", F.lit(True))), added.count(), 0)
+def _append(draft: Draft, table: Table, new_rows: DataFrame) -> TableChange:
+    added = draft.append(table.name, new_rows)
+    old = _stored(draft, table).withColumn("is_new", F.lit(False))
+    return TableChange(old.unionByName(added.withColumn("is_new", F.lit(True))), added.count(), 0)

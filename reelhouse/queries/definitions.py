@@ -1,7 +1,10 @@
 """What the queries return, stated a second time as plain DuckDB SQL over the dataset's tables.
 
-The statements in `sql/` favour clarity over speed and share no code with the Spark jobs, so each is an
-independent check of the query with the same name. A statement may use another one as a table.
+`sql/<module>/<query>.sql` belongs to the query of that name in that module. The statements favour clarity over speed
+and share no code with the Spark jobs, so each is an independent check of its query.
+
+A statement may use any other one as a table; `sql/shared` has those that serve only this purpose. A comment line
+`-- input <table>: <statement>` puts a statement in the place of one of the dataset's tables.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from importlib import resources
 
 @cache
 def _statements() -> dict[str, str]:
-    folder = resources.files(__package__) / "sql"
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in folder.iterdir()}
+    folders = (resources.files(__package__) / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for folder in folders for file in folder.iterdir()}
 
 
 def has_definition(name: str) -> bool:
@@ -23,7 +26,8 @@ def has_definition(name: str) -> bool:
 
 def definition(name: str) -> str:
     """The statement of that name, with the statements it uses put before it as common table expressions."""
-    statements = _statements()
+    inputs = re.findall(r"^-- input (\w+): (\w+)$", _statements()[name], re.MULTILINE)
+    statements = _statements() | {table: f"SELECT * FROM {source}" for table, source in inputs}
     in_order: list[str] = []
 
     def add_with_inputs(current: str) -> None:

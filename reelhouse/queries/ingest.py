@@ -16,7 +16,7 @@ from reelhouse.sources.service import recorded_service
 def _scan(data: Dataset, lines: str, fields: csv_files.Fields) -> DataFrame:
     scanned = csv_files.scan(data.spark, data.csv_folder(lines), fields)
     data.working_store().replace("malformed_lines", malformed_lines(scanned))
-    return scanned.drop("line_text")
+    return scanned.drop("line_no", "line_text")
 
 
 def scan_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def scan_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The file and text behind every `src_order` of the rating files, to trace a logged row to its line."""
+    """The file, line and text behind every `src_order` of the rating files, to trace a logged row to its source."""
     folder = Dataset(spark, data_dir).csv_folder("rating_csv_lines")
-    return csv_files.scan_ratings(spark, folder).select("src_order", "file_name", "line_text")
+    return csv_files.scan_ratings(spark, folder).select("src_order", "file_name", "line_no", "line_text")
 
 
 def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:

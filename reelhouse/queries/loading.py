@@ -8,27 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.analytics import catalogue, sql
 from reelhouse.plans.csv_load import load_csv
-from reelhouse.plans.full_load import CATALOGUE_WRITTEN, load_parquet
-from reelhouse.plans.incremental import count_rows
+from reelhouse.plans.full_load import LoadOptions, load_parquet
 from reelhouse.schemas import STORED_TABLES
 from reelhouse.session import run_together, small_frame
 from reelhouse.sources.dataset import Dataset
 from reelhouse.sources.store import Snapshot, Store
 
 
-def _load(data: Dataset, store: Store | None = None, *, with_ratings: bool = True, **options) -> Snapshot:
-    return load_parquet(
-        data.spark,
-        data.path("raw_movies"),
-        data.path("raw_ratings") if with_ratings else None,
-        data.path("responses"),
-        (store or data.working_store()).root,
-        **options,
-    )
+def _load(
+    data: Dataset, options: LoadOptions = LoadOptions(), *, store: Store | None = None, enrich: bool = True
+) -> Snapshot:
+    inputs = map(data.path, ("raw_movies", "raw_ratings", "responses"))
+    return load_parquet(data.spark, *inputs, (store or data.working_store()).root, enrich=enrich, options=options)
 
 
-def _load_only(spark: SparkSession, data_dir: str, output: str, **options) -> DataFrame:
-    return _load(Dataset(spark, data_dir), outputs=[output], validate=False, **options).read(output)
+def _load_only(spark: SparkSession, data_dir: str, output: str, *, enrich: bool = False) -> DataFrame:
+    return _load(Dataset(spark, data_dir), LoadOptions([output], validate=False), enrich=enrich).read(output)
 
 
 def _overview(loaded: Snapshot) -> DataFrame:
@@ -56,18 +51,17 @@ def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the rows that a reader finds in each table before, in between and afterwards.
     """
 
-    def cancel_before_ratings(milestone: str) -> None:
-        if milestone == CATALOGUE_WRITTEN:
-            raise InterruptedError(f"cancelled after {milestone}")
+    def cancel(unpublished: Snapshot) -> None:
+        raise InterruptedError(f"version {unpublished.version} is cancelled before its ratings are written")
 
     data = Dataset(spark, data_dir)
     store = data.working_store(*STORED_TABLES)
-    before = count_rows(store.snapshot())
+    before = store.snapshot().row_counts(STORED_TABLES)
     with suppress(InterruptedError):
-        _load(data, store, on_progress=cancel_before_ratings)
-    while_stopped = count_rows(store.snapshot())
-    _load(data, store)
-    after = count_rows(store.snapshot())
+        _load(data, LoadOptions(before_ratings=cancel), store=store)
+    while_stopped = store.snapshot().row_counts(STORED_TABLES)
+    _load(data, store=store)
+    after = store.snapshot().row_counts(STORED_TABLES)
     counts = small_frame(
         spark,
         [(name, before[name], while_stopped[name], after[name]) for name in STORED_TABLES],
@@ -78,44 +72,44 @@ def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table: duplicate titles dropped, year and decade derived, metadata added, one row per id."""
-    return _load_only(spark, data_dir, "movies", with_ratings=False)
+    return _load_only(spark, data_dir, "movies", enrich=True)
 
 
 def load_movies_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table as it is loaded without access to the metadata service."""
-    return _load_only(spark, data_dir, "movies", with_ratings=False, enrich=False)
+    return _load_only(spark, data_dir, "movies", enrich=False)
 
 
 def load_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres table, numbered in the order in which the names first appear."""
-    return _load_only(spark, data_dir, "genres", with_ratings=False, enrich=False)
+    return _load_only(spark, data_dir, "genres")
 
 
 def load_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from movies to genres, checked against the movies and genres that are loaded with them."""
-    outputs = ["movies", "genres", "movie_genres"]
-    return _load(Dataset(spark, data_dir), outputs=outputs, with_ratings=False, enrich=False).read("movie_genres")
+    options = LoadOptions(["movies", "genres", "movie_genres"])
+    return _load(Dataset(spark, data_dir), options, enrich=False).read("movie_genres")
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings table: each user's last accepted rating per movie. Other rows go to the reject log."""
-    loaded = _load(Dataset(spark, data_dir), outputs=["ratings", "rejects"], enrich=False, validate=False)
-    return loaded.read("ratings")
+    options = LoadOptions(["ratings", "rejects"], validate=False)
+    return _load(Dataset(spark, data_dir), options, enrich=False).read("ratings")
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table: everyone with an accepted rating."""
-    return _load_only(spark, data_dir, "users", enrich=False)
+    return _load_only(spark, data_dir, "users")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load's ten counters of processed, accepted and failed rows."""
-    return _load_only(spark, data_dir, "summary", enrich=False)
+    return _load_only(spark, data_dir, "summary")
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input row that the load skips, rejects or cannot enrich, with a level and a reason."""
-    return _load_only(spark, data_dir, "rejects")
+    return _load_only(spark, data_dir, "rejects", enrich=True)
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ WITH lines AS (
   FROM split
   WINDOW in_file AS (PARTITION BY source, file_name ORDER BY line_no)
 )
-SELECT source, row_number() OVER (PARTITION BY source ORDER BY file_name, line_no) AS src_order, file_name, header,
-       NOT closed OR len(cells) > len(header) AS malformed,
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY file_name, line_no) AS src_order, file_name, place,
+       line_text, header, NOT closed OR len(cells) > len(header) AS malformed,
        if(malformed, NULL, cells) AS texts,
        [regexp_replace(cell, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') FOR cell IN texts] AS trimmed
 FROM headed

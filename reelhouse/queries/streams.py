@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.times import epoch_micros
 from reelhouse.sources.dataset import DATASET_TABLES, Dataset
-from reelhouse.streaming import activity, loading, lookups
+from reelhouse.streaming import activity, averages, loading, lookups
 from reelhouse.streaming.replay import Feed, replay
 
 
@@ -46,7 +46,8 @@ def stream_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's rating count and mean, kept current while users rate and change their minds."""
     data = Dataset(spark, data_dir)
     feed = _in_order(data, "raw_ratings", "src_order")
-    return replay(activity.movie_averages(feed.stream), data.working_store(), feed).read("movie_averages")
+    job = averages.movie_averages(feed.stream, expected_ratings=data.read("raw_ratings").count())
+    return replay(job, data.working_store(), feed).read("movie_averages")
 
 
 def stream_genre_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,6 +112,8 @@ DELETE_REQUESTS = Table(
     "delete_requests",
     {"request_id": "bigint", "movie_id": "bigint", "genre_id": "bigint", "user_id": "bigint"},
 )
+
+# What a load writes beside the five tables.
 REJECTS = Table(
     "rejects",
     {
@@ -125,3 +127,18 @@ REJECTS = Table(
         "detail": "string",
     },
 )
+SUMMARY = Table(
+    "summary",
+    {
+        "movies_total": "bigint",
+        "movies_ok": "bigint",
+        "movies_err": "bigint",
+        "genre_links_ok": "bigint",
+        "genre_links_err": "bigint",
+        "ratings_total": "bigint",
+        "ratings_ok": "bigint",
+        "ratings_err": "bigint",
+        "users_ok": "bigint",
+        "users_err": "bigint",
+    },
+)

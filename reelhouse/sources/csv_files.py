@@ -1,151 +1,171 @@
-"""Reading folders of movie and rating CSV files, each file with its own header.
+"""Reading movie and rating CSV files, each file with its own header.
 
-Spark's CSV reader applies one file's header to all files, and neither tells a row's place in its file nor
-reliably flags an unclosed quote. The load needs all three, so files are read as splittable text and their
-cells are taken apart with built-in expressions. A record is one line: quoted cells hold no line breaks.
+Spark's CSV reader applies one file's header to all files, and neither tells a row's place in its file nor reliably
+flags an unclosed quote. The load needs all three, so files are read as splittable text in three steps, none of which
+shuffles the lines:
 
-A very large file may come as a folder `file=<URL-encoded name>` of parts, of which only the first has a header.
+1. the first line of every file is turned into a small table that says where each field stands;
+2. every line is split and typed by that table, and written down, so that it is parsed only once;
+3. the lines are counted per block of a file, and running totals of those counts give each row its number.
+
+A record is one line: quoted cells hold no line breaks. A very large file may come as a folder
+`file=<URL-encoded name>` of parts, of which only the first has a header.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.csv_cells import split_cells
 from reelhouse.functions.numbers import to_finite_double, to_integer, to_whole_number
-from reelhouse.functions.text import trim
+from reelhouse.functions.text import is_blank, null_if_empty
 from reelhouse.operators.ranking import running_total
+from reelhouse.operators.skew import lookup_join
 from reelhouse.workspace import materialize
 
 PARTS_COLUMN = "file"
 
-# For each output column: its name in a header, and how its cell is read.
-Fields = Mapping[str, tuple[str, Callable[[str], Column]]]
-MOVIE_FIELDS: Fields = {
-    "movie_id": ("movieId", to_integer),
-    "title": ("title", F.col),
-    "genres": ("genres", F.col),
-}
-RATING_FIELDS: Fields = {
-    "user_id": ("userId", to_integer),
-    "movie_id": ("movieId", to_integer),
-    "rating": ("rating", to_finite_double),
-    "epoch_seconds": ("timestamp", to_whole_number),
-}
-
-# A cell that opens with a quote must close it, with inner quotes doubled. Any other cell runs to the next
-# comma. The quantifiers are possessive, so matching takes linear time and no stack however long the line is.
-_QUOTED = r'"((?:[^"]++|"")*+)"'
-_CELL = rf'({_QUOTED}[^,]*+|(?!")[^,]*+)'
-
-_BLOCK = ["file_name", "part", "block_start"]
-
-
-def scan_movies(spark: SparkSession, folder: str) -> DataFrame:
+_BLOCK = ["part_id", "block_start"]
+
+
+@dataclass(frozen=True)
+class Field:
+    """An output column, the heading under which files deliver it, and how its cell is read."""
+
+    column: str
+    heading: str
+    read: Callable[[Column], Column]
+
+
+MOVIE_FIELDS = (
+    Field("movie_id", "movieId", to_integer),
+    Field("title", "title", null_if_empty),
+    Field("genres", "genres", null_if_empty),
+)
+RATING_FIELDS = (
+    Field("user_id", "userId", to_integer),
+    Field("movie_id", "movieId", to_integer),
+    Field("rating", "rating", to_finite_double),
+    Field("epoch_seconds", "timestamp", to_whole_number),
+)
+
+
+def scan_movies(spark: SparkSession, path: str) -> DataFrame:
     """Typed `movie_id`, `title` and `genres` of every line in a file or a folder of files; see `scan`."""
-    return scan(spark, folder, MOVIE_FIELDS)
+    return scan(spark, path, MOVIE_FIELDS)
 
 
-def scan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Typed `user_id`, `movie_id`, `rating` and `epoch_seconds` of every line in a file or folder; see `scan`."""
-    return scan(spark, folder, RATING_FIELDS)
+    return scan(spark, path, RATING_FIELDS)
 
 
-def scan(spark: SparkSession, folder: str, fields: Fields) -> DataFrame:
-    """One row per non-blank line below a header: `src_order`, `file_name`, the fields, `malformed`, `line_text`.
+def scan(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    """Each non-blank line below a header as `src_order`, `file_name`, `line_no`, the fields, `malformed`, `line_text`.
 
-    `src_order` numbers the rows from 1 by file name, then by line. Cells are bound by header name; an empty,
-    missing or unreadable cell gives null. A line is malformed if it has an unclosed quote or more cells than
-    its header, and then all its fields are null.
+    `src_order` numbers the rows from 1 by file name, then by line. Cells are bound by heading; an empty, missing or
+    unreadable cell gives null. A line is malformed if it has an unclosed quote or more cells than its header, and
+    then all its fields are null.
     """
-    lines = _read_lines(spark, folder)
-    blocks = _describe_blocks(lines, fields)
-    is_header = F.col("line_id").eqNullSafe(F.col("header_line_id"))
-    cells = {
-        name: F.when(~F.col("malformed"), _cell_text(F.get("cells", F.col(f"{name}_index")))) for name in fields
-    }
+    lines = _read_lines(spark, str(path))
+    parts = materialize(_describe_parts(lines, fields), "csv-parts")
+    typed = materialize(_type_lines(lines, parts, fields), "csv-rows")
     return (
-        lines.where(F.isnotnull("row_id"))
-        .join(blocks, _BLOCK)
-        .where(~is_header)
-        .withColumn("cells", _split_cells("line_text"))
-        .withColumn("malformed", F.expr("cells IS NULL OR size(cells) > header_cells"))
-        .withColumns(cells)
-        .select(
-            F.expr("rows_so_far - (last_row_id - row_id) AS src_order"),
-            "file_name",
-            *(read(name).alias(name) for name, (_, read) in fields.items()),
-            "malformed",
-            "line_text",
-        )
+        lookup_join(typed.where("row_id IS NOT NULL"), _count_blocks(typed, parts), _BLOCK, spread_by="line_id")
+        .withColumn("line_no", F.expr("lines_to_block_end - (last_line_id - line_id)"))
+        .where("line_no > 1")
+        .withColumn("src_order", F.expr("rows_to_block_end - (last_row_id - row_id)"))
+        .select("src_order", "file_name", "line_no", *(field.column for field in fields), "malformed", "line_text")
     )
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with the block it lies in. Within a block, `line_id` counts lines and `row_id` non-blank ones.
-
-    The result is written down because block boundaries can move between two scans when executors come or go.
-    """
-    text = spark.read.text(str(folder), lineSep="\n")
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with the `part` and the block it lies in. A file that is not cut into parts is its own only part."""
+    text = spark.read.text(path, lineSep="\n")
     if PARTS_COLUMN in text.columns:
-        text = spark.read.schema(f"value string, {PARTS_COLUMN} string").text(str(folder), lineSep="\n")
-        file_name = F.url_decode(F.coalesce(PARTS_COLUMN, F.lit("")))
-    lines = text.select(
-        file_name.alias("file_name"),
+        # Left to itself, Spark would take a name such as "007" for a number.
+        text = spark.read.schema(f"value string, {PARTS_COLUMN} string").text(path, lineSep="\n")
+        file = encoded_name = F.coalesce(PARTS_COLUMN, F.lit(""))
+    else:
+        file, encoded_name = F.col("_metadata.file_path"), F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return text.select(
+        file.alias("file"),
+        encoded_name.alias("encoded_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("line_id"),
-        F.when(trim("value") != "", F.monotonically_increasing_id()).alias("row_id"),
-        F.rtrim("value", F.lit("\r")).alias("line_text"),
-        F.lit(PARTS_COLUMN in text.columns).alias("in_parts"),
+        F.when(F.col("value").endswith("\r"), F.rtrim("value", F.lit("\r"))).otherwise(F.col("value")).alias("line_text"),
     )
-    return materialize(lines, "csv-lines")
 
 
-def _describe_blocks(lines: DataFrame, fields: Fields) -> DataFrame:
-    """One row per block: where its file's header puts each field, and how many rows lie up to its end."""
-    order = ["file_name", F.length("part"), "part", "block_start"]
-    in_file = Window.partitionBy("file_name", F.when(~F.col("in_parts"), F.col("part"))).orderBy(*order)
-    opens_file = F.row_number().over(in_file) == 1
-    header = F.transform(_split_cells(F.col("header_line")), _cell_text)
-    blocks = (
-        lines.groupBy(*_BLOCK, "in_parts")
-        .agg(
-            F.min("line_id").alias("first_line_id"),
-            F.min_by("line_text", "line_id").alias("first_line"),
-            F.count("row_id").alias("rows"),
-            F.max("row_id").alias("last_row_id"),
-        )
-        .withColumns({"opens_file": opens_file, "header_line": F.first("first_line").over(in_file)})
-        .withColumn("header", header)
+def _part_order() -> list[Column]:
+    """Shorter names come first, so that part 99999 precedes part 100000."""
+    return [F.length("part"), F.col("part")]
+
+
+def _describe_parts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """One row per part, with the `positions` of the fields in its file's header and the header's `width`."""
+    in_file = Window.partitionBy("file").orderBy(*_part_order())
+    first_lines = (
+        lines.where("block_start = 0")
+        .withColumn("line_id", F.monotonically_increasing_id())
+        .groupBy("part", "file", "encoded_name")
+        .agg(F.min_by("line_text", "line_id").alias("first_line"))
+    )
+    return (
+        first_lines.withColumn("header_line", F.first("first_line").over(in_file))
+        .withColumn("has_header", (F.row_number().over(in_file) == 1) & ~is_blank("first_line"))
+        .withColumn("header", split_cells(F.col("header_line")))
         .select(
-            *_BLOCK,
-            "last_row_id",
-            (F.col("rows") - (F.col("opens_file") & (trim("first_line") != "")).cast("int")).alias("rows"),
-            F.when(F.col("opens_file"), F.col("first_line_id")).alias("header_line_id"),
-            F.coalesce(F.array_size("header"), F.lit(0)).alias("header_cells"),
-            *(
-                (F.array_position("header", heading) - 1).cast("int").alias(f"{name}_index")
-                for name, (heading, _) in fields.items()
-            ),
+            F.monotonically_increasing_id().alias("part_id"),
+            "part",
+            "file",
+            F.url_decode("encoded_name").alias("file_name"),
+            "has_header",
+            F.coalesce(F.array_size("header"), F.lit(0)).alias("width"),
+            F.array(*(F.array_position("header", field.heading) - 1 for field in fields)).alias("positions"),
         )
     )
-    return running_total(blocks, order, "rows", "rows_so_far")
 
 
-def _split_cells(line: Column | str) -> Column:
-    """A line's cells, still in their quotes; null if a quote is not closed."""
-    closed = F.concat(line, F.lit(","))
-    with_quotes = F.regexp_extract_all(closed, F.lit(f"{_CELL},"), 1)
-    return F.when(~F.contains(line, F.lit('"')), F.split(line, ",")).when(
-        closed.rlike(rf"\A(?:{_CELL},)*+\z"), with_quotes
+def _type_lines(lines: DataFrame, parts: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Every line with its fields. Within a block, `line_id` counts all lines and `row_id` the non-blank ones."""
+    counted = lines.select(
+        "part",
+        "block_start",
+        "line_text",
+        F.monotonically_increasing_id().alias("line_id"),
+        F.when(~is_blank("line_text"), F.monotonically_increasing_id()).alias("row_id"),
+    )
+    values = [
+        field.read(F.get("cells", F.col("positions")[number].cast("int"))).alias(field.column)
+        for number, field in enumerate(fields)
+    ]
+    return (
+        lookup_join(counted, parts.select("part", "part_id", "width", "positions"), "part", spread_by="line_id")
+        .withColumn("cells", split_cells(F.col("line_text")))
+        .withColumn("cells", F.when(F.array_size("cells") <= F.col("width"), F.col("cells")))
+        .select(*_BLOCK, "line_id", "row_id", *values, F.isnull("cells").alias("malformed"), "line_text")
     )
 
 
-def _cell_text(cell: Column) -> Column:
-    """A cell's value without its quoting; null if it is empty."""
-    unquoted = F.replace(F.regexp_replace(cell, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-    return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), unquoted).otherwise(cell))
+def _count_blocks(typed: DataFrame, parts: DataFrame) -> DataFrame:
+    """One row per block, with the lines of its file and the rows of all files that lie up to its end."""
+    header_rows = (F.col("has_header") & (F.col("block_start") == 0)).cast("int")
+    in_file = Window.partitionBy("file").orderBy(*_part_order(), "block_start")
+    blocks = (
+        typed.groupBy(*_BLOCK)
+        .agg(
+            F.count("line_id").alias("lines"),
+            F.max("line_id").alias("last_line_id"),
+            F.count("row_id").alias("rows"),
+            F.max("row_id").alias("last_row_id"),
+        )
+        .join(parts.drop("width", "positions"), "part_id")
+        .withColumns({"rows": F.col("rows") - header_rows, "lines_to_block_end": F.sum("lines").over(in_file)})
+    )
+    counted = running_total(blocks, ["file_name", *_part_order(), "block_start"], "rows", "rows_to_block_end")
+    return counted.drop("part", "file")

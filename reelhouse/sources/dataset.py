@@ -62,6 +62,6 @@ class Dataset:
         if names:
             draft = store.draft()
             for name in names:
-                draft.adopt(name, self.path(f"stored_{name}"), schemas.STORED_TABLES[name].ddl)
+                draft.adopt(name, self.path(f"stored_{name}"), schemas.STORED_TABLES[name].types)
             draft.publish()
         return store

@@ -43,15 +43,6 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(target)
 
 
-def make_folder_until_exit(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that is removed when the application ends. An existing path is refused."""
-    file_system, target = locate(spark, folder)
-    if file_system.exists(target):
-        raise FileExistsError(folder)
-    file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, target = locate(spark, path)
     stream = file_system.open(target)

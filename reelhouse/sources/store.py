@@ -1,36 +1,39 @@
 """A set of Parquet tables that change together or not at all.
 
-Plain Parquet has no transactions, so a job never writes over a table. It writes new folders and then
-publishes one small manifest that names the folders of every table::
+Plain Parquet has no transactions, so a job never writes over a table. It writes new folders and then publishes one
+small manifest that names the folders of every table::
 
-    <root>/tables/<table>/<unique name>/part-*.parquet
-    <root>/versions/<number>.json
+    <root>/tables/<table>/<version>-<unique suffix>/part-*.parquet
+    <root>/versions/<version>.json
 
-Readers follow the newest manifest. A job that stops before publishing leaves them on the old tables and can
-simply be started again. Nothing is ever deleted, so every earlier version stays readable.
+Readers follow the newest manifest. A job that stops before publishing leaves them on the old tables and can simply be
+started again. Nothing is ever deleted, so every earlier version stays readable.
 """
 
 from __future__ import annotations
 
-import json
+import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelhouse.operators.keyed import last_per_key
 from reelhouse.session import run_together
 from reelhouse.sources import files
+from reelhouse.sources.buckets import Buckets, bucketing_enabled
+from reelhouse.sources.manifest import Folder, Manifest, TableFiles
 
-# A table that grows by small writes has this many folders of equal rank folded into one of the next rank.
-# Both its number of folders and the number of times a row is rewritten then grow only logarithmically.
-FOLD_AFTER = 8
-BASE_RANK = -1
+log = logging.getLogger(__name__)
 
+# When a table ends in this many folders that hold equally many increments, they are rewritten as one. Both the number
+# of folders and the number of times that a row is rewritten then grow only with the logarithm of the increments.
+FOLDERS_TO_COMBINE = 8
+
+# The hidden column by which upserted rows outrank each other. Rows written without it rank lowest.
 _PRECEDENCE = "_precedence"
 _LOWEST_PRECEDENCE = -(2**63)
 
@@ -39,16 +42,6 @@ class PublishConflict(RuntimeError):
     """Another job published first. Running the job again applies it to that job's result."""
 
 
-@dataclass(frozen=True)
-class _Entry:
-    """A table in a manifest. `key` is set once the table has upserted rows that readers must resolve."""
-
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    ranks: list[int] = field(default_factory=list)
-    key: list[str] | None = None
-
-
 class Store:
     """The tables under one root folder, which need not exist yet."""
 
@@ -60,10 +53,8 @@ class Store:
         """The tables as of one version, by default the newest. Version 0 is the empty store."""
         version = self.newest_version() if version is None else version
         if version == 0:
-            return Snapshot(self, 0, {}, {})
-        manifest = json.loads(files.read_text(self.spark, self.manifest_path(version)))
-        entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
-        return Snapshot(self, version, entries, manifest["progress"])
+            return Snapshot(self, 0, Manifest())
+        return Snapshot(self, version, Manifest.from_json(files.read_text(self.spark, self.manifest_path(version))))
 
     def read(self, name: str) -> DataFrame:
         """One table of the newest version. Use `snapshot` to read several that belong together."""
@@ -86,6 +77,9 @@ class Store:
     def manifest_path(self, version: int) -> str:
         return files.join(self.root, "versions", f"{version:010d}.json")
 
+    def path_of(self, folder: Folder) -> str:
+        return folder.path if ":" in folder.path else files.join(self.root, folder.path)
+
     def newest_version(self) -> int:
         """Versions have no gaps, so bisection finds the newest without listing a stream's many manifests."""
         present, absent = 0, 1
@@ -101,26 +95,31 @@ class Store:
 
 
 class Snapshot:
-    """One version of a store. `progress` holds the last batch that each stream has applied to it."""
+    """One version of a store. It never changes, whatever is published later."""
 
-    def __init__(self, store: Store, version: int, entries: dict[str, _Entry], progress: dict[str, int]):
+    def __init__(self, store: Store, version: int, manifest: Manifest):
         self.store = store
+        self.spark = store.spark
         self.version = version
-        self.progress = progress
-        self._entries = entries
+        self.manifest = manifest
 
     def __contains__(self, name: str) -> bool:
-        return name in self._entries
+        return name in self.manifest.tables
 
     @property
     def names(self) -> list[str]:
-        return sorted(self._entries)
+        return sorted(self.manifest.tables)
 
     def read(self, name: str) -> DataFrame:
-        if name not in self:
-            raise KeyError(f"the store at {self.store.root} has no table named {name}")
-        entry = self._entries[name]
-        return self._scan(entry, entry.folders).drop(_PRECEDENCE)
+        table = self._files(name)
+        return self._scan(table, table.folders).drop(_PRECEDENCE)
+
+    def read_by_key(self, name: str) -> DataFrame:
+        """Like `read`, but a bucketed table can then be joined or grouped on its key without a shuffle."""
+        table = self._files(name)
+        if table.buckets and bucketing_enabled(self.spark):
+            return table.buckets.read(self.spark, self.store.path_of(table.folders[0]), table.ddl)
+        return self.read(name)
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of `like` if nothing has written it yet."""
@@ -129,82 +128,110 @@ class Snapshot:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.names}
 
-    def _scan(self, entry: _Entry, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(entry.schema)
-        if entry.key:
-            schema.add(_PRECEDENCE, "long")
-        paths = [folder if ":" in folder else files.join(self.store.root, folder) for folder in folders]
-        rows = self.store.spark.read.schema(schema).parquet(*paths)
-        if entry.key and len(folders) > 1:
-            precedence = F.coalesce(_PRECEDENCE, F.lit(_LOWEST_PRECEDENCE))
-            return last_per_key(rows, entry.key, precedence)
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows that a reader gets from each table; 0 if the store does not have it."""
+        counts = dict.fromkeys(names, 0)
+        present = [name for name in counts if name in self]
+        return counts | dict(zip(present, run_together(self.spark, [self.read(name).count for name in present])))
+
+    def _files(self, name: str) -> TableFiles:
+        if name not in self:
+            raise KeyError(f"the store at {self.store.root} has no table named {name}")
+        return self.manifest.tables[name]
+
+    def _scan(self, table: TableFiles, folders: Sequence[Folder]) -> DataFrame:
+        ddl = f"{table.ddl}, {_PRECEDENCE} bigint" if table.upsert_key else table.ddl
+        rows = self.spark.read.schema(ddl).parquet(*map(self.store.path_of, folders))
+        if table.upsert_key and len(folders) > 1:
+            return last_per_key(rows, table.upsert_key, F.coalesce(_PRECEDENCE, F.lit(_LOWEST_PRECEDENCE)))
         return rows
 
 
 class Draft(Snapshot):
     """The next version of a store. It reads its own writes; nobody else sees them before `publish`.
 
-    Different tables of a draft may be written from different threads.
+    `base` is the version that it started from. Different tables of a draft may be written from different threads.
     """
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.store, base.version + 1, dict(base._entries), dict(base.progress))
+        super().__init__(base.store, base.version + 1, base.manifest.copy())
         self.base = base
 
-    def adopt(self, name: str, path: str, ddl: str) -> None:
+    def adopt(self, name: str, path: str, types: Mapping[str, str]) -> None:
         """Take existing Parquet data in as a table, without copying it or ever changing it."""
-        folder = files.qualified(self.store.spark, path)
-        self._entries[name] = _Entry(StructType.fromDDL(ddl).jsonValue(), [folder], [BASE_RANK])
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as written."""
-        self._entries[name] = _Entry(rows.schema.jsonValue(), [self._write(name, rows)], [BASE_RANK])
+        self.manifest.tables[name] = TableFiles(types, [Folder(files.qualified(self.spark, path))])
+
+    def buckets_for(self, name: str, key: Sequence[str]) -> Buckets:
+        """The layout for the next write of a table. It keeps its buckets until the session shuffles into more."""
+        current = self._files(name).buckets if name in self else None
+        return Buckets.for_session(self.spark, key, at_least=current.count if current else 1)
+
+    def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+        """Make `rows` the whole table, and return them as written. With `buckets`, they must be arranged for those."""
+        buckets = buckets if bucketing_enabled(self.spark) else None
+        folder = Folder(self._write(name, rows, buckets))
+        self.manifest.tables[name] = TableFiles(dict(rows.dtypes), [folder], buckets=buckets)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows without rewriting those already there, and return the added rows as written."""
-        return self._extend(name, self._entry_for(name, rows), rows)
+        return self._add_folder(name, self._files_like(name, rows), rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], precedence: str | None = None) -> DataFrame:
         """Add rows, unique by `key`, that take the place of stored rows, and return them as written.
 
-        Only the new rows are written; readers pick each key's winner. That is the newest write, or the row
-        with the greatest value in the integer column `precedence`, which does not become part of the table.
+        Only the new rows are written; readers pick each key's winner. That is the newest write, or the row with the
+        greatest value in the bigint column `precedence`, which does not become part of the table.
         """
         if precedence:
             rows = rows.withColumnRenamed(precedence, _PRECEDENCE)
         else:
-            rows = rows.withColumn(_PRECEDENCE, F.lit(self.version).cast("long"))
-        entry = replace(self._entry_for(name, rows.drop(_PRECEDENCE)), key=list(key))
-        return self._extend(name, entry, rows)
+            rows = rows.withColumn(_PRECEDENCE, F.lit(self.version).cast("bigint"))
+        table = replace(self._files_like(name, rows.drop(_PRECEDENCE)), upsert_key=list(key))
+        return self._add_folder(name, table, rows)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table's folders as one, so that readers have no upserts to resolve. No row changes."""
+        table = self._files(name)
+        if len(table.folders) > 1:
+            whole = Folder(self._write(name, self._scan(table, table.folders)))
+            self.manifest.tables[name] = replace(table, folders=[whole])
 
     def publish(self) -> Snapshot:
         """Make all of this draft's writes visible at once."""
-        tables = {name: asdict(entry) for name, entry in self._entries.items()}
-        manifest = json.dumps({"tables": tables, "progress": self.progress})
         try:
-            files.create_text(self.store.spark, self.store.manifest_path(self.version), manifest)
+            files.create_text(self.spark, self.store.manifest_path(self.version), self.manifest.to_json())
         except FileExistsError as error:
             raise PublishConflict(f"version {self.version} of {self.store.root} already exists") from error
-        return Snapshot(self.store, self.version, dict(self._entries), dict(self.progress))
-
-    def _entry_for(self, name: str, rows: DataFrame) -> _Entry:
-        entry = self._entries.get(name) or _Entry(rows.schema.jsonValue())
-        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(entry.schema)}
-        if stored != dict(rows.dtypes):
-            raise ValueError(f"table {name} has the columns {stored}, not {dict(rows.dtypes)}")
-        return entry
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"tables/{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(files.join(self.store.root, folder))
-        return folder
-
-    def _extend(self, name: str, entry: _Entry, rows: DataFrame) -> DataFrame:
-        added = self._write(name, rows)
-        folders, ranks = [*entry.folders, added], [*entry.ranks, 0]
-        while ranks[-FOLD_AFTER:] == ranks[-1:] * FOLD_AFTER:
-            folders[-FOLD_AFTER:] = [self._write(name, self._scan(entry, folders[-FOLD_AFTER:]))]
-            ranks[-FOLD_AFTER:] = [ranks[-1] + 1]
-        self._entries[name] = replace(entry, folders=folders, ranks=ranks)
-        return self._scan(entry, [added]).drop(_PRECEDENCE)
+        log.info("published version %d of %s", self.version, self.store.root)
+        return Snapshot(self.store, self.version, self.manifest.copy())
+
+    def _files_like(self, name: str, rows: DataFrame) -> TableFiles:
+        types = dict(rows.dtypes)
+        table = self.manifest.tables.get(name, TableFiles(types))
+        if table.types != types:
+            raise ValueError(f"table {name} has the columns {table.types}, not {types}")
+        return table
+
+    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
+        relative = f"tables/{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
+        path = files.join(self.store.root, relative)
+        if buckets:
+            buckets.write(rows, path)
+        else:
+            rows.write.parquet(path)
+        log.info("wrote %s", path)
+        return relative
+
+    def _add_folder(self, name: str, table: TableFiles, rows: DataFrame) -> DataFrame:
+        added = Folder(self._write(name, rows), increments=1)
+        folders = [*table.folders, added]
+        while _are_due_to_combine(last := folders[-FOLDERS_TO_COMBINE:]):
+            combined = Folder(self._write(name, self._scan(table, last)), sum(part.increments for part in last))
+            folders[-FOLDERS_TO_COMBINE:] = [combined]
+        self.manifest.tables[name] = replace(table, folders=folders, buckets=None)
+        return self._scan(table, [added]).drop(_PRECEDENCE)
+
+
+def _are_due_to_combine(folders: Sequence[Folder]) -> bool:
+    return len(folders) == FOLDERS_TO_COMBINE and len({folder.increments for folder in folders}) == 1

@@ -1,8 +1,8 @@
-"""Live figures about arriving ratings: movie averages, daily genre counts, trending movies and sessions.
+"""Live figures in event time: daily genre counts, trending movies and rating sessions.
 
-The jobs that work in event time take only timely rows, and need batches that follow `received_at`. Timeliness is
-a property of the row alone, so the results do not depend on how the files are cut into batches. It also means
-that no timely row can fall behind the watermark, which therefore only ever frees state.
+These jobs take only timely rows, and need batches that follow `received_at`. Timeliness is a property of the row
+alone, so the results do not depend on how the files are cut into batches. It also means that no timely row can fall
+behind the watermark, which therefore only ever frees state.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.analytics.totals import genre_totals, roll_up
 from reelhouse.functions.numbers import mean
-from reelhouse.functions.times import SECONDS_PER_DAY, epoch_day, epoch_micros
-from reelhouse.operators.keyed import last_per_key, union_all
+from reelhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_day, epoch_micros
+from reelhouse.operators.keyed import union_all
 from reelhouse.operators.ranking import top_per_group
 from reelhouse.operators.ratings import has_ids, is_complete
 from reelhouse.session import run_together
@@ -23,62 +23,41 @@ from reelhouse.streaming.job import StreamJob, checkpoint_path
 ALLOWED_DELAY_DAYS = 7
 SESSION_GAP_SECONDS = 1800
 
+# Spark's watermark starts at 1970 and would drop anything older, so event time runs this many seconds ahead.
+_CLOCK_SHIFT = 10**11
+
 _PAIR = ["user_id", "movie_id"]
 _SESSIONS_JOB = "rating_sessions"
 
 
 def is_timely() -> Column:
     """Whether a rating was given at most seven days before it was delivered, and not after. Never null."""
-    delay = F.try_subtract(epoch_micros("received_at"), F.try_multiply("epoch_seconds", F.lit(1_000_000)))
-    return F.coalesce(delay.between(0, ALLOWED_DELAY_DAYS * SECONDS_PER_DAY * 1_000_000), F.lit(False))
+    delay = F.try_subtract(epoch_micros("received_at"), F.try_multiply("epoch_seconds", F.lit(MICROS_PER_SECOND)))
+    return F.coalesce(delay.between(0, ALLOWED_DELAY_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND), F.lit(False))
 
 
 def _in_event_time(raw_ratings: DataFrame) -> DataFrame:
     """The timely rows with a watermarked `event_time`. The extra second admits a row that is exactly on the limit."""
-    timely = raw_ratings.where(is_timely()).withColumn("event_time", F.timestamp_seconds("epoch_seconds"))
+    event_time = F.timestamp_seconds(F.try_add("epoch_seconds", F.lit(_CLOCK_SHIFT)))
+    timely = raw_ratings.where(is_timely()).withColumn("event_time", event_time)
     return timely.withWatermark("event_time", f"{ALLOWED_DELAY_DAYS} days 1 second")
 
 
-def _stored_rows_of(draft: Draft, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-    """The rows of a table whose key occurs in `rows`, which have the table's columns."""
-    return draft.read_or_empty(name, rows).join(rows.select(*key), key, "left_semi")
-
+def _first_deliveries(raw_ratings: DataFrame) -> DataFrame:
+    """Each timely rating once, in the batch that first brings it.
 
-def movie_averages(raw_ratings: DataFrame) -> StreamJob:
-    """Keep each movie's count and mean in `movie_averages`, counting only every user's last rating by `src_order`.
-
-    A changed mind takes one off the count of the old value and adds one to that of the new. Counts, unlike
-    floating-point sums, can be taken back exactly, and a popular movie's other ratings are not added up again.
+    `dropDuplicates` would send all copies of a row to one task. An aggregation folds them before the shuffle; it puts
+    a row out with every batch that has it, so only the batch whose time is both its first and its last lets it pass.
     """
-
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        standing = _stored_rows_of(draft, "opinions", batch, _PAIR).selectExpr(
-            *_PAIR, "src_order AS standing_order", "rating AS replaced_rating"
-        )
-        winners = (
-            last_per_key(batch, _PAIR, "src_order")
-            .join(standing, _PAIR, "left")
-            .where("standing_order IS NULL OR src_order > standing_order")
-            .drop("standing_order")
-        )
-        changes = (
-            draft.upsert("opinions", winners, _PAIR)
-            .selectExpr("movie_id", "stack(2, rating, 1L, replaced_rating, -1L) AS (rating, users)")
-            .dropna()
-            .groupBy("movie_id", "rating")
-            .agg(F.sum("users").alias("users"))
-        )
-        counts = changes.unionByName(_stored_rows_of(draft, "rating_counts", changes, ["movie_id"]))
-        counts = counts.groupBy("movie_id", "rating").agg(F.sum("users").alias("users"))
-        totals = (
-            draft.upsert("rating_counts", counts, ["movie_id", "rating"])
-            .where("users > 0")
-            .selectExpr("movie_id", "users * rating AS rating_sum", "users AS rating_count")
-        )
-        averages = roll_up(totals, "movie_id").select("movie_id", "rating_count", mean().alias("avg_rating"))
-        draft.upsert("movie_averages", averages, ["movie_id"])
-
-    return StreamJob("movie_averages", raw_ratings.where(is_complete()).select(*_PAIR, "src_order", "rating"), apply)
+    return (
+        _in_event_time(raw_ratings.where(is_complete()))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_PAIR, "rating", "event_time")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+        .withColumn("rated_on", F.date_from_unix_date(epoch_day(F.unix_seconds("event_time") - _CLOCK_SHIFT)))
+        .select("movie_id", "rating", "rated_on")
+    )
 
 
 def genre_daily(raw_ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> StreamJob:
@@ -87,31 +66,28 @@ def genre_daily(raw_ratings: DataFrame, movie_genres: DataFrame, genres: DataFra
     A redelivered row counts once. Rows that are not timely go to `late_ratings` as they came.
     """
     day = ["genre", "rated_on"]
-    first_deliveries = (
-        _in_event_time(raw_ratings.where(is_complete()))
-        .dropDuplicates([*_PAIR, "rating", "event_time"])
-        .select("movie_id", "rating", F.date_from_unix_date(epoch_day(F.col("epoch_seconds"))).alias("rated_on"))
-    )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        added = genre_totals(batch.where(F.isnotnull("rated_on")), movie_genres, genres, "rated_on")
-        totals = roll_up(union_all([added, _stored_rows_of(draft, "genre_daily", added, day)]), *day)
+        added = genre_totals(batch.where("rated_on IS NOT NULL"), movie_genres, genres, "rated_on")
+        earlier = draft.read_or_empty("genre_daily", added).join(added.select(*day), day, "semi")
+        totals = roll_up(union_all([added, earlier]), *day).withColumn("avg_rating", mean())
         run_together(
-            draft.store.spark,
+            draft.spark,
             [
-                lambda: draft.upsert("genre_daily", totals.withColumn("avg_rating", mean()), day),
-                lambda: draft.append("late_ratings", batch.where(F.isnull("rated_on")).drop("rated_on")),
+                lambda: draft.upsert("genre_daily", totals, day),
+                lambda: draft.append("late_ratings", batch.where("rated_on IS NULL").drop("rated_on")),
             ],
         )
 
-    return StreamJob("genre_daily", union_all([raw_ratings.where(~is_timely()), first_deliveries]), apply)
+    late_or_first = union_all([raw_ratings.where(~is_timely()), _first_deliveries(raw_ratings)])
+    return StreamJob("genre_daily", late_or_first, apply, state_mode="update")
 
 
 def trending_movies(raw_ratings: DataFrame, days: int = 7, k: int = 10) -> StreamJob:
     """Keep in `trending_movies` the `k` movies with most distinct raters in every window of `days` UTC days.
 
-    Only the windows that a batch can still change are ranked again. `recent_raters` holds who rated what on the
-    days of those windows, and sheds older days with every batch.
+    Only the windows that a batch can still change are ranked again. `recent_raters` holds who rated what on the days
+    of those windows and sheds older days with every batch, so the cost of a batch does not grow with the history.
     """
     sightings = raw_ratings.where(has_ids() & is_timely()).select(
         *_PAIR,
@@ -125,33 +101,31 @@ def trending_movies(raw_ratings: DataFrame, days: int = 7, k: int = 10) -> Strea
             return
         batch = batch.drop("received_day")
         recent = batch.unionByName(draft.read_or_empty("recent_raters", batch)).where(F.col("day") >= first_open)
-        # A sighting counts for the windows that hold it, except those that hold the pair's sighting before it.
-        day_before = F.lag("day").over(Window.partitionBy(*_PAIR).orderBy("day"))
-        windows = (
-            draft.replace("recent_raters", recent.distinct())
-            .withColumn("first_start", F.greatest(F.col("day") - (days - 1), day_before + 1, F.lit(first_open)))
-            .select("movie_id", F.explode(F.sequence("first_start", "day")).alias("start"))
-            .groupBy(F.date_from_unix_date("start").alias("window_start"), "movie_id")
-            .agg(F.count("*").alias("user_count"))
-        )
-        ranked = top_per_group(windows, ["window_start"], [F.desc("user_count"), "movie_id"], k)
+        audiences = _window_audiences(draft.replace("recent_raters", recent.distinct()), days, first_open)
+        ranked = top_per_group(audiences, ["window_start"], [F.desc("user_count"), "movie_id"], k)
         place = ["window_start", "place"]
         draft.upsert("trending_movies", ranked.select(*place, "movie_id", "user_count"), place)
 
-    return StreamJob("trending_movies", sightings, apply)
+    return StreamJob("trending_movies", sightings, apply, parameters={"days": days, "k": k})
 
 
-def _as_sessions(windows: DataFrame) -> DataFrame:
-    return windows.select(
-        "user_id",
-        F.unix_seconds("session_window.start").alias("first_second"),
-        (F.unix_seconds("session_window.end") - SESSION_GAP_SECONDS).alias("last_second"),
-        F.col("count").alias("row_count"),
+def _window_audiences(sightings: DataFrame, days: int, first_start: int | None) -> DataFrame:
+    """The distinct users per movie and window, from distinct rows of user, movie and `day`.
+
+    A sighting counts for the windows that hold it, except those that also hold the pair's sighting before it. A plain
+    count then does for a distinct one, and the copies per window are added up before they are shuffled.
+    """
+    day_before = F.lag("day").over(Window.partitionBy(*_PAIR).orderBy("day"))
+    return (
+        sightings.withColumn("first_start", F.greatest(F.col("day") - (days - 1), day_before + 1, F.lit(first_start)))
+        .select("movie_id", F.explode(F.sequence("first_start", "day")).alias("start"))
+        .groupBy(F.date_from_unix_date("start").alias("window_start"), "movie_id")
+        .agg(F.count("*").alias("user_count"))
     )
 
 
 def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
-    """Group each user's timely rows into sittings that end after thirty idle minutes.
+    """Group each user's timely rows into sessions that end after thirty idle minutes.
 
     A session is appended to `closed_sessions` once no timely row can extend it; see `all_sessions` for the rest.
     """
@@ -163,7 +137,8 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
     return StreamJob(
         _SESSIONS_JOB,
         _as_sessions(windows),
-        lambda batch, draft: draft.append("closed_sessions", batch),
+        lambda closed, draft: draft.append("closed_sessions", closed),
+        state_mode="append",
         # Sessions are merged before the shuffle too, so a very active user sends sessions instead of rows.
         settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
     )
@@ -172,7 +147,16 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
 def all_sessions(store: Store) -> DataFrame:
     """Publish the sessions still held in the job's state as `open_sessions`, and return them with the closed ones."""
     draft = store.draft()
-    reader = store.spark.read.format("statestore").option("batchId", draft.progress[_SESSIONS_JOB])
+    reader = store.spark.read.format("statestore").option("batchId", draft.manifest.stream_batches[_SESSIONS_JOB])
     state = reader.load(checkpoint_path(store, _SESSIONS_JOB))
     still_open = draft.replace("open_sessions", _as_sessions(state.select("value.*")))
     return draft.publish().read("closed_sessions").unionByName(still_open)
+
+
+def _as_sessions(windows: DataFrame) -> DataFrame:
+    return windows.select(
+        "user_id",
+        (F.unix_seconds("session_window.start") - _CLOCK_SHIFT).alias("first_second"),
+        (F.unix_seconds("session_window.end") - _CLOCK_SHIFT - SESSION_GAP_SECONDS).alias("last_second"),
+        F.col("count").alias("row_count"),
+    )

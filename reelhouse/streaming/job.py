@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -12,7 +13,17 @@ from reelhouse.schemas import Table
 from reelhouse.session import with_settings
 from reelhouse.sources import files
 from reelhouse.sources.store import Draft, Store
-from reelhouse.workspace import materialized
+from reelhouse.workspace import materialize, scratch_scope
+
+# These apply unless the session has chosen otherwise.
+STREAM_DEFAULTS = {
+    # State lives on the executors' disks instead of their heaps, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, max_files: int | None = None) -> DataFrame:
@@ -30,24 +41,31 @@ def checkpoint_path(store: Store, job_name: str) -> str:
 class StreamJob:
     """A stream of `rows`, and how to `apply` one batch of them to a draft of the store.
 
-    A batch's writes to all tables are published together with its number. Spark repeats the last batch after a
-    stop; if that batch was already published it is recognised by its number, so no row is lost or doubled.
+    A batch's writes to all tables are published together with its number. Spark repeats the last batch after a stop;
+    if that batch was already published it is recognised by its number, so no row is lost or doubled.
+
+    `state_mode` is the output mode of the stateful operator in `rows`, if there is one. `parameters` are the values
+    that shape the job's state and tables; resuming with other values is refused. `settings` are SQL settings that
+    apply to this stream alone.
     """
 
     name: str
     rows: DataFrame
-    apply: Callable[[DataFrame, Draft], None]
-    output_mode: str = "append"
+    apply: Callable[[DataFrame, Draft], object]
+    state_mode: str | None = None
+    parameters: Mapping[str, int] = field(default_factory=dict)
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, store: Store, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
+        self._check_resumable(store)
         writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
+            self.rows.writeStream.outputMode(self.state_mode or "append")
             .option("checkpointLocation", checkpoint_path(store, self.name))
             .foreachBatch(lambda batch, number: self._commit(store, batch, number))
         )
-        with with_settings(store.spark, self.settings):
+        defaults = {name: store.spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
+        with with_settings(store.spark, {**defaults, **self.settings}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, store: Store) -> None:
@@ -59,12 +77,24 @@ class StreamJob:
         finally:
             query.stop()
 
+    def _check_resumable(self, store: Store) -> None:
+        path = files.join(checkpoint_path(store, self.name), "parameters.json")
+        if files.exists(store.spark, path):
+            started_with = json.loads(files.read_text(store.spark, path))
+            if started_with != self.parameters:
+                raise ValueError(f"stream {self.name} was started with {started_with}, not {self.parameters}")
+        elif self.name in store.snapshot().manifest.stream_batches:
+            raise FileNotFoundError(f"stream {self.name} has written to {store.root}, but its checkpoint is gone")
+        else:
+            files.create_text(store.spark, path, json.dumps(self.parameters))
+
     def _commit(self, store: Store, batch: DataFrame, number: int) -> None:
-        # The batch is written down first, even a repeated one. That runs its stateful operators exactly once,
-        # and lets the steps that follow use adaptive execution and the batch's true size.
-        with materialized(store.spark, batch, f"{self.name}-batch") as rows:
+        with scratch_scope(store.spark):
+            if self.state_mode:
+                # State advances only when the batch is read, so even a repeated batch is read, and exactly once.
+                batch = materialize(batch, f"{self.name}-batch", read_with=store.spark)
             draft = store.draft()
-            if number > draft.progress.get(self.name, -1):
-                self.apply(rows, draft)
-                draft.progress[self.name] = number
+            if number > draft.manifest.stream_batches.get(self.name, -1):
+                self.apply(batch, draft)
+                draft.manifest.stream_batches[self.name] = number
                 draft.publish()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.functions.times import SECONDS_PER_DAY, epoch_micros
+from reelhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
 from reelhouse.operators import audit, movies, ratings
 from reelhouse.operators.keyed import absent_from, union_all
 from reelhouse.operators.skew import lookup_join
@@ -13,31 +13,29 @@ from reelhouse.schemas import RATINGS, USERS
 from reelhouse.session import run_together
 from reelhouse.sources.store import Draft, Snapshot
 from reelhouse.streaming.job import StreamJob
-from reelhouse.workspace import materialize, materialized
+from reelhouse.workspace import materialize
 
-RELEASED, ORPHAN, WAITING = "released", "orphan", "waiting"
-
-
-def _append_absent(draft: Draft, name: str, rows: DataFrame, key: tuple[str, ...]) -> None:
-    draft.append(name, absent_from(draft.read(name), rows, key) if name in draft else rows)
+RELEASED = "released"
+ORPHAN = "orphan"
+WAITING = "waiting"
 
 
 def load_ratings(raw_ratings: DataFrame, raw_movies: DataFrame) -> StreamJob:
     """Keep the tables `ratings`, `users` and `rejects` current, given the complete movie export.
 
-    The row with the greatest `src_order` wins whichever batch brought it, so the tables end up as after a full
-    load, however the files are cut and in whatever order they come.
+    The row with the greatest `src_order` wins whichever batch brought it, so the tables end up as after a full load,
+    however the files are cut and in whatever order they come. A batch neither reads nor rewrites the stored rows.
     """
     routes = materialize(movies.rating_routes(movies.judge_movies(raw_movies)), "rating-routes")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        judged = ratings.judge_ratings(batch, routes)
+        judged = ratings.judge_ratings(batch, routes, reused=True)
         accepted = ratings.accepted(judged)
         run_together(
-            draft.store.spark,
+            draft.spark,
             [
                 lambda: draft.upsert("ratings", ratings.latest_ratings(accepted), RATINGS.key, "src_order"),
-                lambda: _append_absent(draft, "users", ratings.user_table(accepted), USERS.key),
+                lambda: draft.upsert("users", ratings.user_table(accepted), USERS.key),
                 lambda: draft.append("rejects", audit.rating_rejects(judged)),
             ],
         )
@@ -48,75 +46,78 @@ def load_ratings(raw_ratings: DataFrame, raw_movies: DataFrame) -> StreamJob:
 def dedup_movies(raw_movies: DataFrame) -> StreamJob:
     """Decide for each arriving movie row whether it is new or a duplicate; batches must follow `src_order`.
 
-    Decisions are appended to `movie_decisions` and unloadable rows to `rejects`. Titles are remembered for good,
-    so they are kept in the table `known_titles` rather than in executor state.
+    Decisions are appended to `movie_decisions` and unloadable rows to `rejects`. The state remembers the first row of
+    every title for good, and puts it out again beside each batch that has the title.
     """
+    arriving = movies.with_identity(raw_movies.select("src_order", "movie_id", "title"))
+    firsts = movies.first_per_identity(arriving)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        _append_absent(draft, "known_titles", movies.first_per_identity(batch), ("identity",))
-        judged = movies.judge_against(batch, draft.read("known_titles"))
-        is_invalid = F.col("verdict") == movies.INVALID
-        decisions = judged.where(~is_invalid).select(
-            "src_order", "movie_id", "canonical_id", (F.col("verdict") == movies.DUPLICATE).alias("is_duplicate")
+        judged = movies.judge_against(
+            batch.where("src_order IS NOT NULL").select(*arriving.columns),
+            batch.where("src_order IS NULL").select(*firsts.columns),
+        )
+        is_duplicate = F.col("verdict") == movies.DUPLICATE
+        decisions = judged.where(movies.is_loadable()).select(
+            "src_order", "movie_id", "canonical_id", is_duplicate.alias("is_duplicate")
         )
         run_together(
-            draft.store.spark,
+            draft.spark,
             [
                 lambda: draft.append("movie_decisions", decisions),
-                lambda: draft.append("rejects", audit.movie_rejects(judged.where(is_invalid))),
+                lambda: draft.append("rejects", audit.movie_rejects(judged.where(~movies.is_loadable()))),
             ],
         )
 
-    return StreamJob("dedup_movies", movies.with_identity(raw_movies.select("src_order", "movie_id", "title")), apply)
+    return StreamJob("dedup_movies", union_all([arriving, firsts]), apply, state_mode="update")
 
 
 def hold_early_ratings(raw_ratings: DataFrame, raw_movies: DataFrame, max_wait_days: int = 30) -> StreamJob:
     """Hold the ratings that arrive before their movie. Both streams' batches must follow `received_at`.
 
     A held row moves from `waiting_ratings` to `released_ratings` when its movie comes in time. It moves to
-    `orphan_ratings` once the movie stream itself has passed the deadline, so a movie stream that merely lags
-    behind orphans nothing.
+    `orphan_ratings` once the movie stream itself has passed the deadline, so a movie stream that merely lags behind
+    orphans nothing. The rows wait in a table because a stream-to-stream join would keep all ratings of a popular
+    movie in one task's state, and could not remember movies for good while giving up on ratings.
     """
-    micros = 1_000_000
     received = epoch_micros("received_at")
-    deadline = received + max_wait_days * SECONDS_PER_DAY * micros
-    events = union_all(
-        [
-            raw_ratings.where(ratings.has_ids()),
-            raw_movies.where(movies.is_loadable()).select("movie_id", "received_at"),
-        ]
-    )
+    deadline = received + max_wait_days * SECONDS_PER_DAY * MICROS_PER_SECOND
+    movie_events = raw_movies.where(movies.is_loadable()).select("movie_id", "received_at")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrived = batch.where(F.isnull("user_id")).groupBy("movie_id").agg(F.min(received).alias("arrived"))
-        _append_absent(draft, "movie_arrivals", arrived, ("movie_id",))
-        arrivals = draft.read("movie_arrivals")
+        arrivals = _note_arrivals(batch.where("user_id IS NULL"), draft)
         movie_clock = F.lit(arrivals.agg(F.max("arrived")).first()[0]).cast("bigint")
-
-        pending = batch.where(F.isnotnull("user_id")).unionByName(draft.read_or_empty("waiting_ratings", batch))
-        outcome = (
-            F.when(F.col("arrived") <= deadline, RELEASED).when(movie_clock > deadline, ORPHAN).otherwise(WAITING)
-        )
-        early = (
+        outcome = F.when(F.col("arrived") <= deadline, RELEASED).when(movie_clock > deadline, ORPHAN).otherwise(WAITING)
+        pending = batch.where("user_id IS NOT NULL").unionByName(draft.read_or_empty("waiting_ratings", batch))
+        early = materialize(
             lookup_join(pending, arrivals, "movie_id", "left", spread_by="src_order")
             .where(F.isnull("arrived") | (F.col("arrived") > received))
-            .withColumns({"outcome": outcome, "wait_seconds": F.floor((F.col("arrived") - received) / micros)})
+            .withColumn("outcome", outcome)
+            .withColumn("wait_seconds", F.floor((F.col("arrived") - received) / MICROS_PER_SECOND)),
+            "early-ratings",
+        )
+
+        def rows_that_are(wanted: str, *more_columns: str) -> DataFrame:
+            return early.where(F.col("outcome") == wanted).select(*batch.columns, *more_columns)
+
+        run_together(
+            draft.spark,
+            [
+                lambda: draft.append("released_ratings", rows_that_are(RELEASED, "wait_seconds")),
+                lambda: draft.append("orphan_ratings", rows_that_are(ORPHAN)),
+                lambda: draft.replace("waiting_ratings", rows_that_are(WAITING)),
+            ],
         )
-        with materialized(draft.store.spark, early, "early-ratings") as held:
 
-            def having(wanted: str, *more: str) -> DataFrame:
-                return held.where(F.col("outcome") == wanted).select(*batch.columns, *more)
+    events = union_all([raw_ratings.where(ratings.has_ids()), movie_events])
+    return StreamJob("hold_early_ratings", events, apply, parameters={"max_wait_days": max_wait_days})
 
-            run_together(
-                draft.store.spark,
-                [
-                    lambda: draft.append("released_ratings", having(RELEASED, "wait_seconds")),
-                    lambda: draft.append("orphan_ratings", having(ORPHAN)),
-                    lambda: draft.replace("waiting_ratings", having(WAITING)),
-                ],
-            )
 
-    return StreamJob("hold_early_ratings", events, apply)
+def _note_arrivals(movie_rows: DataFrame, draft: Draft) -> DataFrame:
+    """Add first arrivals to `movie_arrivals`, and return that table. `arrived` is in microseconds since 1970."""
+    arrived = movie_rows.groupBy("movie_id").agg(F.min(epoch_micros("received_at")).alias("arrived"))
+    draft.append("movie_arrivals", absent_from(draft.read_or_empty("movie_arrivals", arrived), arrived, ["movie_id"]))
+    return draft.read("movie_arrivals")
 
 
 def early_rating_outcomes(tables: Snapshot) -> DataFrame:

@@ -12,6 +12,7 @@ from reelhouse.schemas import METADATA_COLUMNS, MOVIES
 from reelhouse.session import run_together
 from reelhouse.sources.store import Draft, Snapshot
 from reelhouse.streaming.job import StreamJob
+from reelhouse.workspace import materialize
 
 _COUNTED_OUTCOMES = {
     "hits": enrichment.HIT,
@@ -35,9 +36,9 @@ def metadata_updates(responses: DataFrame) -> StreamJob:
 
     def apply(newest_hits: DataFrame, draft: Draft) -> None:
         asking = draft.read("movies").drop(*METADATA_COLUMNS).withColumn("request", enrichment.request_of_movie())
-        updated = lookup_join(asking, newest_hits, "request", spread_by="movie_id")
+        updated = materialize(lookup_join(asking, newest_hits, "request", spread_by="movie_id"), "updated-movies")
         run_together(
-            draft.store.spark,
+            draft.spark,
             [
                 lambda: draft.upsert("movies", MOVIES.conform(updated), MOVIES.key),
                 lambda: draft.upsert("metadata_sources", updated.select("movie_id", "reply_id"), MOVIES.key),
@@ -45,7 +46,7 @@ def metadata_updates(responses: DataFrame) -> StreamJob:
         )
 
     newest = last_per_key(hits, ["request"], F.struct("fetched_at", "reply_id"))
-    return StreamJob("metadata_updates", newest, apply, output_mode="update")
+    return StreamJob("metadata_updates", newest, apply, state_mode="update")
 
 
 def metadata_with_sources(tables: Snapshot) -> DataFrame:
@@ -72,5 +73,5 @@ def lookup_health(responses: DataFrame) -> StreamJob:
         "lookup_health",
         days,
         lambda changed_days, draft: draft.upsert("lookup_health", changed_days, ["fetched_on"]),
-        output_mode="update",
+        state_mode="update",
     )

@@ -1,7 +1,9 @@
 """Working space for intermediate results, in the folder that the whole cluster shares.
 
-Lineage is cut by writing a Parquet table there. Unlike cached blocks, such a table outlives any executor;
-it also tells Spark its true size and lets later steps read only the columns they need.
+Lineage is cut by writing a Parquet table there. Unlike cached blocks, such a table outlives any executor; it also
+tells Spark its true size and lets later steps read only the columns they need.
+
+This is the only module that removes anything, and it removes only folders that it has itself named and made.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,9 @@ from reelhouse.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one is given a temporary folder."""
@@ -31,35 +36,40 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
 def _run_folder(spark: SparkSession) -> str:
-    folder = files.join(shared_root(spark), f"reelhouse-{uuid.uuid4().hex}")
-    files.make_folder_until_exit(spark, folder)
-    return folder
+    """This application's own folder below the shared root. It is made on first use and removed at exit."""
+    root = shared_root(spark)
+    if root not in _run_folders:
+        folder = files.join(root, f"reelhouse-{uuid.uuid4().hex}")
+        file_system, own_folder = files.locate(spark, folder)
+        file_system.mkdirs(own_folder)
+        file_system.deleteOnExit(own_folder)
+        _run_folders[root] = folder
+    return _run_folders[root]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet. Whatever is written there goes when the application ends."""
-    return files.join(_run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
-
-
-def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows as Parquet to a new path and return them as read from there."""
-    rows.write.parquet(path)
-    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, for results that have several readers or must not change on a retry."""
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+    """A path that nothing has used yet. It lasts until the enclosing `scratch_scope` or the application ends."""
+    return files.join(_scope_folder.get() or _run_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}")
 
 
 @contextmanager
-def materialized(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `materialize`, but the copy is removed after the block, so a long-running job does not pile them up."""
-    path = scratch_path(spark, label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that a long-lived application piles up none."""
+    folder = scratch_path(spark, "scope")
+    file_system, own_folder = files.locate(spark, folder)
+    file_system.mkdirs(own_folder)
+    outer_scope = _scope_folder.set(folder)
     try:
-        yield write_and_read(rows, path, spark)
+        yield
     finally:
-        file_system, own_folder = files.locate(spark, path)
+        _scope_folder.reset(outer_scope)
         file_system.delete(own_folder, True)
+
+
+def materialize(rows: DataFrame, label: str, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and return them as written, for results that have several readers or must not change."""
+    spark = read_with or rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

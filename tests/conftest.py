@@ -5,20 +5,26 @@ from pathlib import Path
 
 import pytest
 
+from reelhouse.operators import skew
 from reelhouse.session import build_session, with_settings
+from reelhouse.sources.dataset import Dataset
 from reelhouse.sources.store import Store
+from tests.datasets import awkward_tables, write_dataset
+from tests.helpers import NO_BROADCAST
 
 
 @pytest.fixture(scope="session")
-def spark():
-    # A zone with daylight saving shows up any result that wrongly depends on the session's time zone.
+def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any result that wrongly depends on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    # Each task gets two attempts, so that tests can show what a lost task does to a job.
+    session = build_session("local[*,2]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -28,13 +34,30 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(spark, data_root) -> Dataset:
+    """A dataset of ordinary shape that is large enough to train and test models on."""
+    return Dataset(spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Dataset:
+    return Dataset(spark, str(write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())))
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Dataset:
+    return Dataset(spark, str(write_dataset(tmp_path_factory.mktemp("empty"), {})))
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "the store"))
 
 
 @pytest.fixture
-def no_broadcast(spark):
-    """Treat every table as too large to broadcast, as on a cluster with real data."""
-    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def at_scale(spark, monkeypatch):
+    """Plan as for huge tables: nothing is small enough to broadcast, and a few rows already make a key hot."""
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
+    with with_settings(spark, NO_BROADCAST):
         yield

@@ -1,39 +1,36 @@
-"""Comparing results, and running the SQL definitions of the queries."""
+"""Building inputs, comparing results, and looking at plans."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.queries.definitions import definition
-from reelhouse.sources.dataset import DATASET_TABLES
+from reelhouse.schemas import Table
+from reelhouse.session import small_frame
+from reelhouse.sources.dataset import DATASET_TABLES, Dataset
 
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    """All rows as tuples, in a fixed order."""
-    return _in_order(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
+def frame(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFrame:
+    """Rows in a table's layout. Columns that a row leaves out at its end are null."""
+    width = len(table.columns)
+    return small_frame(spark, [(*row, *[None] * (width - len(row))) for row in rows], table.ddl)
 
-def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
-    """Floats decide last, so that rounding noise cannot change the order."""
-
-    def key(row: tuple) -> tuple:
-        exact = [(1, 0) if value is None or isinstance(value, float) else (0, value) for value in row]
-        return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
 
-    return sorted(map(tuple, rows), key=key)
+def rows_of(result: DataFrame) -> list[tuple]:
+    """All rows as tuples, in a fixed order."""
+    return _in_order(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
-def _same(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
-    return left == right
+def plan_of(result: DataFrame) -> str:
+    """What `explain("formatted")` prints. Capturing the printed text instead would mix up concurrent tests."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
@@ -44,22 +41,33 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def open_database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for every table of a dataset."""
-    database = duckdb.connect()
-    for name in DATASET_TABLES:
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return database
+def run_duckdb(sql: str, data: Dataset) -> list[tuple]:
+    """The rows that an in-process DuckDB gives for SQL over the dataset's tables."""
+    with duckdb.connect() as database:
+        for name in DATASET_TABLES:
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data.path(name)}'")
+        return database.execute(sql).fetchall()
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path | str) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, data: Dataset) -> None:
     """The same column names, types and rows as the SQL gives on the dataset."""
-    with open_database(data_dir) as database:
-        described = database.execute(f"DESCRIBE {sql}").fetchall()
-        expected = database.execute(sql).fetchall()
-    assert actual.dtypes == [(row[0], _SPARK_TYPE_NAMES.get(row[1].lower(), row[1].lower())) for row in described]
-    assert_rows(actual, expected)
+    described = [(name, kind.lower()) for name, kind, *_ in run_duckdb(f"DESCRIBE {sql}", data)]
+    expected_types = [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in described]
+    assert actual.dtypes == expected_types, f"found {actual.dtypes}, expected {expected_types}"
+    assert_rows(actual, run_duckdb(sql, data))
 
 
-def assert_matches_definition(actual: DataFrame, name: str, data_dir: Path | str) -> None:
-    assert_matches_sql(actual, definition(name), data_dir)
+def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
+    """Floats decide last, so that rounding noise cannot change the order."""
+
+    def key(row: tuple) -> tuple:
+        exact = [(1, 0) if value is None or isinstance(value, float) else (0, value) for value in row]
+        return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
+
+    return sorted(map(tuple, rows), key=key)
+
+
+def _same(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
+    return left == right

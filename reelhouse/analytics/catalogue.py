@@ -98,7 +98,7 @@ def movie_overview(movies: DataFrame, ratings: DataFrame, movie_genres: DataFram
         "release_year",
         "omdb_director",
         joined_names(F.col("genre_names")).alias("genres"),
-        F.coalesce(F.array_size("genre_names"), F.lit(0)).cast("bigint").alias("genre_count"),
+        F.coalesce("genre_count", F.lit(0)).alias("genre_count"),
         "rating_count",
         mean().alias("avg_rating"),
         "last_rated_at",

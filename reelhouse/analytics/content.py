@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import director_names
+from reelhouse.functions.text import director_names, words
 from reelhouse.operators.genres import named_links
 from reelhouse.operators.keyed import union_all
 from reelhouse.operators.ranking import top_per_group
@@ -36,7 +36,7 @@ def profiles(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> D
         [
             traits(movies, "director", director_names(F.lower("omdb_director"))),
             traits(named_links(movie_genres, genres).join(movies, "movie_id", "left_semi"), "genre", F.array("genre")),
-            traits(spread_out, "plot", F.regexp_extract_all(F.lower("omdb_plot"), F.lit(r"(?U)\w+"), 0)),
+            traits(spread_out, "plot", words("omdb_plot")),
         ]
     )
     counted = materialize(mentions.groupBy("movie_id", "kind", "name").count(), "traits")

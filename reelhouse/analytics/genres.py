@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.analytics.totals import (
     best_first,
+    dated_ratings,
     genre_totals,
     rated_movies,
     rating_stats,
@@ -16,7 +17,7 @@ from reelhouse.analytics.totals import (
 )
 from reelhouse.functions.numbers import mean
 from reelhouse.functions.text import or_unknown
-from reelhouse.functions.times import iso_date, month_label, month_number
+from reelhouse.functions.times import month_label, month_number
 from reelhouse.operators.genres import named_links
 from reelhouse.operators.keyed import union_all
 from reelhouse.operators.ranking import top_per_group
@@ -64,8 +65,8 @@ def monthly_trend(ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame
 
     The frames run over calendar months, so a month without ratings still takes up its place.
     """
-    dated = ratings.withColumn("month", month_number(iso_date("rated_at")))
-    months = genre_totals(dated, movie_genres, genres, "month").where(F.isnotnull("month"))
+    dated = dated_ratings(ratings).withColumn("month", month_number("rated_on"))
+    months = genre_totals(dated, movie_genres, genres, "month")
     by_month = Window.partitionBy("genre").orderBy("month")
     year = by_month.rangeBetween(-11, 0)
     return months.select(

@@ -10,6 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import reported_mean
+from reelhouse.functions.times import is_iso_time, leading_date
+
+
+def dated_ratings(ratings: DataFrame) -> DataFrame:
+    """The ratings that have a valid time, with its date as `rated_on`."""
+    well_formed = ratings.where(is_iso_time("rated_at"))
+    return well_formed.withColumn("rated_on", leading_date("rated_at")).dropna(subset="rated_on")
 
 
 def rating_totals(ratings: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:

@@ -64,6 +64,11 @@ def director_names(directors: ColumnOrName) -> Column:
     return F.array_distinct(F.array_remove(F.transform(F.split(directors, ","), trim), ""))
 
 
+def words(text: ColumnOrName) -> Column:
+    """All words of a text in lower case, in order and with repeats."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0)
+
+
 def joined_names(names: Column) -> Column:
     """An array of names in code point order, joined by "|"; null if there are none."""
     return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), LIST_SEPARATOR))

@@ -27,9 +27,19 @@ def iso_time(epoch_seconds: Column) -> Column:
     return F.when(epoch_seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), text)
 
 
+def is_iso_time(text: ColumnOrName) -> Column:
+    """Whether text has the form YYYY-MM-DDTHH:MM:SS with a valid time of day. `leading_date` checks the date."""
+    return F.rlike(text, F.lit(_ISO_TIME))
+
+
+def leading_date(text: ColumnOrName) -> Column:
+    """The date part of an ISO time; null if there is no such day."""
+    return F.substring(text, 1, len("YYYY-MM-DD")).try_cast("date")
+
+
 def iso_date(text: ColumnOrName) -> Column:
     """The date of a valid YYYY-MM-DDTHH:MM:SS time, else null."""
-    return F.when(F.rlike(text, F.lit(_ISO_TIME)), F.substring(text, 1, 10).try_cast("date"))
+    return F.when(is_iso_time(text), leading_date(text))
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:

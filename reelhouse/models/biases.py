@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.models.holdout import root_mean_square, scorecard
 from reelhouse.operators.graph import both_directions
+from reelhouse.operators.ratings import HIGHEST_RATING, LOWEST_RATING
 from reelhouse.operators.skew import lookup_join
 from reelhouse.session import small_frame
 from reelhouse.sources.store import Store
 from reelhouse.workspace import materialize
 
-LOWEST_RATING, HIGHEST_RATING = 0.5, 5.0
-
+# A plan that is this many iterations deep is written down before more are added.
 _ITERATIONS_PER_PLAN = 5
 
 
@@ -40,7 +40,7 @@ class BiasModel:
         ratings = ratings.select("user_id", "movie_id", "rating")
         mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).first()[0]
 
-        def damped(other_bias: str):
+        def damped(other_bias: str) -> Column:
             return F.sum(F.col("rating") - mean - F.col(other_bias)) / (F.count("*") + damping)
 
         of_movie = [
@@ -81,7 +81,7 @@ class BiasModel:
         A user or movie that the model has not seen counts as average.
         """
         known = lookup_join(pairs, self.movies, "movie_id", "left", spread_by="user_id")
-        known = lookup_join(known, self.users, "user_id", "left", spread_by="movie_id")
+        known = lookup_join(known, self.users, "user_id", "left", spread_by="movie_id", keys_like=pairs)
         estimate = self.mean + F.expr("coalesce(movie_bias, 0) + coalesce(user_bias, 0)")
         return known.select(
             *pairs.columns,

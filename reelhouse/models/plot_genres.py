@@ -1,23 +1,33 @@
-"""Suggesting a genre from the words of a plot, with multinomial naive Bayes."""
+"""Suggesting a genre from the words of a plot.
+
+Each genre starts from its log odds among all labelled movies, and every word of the plot that is a cue for the genre
+adds to them, as in naive Bayes. Only what a word's count exceeds chance by is believed, so filler words, which would
+otherwise add up to a lot of noise, are no cues at all. Training is counting, and the model is two tables.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import words
 from reelhouse.models.holdout import TEST, movie_split, scorecard
 from reelhouse.operators.genres import genre_lists
+from reelhouse.operators.skew import lookup_join
+from reelhouse.sources.store import Store
 from reelhouse.workspace import materialize
 
 UNLABELLED = "unlabelled"
 
-# Words are hashed, so the model is this many numbers per genre whatever the size of the vocabulary.
-WORD_BUCKETS = 2**15
+# This many standard deviations of a word's count within a genre are put down to chance.
+CHANCE_DEVIATIONS = 1
+# Every word is taken to occur in this many more plots of average genres, which tempers rare words.
+NEUTRAL_PLOTS = 2
+
+# Log odds are whole millionths. Their sums are then exact in any order, so equal plots get equal predictions.
+_ODDS_UNIT = 1_000_000
 
 
 def labelled_plots(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
@@ -26,40 +36,72 @@ def labelled_plots(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame
     return materialize(plots.withColumn("split", movie_split(F.isnotnull("genre_names"), UNLABELLED)), "plots")
 
 
-def _with_features(plots: DataFrame) -> DataFrame:
-    """A word counts once per plot, so that a very long plot does not drown the others."""
-    words = RegexTokenizer(inputCol="omdb_plot", outputCol="words", pattern=r"(?U)\W+").transform(plots)
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS, binary=True).transform(words)
-
-
 @dataclass(frozen=True)
 class GenreModel:
-    """The genre names, commonest first, and the classifier over them."""
+    """`genres` has each `genre` with its `share` of the movies.
+
+    `cues` has the `weight` that a `word` adds to the `prior` log odds of a `genre`.
+    """
 
-    fitted: PipelineModel
+    genres: DataFrame
+    cues: DataFrame
 
     @classmethod
     def fit(cls, plots: DataFrame) -> GenreModel:
-        """Learn from at least one labelled plot. A movie with several genres is an example of each."""
-        examples = _with_features(plots).select("features", F.explode("genre_names").alias("genre"))
-        stages = [StringIndexer(inputCol="genre", outputCol="label"), NaiveBayes(smoothing=0.01)]
-        return cls(Pipeline(stages=stages).fit(examples))
-
-    def save(self, path: str) -> None:
-        self.fitted.save(path)
+        """Learn from `omdb_plot` and `genre_names`. A movie with several genres is an example of each."""
+        genres = plots.select(F.explode("genre_names").alias("genre")).groupBy("genre").count()
+        genres = materialize(genres.select("genre", (F.col("count") / (plots.count() + 1)).alias("share")), "genres")
+
+        # The null genre stands for all movies, so that one pass counts a word both per genre and overall.
+        counts = (
+            _with_words(plots)
+            .select("word", F.explode(F.array_append("genre_names", None)).alias("genre"))
+            .groupBy("word", "genre")
+            .count()
+        )
+        counts = materialize(counts, "word-counts")
+        overall = counts.where("genre IS NULL").selectExpr("word", "count AS plots")
+        per_genre = lookup_join(counts, genres, "genre", spread_by="word").join(overall, "word")
+
+        share, expected = F.col("share"), F.col("plots") * F.col("share")
+        excess = F.col("count") - expected - CHANCE_DEVIATIONS * F.sqrt(expected * (1 - share) + 0.25)
+        weight = _log_odds(share + excess / (F.col("plots") + NEUTRAL_PLOTS)) - _log_odds(share)
+        cues = per_genre.where(excess > 0).withColumns({"prior": _log_odds(share), "weight": weight})
+        return cls(genres, cues.select("word", "genre", "prior", "weight"))
+
+    def save(self, store: Store) -> None:
+        store.replace_all({"genre_shares": self.genres, "genre_cues": self.cues})
 
     @classmethod
-    def load(cls, path: str) -> GenreModel:
-        return cls(PipelineModel.load(path))
+    def load(cls, store: Store) -> GenreModel:
+        saved = store.snapshot()
+        return cls(saved.read("genre_shares"), saved.read("genre_cues"))
 
     def predict(self, plots: DataFrame) -> DataFrame:
-        """Add the `predicted_genre` of `omdb_plot`. A plot without words gets the commonest genre."""
-        names, classifier = self.fitted.stages
-        to_name = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=names.labels)
-        return to_name.transform(classifier.transform(_with_features(plots))).select(*plots.columns, "predicted_genre")
+        """Add the `predicted_genre` of each movie's `omdb_plot`. A plot without enough cues gets the commonest."""
+        scores = (
+            lookup_join(_with_words(plots).select("movie_id", "word"), self.cues, "word", spread_by="movie_id")
+            .groupBy("movie_id", "genre", "prior")
+            .agg((F.col("prior") + F.sum("weight")).alias("odds"))
+        )
+        best_cued = scores.groupBy("movie_id").agg(F.max(F.struct("odds", "genre")).alias("best_cued"))
+        predicted = F.greatest("best_cued", self._commonest())["genre"].alias("predicted_genre")
+        return plots.join(best_cued, "movie_id", "left").select(*plots.columns, predicted)
 
     def evaluate(self, predicted: DataFrame) -> DataFrame:
         """The share of test movies that have the predicted genre, and the share that have the commonest one."""
-        guesses = (F.col("predicted_genre"), F.lit(self.fitted.stages[0].labels[0]))
-        shares = (F.avg(F.array_contains("genre_names", guess).cast("int")) for guess in guesses)
-        return scorecard(predicted.where(F.col("split") == TEST), "share_right", *shares)
+        tested = predicted.where(F.col("split") == TEST).withColumn("commonest", self._commonest()["genre"])
+        guesses = (F.col("predicted_genre"), F.col("commonest"))
+        return scorecard(tested, "share_right", *(F.avg(F.array_contains("genre_names", g).cast("int")) for g in guesses))
+
+    def _commonest(self) -> Column:
+        return self.genres.agg(F.max(F.struct(_log_odds(F.col("share")).alias("odds"), "genre"))).scalar()
+
+
+def _with_words(plots: DataFrame) -> DataFrame:
+    """A word counts once per plot, so that a very long plot does not drown the others."""
+    return plots.withColumn("word", F.explode(F.array_distinct(words("omdb_plot"))))
+
+
+def _log_odds(share: Column) -> Column:
+    return F.floor(_ODDS_UNIT * F.log(share / (1 - share)))

@@ -1,8 +1,9 @@
 """Recommendations from taste groups.
 
 Users are sorted into groups by the movies they choose to rate, with a mixture of multinomials fitted by
-expectation-maximisation. Each group ranks the whole catalogue once, and a user gets the best movies of their
-group that they have not rated. The cost grows with the ratings, never with users times movies.
+expectation-maximisation. Each group ranks the whole catalogue once, and a user gets the best movies of their group
+that they have not rated. The cost grows with the ratings, never with users times movies, as it would if every user
+were scored against every movie.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from reelhouse.operators.skew import lookup_join
 from reelhouse.sources.store import Store
 from reelhouse.workspace import materialize
 
+# The log likelihood by which a group favours its own share of the movies before it has learned anything.
+HEAD_START = 3.0
 # Every group is taken to have rated every movie this often already, so that no movie is impossible for it.
 SMOOTHING = 1
 # A user's ratings are far from independent. Their evidence grows with this times the root of their number.
@@ -27,8 +30,6 @@ EVIDENCE = 2
 # The part of a movie's overall popularity that counts in every group. It orders what a group never rated.
 POPULARITY_SHARE = 0.01
 
-_PAGE = 64
-
 
 @dataclass(frozen=True)
 class Recommender:
@@ -38,22 +39,22 @@ class Recommender:
     rankings: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, movies: DataFrame, tastes: int = 12, iterations: int | None = None) -> Recommender:
-        """Learn the tastes from who rated what, and rank `movies` for each of them.
+    def fit(cls, ratings: DataFrame, movies: DataFrame, tastes: int = 12, iterations: int = 4) -> Recommender:
+        """Learn the tastes from who rated what, in one or more iterations, and rank `movies` for each of them.
 
-        Users start in groups chosen by a hash. The more ratings there are, the more alike those groups are and
-        the longer they take to drift apart, so by default the iterations grow with the logarithm of the ratings.
+        Each taste starts out favouring its own share of the movies, chosen by a hash. Random groups of users would be
+        a worse start: the more users there are, the more alike such groups are and the slower they drift apart.
         """
         edges = ratings.select("user_id", "movie_id")
-        iterations = iterations or max(math.ceil(math.log10(edges.count() + 1)), 4)
         names = [f"taste_{number}" for number in range(tastes)]
-        by_hash = [f"CAST(pmod(xxhash64(user_id), {tastes}) = {n} AS double) AS {name}" for n, name in enumerate(names)]
-        weighted_edges = edges.selectExpr("movie_id", *by_hash)
+        favoured_by = F.pmod(F.xxhash64("movie_id"), tastes)
+        at_start = {name: F.when(favoured_by == n, HEAD_START).otherwise(0.0) for n, name in enumerate(names)}
+        users = _weigh_tastes(edges.withColumns(at_start), names)
         with both_directions(edges, "movie_id", "user_id") as (from_movies, from_users):
             for _ in range(iterations):
-                counts, totals = _count_by_taste(weighted_edges, names)
-                users = _weigh_tastes(from_movies, counts, totals)
-                weighted_edges = from_users.carrying(users)
+                counts, totals = _count_by_taste(from_users.carrying(users), names)
+                likelihoods = [f"ln(({name} + {SMOOTHING}) / {total}D) AS {name}" for name, total in totals.items()]
+                users = _weigh_tastes(from_movies.carrying(counts.selectExpr("movie_id", *likelihoods)), names)
             weights = F.array(*names)
             taste = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
             members = materialize(users.select("user_id", taste.alias("taste")), "taste-members")
@@ -64,7 +65,7 @@ class Recommender:
     @classmethod
     def most_rated(cls, ratings: DataFrame, movies: DataFrame) -> Recommender:
         """The baseline that a model has to beat: one taste for all, which ranks by the number of ratings."""
-        members = ratings.select("user_id").distinct().withColumn("taste", F.lit(0))
+        members = materialize(ratings.select("user_id").distinct().withColumn("taste", F.lit(0)), "taste-members")
         return cls(members, _rank(movies, ratings.groupBy("movie_id").count(), ["CAST(count AS double)"]))
 
     def save(self, store: Store) -> None:
@@ -76,58 +77,47 @@ class Recommender:
         return cls(saved.read("taste_members"), saved.read("taste_rankings"))
 
     def recommend(self, seen: DataFrame, k: int = 10) -> DataFrame:
-        """Each member's first `k` movies that are not in `seen`, however far down the ranking they lie.
-
-        The positions that a user has seen are kept as bit masks over pages of 64. The free ones that matter lie
-        on the first page, on a page with seen positions or on the page after one, so only those are looked at.
-        """
-        if not 0 < k <= _PAGE:
-            raise ValueError(f"k must lie from 1 to {_PAGE}")
-        placed = lookup_join(seen.select("user_id", "movie_id"), self.members, "user_id", spread_by="movie_id")
-        placed = lookup_join(placed, self.rankings.drop("score"), ["taste", "movie_id"], spread_by="user_id")
-        page, bit = f"position div {_PAGE}", f"shiftleft(1L, CAST(position % {_PAGE} AS int))"
-        pages = (
-            placed.selectExpr("user_id", "taste", f"stack(2, {page}, {bit}, {page} + 1, 0L) AS (page, taken)")
-            .unionByName(self.members.selectExpr("user_id", "taste", "0L AS page", "0L AS taken"))
-            .groupBy("user_id", "taste", "page")
-            .agg(F.bit_or("taken").alias("taken"))
-            .withColumn("free", _PAGE - F.bit_count("taken"))
-            .where("free > 0")
-        )
-        free_before = F.sum("free").over(Window.partitionBy("user_id").orderBy("page")) - F.col("free")
-        picks = (
-            top_per_group(pages, ["user_id"], ["page"], k)
-            .withColumn("free_before", free_before)
-            .where(F.col("free_before") < k)
-            .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_PAGE - 1))))
-            .withColumn("place", F.expr(f"CAST(free_before + bit_count(shiftleft(~taken, {_PAGE - 1} - bit)) AS int)"))
-            .where(f"bit_get(taken, bit) = 0 AND place <= {k}")
-            .selectExpr("user_id", "place", "taste", f"page * {_PAGE} + bit AS position")
-        )
-        chosen = lookup_join(materialize(picks, "picks"), self.rankings, ["taste", "position"], spread_by="user_id")
+        """Each member's first `k` movies that are not among the distinct `seen` ones, however far down they lie."""
+        # Whoever has seen n movies finds k others within the first n + k positions, so nothing beyond those matters.
+        readers = self.members.join(seen.groupBy("user_id").count(), "user_id", "left")
+        readers = materialize(readers.selectExpr("user_id", "taste", f"coalesce(count, 0) + {k} AS depth"), "readers")
+        deepest = readers.agg(F.max("depth")).scalar()
+        shortlists = materialize(self.rankings.where(F.col("position") < deepest), "shortlists")
+
+        taken = lookup_join(seen.select("user_id", "movie_id"), readers, "user_id", spread_by="movie_id")
+        taken = lookup_join(taken, shortlists.drop("score"), ["taste", "movie_id"], spread_by="user_id")
+        picks = materialize(_first_free_positions(readers, taken.where("position < depth"), k), "picks")
+        chosen = lookup_join(picks, shortlists, ["taste", "position"], spread_by="user_id")
         return chosen.select("user_id", "place", "movie_id", "score")
 
 
+def evaluate(held_out: DataFrame, recommended: DataFrame, baseline: DataFrame) -> DataFrame:
+    """The share of held-out ratings whose movie is in the user's list, for the model and for the baseline."""
+    lists = {"by_model": recommended, "by_baseline": baseline}
+    pair = ["user_id", "movie_id"]
+    for name, listed in lists.items():
+        held_out = held_out.join(listed.selectExpr(*pair, f"1 AS {name}"), pair, "left")
+    return scorecard(held_out, "hit_rate", *(F.expr(f"avg(coalesce({name}, 0))") for name in lists))
+
+
 def _count_by_taste(weighted_edges: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, float]]:
-    """How often each taste rated each movie, and each taste's smoothed total over all movies."""
+    """The maximisation step: how often each taste rated each movie, and each taste's smoothed total."""
     counts = weighted_edges.groupBy("movie_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in names))
-    seen = Observation()
-    totals = [F.expr(f"sum({name} + {SMOOTHING}) AS {name}") for name in names]
-    counts = materialize(counts.observe(seen, *totals), "taste-counts")
-    return counts, {name: seen.get.get(name) or 1.0 for name in names}
+    totals = Observation()
+    sums = [F.expr(f"sum({name} + {SMOOTHING}) AS {name}") for name in names]
+    counts = materialize(counts.observe(totals, *sums), "taste-counts")
+    return counts, {name: totals.get.get(name) or 1.0 for name in names}
 
 
-def _weigh_tastes(from_movies: Adjacency, counts: DataFrame, totals: dict[str, float]) -> DataFrame:
-    """Each user's weight in every taste, by how likely that taste makes the movies they rated."""
-    likelihoods = [f"ln(({name} + {SMOOTHING}) / {total}D) AS {name}" for name, total in totals.items()]
+def _weigh_tastes(log_likelihoods: DataFrame, names: list[str]) -> DataFrame:
+    """The expectation step: each user's weight in every taste, by how likely it makes the movies they rated."""
     return (
-        from_movies.carrying(counts.selectExpr("movie_id", *likelihoods))
-        .groupBy("user_id")
-        .agg(*(F.expr(f"{EVIDENCE} * sum({name}) / sqrt(count(*)) AS {name}") for name in totals))
-        .withColumn("best", F.array_max(F.array(*totals)))
-        .selectExpr("user_id", *(f"exp({name} - best) AS {name}" for name in totals))
-        .withColumn("total", F.expr(" + ".join(totals)))
-        .selectExpr("user_id", *(f"{name} / total AS {name}" for name in totals))
+        log_likelihoods.groupBy("user_id")
+        .agg(*(F.expr(f"{EVIDENCE} * sum({name}) / sqrt(count(*)) AS {name}") for name in names))
+        .withColumn("best", F.array_max(F.array(*names)))
+        .selectExpr("user_id", *(f"exp({name} - best) AS {name}" for name in names))
+        .withColumn("total", F.expr(" + ".join(names)))
+        .selectExpr("user_id", *(f"{name} / total AS {name}" for name in names))
     )
 
 
@@ -143,8 +133,24 @@ def _rank(movies: DataFrame, counts: DataFrame, scores: list[str]) -> DataFrame:
     return numbered.withColumn("position", F.col("position") - 1 - F.col("taste").cast("bigint") * movies.count())
 
 
-def evaluate(held_out: DataFrame, recommended: DataFrame, baseline: DataFrame) -> DataFrame:
-    """The share of held-out ratings whose movie is in the user's list, for the model and for the baseline."""
-    for name, lists in (("by_model", recommended), ("by_baseline", baseline)):
-        held_out = held_out.join(lists.selectExpr("user_id", "movie_id", f"1 AS {name}"), ["user_id", "movie_id"], "left")
-    return scorecard(held_out, "hit_rate", *(F.expr(f"avg(coalesce({name}, 0))") for name in ("by_model", "by_baseline")))
+def _first_free_positions(readers: DataFrame, taken: DataFrame, k: int) -> DataFrame:
+    """Each user's first `k` positions that are not `taken`, with their `place`.
+
+    A free run opens at 0 and after each taken position, and closes at one; where both happen, they cancel out. The
+    first `k` runs are enough, so no task sorts all that a very active user has seen.
+    """
+    user = ["user_id", "taste"]
+    borders = (
+        taken.selectExpr(*user, "stack(2, position, -1, position + 1, 1) AS (border, opens)")
+        .unionByName(readers.selectExpr(*user, "0L AS border", "1 AS opens"))
+        .groupBy(*user, "border")
+        .agg(F.sum("opens").alias("opens"))
+        .where("opens != 0")
+    )
+    free = (
+        top_per_group(borders, ["user_id"], ["border"], 2 * k)
+        .withColumn("run_end", F.lead("border").over(Window.partitionBy("user_id").orderBy("border")))
+        .where("opens > 0")
+        .selectExpr(*user, f"explode(sequence(border, least(run_end, border + {k}) - 1)) AS position")
+    )
+    return top_per_group(free, ["user_id"], ["position"], k)

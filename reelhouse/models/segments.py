@@ -36,25 +36,8 @@ def taste_segments(
     axes = sorted(genres.select("genre_id", "name").take(MAX_GENRES + 1))
     if len(axes) > MAX_GENRES:
         raise ValueError(f"users cannot be clustered over more than {MAX_GENRES} genres")
-    genre_ids = F.expr(f"CAST(array({', '.join(f'{axis.genre_id}L' for axis in axes)}) AS array<bigint>)")
-    shares = F.transform(
-        genre_ids, lambda genre: F.coalesce(F.try_element_at("counts", genre), F.lit(0)) / F.col("genre_total")
-    )
-    users = (
-        user_genre_counts(ratings, movie_genres, genres)
-        .groupBy("user_id")
-        .agg(
-            F.sum("genre_ratings").alias("genre_total"),
-            F.map_from_entries(F.collect_list(F.struct("genre_id", "genre_ratings"))).alias("counts"),
-        )
-        .where(F.col("genre_total") >= min_total)
-        .select("user_id", "genre_total", shares.alias("shares"))
-    )
-    users = materialize(users, "genre-shares").withColumn("features", array_to_vector("shares"))
-    if users.isEmpty():
-        assigned = users.withColumn("cluster_no", F.lit(0))
-    else:
-        assigned = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_no").fit(users).transform(users)
+    shares = _genre_shares(user_genre_counts(ratings, movie_genres, genres), [axis.genre_id for axis in axes])
+    assigned = _assign(materialize(shares.where(F.col("genre_total") >= min_total), "genre-shares"), k, seed)
 
     # The fitted centres lag one step behind the last assignment, so the means are taken anew.
     mean_vector = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_vector")
@@ -64,3 +47,25 @@ def taste_segments(
         "user_id", "genre_total", "cluster_no", distance.alias("squared_distance")
     )
     return Segments(members, clusters.withColumn("genres", F.lit([axis.name for axis in axes]).cast("array<string>")))
+
+
+def _genre_shares(genre_counts: DataFrame, genre_ids: list[int]) -> DataFrame:
+    """Each user's `genre_total`, and the array of the `shares` that the given genres have in it."""
+    axes = F.expr(f"CAST(array({', '.join(f'{genre_id}L' for genre_id in genre_ids)}) AS array<bigint>)")
+    shares = F.transform(axes, lambda axis: F.coalesce(F.try_element_at("counts", axis), F.lit(0)) / F.col("genre_total"))
+    return (
+        genre_counts.groupBy("user_id")
+        .agg(
+            F.sum("genre_ratings").alias("genre_total"),
+            F.map_from_entries(F.collect_list(F.struct("genre_id", "genre_ratings"))).alias("counts"),
+        )
+        .select("user_id", "genre_total", shares.alias("shares"))
+    )
+
+
+def _assign(users: DataFrame, k: int, seed: int) -> DataFrame:
+    """Add the `features` and the `cluster_no` of each user. K-means cannot be fitted to no users at all."""
+    vectors = users.withColumn("features", array_to_vector("shares"))
+    if users.isEmpty():
+        return vectors.withColumn("cluster_no", F.lit(0)).limit(0)
+    return KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_no").fit(vectors).transform(vectors)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -106,3 +107,25 @@ def load_summary(judged_movies: DataFrame, raw_ratings: DataFrame, rejects: Data
             "0 AS users_err",
         )
     )
+
+
+def row_fates(loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """What became of the export's rows, from the tables of a full load. Each source's `row_count`s add up to its rows.
+
+    Unlike the counters, this tells the rows that are in the tables from those that a later row overwrote.
+    """
+
+    def counted(rows: DataFrame, source: str, fate: str, amount: str) -> DataFrame:
+        return rows.selectExpr(f"'{source}' AS source", f"'{fate}' AS fate", f"{amount} AS row_count")
+
+    loaded_anyway = {event.reason for event in _LOOKUP_EVENTS.values()}
+    set_aside = loaded["rejects"].where(~F.col("reason").isin(*loaded_anyway))
+    parts = [set_aside.selectExpr("source", "reason AS fate", "1L AS row_count")]
+    for source in ("movies", "ratings"):
+        parts += [
+            counted(loaded[source], source, "loaded", "count(*)"),
+            counted(loaded["summary"], source, "overwritten", f"{source}_ok"),
+            counted(loaded[source], source, "overwritten", "-count(*)"),
+        ]
+    fates = union_all(parts).groupBy("source", "fate").agg(F.sum("row_count").alias("row_count"))
+    return fates.where("row_count != 0")

@@ -1,166 +1,200 @@
 """Which items are held together often: the exact sparse matrix product behind similar movies and rules.
 
-A self-join on the holder would shuffle one row for every two items of every holder. Instead, the items are
-hashed into blocks and each two blocks form a tile. A task gets the entries of one tile, multiplies them in
-memory and lets out only the pairs that enough holders share. Tiles are bounded however skewed the data is:
+Think of a holder as a user and of an item as a movie. A self-join on the holder would shuffle one row for every two
+items of every holder. Instead, the items are hashed into blocks, and each two blocks form a tile of the result. A
+holder's items of one block travel together as a run. A task gets the runs of one tile, multiplies them in memory and
+lets out only the pairs that enough holders share.
+
+Tiles stay bounded however skewed the data is:
 
 * the number of blocks follows the work, which also cuts a holder of very many items into short runs;
-* a tile with a very popular item is split by holder, and its partial sums are added afterwards;
-* a holder who would outweigh all others is left out of the tiles and added to their results by a lookup.
+* a tile with a very popular item is split into shards by holder, and their partial sums are added afterwards;
+* a dominant holder, who would cause more work than all others, is left out and added to the results by a lookup.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import lookup_join
+from reelhouse.session import shuffle_partitions
 from reelhouse.workspace import materialize
 
 _PAIR = ["scope", "item", "other"]
 _PAIR_SCHEMA = "scope bigint, item bigint, other bigint, shared bigint, product double"
-_CELLS_PER_SLAB = 250_000
+_MIN_BLOCKS = 3
+_MAX_DOMINANT_HOLDERS = 8
 
 
 @dataclass(frozen=True)
 class TileLimits:
-    """The products that an average tile computes, and the entries that one task may hold."""
+    """The `products` of an average tile, the `entries` that one task may hold, and the products it makes `at_once`."""
 
-    cells: int = 8_000_000
+    products: int = 8_000_000
     entries: int = 4_000_000
+    at_once: int = 250_000
+
+
+@dataclass(frozen=True)
+class _Workload:
+    dominant_holders: list[int]
+    products: float
+    entries: int
 
 
 def co_occurrences(entries: DataFrame, min_shared: int, limits: TileLimits = TileLimits()) -> DataFrame:
     """Each pair of items of one scope that at least `min_shared` holders share, once and in either order.
 
-    `entries` has the bigint columns `scope`, `item` and `holder`, which are unique together, and a double
-    `value`; it is read several times. The result has `scope`, `item`, `other`, the number of `shared` holders,
-    and the sum over them of the `product` of their two values.
+    `entries` has the bigint columns `scope`, `item` and `holder`, which are unique together, and a double `value`; it
+    is read several times. Scopes are independent problems that are solved in one go. The result has `scope`, `item`,
+    `other`, the number of `shared` holders, and the sum over them of the `product` of their two values.
     """
-    giants, cells, entry_count = _weigh_holders(entries, min_shared - 1, limits)
-    ordinary = entries.where(~F.col("holder").isin(giants))
-    needed = min_shared - len(giants)
+    work = _measure(entries, min(min_shared - 1, _MAX_DOMINANT_HOLDERS), limits)
+    is_dominant = F.col("holder").isin(work.dominant_holders)
+    needed = min_shared - len(work.dominant_holders)
+
+    blocks = max(math.ceil(math.sqrt(2 * work.products / limits.products)), _MIN_BLOCKS)
+    runs = _pack_runs(entries.where(~is_dominant), blocks)
+    large_tiles = None
+    if work.entries > limits.entries:
+        runs = materialize(runs, "runs")
+        large_tiles = _find_large_tiles(runs, limits.entries)
+
+    pairs = _multiply(_copy_to_tiles(runs), large_tiles, needed, limits.at_once)
+    if work.dominant_holders:
+        pairs = _add_holders(materialize(pairs, "candidate-pairs"), entries.where(is_dominant), work.dominant_holders)
+    return pairs.where(F.col("shared") >= min_shared)
 
-    tiles_wanted = max(cells / limits.cells, min(entries.sparkSession.sparkContext.defaultParallelism, 8))
-    tiled = _into_tiles(ordinary, blocks=math.ceil(math.sqrt(2 * tiles_wanted)))
-    tiled, is_split = _split_large_tiles(tiled, limits.entries, entry_count)
 
-    def multiply(tile: pd.DataFrame) -> pd.DataFrame:
-        return _tile_pairs(tile, needed)
+def _measure(entries: DataFrame, max_dominant: int, limits: TileLimits) -> _Workload:
+    """There are fewer dominant holders than a pair needs, so every pair still shows up among the other holders."""
+    sizes = entries.groupBy("scope", "holder").count()
+    work = sizes.groupBy("holder").agg(F.sum(F.pow("count", 2) / 2).alias("products"), F.sum("count").alias("entries"))
+    totals = work.agg(F.struct(F.sum("products").alias("products"), F.sum("entries").alias("entries"))).scalar()
+    heaviest = work.orderBy(F.desc("products")).withColumn("total", totals).take(max_dominant + 1)
+    if not heaviest:
+        return _Workload([], 0, 0)
+    total, top = heaviest[0].total, heaviest[:max_dominant]
+    rest = total.products - sum(row.products for row in top)
+    dominant = [row for row in top if row.products > max(rest, limits.products)]
+    left_over = max(total.products - sum(row.products for row in dominant), 0)
+    return _Workload([row.holder for row in dominant], left_over, total.entries)
 
-    pairs = tiled.groupBy("low", "high", "shard").applyInPandas(multiply, _PAIR_SCHEMA)
-    if is_split:
-        pairs = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
-    if giants:
-        candidates = materialize(pairs.where(F.col("shared") >= needed), "candidate-pairs")
-        pairs = _add_holders(candidates, entries.where(F.col("holder").isin(giants)))
-    return pairs.where(F.col("shared") >= min_shared)
 
+def _pack_runs(entries: DataFrame, blocks: int) -> DataFrame:
+    """One row per holder and block, with its `run` of items and the `partners`: the blocks it has pairs with."""
+    holder_blocks = F.collect_list("block").over(Window.partitionBy("scope", "holder"))
+    return (
+        entries.groupBy("scope", "holder", F.pmod(F.xxhash64("scope", "item"), blocks).alias("block"))
+        .agg(F.collect_list(F.struct("item", "value")).alias("run"), F.count("*").alias("length"))
+        .withColumn("partners", holder_blocks)
+        .withColumn("partners", F.expr("IF(length > 1, partners, array_remove(partners, block))"))
+    )
 
-def _weigh_holders(entries: DataFrame, max_giants: int, limits: TileLimits) -> tuple[list[int], float, int]:
-    """The giant holders, the products that the others cause, and the number of entries.
 
-    There are fewer giants than a pair needs holders, so every pair still shows up among the other holders.
-    """
-    sizes = entries.groupBy("scope", "holder").count()
-    work = sizes.groupBy("holder").agg(F.sum(F.pow("count", 2) / 2).alias("cells"), F.sum("count").alias("count"))
-    totals = work.agg(F.struct(F.sum("cells").alias("cells"), F.sum("count").alias("entries"))).scalar()
-    heaviest = work.orderBy(F.desc("cells")).withColumn("total", totals).take(max_giants + 1)
-    if not heaviest:
-        return [], 0, 0
-    total, top = heaviest[0].total, heaviest[:max_giants]
-    rest = total.cells - sum(row.cells for row in top)
-    giants = [row for row in top if row.cells > max(rest, limits.cells)]
-    return [row.holder for row in giants], total.cells - sum(row.cells for row in giants), total.entries
-
-
-def _into_tiles(entries: DataFrame, blocks: int) -> DataFrame:
-    """Copy each entry to the tiles that pair its block with a block in which its holder has entries."""
-    blocked = entries.withColumn("block", F.pmod(F.xxhash64("scope", "item"), blocks).cast("int"))
-    reach = (
-        blocked.groupBy("scope", "holder")
-        .agg(F.collect_set("block").alias("blocks"), F.count("*").alias("size"))
-        .where("size > 1")
+def _copy_to_tiles(runs: DataFrame) -> DataFrame:
+    """Each run once per `tile`. Its `side` is -1 or 1 in a tile of two blocks, and 0 where a block meets itself."""
+    high, low = "greatest(block, partner)", "least(block, partner)"
+    return runs.withColumn("partner", F.explode("partners")).selectExpr(
+        f"{high} * ({high} + 1) div 2 + {low} AS tile",
+        "CAST(sign(block - partner) AS tinyint) AS side",
+        "scope",
+        "holder",
+        "length",
+        "run",
     )
-    return (
-        lookup_join(blocked, reach, ["scope", "holder"], spread_by="item")
-        .withColumn("partner", F.explode("blocks"))
-        .selectExpr(
-            "least(block, partner) AS low",
-            "greatest(block, partner) AS high",
-            "block <= partner AS in_low",
-            "scope",
-            "item",
-            "holder",
-            "value",
-        )
+
+
+def _find_large_tiles(runs: DataFrame, limit: int) -> DataFrame | None:
+    """The tiles with more than `limit` entries, each with the number of `shards` it needs."""
+    sizes = _copy_to_tiles(runs).groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
+    large = materialize(sizes.where("shards > 1"), "large-tiles")
+    return None if large.isEmpty() else large
+
+
+def _multiply(tiled: DataFrame, large_tiles: DataFrame | None, needed: int, at_once: int) -> DataFrame:
+    """The pairs of all tiles that have `needed` holders. A shard sees only some holders, so it keeps every pair."""
+    if large_tiles is None:
+        tiled = tiled.withColumn("shard", F.lit(None).cast("bigint"))
+    else:
+        tiled = lookup_join(tiled, large_tiles, "tile", "left", spread_by="holder")
+        tiled = tiled.withColumn("shard", F.pmod(F.xxhash64("holder"), "shards"))
+
+    def pairs_of(tile: pa.Table) -> pa.Table:
+        return _tile_pairs(tile, 1 if tile["shard"][0].is_valid else needed, at_once)
+
+    # Tiles are few and heavy, so they are dealt out in turn. By hash, one task would get several and another none.
+    tasks = shuffle_partitions(tiled.sparkSession)
+    pairs = (
+        tiled.withColumn("task", F.expr(f"CAST((tile + coalesce(shard, 0)) % {tasks} AS int)"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tile", "shard")
+        .applyInArrow(pairs_of, _PAIR_SCHEMA)
     )
+    if large_tiles is not None:
+        pairs = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
+    return pairs.where(F.col("shared") >= needed)
 
 
-def _split_large_tiles(tiled: DataFrame, limit: int, entry_count: int) -> tuple[DataFrame, bool]:
-    """Add the `shard` of each entry, which is null in a tile that stays whole, and say if any tile is split."""
-    if entry_count > limit:
-        sizes = tiled.groupBy("low", "high").agg(F.ceil(F.count("*") / limit).alias("shards"))
-        large = materialize(sizes.where("shards > 1"), "large-tiles")
-        if not large.isEmpty():
-            sized = lookup_join(tiled, large, ["low", "high"], "left", spread_by="holder")
-            return sized.withColumn("shard", F.pmod(F.xxhash64("holder"), "shards")).drop("shards"), True
-    return tiled.withColumn("shard", F.lit(None).cast("bigint")), False
-
-
-def _tile_pairs(tile: pd.DataFrame, needed: int) -> pd.DataFrame:
-    """Multiply the two sides of a tile. A shard sees only some of the holders, so it keeps every pair."""
-    needed = needed if pd.isna(tile["shard"].iat[0]) else 1
-    on_diagonal = tile["low"].iat[0] == tile["high"].iat[0]
-    item, holder = (tile.groupby(["scope", name], sort=False).ngroup().to_numpy() for name in ("item", "holder"))
-    value, in_low = tile["value"].to_numpy(), tile["in_low"].to_numpy()
-    width = item.max() + 1
-
-    # Sorted by holder, the partners of a left entry are one run of right entries.
-    position = holder * width + item
-    left, right = np.flatnonzero(in_low), np.flatnonzero(on_diagonal | ~in_low)
-    left, right = left[np.argsort(item[left])], right[np.argsort(position[right])]
-    run_start = np.searchsorted(position[right], position[left] + 1 if on_diagonal else holder[left] * width)
-    run_length = np.searchsorted(position[right], (holder[left] + 1) * width) - run_start
+def _tile_pairs(tile: pa.Table, needed: int, at_once: int) -> pa.Table:
+    """Count and sum the products of one tile, and keep the pairs that have `needed` holders."""
+    runs = tile["run"].combine_chunks()
+    entries = tile.select(["scope", "holder", "side"]).take(pc.list_parent_indices(runs)).to_pandas()
+    entries["item"], entries["value"] = (column.to_numpy() for column in runs.flatten().flatten())
+    item_no, holder_no = (entries.groupby(["scope", key], sort=False).ngroup().to_numpy() for key in ("item", "holder"))
+    value, items = entries["value"].to_numpy(), item_no.max() + 1
 
-    # A slab holds whole left items, so its counts are final and only a slab's products are in memory at once.
-    cells_before = np.cumsum(run_length) - run_length
-    slab_number = cells_before[np.searchsorted(item[left], item[left])] // _CELLS_PER_SLAB
     found = []
-    for slab in np.split(np.arange(len(left)), np.flatnonzero(np.diff(slab_number)) + 1):
-        lengths = run_length[slab]
-        one = np.repeat(left[slab], lengths)
-        two = right[np.arange(len(one)) + np.repeat(run_start[slab] - np.cumsum(lengths) + lengths, lengths)]
-        cell, pair = pd.factorize(item[one] * width + item[two])
-        shared = np.bincount(cell)
-        keep = shared >= needed
-        found.append((pair[keep], shared[keep], np.bincount(cell, value[one] * value[two])[keep]))
+    for one, two in _meetings(item_no, holder_no, entries["side"].to_numpy(), at_once):
+        pair_no, pair = pd.factorize(item_no[one] * items + item_no[two])
+        shared, product = np.bincount(pair_no), np.bincount(pair_no, value[one] * value[two])
+        found.append([column[shared >= needed] for column in (pair, shared, product)])
     pair, shared, product = map(np.concatenate, zip(*found))
 
-    entry_of_item = np.empty(width, np.int64)
-    entry_of_item[item] = np.arange(len(item))
-    one, two = entry_of_item[pair // width], entry_of_item[pair % width]
-    scope, item_id = tile["scope"].to_numpy(), tile["item"].to_numpy()
-    return pd.DataFrame(
-        {"scope": scope[one], "item": item_id[one], "other": item_id[two], "shared": shared, "product": product}
-    )
+    scope, item = np.empty((2, items), np.int64)
+    scope[item_no], item[item_no] = entries["scope"], entries["item"]
+    one, two = np.divmod(pair, items)
+    return pa.table([scope[one], item[one], item[two], shared, product.astype(float)], [*_PAIR, "shared", "product"])
 
 
-def _add_holders(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+def _meetings(item: np.ndarray, holder: np.ndarray, side: np.ndarray, at_once: int) -> Iterator[tuple]:
+    """Index arrays of the entries that share a holder across the tile, in slabs of about `at_once` meetings.
+
+    A slab has all meetings of its left items, so its counts are final and only one slab is in memory at a time.
+    """
+    items = item.max() + 1
+    position = holder * items + item
+    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
+    left, right = left[np.argsort(item[left])], right[np.argsort(position[right])]
+
+    # In order of holder, a left entry's partners lie together. Where a block meets itself, only later items count.
+    first = np.searchsorted(position[right], np.where(side[left] == 0, position[left] + 1, holder[left] * items))
+    partners = np.searchsorted(position[right], (holder[left] + 1) * items) - first
+
+    meetings_before_item = (np.cumsum(partners) - partners)[np.searchsorted(item[left], item[left])]
+    for slab in np.split(np.arange(len(left)), np.flatnonzero(np.diff(meetings_before_item // at_once)) + 1):
+        counts = partners[slab]
+        nth_partner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        yield np.repeat(left[slab], counts), right[np.repeat(first[slab], counts) + nth_partner]
+
+
+def _add_holders(pairs: DataFrame, entries: DataFrame, holders: list[int]) -> DataFrame:
     """Add the entries of a handful of holders to pairs that were counted without them."""
-    values = F.map_from_entries(F.collect_list(F.struct("holder", "value")))
-    held = materialize(entries.groupBy("scope", "item").agg(values.alias("of_item")), "giant-holders")
+    values = F.array(*(F.max(F.when(F.col("holder") == holder, F.col("value"))) for holder in holders))
+    held = materialize(entries.groupBy("scope", "item").agg(values.alias("of_item")), "dominant-holders")
     held_other = held.withColumnsRenamed({"item": "other", "of_item": "of_other"})
-    pairs = lookup_join(pairs, held, ["scope", "item"], "left", spread_by="other")
-    pairs = lookup_join(pairs, held_other, ["scope", "other"], "left", spread_by="item")
-    products = F.array_compact(F.map_values(F.map_zip_with("of_item", "of_other", lambda _, a, b: a * b)))
-    return pairs.withColumn("more", F.coalesce(products, F.array())).select(
-        *_PAIR,
-        (F.col("shared") + F.size("more")).alias("shared"),
-        F.aggregate("more", F.col("product"), lambda total, product: total + product).alias("product"),
-    )
+    joined = lookup_join(pairs, held, ["scope", "item"], "left", spread_by="other")
+    joined = lookup_join(joined, held_other, ["scope", "other"], "left", spread_by="item", keys_like=pairs)
+    products = [F.col("of_item")[number] * F.col("of_other")[number] for number in range(len(holders))]
+    shared = sum((product.isNotNull().cast("int") for product in products), F.col("shared"))
+    total = sum((F.coalesce(product, F.lit(0.0)) for product in products), F.col("product"))
+    return joined.select(*_PAIR, shared.alias("shared"), total.alias("product"))

@@ -24,6 +24,10 @@ REPLY_FORMAT = "json"
 HTTP_OK = 200
 FOUND = "True"
 
+# Besides server errors, the statuses that say nothing about the film: a refused key, a timeout and a spent quota.
+PASSING_STATUSES = (401, 408, 429)
+FIRST_SERVER_ERROR = 500
+
 # The reply fields that are read. Two are variants because only their string form is valid, and a field
 # declared as a string would turn the JSON number 81 into "81".
 REPLY_FIELDS = (
@@ -52,6 +56,12 @@ def lacks_metadata() -> Column:
     return F.expr(" AND ".join(f"{column} IS NULL" for column in METADATA_COLUMNS))
 
 
+def is_passing_failure() -> Column:
+    """Whether a call with this `status` failed in a way that another try might not."""
+    status = F.col("status")
+    return status.isNull() | status.isin(*PASSING_STATUSES) | (status >= FIRST_SERVER_ERROR)
+
+
 def lookup_requests(movies: DataFrame) -> DataFrame:
     """The distinct requests that the movies need, with the number of `movie_rows` that share each."""
     return (
@@ -72,6 +82,15 @@ def latest_replies(responses: DataFrame) -> DataFrame:
     return last_per_key(replies, ["request"], "reply_id")
 
 
+def requests_to_retry(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """The requests that have no reply, or whose last one is a passing failure, with their `attempts` so far."""
+    history = responses.groupBy(request_of_reply().alias("request")).agg(
+        F.count("*").alias("attempts"), F.max_by("status", "reply_id").alias("status")
+    )
+    asked = requests.withColumn("request", request_of_reply()).join(history, "request", "left").drop("request")
+    return asked.where(is_passing_failure()).fillna({"attempts": 0}).withColumnRenamed("status", "last_status")
+
+
 def _with_reply_object(replies: DataFrame) -> DataFrame:
     """Add `_reply`: the fields of `body`, or null unless that is exactly one valid JSON object."""
     # from_json ignores whatever follows the first value. Inside an array with a closing mark, such

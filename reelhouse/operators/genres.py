@@ -46,5 +46,9 @@ def named_links(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def genre_lists(movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each linked `movie_id` with the array of its `genre_names`."""
-    return named_links(movie_genres, genres).groupBy("movie_id").agg(F.collect_set("genre").alias("genre_names"))
+    """Each linked `movie_id` with the array of its `genre_names` and their `genre_count`."""
+    return (
+        named_links(movie_genres, genres)
+        .groupBy("movie_id")
+        .agg(F.collect_list("genre").alias("genre_names"), F.count("*").alias("genre_count"))
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import Spread, lookup_join
-from reelhouse.session import run_together, shuffle_partitions
+from reelhouse.session import REUSE_GENERATED_CODE, run_together, shuffle_partitions, with_settings
 from reelhouse.workspace import materialize
 
 
@@ -50,7 +50,8 @@ def both_directions(edges: DataFrame, one: str, other: str) -> Iterator[tuple[Ad
         edges.sparkSession, [lambda: Adjacency.of(edges, one, other), lambda: Adjacency.of(edges, other, one)]
     )
     try:
-        yield forth, back
+        with with_settings(edges.sparkSession, REUSE_GENERATED_CODE):
+            yield forth, back
     finally:
         forth.edges.unpersist()
         back.edges.unpersist()

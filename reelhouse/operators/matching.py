@@ -81,7 +81,7 @@ def overlapping_sets(entries: DataFrame, min_jaccard: float, min_size: int = 1)
     )
     groups = sets.where("id = group").drop("group")
     ranked = lookup_join(entries, groups.select("id"), "id", "left_semi", spread_by="element")
-    ranked = materialize(lookup_join(ranked, rarity, "element", spread_by="id"), "ranked-elements")
+    ranked = materialize(lookup_join(ranked, rarity, "element", spread_by="id", keys_like=entries), "ranked-elements")
 
     candidates = materialize(_candidates(_prefixes(ranked, groups, threshold), threshold), "candidate-sets")
     asked = lookup_join(ranked.select("id", "element"), candidates, "id", spread_by="element")

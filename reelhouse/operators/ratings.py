@@ -17,6 +17,10 @@ MISSING_ID = "missing_id"
 ORPHAN = "orphan"
 MISSING_VALUE = "missing_value"
 
+# The usual scale runs in half stars. The load does not enforce it.
+LOWEST_RATING = 0.5
+HIGHEST_RATING = 5.0
+
 RATING_COLUMNS = ["src_order", "user_id", "movie_id", "rating", "epoch_seconds"]
 
 
@@ -30,6 +34,11 @@ def is_complete() -> Column:
     return has_ids() & is_number("rating")
 
 
+def is_on_scale() -> Column:
+    """Whether `rating` is one of the usual values."""
+    return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING) & (F.col("rating") % 0.5 == 0)
+
+
 def judge_ratings(raw_ratings: DataFrame, routes: DataFrame, *, reused: bool = False) -> DataFrame:
     """Every raw row with its `verdict` and the `target_id` of its movie; see `movies.rating_routes`.
 

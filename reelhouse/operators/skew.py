@@ -91,13 +91,19 @@ class Spread:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be badly skewed, to a lookup table of any size.
 
-    `how` is "inner", "left", "left_semi" or "left_anti". `spread_by` names a column of `rows` that varies
-    within a key. If neither side is small, the key columns of `rows` are read once more to find the hot keys,
-    so `rows` should be cheap to read again.
+    `how` is "inner", "left", "left_semi" or "left_anti". `spread_by` names a column of `rows` that varies within a
+    key. If neither side is small, the key columns of `rows` are read once more to find the hot keys. Where that is
+    costly, as after another join, `keys_like` is a cheaper table with the same keys to measure instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
@@ -106,4 +112,4 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     if fits_broadcast(rows):
         return rows.join(lookup, key, how)
-    return Spread.measure(rows, key).join(rows, lookup, spread_by, how)
+    return Spread.measure(rows if keys_like is None else keys_like, key).join(rows, lookup, spread_by, how)

@@ -19,6 +19,12 @@ from reelhouse.workspace import materialize
 Responses = DataFrame | Callable[[DataFrame], DataFrame]
 
 
+def enrich_from(movie_rows: DataFrame, responses: Responses | None) -> DataFrame:
+    """`enrichment.enrich`, after fetching the replies to these movies' requests if they are not a log already."""
+    replies = responses(enrichment.lookup_requests(movie_rows)) if callable(responses) else responses
+    return enrichment.enrich(movie_rows, replies)
+
+
 class Export:
     """Raw movies and ratings, and where their metadata comes from. Without `responses`, enrichment is off."""
 
@@ -64,9 +70,7 @@ class CleanedExport:
     def _enrich(self) -> DataFrame:
         """The survivors with their metadata. Duplicates are dropped first, so they cost no lookups."""
         responses = self.export.responses
-        if callable(responses):
-            responses = responses(enrichment.lookup_requests(self.survivors))
-        rows = enrichment.enrich(self.survivors.drop("genres"), responses)
+        rows = enrich_from(self.survivors.drop("genres"), responses)
         return materialize(rows, "enriched-movies") if self.audited and responses is not None else rows
 
     def _judge_ratings(self) -> DataFrame:

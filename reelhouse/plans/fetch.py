@@ -7,21 +7,24 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.enrichment import request_of_reply
+from reelhouse.operators.enrichment import is_passing_failure, request_of_reply
 from reelhouse.operators.keyed import absent_from
 from reelhouse.sources.service import TIMEOUT_SECONDS, Service, call_service
 from reelhouse.sources.store import Store
-from reelhouse.workspace import materialize
+from reelhouse.workspace import materialize, scratch_scope
 
 REPLIES = "replies"
 MAX_WAVES = 100
 
+_REQUEST = ["lookup_title", "lookup_year"]
+
 
 def fetch_replies(
     requests: DataFrame,
     service: Service,
     store: Store,
     *,
+    retry_failures: bool = False,
     tasks: int | None = None,
     calls_per_task: int = 4,
     wave_size: int = 50_000,
@@ -29,24 +32,31 @@ def fetch_replies(
 ) -> DataFrame:
     """Ask the service for every request that has no row in the store's `replies` yet, and return that table.
 
-    Each request is tried once, and a failure is stored like any other reply. At most `tasks` times
-    `calls_per_task` calls are in flight. Replies are published in waves of about `wave_size`, or of a hundredth
-    of the work if that is more, so a stop costs one wave at most. The result can enrich a load.
+    Each request is tried once, and a failure is stored like any other reply. With `retry_failures`, requests whose
+    stored reply is a passing failure are asked again too. At most `tasks` times `calls_per_task` calls are in flight.
+    Replies are published in waves of about `wave_size`, or of a hundredth of the work if that is more, so a stop
+    costs one wave at most and a lost executor only its own calls of that wave.
+
+    The result can enrich a load. Fetching publishes as it goes, so give it a store other than the load's own.
     """
     before = store.snapshot()
     if REPLIES in before:
-        answered = before.read(REPLIES).select(request_of_reply().alias("request"))
-        keyed = requests.withColumn("request", request_of_reply())
-        requests = absent_from(answered, keyed, ["request"]).drop("request")
-    pending = materialize(service.prepare(requests) if service.prepare else requests, "pending-requests")
-
-    waves = min(max(math.ceil(pending.count() / wave_size), 1), MAX_WAVES)
-    request_id = F.xxhash64("lookup_title", "lookup_year")
-    for wave in range(waves):
-        due = pending.where(F.pmod(request_id, waves) == wave).repartition(
-            tasks or store.spark.sparkContext.defaultParallelism, "lookup_title", "lookup_year"
-        )
-        draft = store.draft()
-        draft.append(REPLIES, call_service(due, service, calls_per_task, timeout).withColumn("reply_id", request_id))
-        draft.publish()
+        settled = before.read(REPLIES).where(~is_passing_failure()) if retry_failures else before.read(REPLIES)
+        settled, requests = (rows.withColumn("request", request_of_reply()) for rows in (settled, requests))
+        requests = absent_from(settled, requests, ["request"]).drop("request")
+
+    request_id = F.xxhash64(*_REQUEST)
+    tasks = tasks or store.spark.sparkContext.defaultParallelism
+    with scratch_scope(store.spark):
+        pending = materialize(service.prepare(requests) if service.prepare else requests, "pending-requests")
+        waves = min(max(math.ceil(pending.count() / wave_size), 1), MAX_WAVES)
+        for wave in range(waves):
+            due = pending.where(F.pmod(request_id, waves) == wave).repartition(tasks, *_REQUEST)
+            replies = call_service(due, service, calls_per_task, timeout).withColumn("reply_id", request_id)
+            draft = store.draft()
+            if retry_failures:
+                draft.upsert(REPLIES, replies, _REQUEST)
+            else:
+                draft.append(REPLIES, replies)
+            draft.publish()
     return store.read(REPLIES)

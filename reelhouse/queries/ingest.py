@@ -48,6 +48,11 @@ def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_replies(lookup_requests(spark, data_dir), service, data.working_store()).drop("reply_id")
 
 
+def lookups_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's requests that are worth another call: never answered, or last met by a passing failure."""
+    return enrichment.requests_to_retry(lookup_requests(spark, data_dir), Dataset(spark, data_dir).read("responses"))
+
+
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged reply as a hit, miss, HTTP error or exception, with the cleaned metadata of the hits."""
     parsed = enrichment.parse_replies(Dataset(spark, data_dir).read("responses"))

@@ -62,12 +62,11 @@ def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.working_store()
     plots = plot_genres.labelled_plots(*data.stored("movies", "movie_genres", "genres"))
-    training = plots.where(F.col("split") == TRAIN)
-    if training.isEmpty():
-        return training.selectExpr("movie_id", "split", "CAST(NULL AS string) AS predicted_genre")
-    model = plot_genres.GenreModel.fit(training)
-    model.save(files.join(store.root, "genre_model"))
-    predicted = model.predict(plots.where(F.col("split") != TRAIN))
+    plot_genres.GenreModel.fit(plots.where(F.col("split") == TRAIN)).save(store)
+    model = plot_genres.GenreModel.load(store)
+    # A model that had nothing to learn from knows no genre and so suggests none.
+    predicted = model.predict(plots.where(F.col("split") != TRAIN)).dropna(subset="predicted_genre")
+    predicted = store.replace("predicted_genres", predicted.drop("omdb_plot"))
     _report(store, model.evaluate(predicted))
     return predicted.select("movie_id", "split", "predicted_genre")
 

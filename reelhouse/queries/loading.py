@@ -7,6 +7,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.analytics import catalogue, sql
+from reelhouse.operators import audit
 from reelhouse.plans.csv_load import load_csv
 from reelhouse.plans.full_load import LoadOptions, load_parquet
 from reelhouse.schemas import STORED_TABLES
@@ -27,7 +28,7 @@ def _load_only(spark: SparkSession, data_dir: str, output: str, *, enrich: bool
 
 
 def _overview(loaded: Snapshot) -> DataFrame:
-    return catalogue.movie_overview(*(loaded.read(name) for name in ("movies", "ratings", "movie_genres", "genres")))
+    return catalogue.movie_overview(**loaded.tables(["movies", "ratings", "movie_genres", "genres"]))
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,12 @@ def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_only(spark, data_dir, "rejects", enrich=True)
 
 
+def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the export and account for all its rows: loaded, overwritten by a later row, or set aside and why."""
+    return audit.row_fates(_load(Dataset(spark, data_dir), enrich=False).tables())
+
+
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw input to answers: load the five tables and run the four standard reports on them as SQL."""
     loaded = _load(Dataset(spark, data_dir))
-    return sql.report_digest(spark, {name: loaded.read(name) for name in STORED_TABLES}, sql.standard_reports())
+    return sql.report_digest(spark, loaded.tables(STORED_TABLES), sql.standard_reports())

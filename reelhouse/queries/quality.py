@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.analytics import screening
 from reelhouse.operators import quality, ratings
 from reelhouse.operators.keyed import union_all
 from reelhouse.plans.export import CleanedExport, Export
@@ -47,3 +48,19 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = CleanedExport(Export(data.read("raw_movies"), data.read("raw_ratings")), audited=False)
     quarantined = data.working_store().replace("orphan_ratings", ratings.orphans(cleaned.judged_ratings()))
     return quality.orphan_summary(quarantined, data.read("stored_movies"))
+
+
+def suspicious_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's ratings that a load takes although their value is off the scale or their time cannot be right."""
+    return screening.suspicious_ratings(Dataset(spark, data_dir).read("raw_ratings"))
+
+
+def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the spread of the export's rating values departs from that of the store."""
+    data = Dataset(spark, data_dir)
+    return screening.rating_drift(data.read("raw_ratings"), data.read("stored_ratings"))
+
+
+def metadata_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films and fields about which the metadata service has contradicted itself."""
+    return screening.metadata_conflicts(Dataset(spark, data_dir).read("responses"))

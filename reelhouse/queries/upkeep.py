@@ -1,4 +1,4 @@
-"""Looking after the store: deletions, backfills, merges of films, previews and history."""
+"""Looking after the store: deletions, repairs, backfills, merges of films, previews and history."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.cascade_delete(data.working_store(*STORED_TABLES), data.read("delete_requests"))
 
 
+def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the links and ratings of missing movies and genres and add missing users; return each such row."""
+    return maintenance.repair_references(Dataset(spark, data_dir).working_store(*STORED_TABLES))
+
+
 def backfill_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the stored movies that have no metadata; return each with its outcome and what was found."""
     data = Dataset(spark, data_dir)

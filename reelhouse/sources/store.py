@@ -125,8 +125,9 @@ class Snapshot:
         """A table, or no rows with the columns of `like` if nothing has written it yet."""
         return self.read(name) if name in self else like.limit(0)
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in self.names}
+    def tables(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The named tables, or all of them."""
+        return {name: self.read(name) for name in (self.names if names is None else names)}
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows that a reader gets from each table; 0 if the store does not have it."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelhouse.schemas import Table
-from reelhouse.session import with_settings
+from reelhouse.session import REUSE_GENERATED_CODE, with_settings
 from reelhouse.sources import files
 from reelhouse.sources.store import Draft, Store
 from reelhouse.workspace import materialize, scratch_scope
@@ -23,6 +23,7 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    **REUSE_GENERATED_CODE,
 }
 
 

@@ -30,7 +30,8 @@ def identity_clusters(raw_movies: DataFrame) -> DataFrame:
     # Each title is one node, named by its least id. Only an id with several titles adds edges, so few remain.
     titled = materialize(lookup_join(entries, least_ids, "identity", spread_by="movie_id").drop("identity"), "titles")
     homes = titled.groupBy("movie_id").agg(F.min("node").alias("parent"))
-    roots = connected_components(lookup_join(titled.distinct(), homes, "movie_id", spread_by="node").where("node > parent"))
+    edges = lookup_join(titled.distinct(), homes, "movie_id", spread_by="node").where("node > parent")
+    roots = connected_components(edges)
 
     clustered = lookup_join(homes.withColumnRenamed("parent", "node"), roots, "node", "left", spread_by="movie_id")
     clustered = materialize(clustered.selectExpr("movie_id", "coalesce(parent, node) AS cluster_id"), "clusters")

@@ -91,8 +91,8 @@ class GenreModel:
     def evaluate(self, predicted: DataFrame) -> DataFrame:
         """The share of test movies that have the predicted genre, and the share that have the commonest one."""
         tested = predicted.where(F.col("split") == TEST).withColumn("commonest", self._commonest()["genre"])
-        guesses = (F.col("predicted_genre"), F.col("commonest"))
-        return scorecard(tested, "share_right", *(F.avg(F.array_contains("genre_names", g).cast("int")) for g in guesses))
+        is_right = (F.array_contains("genre_names", F.col(guess)) for guess in ("predicted_genre", "commonest"))
+        return scorecard(tested, "share_right", *(F.avg(right.cast("int")) for right in is_right))
 
     def _commonest(self) -> Column:
         return self.genres.agg(F.max(F.struct(_log_odds(F.col("share")).alias("odds"), "genre"))).scalar()

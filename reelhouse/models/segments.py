@@ -52,7 +52,7 @@ def taste_segments(
 def _genre_shares(genre_counts: DataFrame, genre_ids: list[int]) -> DataFrame:
     """Each user's `genre_total`, and the array of the `shares` that the given genres have in it."""
     axes = F.expr(f"CAST(array({', '.join(f'{genre_id}L' for genre_id in genre_ids)}) AS array<bigint>)")
-    shares = F.transform(axes, lambda axis: F.coalesce(F.try_element_at("counts", axis), F.lit(0)) / F.col("genre_total"))
+    shares = F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at("counts", axis)) / F.col("genre_total"))
     return (
         genre_counts.groupBy("user_id")
         .agg(

@@ -52,7 +52,7 @@ class _Workload:
 
 
 def co_occurrences(entries: DataFrame, min_shared: int, limits: TileLimits = TileLimits()) -> DataFrame:
-    """Each pair of items of one scope that at least `min_shared` holders share, once and in either order.
+    """Each pair of items of one scope that at least `min_shared` holders share, with `item` below `other`.
 
     `entries` has the bigint columns `scope`, `item` and `holder`, which are unique together, and a double `value`; it
     is read several times. Scopes are independent problems that are solved in one go. The result has `scope`, `item`,
@@ -163,7 +163,8 @@ def _tile_pairs(tile: pa.Table, needed: int, at_once: int) -> pa.Table:
     scope, item = np.empty((2, items), np.int64)
     scope[item_no], item[item_no] = entries["scope"], entries["item"]
     one, two = np.divmod(pair, items)
-    return pa.table([scope[one], item[one], item[two], shared, product.astype(float)], [*_PAIR, "shared", "product"])
+    lesser, greater = np.minimum(item[one], item[two]), np.maximum(item[one], item[two])
+    return pa.table([scope[one], lesser, greater, shared, product.astype(float)], [*_PAIR, "shared", "product"])
 
 
 def _meetings(item: np.ndarray, holder: np.ndarray, side: np.ndarray, at_once: int) -> Iterator[tuple]:

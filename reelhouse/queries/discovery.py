@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.analytics import affinity, content, duplicates
+from reelhouse.analytics import affinity, content, duplicates, rules
 from reelhouse.sources.dataset import Dataset
 
 
@@ -30,7 +30,7 @@ def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of the form: users who like these one or two movies also like that one."""
-    return affinity.liked_together_rules(*Dataset(spark, data_dir).stored("ratings"))
+    return rules.liked_together_rules(*Dataset(spark, data_dir).stored("ratings"))
 
 
 def genre_affinity_rank(spark: SparkSession, data_dir: str, genre: str = "Comedy") -> DataFrame:

@@ -7,7 +7,8 @@ WITH likes AS (
   FROM (
     SELECT user_id, movie_id AS first_id, NULL AS second_id FROM likes
     UNION ALL
-    SELECT a.user_id, a.movie_id, b.movie_id FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
+    SELECT a.user_id, a.movie_id, b.movie_id
+    FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.movie_id < b.movie_id
   )
   QUALIFY holders >= 10
 ), rules AS (

@@ -9,7 +9,8 @@ WITH norms AS (
   GROUP BY a.movie_id, b.movie_id, a.norm, b.norm
   HAVING count(*) >= 5
 )
-SELECT movie_id, row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 6) DESC, other_id)::INTEGER AS place,
+SELECT movie_id,
+       row_number() OVER (PARTITION BY movie_id ORDER BY round(similarity, 6) DESC, other_id)::INTEGER AS place,
        other_id, common_users, similarity
 FROM pairs
 QUALIFY place <= 10

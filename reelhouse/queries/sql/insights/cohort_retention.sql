@@ -1,5 +1,8 @@
 WITH starts AS (
-  SELECT user_id, date_trunc('month', min(rated_on)) AS cohort FROM dated_ratings WHERE rated_on IS NOT NULL GROUP BY ALL
+  SELECT user_id, date_trunc('month', min(rated_on)) AS cohort
+  FROM dated_ratings
+  WHERE rated_on IS NOT NULL
+  GROUP BY ALL
 ), sizes AS (
   SELECT cohort, count(*) AS cohort_size FROM starts GROUP BY ALL
 )

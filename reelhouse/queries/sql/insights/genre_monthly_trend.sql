@@ -4,7 +4,8 @@ WITH months AS (
   WHERE rated_on IS NOT NULL
   GROUP BY ALL
 )
-SELECT this.genre, strftime(this.month, '%Y-%m') AS rated_month, this.n AS rating_count, this.total / this.n AS avg_rating,
+SELECT this.genre, strftime(this.month, '%Y-%m') AS rated_month, this.n AS rating_count,
+       this.total / this.n AS avg_rating,
        sum(if(date_diff('month', earlier.month, this.month) = 1, earlier.n, 0))::BIGINT AS previous_count,
        sum(earlier.total) / sum(earlier.n) AS avg_12_months
 FROM months this

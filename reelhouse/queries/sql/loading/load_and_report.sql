@@ -20,7 +20,8 @@ WITH lines AS (
   SELECT *, round(mean::DECIMAL(28, 12), 3)::DOUBLE AS avg_rating FROM lines
 )
 SELECT report,
-       row_number() OVER (PARTITION BY report ORDER BY year, avg_rating DESC, row_count DESC, movie_id, label)::INTEGER AS place,
+       row_number() OVER (PARTITION BY report ORDER BY year, avg_rating DESC, row_count DESC, movie_id, label)::INTEGER
+         AS place,
        label, movie_id, avg_rating, row_count
 FROM shown
 QUALIFY place = 1 OR report = 'rating_by_year' OR (report = 'top_genres' AND place <= 5)

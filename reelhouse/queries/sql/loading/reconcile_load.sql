@@ -7,7 +7,8 @@ WITH fates AS (
   UNION ALL
   SELECT 'ratings',
          CASE WHEN reason IS NOT NULL THEN reason
-              WHEN src_order = max(src_order) FILTER (reason IS NULL) OVER (PARTITION BY user_id, movie_id) THEN 'loaded'
+              WHEN src_order = max(src_order) FILTER (reason IS NULL) OVER (PARTITION BY user_id, movie_id)
+                THEN 'loaded'
               ELSE 'overwritten' END
   FROM remap_rating_ids LEFT JOIN (SELECT src_order, reason FROM reject_log WHERE source = 'ratings') USING (src_order)
 )

@@ -5,7 +5,8 @@ WITH complete AS (
   UNION ALL
   SELECT *, 'time_not_after_1970' FROM complete WHERE epoch_seconds <= 0
   UNION ALL
-  SELECT *, if(epoch_seconds BETWEEN 9223372037 AND epoch_ms(received_at), 'time_in_milliseconds', 'time_after_delivery')
+  SELECT *,
+         if(epoch_seconds BETWEEN 9223372037 AND epoch_ms(received_at), 'time_in_milliseconds', 'time_after_delivery')
   FROM complete
   WHERE epoch_seconds > greatest(epoch(received_at), 0)
 )

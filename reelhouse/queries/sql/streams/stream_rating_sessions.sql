@@ -1,5 +1,6 @@
 WITH gaps AS (
-  SELECT user_id, epoch_seconds, epoch_seconds - lag(epoch_seconds) OVER (PARTITION BY user_id ORDER BY epoch_seconds) AS gap
+  SELECT user_id, epoch_seconds,
+         epoch_seconds - lag(epoch_seconds) OVER (PARTITION BY user_id ORDER BY epoch_seconds) AS gap
   FROM timely_ratings
   WHERE user_id IS NOT NULL
 ), numbered AS (

@@ -92,12 +92,13 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         file = encoded_name = F.coalesce(PARTS_COLUMN, F.lit(""))
     else:
         file, encoded_name = F.col("_metadata.file_path"), F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    line = F.col("value")
     return text.select(
         file.alias("file"),
         encoded_name.alias("encoded_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.when(F.col("value").endswith("\r"), F.rtrim("value", F.lit("\r"))).otherwise(F.col("value")).alias("line_text"),
+        F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("line_text"),
     )
 
 

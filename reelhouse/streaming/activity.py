@@ -7,6 +7,8 @@ behind the watermark, which therefore only ever frees state.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -146,6 +148,8 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
 
 def all_sessions(store: Store) -> DataFrame:
     """Publish the sessions still held in the job's state as `open_sessions`, and return them with the closed ones."""
+    if re.search(r"[\s%?#\[\]]", store.root):
+        raise ValueError(f"Spark cannot read the state of a stream from a path that needs escaping: {store.root}")
     draft = store.draft()
     reader = store.spark.read.format("statestore").option("batchId", draft.manifest.stream_batches[_SESSIONS_JOB])
     state = reader.load(checkpoint_path(store, _SESSIONS_JOB))

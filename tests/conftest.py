@@ -6,11 +6,14 @@ from pathlib import Path
 import pytest
 
 from reelhouse.operators import skew
+from reelhouse.plans.csv_load import load_csv
+from reelhouse.schemas import RESPONSES
 from reelhouse.session import build_session, with_settings
 from reelhouse.sources.dataset import Dataset
-from reelhouse.sources.store import Store
+from reelhouse.sources.store import Snapshot, Store
+from tests import example
 from tests.datasets import awkward_tables, write_dataset
-from tests.helpers import NO_BROADCAST
+from tests.helpers import NO_BROADCAST, frame
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +64,18 @@ def at_scale(spark, monkeypatch):
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 1)
     with with_settings(spark, NO_BROADCAST):
         yield
+
+
+@pytest.fixture(scope="session")
+def example_files(tmp_path_factory) -> tuple[str, str]:
+    """The paths of the movie file and the rating file of the worked example."""
+    folder = tmp_path_factory.mktemp("example")
+    (folder / "movies.csv").write_text(example.MOVIES_CSV)
+    (folder / "ratings.csv").write_text(example.RATINGS_CSV)
+    return str(folder / "movies.csv"), str(folder / "ratings.csv")
+
+
+@pytest.fixture(scope="session")
+def loaded_example(spark, example_files, tmp_path_factory) -> Snapshot:
+    responses = frame(spark, RESPONSES, example.RESPONSES)
+    return load_csv(spark, *example_files, str(tmp_path_factory.mktemp("loaded")), responses)

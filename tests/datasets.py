@@ -29,7 +29,7 @@ WEEK_SECONDS = 7 * 86_400
 
 MOVIE_IDS = [-(2**63), -5, 0, 2**31, 2**53 + 1, 2**63 - 1, *range(1, 35)]
 USER_IDS = [-(2**63), -1, 0, 2**53 + 1, 2**63 - 1, *range(1, 60)]
-NAMES = ["Alpha", "alpha", "Alphas", "Beta, The", "Été", "Été", "🎞 Reel", "🎥 Reel", 'Say "Hi"', "NA", "A\\B"]
+NAMES = ["Alpha", "alpha", "Alphas", "Beta, The", "Été", "E\u0301té", "🎞 Reel", "🎥 Reel", 'Say "Hi"', "NA", "A\\B"]
 TITLE_FORMS = [
     "{} (1995)",
     "{} (1995)",
@@ -49,12 +49,12 @@ TITLE_FORMS = [
     "{}\n(line) (1995)",
     "{}",
 ]
-ODD_TITLES = [None, "", " ", "　", "(1995)", " (1995)", ")", "()", "Untitled"]
+ODD_TITLES = [None, "", " ", "\u3000", "(1995)", " (1995)", ")", "()", "Untitled"]
 GENRE_NAMES = ["Comedy", "comedy", "Drama", "Sci  Fi", "Sci Fi", "Ａnime", "😀", "(Unknown)"]
 GENRE_CELLS = [*GENRE_NAMES, " Drama\xa0", "", " ", "(No Genres Listed)", "New", "Newer"]
 RATING_VALUES = [4.0, 4.0, 4.5, 5.0, 5.0, 0.5, 3.25, -1.0, 10.0, 0.0]
 ODD_SECONDS = [None, 0, -1, 9_223_372_036, 9_223_372_037, -9_223_372_036, -(2**63), 2**63 - 1]
-ODD_TIMES = [None, "", "soon", "2021-02-30T00:00:00", "2021-01-01T24:00:00", "2021-01-01 10:00:00", "0001-01-01T00:00:00"]
+ODD_TIMES = [None, "", "x", "2021-02-30T00:00:00", "2021-01-01T24:00:00", "2021-01-01 10:00:00", "0001-01-01T00:00:00"]
 DIRECTORS = [None, "", " , ", "(Unknown)", "A. One", "A. One, B. Two", " A. One,A. One\xa0", "a. one"]
 PLOTS = [None, "", "A ghost haunts the castle.", "A clown tells a joke.", "A ghost tells a joke!", "…"]
 ODD_BODIES = [
@@ -75,6 +75,7 @@ ODD_BODIES = [
     ' {"Response":"False","Response":"True","Director":"First","Director":"Last","Runtime":81,"BoxOffice":5}\n',
     "<html>sign in</html>",
 ]
+DELETE_REQUESTS = [(1, 1, None, None), (2, 1, 3, None), (3, None, None, None), (4, 34, 99, 59), (5, None, None, 0)]
 FILE_NAMES = ["b.csv", "a 1.csv", "a+1.csv", "_a.csv", ".a", "a/%41=:*.csv", "Ａ.csv", "😀.csv", "10", "9"]
 
 
@@ -96,7 +97,7 @@ def awkward_tables(seed: int = 1) -> dict[str, Rows]:
         "responses": _responses(dice),
         "movie_csv_lines": _movie_lines(dice),
         "rating_csv_lines": _rating_lines(dice),
-        "delete_requests": [(1, 1, None, None), (2, 1, 3, None), (3, None, None, None), (4, 34, 99, 59), (5, None, None, 0)],
+        "delete_requests": DELETE_REQUESTS,
         **_stored_tables(dice),
     }
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
@@ -178,7 +179,8 @@ def _movie_lines(dice: random.Random) -> Rows:
         "title": [*(f'"{title}"' for title in titles), "", '""', "NA", " Bare (1995) ", "Back\\"],
         "genres": [_genre_list(dice) or "" for _ in range(20)],
     }
-    return _csv_lines(dice, ["movieId,title,genres", '"genres",note,"title",movieId', "movieId,title", "MovieId,title"], cells)
+    headers = ["movieId,title,genres", '"genres",note,"title",movieId', "movieId,title", "MovieId,title"]
+    return _csv_lines(dice, headers, cells)
 
 
 def _rating_lines(dice: random.Random) -> Rows:
@@ -188,7 +190,8 @@ def _rating_lines(dice: random.Random) -> Rows:
         "rating": ["4.0", "4", ".5", "5.", " -1e0 ", '"3,5"', "NaN", "Infinity", "1e999", "4d", "good", ""],
         "timestamp": ["0", "86400", "-1.9", "1.5e3", "9223372036854775807.9", str(2**63), "2024-03-09", ""],
     }
-    return _csv_lines(dice, ["userId,movieId,rating,timestamp", "timestamp,rating,movieId,userId", "userId,movieId,rating"], cells)
+    headers = ["userId,movieId,rating,timestamp", "timestamp,rating,movieId,userId", "userId,movieId,rating"]
+    return _csv_lines(dice, headers, cells)
 
 
 def _stored_tables(dice: random.Random) -> dict[str, Rows]:

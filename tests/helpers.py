@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import duckdb
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.schemas import Table
+from reelhouse.schemas import STORED_TABLES, Table
 from reelhouse.session import small_frame
 from reelhouse.sources.dataset import DATASET_TABLES, Dataset
+from reelhouse.sources.store import Snapshot
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -41,6 +44,24 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def assert_same_tables(actual: Snapshot, expected: Snapshot) -> None:
+    """The same rows in each of the five tables that `expected` has."""
+    for name in STORED_TABLES:
+        if name in expected:
+            assert_rows(actual.read(name), rows_of(expected.read(name)))
+
+
+def losing_each_task_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but the first attempt of every task that reads them fails after it has passed them on."""
+
+    def pass_on_then_fail(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(pass_on_then_fail, rows.schema)
+
+
 def run_duckdb(sql: str, data: Dataset) -> list[tuple]:
     """The rows that an in-process DuckDB gives for SQL over the dataset's tables."""
     with duckdb.connect() as database:

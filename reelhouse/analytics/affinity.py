@@ -58,7 +58,7 @@ def genre_affinity(
     """
     edges = likes(ratings)
     genre_id = genres.where(F.col("name") == genre).select("genre_id").scalar()
-    in_genre = movie_genres.where(F.col("genre_id") == genre_id).selectExpr("movie_id", "true AS is_seed")
+    in_genre = movie_genres.where(F.col("genre_id") == genre_id).selectExpr("movie_id", "true AS is_seed").distinct()
     movies = edges.groupBy("movie_id").agg(F.count("*").alias("degree")).join(in_genre, "movie_id", "left")
     movies = materialize(movies.fillna({"is_seed": False}), "liked-movies")
     seeds = movies.where("is_seed").count()

@@ -89,12 +89,12 @@ def decade_cube(movies: DataFrame, ratings: DataFrame, movie_genres: DataFrame,
     known_links = named_links(movie_genres, genres).select("movie_id", "genre_id")
     cells = materialize(union_all([decades.join(known_links, "movie_id"), decades]), "cube-cells")
 
-    with_all_decades = F.explode(F.array("decade", F.lit(None)))
-    of_movies = rating_totals(ratings, "movie_id").join(cells, "movie_id").withColumn("decade", with_all_decades)
+    per_movie = roll_up(rating_totals(ratings, "movie_id").join(cells, "movie_id"), "movie_id", "genre_id", "decade")
     raters = lookup_join(ratings.select("user_id", "movie_id"), cells, "movie_id", spread_by="user_id")
-    decade_raters = raters.select("genre_id", "decade", "user_id").distinct()
+    per_user = raters.select("genre_id", "decade", "user_id").distinct()
+    # Every row now stands for one movie or one user of its cell, so plain counts do for distinct ones.
     totals = roll_up(
-        union_all([of_movies, decade_raters, decade_raters.drop("decade").distinct()]),
+        union_all([per_movie, per_movie.drop("decade"), per_user, per_user.drop("decade").distinct()]),
         "genre_id",
         "decade",
         movie_count=F.count("movie_id"),

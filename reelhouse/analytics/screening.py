@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import without_credentials
 from reelhouse.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, epoch_micros
 from reelhouse.operators import enrichment
 from reelhouse.operators.keyed import union_all
@@ -60,6 +61,14 @@ def rating_drift(raw_ratings: DataFrame, stored_ratings: DataFrame) -> DataFrame
     )
 
 
+def lookup_failures(responses: DataFrame) -> DataFrame:
+    """The calls that were no hit, counted by outcome, HTTP status and the reason that the service gave for a miss."""
+    failed = enrichment.parse_replies(responses).where(F.col("outcome") != enrichment.HIT)
+    return failed.groupBy("outcome", "status", without_credentials("service_error").alias("service_error")).agg(
+        F.count("*").alias("calls"), F.max(F.col("fetched_at").cast("date")).alias("last_seen_on")
+    )
+
+
 def metadata_conflicts(responses: DataFrame) -> DataFrame:
     """The requests for which the service gave different values of a `field`, with the first and the last of them.
 

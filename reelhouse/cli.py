@@ -5,11 +5,13 @@ from __future__ import annotations
 import argparse
 import logging
 import os
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import schemas
@@ -22,11 +24,14 @@ from reelhouse.session import build_session
 from reelhouse.sources import files
 from reelhouse.sources.dataset import read_parquet
 from reelhouse.sources.service import http_service
-from reelhouse.sources.store import Store
+from reelhouse.sources.store import NotInStore, PublishConflict, Store
 from reelhouse.streaming.index import JOBS, StreamInputs
 
 API_KEY_VARIABLE = "REELHOUSE_API_KEY"
 
+# Errors that lie in the arguments or the data, and so need no traceback.
+_EXPECTED_ERRORS = (AnalysisException, NotInStore, PublishConflict, quality.ConstraintError, ValueError)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
@@ -34,15 +39,24 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.verbose:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.run(spark or build_session(options.master), options) or 0
+    try:
+        options.run(spark or build_session(options.master), options)
+    except _EXPECTED_ERRORS as error:
+        if options.verbose:
+            raise
+        print(f"reelhouse: {error}", file=sys.stderr)
+        return 1
+    return 0
 
 
 def load(spark: SparkSession, options: Namespace) -> None:
     """Replace the store's tables by an export, and show what became of its rows."""
+    how = full_load.LoadOptions(max_error_share=options.max_error_share)
     if options.format == "csv":
-        loaded = csv_load.load_csv(spark, options.movies, options.ratings, options.store, _responses(spark, options))
+        responses = _responses(spark, options)
+        loaded = csv_load.load_csv(spark, options.movies, options.ratings, options.store, responses, how)
     else:
-        loaded = full_load.load_export(_export(spark, options), Store(spark, options.store))
+        loaded = full_load.load_export(_export(spark, options), Store(spark, options.store), how)
     loaded.read("summary").show(vertical=True)
     audit.row_fates(loaded.tables()).orderBy("source", "fate").show()
 
@@ -72,16 +86,11 @@ def run_sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(sql.run_sql(spark, tables, options.text or options.file.read_text("utf-8")), options)
 
 
-def check(spark: SparkSession, options: Namespace) -> int:
+def check(spark: SparkSession, options: Namespace) -> None:
     """Check keys, required columns and references. The exit status is 1 if any is broken."""
     stored = Store(spark, options.store).snapshot()
-    try:
-        quality.require_sound({name: stored.read_by_key(name) for name in schemas.STORED_TABLES})
-    except quality.ConstraintError as broken:
-        print(broken)
-        return 1
+    quality.require_sound({name: stored.read_by_key(name) for name in schemas.STORED_TABLES})
     print(f"version {stored.version} is sound")
-    return 0
 
 
 def repair(spark: SparkSession, options: Namespace) -> None:
@@ -115,7 +124,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     inputs = StreamInputs(spark, *folders, max_files=options.max_files, expected_ratings=options.expected_ratings)
     job, store = JOBS[options.job](inputs), Store(spark, options.store)
     if options.every:
-        job.start(store, processingTime=options.every).awaitTermination()
+        job.start(store, options.every).awaitTermination()
     else:
         job.catch_up(store)
 
@@ -140,7 +149,7 @@ def _responses(spark: SparkSession, options: Namespace) -> Responses | None:
     if not options.service_url:
         return None
     if not os.environ.get(API_KEY_VARIABLE):
-        raise SystemExit(f"--service-url needs the service's key in {API_KEY_VARIABLE}")
+        raise ValueError(f"--service-url needs the service's key in {API_KEY_VARIABLE}")
     service = http_service(options.service_url, os.environ[API_KEY_VARIABLE])
     lookups = Store(spark, files.join(options.store, "lookups"))
     return partial(fetch.fetch_replies, service=service, store=lookups, retry_failures=True)
@@ -156,7 +165,7 @@ def _deliver(rows: DataFrame, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("reelhouse", description="Load, maintain and analyse film catalogues and user ratings.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit or the defaults name it")
-    parser.add_argument("--verbose", action="store_true", help="log every table that is written")
+    parser.add_argument("--verbose", action="store_true", help="log every table that is written, and show tracebacks")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *, on_store: bool = True, **more) -> ArgumentParser:
@@ -166,7 +175,11 @@ def _parser() -> ArgumentParser:
             added.add_argument("store", help="the root folder of the store")
         return added
 
-    for loading in (command("load", load), command("merge", merge)):
+    replacing = command("load", load)
+    replacing.add_argument(
+        "--max-error-share", type=float, default=0.5, help="keep the old tables if more rows are errors (default 0.5)"
+    )
+    for loading in (replacing, command("merge", merge)):
         loading.add_argument("--movies", required=True, help="a file or folder of movies")
         loading.add_argument("--ratings", required=True, help="a file or folder of ratings")
         loading.add_argument("--format", choices=["csv", "parquet"], default="csv")

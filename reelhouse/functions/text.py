@@ -23,6 +23,9 @@ UNKNOWN = "(Unknown)"
 
 LIST_SEPARATOR = "|"
 
+# A URL parameter that looks like a credential. The group is the part that may be shown.
+CREDENTIAL = r"(?i)((?:key|token|secret|password)=)[^&\s'\"]+"
+
 
 def trim(text: ColumnOrName) -> Column:
     """Remove Unicode white space from both ends."""
@@ -53,6 +56,10 @@ def or_unknown(text: ColumnOrName) -> Column:
     return F.coalesce(text, F.lit(UNKNOWN))
 
 
+def without_credentials(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, CREDENTIAL, "$1***")
+
+
 def genre_names(genres: ColumnOrName) -> Column:
     """The trimmed names in a "|"-separated genre list, in order and with repeats; empty for null."""
     parts = F.split(F.coalesce(genres, F.lit("")), f"[{LIST_SEPARATOR}]")

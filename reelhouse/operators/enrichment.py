@@ -31,8 +31,7 @@ FIRST_SERVER_ERROR = 500
 # The reply fields that are read. Two are variants because only their string form is valid, and a field
 # declared as a string would turn the JSON number 81 into "81".
 REPLY_FIELDS = (
-    "Response string, Error string, imdbID string, Director string, Plot string, "
-    "BoxOffice variant, Runtime variant"
+    "Response string, Error string, imdbID string, Director string, Plot string, BoxOffice variant, Runtime variant"
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -143,6 +142,8 @@ def enrich(movies: DataFrame, responses: DataFrame | None) -> DataFrame:
         added = {"reply_id": "bigint", "status": "int", "outcome": "string", **METADATA_TYPES}
         return movies.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in added.items()))
     asking = movies.withColumn("request", request_of_movie())
-    answered = lookup_join(asking, latest_replies(responses), "request", "left", spread_by="movie_id")
-    outcome = F.when(F.isnull("reply_id"), NO_REPLY).otherwise(F.col("outcome"))
-    return parse_replies(answered).withColumn("outcome", outcome).drop("request", "service_error")
+    # Only replies that are asked for are parsed, each once however many movies share it, and no body enters the join.
+    asked_for = latest_replies(responses).join(asking.select("request").distinct(), "request", "left_semi")
+    answers = parse_replies(asked_for).drop("service_error")
+    answered = lookup_join(asking, answers, "request", "left", spread_by=["movie_id", "title"])
+    return answered.fillna({"outcome": NO_REPLY}).drop("request")

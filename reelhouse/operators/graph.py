@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import Spread, lookup_join
-from reelhouse.session import REUSE_GENERATED_CODE, run_together, shuffle_partitions, with_settings
+from reelhouse.session import REUSE_GENERATED_CODE, partitions_for, run_together, with_settings
 from reelhouse.workspace import materialize
 
 
@@ -26,11 +27,11 @@ class Adjacency:
     spread: Spread
 
     @classmethod
-    def of(cls, edges: DataFrame, source: str, target: str) -> Adjacency:
+    def of(cls, edges: DataFrame, source: str, target: str, partitions: int) -> Adjacency:
         spread = Spread.measure(edges, [source])
         laid_out = (
             spread.split(edges, target)
-            .repartition(shuffle_partitions(edges.sparkSession), *spread.join_key)
+            .repartition(partitions, *spread.join_key)
             .sortWithinPartitions(*spread.join_key)
             .persist()
         )
@@ -46,11 +47,12 @@ class Adjacency:
 @contextmanager
 def both_directions(edges: DataFrame, one: str, other: str) -> Iterator[tuple[Adjacency, Adjacency]]:
     """The edges of a bipartite graph from the `one` side and from the `other`, cached for the block."""
-    forth, back = run_together(
-        edges.sparkSession, [lambda: Adjacency.of(edges, one, other), lambda: Adjacency.of(edges, other, one)]
-    )
+    spark = edges.sparkSession
+    partitions = partitions_for(spark, edges.count())
+    directions = [(one, other), (other, one)]
+    forth, back = run_together(spark, [partial(Adjacency.of, edges, *ends, partitions) for ends in directions])
     try:
-        with with_settings(edges.sparkSession, REUSE_GENERATED_CODE):
+        with with_settings(spark, REUSE_GENERATED_CODE):
             yield forth, back
     finally:
         forth.edges.unpersist()

@@ -13,7 +13,7 @@ from reelhouse.schemas import STORED_TABLES, Table
 
 
 class ConstraintError(RuntimeError):
-    """Tables break their keys, required columns or references."""
+    """Tables are not fit to be published: they break a constraint, or too much of their input was unusable."""
 
 
 def _is_missing(rows: DataFrame, column: str) -> Column:
@@ -87,6 +87,15 @@ def require_sound(tables: Mapping[str, DataFrame]) -> None:
         raise ConstraintError("; ".join(f"{table}: {rule} in {count} rows" for table, rule, count in broken))
 
 
+def require_few_errors(summary: DataFrame, max_share: float) -> None:
+    """Raise `ConstraintError` if a load's counters show too many errors among its movie or its rating rows."""
+    counters = summary.first()
+    for source in ("movies", "ratings"):
+        errors, total = counters[f"{source}_err"], counters[f"{source}_total"]
+        if errors > max_share * total:
+            raise ConstraintError(f"{source}: {errors} of {total} rows are errors, which is more than {max_share:.0%}")
+
+
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its rows, its nulls and NaNs, its distinct other values and the rows of the commonest."""
     kinds = dict(rows.dtypes)

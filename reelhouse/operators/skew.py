@@ -22,6 +22,8 @@ SLOTS_PER_PIECE = 16
 
 SALT = "_salt"
 
+Columns = str | Sequence[str]
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -74,11 +76,11 @@ class Spread:
         # Spark searches a map entry by entry but hashes an IN list, so cold rows are kept away from the map.
         return F.expr(f"IF({slot} IN ({hot_slots}), map({entries})[{slot}], 1)")
 
-    def split(self, rows: DataFrame, spread_by: str) -> DataFrame:
+    def split(self, rows: DataFrame, spread_by: Columns) -> DataFrame:
         """Send each row to one piece of its key. The choice is a hash, so a retried task repeats it."""
         if self.is_even:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), self.pieces()).cast("int"))
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(*_as_list(spread_by)), self.pieces()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row to every piece of its key."""
@@ -86,30 +88,34 @@ class Spread:
             return rows
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.pieces() - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Columns, how: str = "inner") -> DataFrame:
         return self.split(rows, spread_by).join(self.replicate(lookup), self.join_key, how).drop(SALT)
 
 
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str | Sequence[str],
+    key: Columns,
     how: str = "inner",
     *,
-    spread_by: str,
+    spread_by: Columns,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows`, whose keys may be badly skewed, to a lookup table of any size.
 
-    `how` is "inner", "left", "left_semi" or "left_anti". `spread_by` names a column of `rows` that varies within a
+    `how` is "inner", "left", "left_semi" or "left_anti". `spread_by` names columns of `rows` that vary within a
     key. If neither side is small, the key columns of `rows` are read once more to find the hot keys. Where that is
     costly, as after another join, `keys_like` is a cheaper table with the same keys to measure instead.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the replicated lookup rows")
-    key = [key] if isinstance(key, str) else list(key)
+    key = _as_list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     if fits_broadcast(rows):
         return rows.join(lookup, key, how)
     return Spread.measure(rows if keys_like is None else keys_like, key).join(rows, lookup, spread_by, how)
+
+
+def _as_list(columns: Columns) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)

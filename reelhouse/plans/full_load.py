@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import audit, genres, ratings
-from reelhouse.operators.quality import require_sound
+from reelhouse.operators.quality import require_few_errors, require_sound
 from reelhouse.plans.export import CleanedExport, Export
 from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES, RATINGS, REJECTS, STORED_TABLES, SUMMARY, USERS, Table
 from reelhouse.session import run_together
@@ -26,12 +26,15 @@ class LoadOptions:
     outputs: the tables to replace.
     validate: check keys, required columns and references on the written files, and raise `ConstraintError` instead of
         publishing if one is broken.
+    max_error_share: raise `ConstraintError` instead of publishing if more than this share of the movie rows or of the
+        rating rows are errors, as happens when the wrong files are delivered. By default no share is too large.
     before_ratings: called with the unpublished tables once movies, genres and links are written and before any rating
         is. It may raise to cancel the load ahead of its costly part. Without it, both parts run side by side.
     """
 
     outputs: Collection[str] = ALL_OUTPUTS
     validate: bool = True
+    max_error_share: float | None = None
     before_ratings: Callable[[Snapshot], None] | None = None
 
     def __post_init__(self) -> None:
@@ -107,10 +110,13 @@ class FullLoad:
             self._output(USERS, ratings.user_table(self.cleaned.accepted_ratings()))
 
     def _write_rejects_and_summary(self) -> None:
-        if self._wants(REJECTS, SUMMARY):
-            cleaned = self.cleaned
+        cleaned, limit = self.cleaned, self.options.max_error_share
+        if self._wants(REJECTS, SUMMARY) or limit is not None:
             rejects = self._output(REJECTS, cleaned.rejects())
-            self._output(SUMMARY, audit.load_summary(cleaned.judged_movies, cleaned.export.raw_ratings, rejects))
+            counters = audit.load_summary(cleaned.judged_movies, cleaned.export.raw_ratings, rejects)
+            summary = self._output(SUMMARY, counters)
+            if limit is not None:
+                require_few_errors(summary, limit)
 
     def _wants(self, *tables: Table) -> bool:
         return any(table.name in self.options.outputs for table in tables)

@@ -23,8 +23,15 @@ def _load(
     return load_parquet(data.spark, *inputs, (store or data.working_store()).root, enrich=enrich, options=options)
 
 
-def _load_only(spark: SparkSession, data_dir: str, output: str, *, enrich: bool = False) -> DataFrame:
-    return _load(Dataset(spark, data_dir), LoadOptions([output], validate=False), enrich=enrich).read(output)
+def _load_catalogue(data: Dataset, options: LoadOptions, *, enrich: bool = False) -> Snapshot:
+    """A load that leaves the ratings unread."""
+    inputs = data.path("raw_movies"), None, data.path("responses")
+    return load_parquet(data.spark, *inputs, data.working_store().root, enrich=enrich, options=options)
+
+
+def _only(*outputs: str) -> LoadOptions:
+    """Some of a load's tables, without the validation, which needs those that they refer to."""
+    return LoadOptions(outputs, validate=False)
 
 
 def _overview(loaded: Snapshot) -> DataFrame:
@@ -73,44 +80,43 @@ def reload_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table: duplicate titles dropped, year and decade derived, metadata added, one row per id."""
-    return _load_only(spark, data_dir, "movies", enrich=True)
+    return _load_catalogue(Dataset(spark, data_dir), _only("movies", "rejects"), enrich=True).read("movies")
 
 
 def load_movies_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies table as it is loaded without access to the metadata service."""
-    return _load_only(spark, data_dir, "movies", enrich=False)
+    return _load_catalogue(Dataset(spark, data_dir), _only("movies"), enrich=False).read("movies")
 
 
 def load_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres table, numbered in the order in which the names first appear."""
-    return _load_only(spark, data_dir, "genres")
+    return _load_catalogue(Dataset(spark, data_dir), _only("genres")).read("genres")
 
 
 def load_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links from movies to genres, checked against the movies and genres that are loaded with them."""
     options = LoadOptions(["movies", "genres", "movie_genres"])
-    return _load(Dataset(spark, data_dir), options, enrich=False).read("movie_genres")
+    return _load_catalogue(Dataset(spark, data_dir), options).read("movie_genres")
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings table: each user's last accepted rating per movie. Other rows go to the reject log."""
-    options = LoadOptions(["ratings", "rejects"], validate=False)
-    return _load(Dataset(spark, data_dir), options, enrich=False).read("ratings")
+    return _load(Dataset(spark, data_dir), _only("ratings", "rejects"), enrich=False).read("ratings")
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users table: everyone with an accepted rating."""
-    return _load_only(spark, data_dir, "users")
+    return _load(Dataset(spark, data_dir), _only("users"), enrich=False).read("users")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The load's ten counters of processed, accepted and failed rows."""
-    return _load_only(spark, data_dir, "summary")
+    """The ten counters of processed, accepted and failed rows that a load writes beside its tables."""
+    return _load(Dataset(spark, data_dir), LoadOptions(validate=False), enrich=False).read("summary")
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input row that the load skips, rejects or cannot enrich, with a level and a reason."""
-    return _load_only(spark, data_dir, "rejects", enrich=True)
+    return _load(Dataset(spark, data_dir), _only("rejects")).read("rejects")
 
 
 def reconcile_load(spark: SparkSession, data_dir: str) -> DataFrame:

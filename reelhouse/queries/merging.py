@@ -41,11 +41,11 @@ def extend_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_movie_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The link table with the export's links added and marked `is_new`. No link is removed."""
+    """Every distinct link, with those of the export added and marked `is_new`. No link is removed."""
     data = Dataset(spark, data_dir)
     tables = ["genres", "movie_genres"]
     merge = merge_export(Export(data.read("raw_movies")), data.working_store(*tables), tables)
-    return merge.changes["movie_genres"].rows
+    return merge.changes["movie_genres"].rows.distinct()
 
 
 def extend_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.rating_drift(data.read("raw_ratings"), data.read("stored_ratings"))
 
 
+def lookup_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why metadata lookups fail: the calls that were no hit by outcome, status and the service's own reason."""
+    return screening.lookup_failures(Dataset(spark, data_dir).read("responses"))
+
+
 def metadata_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films and fields about which the metadata service has contradicted itself."""
     return screening.metadata_conflicts(Dataset(spark, data_dir).read("responses"))

@@ -16,7 +16,7 @@ WITH per_movie AS (
   FROM ratings LEFT SEMI JOIN users USING (user_id)
   GROUP BY movie_id
 ), per_genre AS (
-  SELECT genre_id, decade, count(*) AS movie_count, sum(ratings) AS rating_count,
+  SELECT genre_id, decade, count(DISTINCT movie_id) AS movie_count, sum(ratings) AS rating_count,
          sum(rating_sum) / sum(ratings) AS avg_rating
   FROM per_movie JOIN movies USING (movie_id) JOIN movie_genres USING (movie_id)
   GROUP BY genre_id, decade

@@ -12,7 +12,7 @@ from reelhouse.functions.times import iso_time
 from reelhouse.operators import audit, enrichment, genres, movies, ratings
 from reelhouse.operators.keyed import absent_from, union_all
 from reelhouse.plans.export import CleanedExport, Export
-from reelhouse.schemas import METADATA_COLUMNS, MOVIE_GENRES, STORED_TABLES, USERS
+from reelhouse.schemas import METADATA_COLUMNS, STORED_TABLES, USERS
 from reelhouse.sources.dataset import Dataset
 
 
@@ -119,7 +119,7 @@ def movie_genre_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_genres, stored_links = data.stored("genres", "movie_genres")
     mentions = _cleaned(data).genre_mentions()
     links = genres.genre_links(mentions, stored_genres.unionByName(genres.new_genres(mentions, stored_genres)))
-    return stored_links.unionByName(absent_from(stored_links, links, MOVIE_GENRES.key))
+    return stored_links.unionByName(links).distinct()
 
 
 def user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

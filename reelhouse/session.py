@@ -28,6 +28,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROWS_PER_PARTITION = 500_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results in any session; the defaults only save time."""
@@ -41,6 +43,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, row_count: int) -> int:
+    """Partitions for cached or stateful data, which Spark never coalesces: the session's, or fewer for few rows."""
+    wanted = max(row_count // ROWS_PER_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark))
+
+
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

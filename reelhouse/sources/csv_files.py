@@ -84,7 +84,10 @@ def scan(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with the `part` and the block it lies in. A file that is not cut into parts is its own only part."""
+    """Every line with the `part` and the block it lies in. A file that is not cut into parts is its own only part.
+
+    Only a line feed ends a line. A carriage return before it is dropped, and one elsewhere is part of its cell.
+    """
     text = spark.read.text(path, lineSep="\n")
     if PARTS_COLUMN in text.columns:
         # Left to itself, Spark would take a name such as "007" for a number.
@@ -92,13 +95,12 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
         file = encoded_name = F.coalesce(PARTS_COLUMN, F.lit(""))
     else:
         file, encoded_name = F.col("_metadata.file_path"), F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    line = F.col("value")
     return text.select(
         file.alias("file"),
         encoded_name.alias("encoded_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.when(line.endswith("\r"), F.rtrim(line, F.lit("\r"))).otherwise(line).alias("line_text"),
+        F.expr("IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text"),
     )
 
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from reelhouse.functions.text import CREDENTIAL
 from reelhouse.operators.enrichment import latest_replies, request_of_reply
 
 TIMEOUT_SECONDS = 15
@@ -33,7 +34,6 @@ _REPLY_SCHEMA = pa.schema(
         "error": pa.string(),
     }
 )
-_CREDENTIAL = r"(?i)((?:key|token|secret|password)=)[^&\s'\"]+"
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def redact(text: str, secrets: Sequence[str]) -> str:
     for secret in filter(None, secrets):
         for spelling in (secret, urllib.parse.quote_plus(secret), urllib.parse.quote(secret)):
             text = text.replace(spelling, "***")
-    return re.sub(_CREDENTIAL, r"\1***", text)
+    return re.sub(CREDENTIAL, r"\1***", text)
 
 
 def _call_within(call: Call, request: Request, timeout: float) -> tuple[int, str | None]:

@@ -38,6 +38,10 @@ _PRECEDENCE = "_precedence"
 _LOWEST_PRECEDENCE = -(2**63)
 
 
+class NotInStore(LookupError):
+    """The store has no such table or version."""
+
+
 class PublishConflict(RuntimeError):
     """Another job published first. Running the job again applies it to that job's result."""
 
@@ -54,6 +58,8 @@ class Store:
         version = self.newest_version() if version is None else version
         if version == 0:
             return Snapshot(self, 0, Manifest())
+        if not files.exists(self.spark, self.manifest_path(version)):
+            raise NotInStore(f"the store at {self.root} has no version {version}")
         return Snapshot(self, version, Manifest.from_json(files.read_text(self.spark, self.manifest_path(version))))
 
     def read(self, name: str) -> DataFrame:
@@ -137,7 +143,7 @@ class Snapshot:
 
     def _files(self, name: str) -> TableFiles:
         if name not in self:
-            raise KeyError(f"the store at {self.store.root} has no table named {name}")
+            raise NotInStore(f"the store at {self.store.root} has no table named {name}")
         return self.manifest.tables[name]
 
     def _scan(self, table: TableFiles, folders: Sequence[Folder]) -> DataFrame:

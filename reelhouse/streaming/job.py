@@ -15,16 +15,20 @@ from reelhouse.sources import files
 from reelhouse.sources.store import Draft, Store
 from reelhouse.workspace import materialize, scratch_scope
 
-# These apply unless the session has chosen otherwise.
+# The settings below apply unless the session has chosen otherwise.
 STREAM_DEFAULTS = {
-    # State lives on the executors' disks instead of their heaps, and a batch uploads only what it changed.
+    # State lives on the executors' disks instead of their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     **REUSE_GENERATED_CODE,
 }
+# A job that keeps running uploads only a log of each batch's changes. One that stops after every run must not: it
+# would never get to a snapshot, and would replay an ever longer log at each start.
+WHILE_RUNNING = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+# No extra batch is run just to drop expired state; the next data does that.
+WHILE_CATCHING_UP = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, max_files: int | None = None) -> DataFrame:
@@ -57,27 +61,31 @@ class StreamJob:
     parameters: Mapping[str, int] = field(default_factory=dict)
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, store: Store, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job, with a trigger such as `processingTime="1 minute"`."""
-        self._check_resumable(store)
-        writer = (
-            self.rows.writeStream.outputMode(self.state_mode or "append")
-            .option("checkpointLocation", checkpoint_path(store, self.name))
-            .foreachBatch(lambda batch, number: self._commit(store, batch, number))
-        )
-        defaults = {name: store.spark.conf.get(name, value) for name, value in STREAM_DEFAULTS.items()}
-        with with_settings(store.spark, {**defaults, **self.settings}):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(self, store: Store, every: str = "1 minute") -> StreamingQuery:
+        """Start or resume the job and leave it running, with one batch per interval."""
+        return self._start(store, WHILE_RUNNING, processingTime=every)
 
     def catch_up(self, store: Store) -> None:
-        """Process everything that has arrived, then stop. Expired state is dropped with the next data."""
-        with with_settings(store.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-            query = self.start(store, availableNow=True)
+        """Start or resume the job, process everything that has arrived, and stop."""
+        query = self._start(store, WHILE_CATCHING_UP, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _start(self, store: Store, defaults: Mapping[str, str], **trigger: str | bool) -> StreamingQuery:
+        self._check_resumable(store)
+        chosen = {name: store.spark.conf.get(name, value) for name, value in {**STREAM_DEFAULTS, **defaults}.items()}
+        # A stream copies the session's settings when it starts, so they can be put back right afterwards.
+        with with_settings(store.spark, {**chosen, **self.settings}):
+            return (
+                self.rows.writeStream.outputMode(self.state_mode or "append")
+                .option("checkpointLocation", checkpoint_path(store, self.name))
+                .foreachBatch(lambda batch, number: self._commit(store, batch, number))
+                .trigger(**trigger)
+                .start()
+            )
+
     def _check_resumable(self, store: Store) -> None:
         path = files.join(checkpoint_path(store, self.name), "parameters.json")
         if files.exists(store.spark, path):

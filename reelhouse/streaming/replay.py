@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.schemas import Table
+from reelhouse.session import partitions_for, with_settings
 from reelhouse.sources import files
 from reelhouse.sources.store import Snapshot, Store
 from reelhouse.streaming.job import StreamJob, read_stream
@@ -27,8 +28,8 @@ class Feed:
         self._staged, self._inbox = (scratch_path(self.spark, f"{table.name}-{use}") for use in ("staged", "inbox"))
 
         shares = [number / deliveries for number in range(1, deliveries + 1)]
-        ends = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-        delivery = sum(((order > end).cast("int") for end in ends[:-1]), F.lit(0))
+        self.row_count, ends = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
+        delivery = sum(((order > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._staged)
         files.make_folder(self.spark, self._inbox)
         self.stream = read_stream(self.spark, self._inbox, table)
@@ -44,8 +45,10 @@ class Feed:
 
 def replay(job: StreamJob, store: Store, *feeds: Feed) -> Snapshot:
     """Run a job through all deliveries of its feeds. It stops after each one and resumes from its checkpoint."""
-    for number in range(max(feed.deliveries for feed in feeds)):
-        for feed in feeds:
-            feed.deliver(number)
-        job.catch_up(store)
+    partitions = partitions_for(store.spark, sum(feed.row_count for feed in feeds))
+    with with_settings(store.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for number in range(max(feed.deliveries for feed in feeds)):
+            for feed in feeds:
+                feed.deliver(number)
+            job.catch_up(store)
     return store.snapshot()

@@ -73,6 +73,7 @@ ODD_BODIES = [
     '{"Response":"True","Response":"False"}',
     '{"Inner":{"Response":"True"}}',
     ' {"Response":"False","Response":"True","Director":"First","Director":"Last","Runtime":81,"BoxOffice":5}\n',
+    '{"Response":"False","Error":"no film for ?apikey=made-up&t=A"}',
     "<html>sign in</html>",
 ]
 DELETE_REQUESTS = [(1, 1, None, None), (2, 1, 3, None), (3, None, None, None), (4, 34, 99, 59), (5, None, None, 0)]

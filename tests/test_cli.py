@@ -14,7 +14,8 @@ from tests.helpers import assert_matches_sql, assert_rows, frame
 def run(spark, capsys):
     def run_command(*arguments, status=0):
         assert cli.main([str(argument) for argument in arguments], spark) == status
-        return capsys.readouterr().out
+        printed = capsys.readouterr()
+        return printed.err if status else printed.out
 
     return run_command
 
@@ -68,5 +69,16 @@ def test_every_stream_can_be_wired_and_names_a_missing_input(spark, loaded_examp
 
 def test_the_service_is_not_called_without_a_key(run, store, monkeypatch):
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
-    with pytest.raises(SystemExit, match=cli.API_KEY_VARIABLE):
-        run("backfill", store.root, "--service-url", "https://films.invalid/")
+    assert cli.API_KEY_VARIABLE in run("backfill", store.root, "--service-url", "https://films.invalid/", status=1)
+
+
+def test_swapped_files_are_not_published(run, store, example_files):
+    swapped = ["--movies", example_files[1], "--ratings", example_files[0]]
+    assert "10 of 10 rows are errors" in run("load", store.root, *swapped, status=1)
+    assert store.newest_version() == 0
+
+
+def test_mistakes_get_a_message_instead_of_a_traceback(run, store):
+    assert "no table named movies" in run("report", store.root, status=1)
+    assert "no version 9" in run("roll-back", store.root, 9, status=1)
+    assert "PARSE_SYNTAX_ERROR" in run("sql", store.root, "SELEC 1", status=1)

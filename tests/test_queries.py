@@ -9,6 +9,8 @@ import pytest
 from reelhouse.operators import skew
 from reelhouse.queries.definitions import definition, has_definition
 from reelhouse.queries.index import all_queries
+from reelhouse.sources.dataset import Dataset
+from tests.datasets import awkward_tables, write_dataset
 from tests.helpers import NO_BROADCAST, assert_matches_sql, plan_of, rows_of
 
 QUERIES = all_queries()
@@ -58,5 +60,12 @@ def test_query_gives_the_defined_result(checks, name, case):
     checks[name, case].result()
 
 
+@pytest.mark.parametrize("name", ["extend_movie_genres", "genre_affinity_rank", "genre_decade_cube"])
+def test_distinct_results_stay_distinct_if_a_store_repeats_a_link(spark, tmp_path, name):
+    tables = awkward_tables()
+    tables["stored_movie_genres"] += tables["stored_movie_genres"][::2]
+    check(name, Dataset(spark, str(write_dataset(tmp_path, tables))), {})
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

@@ -9,7 +9,7 @@ from reelhouse.plans import housekeeping
 from reelhouse.session import small_frame, with_settings
 from reelhouse.sources import store as store_module
 from reelhouse.sources.buckets import Buckets
-from reelhouse.sources.store import PublishConflict, Store
+from reelhouse.sources.store import NotInStore, PublishConflict, Store
 from tests.helpers import assert_rows, plan_of
 
 
@@ -50,7 +50,7 @@ def test_the_second_of_two_concurrent_jobs_is_refused(store, rows):
 
 def test_unknown_tables_and_other_columns_are_refused(store, rows):
     store.replace("t", rows((1, "x")))
-    with pytest.raises(KeyError, match="no table named other"):
+    with pytest.raises(NotInStore, match="no table named other"):
         store.read("other")
     with pytest.raises(ValueError, match="has the columns"):
         store.draft().append("t", rows((2, "y")).drop("value"))

@@ -140,6 +140,22 @@ def test_a_crash_in_every_batch_loses_and_repeats_nothing(awkward, store, monkey
     assert_matches_sql(store.read("genre_daily").drop("rating_sum"), definition("stream_genre_daily"), awkward)
 
 
+def test_a_running_job_takes_files_as_they_come_and_can_later_be_caught_up(awkward, store):
+    feed = Feed(awkward.read("raw_movies"), RAW_MOVIES, F.col("src_order"))
+    job = loading.dedup_movies(feed.stream)
+    running = job.start(store, every="0 seconds")
+    try:
+        for delivery in (0, 1):
+            feed.deliver(delivery)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    feed.deliver(2)
+    job.catch_up(store)
+    assert_matches_sql(store.read("movie_decisions"), definition("stream_dedup_movies"), awkward)
+    assert_matches_sql(store.read("rejects"), definition("reject_log") + " WHERE reason = 'invalid_movie'", awkward)
+
+
 def test_resuming_with_other_parameters_or_without_the_checkpoint_is_refused(empty, store):
     feed = as_received(empty.read("raw_ratings"), deliveries=1)
     job = activity.trending_movies(feed.stream, days=7)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse import schemas
 from reelhouse.analytics import sql
 from reelhouse.operators import audit, quality
-from reelhouse.plans import csv_load, fetch, full_load, housekeeping, incremental, maintenance
+from reelhouse.plans import csv_load, fetch, full_load, housekeeping, incremental, integrity, maintenance
 from reelhouse.plans.export import Export, Responses
 from reelhouse.queries.index import all_queries
 from reelhouse.session import build_session
@@ -95,13 +95,13 @@ def check(spark: SparkSession, options: Namespace) -> None:
 
 def repair(spark: SparkSession, options: Namespace) -> None:
     """Add missing users, and quarantine the links and ratings of missing movies and genres."""
-    maintenance.repair_references(Store(spark, options.store)).groupBy("table_name", "action").count().show()
+    integrity.repair_references(Store(spark, options.store)).groupBy("table_name", "action").count().show()
 
 
 def delete(spark: SparkSession, options: Namespace) -> None:
     """Delete movies, genres and users with the links and ratings that depend on them."""
     requests = read_parquet(spark, options.requests, schemas.DELETE_REQUESTS)
-    maintenance.cascade_delete(Store(spark, options.store), requests).groupBy("table_name").count().show()
+    integrity.cascade_delete(Store(spark, options.store), requests).groupBy("table_name").count().show()
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:

@@ -21,7 +21,6 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,11 +90,11 @@ def _measure(entries: DataFrame, max_dominant: int, limits: TileLimits) -> _Work
 
 
 def _pack_runs(entries: DataFrame, blocks: int) -> DataFrame:
-    """One row per holder and block, with its `run` of items and the `partners`: the blocks it has pairs with."""
+    """One row per holder and block, with its sorted `run` of items and the `partners`: the blocks it has pairs with."""
     holder_blocks = F.collect_list("block").over(Window.partitionBy("scope", "holder"))
     return (
         entries.groupBy("scope", "holder", F.pmod(F.xxhash64("scope", "item"), blocks).alias("block"))
-        .agg(F.collect_list(F.struct("item", "value")).alias("run"), F.count("*").alias("length"))
+        .agg(F.sort_array(F.collect_list(F.struct("item", "value"))).alias("run"), F.count("*").alias("length"))
         .withColumn("partners", holder_blocks)
         .withColumn("partners", F.expr("IF(length > 1, partners, array_remove(partners, block))"))
     )
@@ -110,7 +109,8 @@ def _copy_to_tiles(runs: DataFrame) -> DataFrame:
         "scope",
         "holder",
         "length",
-        "run",
+        "run.item",
+        "run.value",
     )
 
 
@@ -137,7 +137,7 @@ def _multiply(tiled: DataFrame, large_tiles: DataFrame | None, needed: int, at_o
     pairs = (
         tiled.withColumn("task", F.expr(f"CAST((tile + coalesce(shard, 0)) % {tasks} AS int)"))
         .repartitionById(tasks, "task")
-        .groupBy("task", "tile", "shard")
+        .groupBy("tile", "shard", "task")
         .applyInArrow(pairs_of, _PAIR_SCHEMA)
     )
     if large_tiles is not None:
@@ -147,45 +147,53 @@ def _multiply(tiled: DataFrame, large_tiles: DataFrame | None, needed: int, at_o
 
 def _tile_pairs(tile: pa.Table, needed: int, at_once: int) -> pa.Table:
     """Count and sum the products of one tile, and keep the pairs that have `needed` holders."""
-    runs = tile["run"].combine_chunks()
-    entries = tile.select(["scope", "holder", "side"]).take(pc.list_parent_indices(runs)).to_pandas()
-    entries["item"], entries["value"] = (column.to_numpy() for column in runs.flatten().flatten())
-    item_no, holder_no = (entries.groupby(["scope", key], sort=False).ngroup().to_numpy() for key in ("item", "holder"))
-    value, items = entries["value"].to_numpy(), item_no.max() + 1
+    runs = tile.select(["scope", "holder", "side", "length"]).to_pandas()
+    item, value = (tile[name].combine_chunks().flatten().to_numpy() for name in ("item", "value"))
+    scope = np.repeat(runs["scope"].to_numpy(), runs["length"])
+    item_no = pd.factorize(pd.factorize(scope)[0] * len(item) + pd.factorize(item)[0])[0]
 
     found = []
-    for one, two in _meetings(item_no, holder_no, entries["side"].to_numpy(), at_once):
-        pair_no, pair = pd.factorize(item_no[one] * items + item_no[two])
-        shared, product = np.bincount(pair_no), np.bincount(pair_no, value[one] * value[two])
-        found.append([column[shared >= needed] for column in (pair, shared, product)])
-    pair, shared, product = map(np.concatenate, zip(*found))
-
-    scope, item = np.empty((2, items), np.int64)
-    scope[item_no], item[item_no] = entries["scope"], entries["item"]
-    one, two = np.divmod(pair, items)
+    for one, two in _meetings(item_no, *_partner_spans(runs), at_once):
+        pair_no, pairs = pd.factorize(item_no[one] * len(item) + item_no[two])
+        shared = np.bincount(pair_no)
+        enough = shared[pair_no] >= needed
+        pair_no, one, two = pair_no[enough], one[enough], two[enough]
+        product = np.bincount(pair_no, value[one] * value[two], len(pairs)).astype(float)
+        kept, example = np.unique(pair_no, return_index=True)
+        found.append((one[example], two[example], shared[kept], product[kept]))
+
+    one, two, shared, product = map(np.concatenate, zip(*found))
     lesser, greater = np.minimum(item[one], item[two]), np.maximum(item[one], item[two])
-    return pa.table([scope[one], lesser, greater, shared, product.astype(float)], [*_PAIR, "shared", "product"])
+    return pa.table([scope[one], lesser, greater, shared, product], [*_PAIR, "shared", "product"])
 
 
-def _meetings(item: np.ndarray, holder: np.ndarray, side: np.ndarray, at_once: int) -> Iterator[tuple]:
-    """Index arrays of the entries that share a holder across the tile, in slabs of about `at_once` meetings.
+def _partner_spans(runs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """For every entry of the runs, the index of the first entry that it is multiplied with, and how many there are.
 
-    A slab has all meetings of its left items, so its counts are final and only one slab is in memory at a time.
+    An entry on side -1 meets its holder's whole run on side 1. On side 0 it meets the rest of its own run.
     """
-    items = item.max() + 1
-    position = holder * items + item
-    left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-    left, right = left[np.argsort(item[left])], right[np.argsort(position[right])]
-
-    # In order of holder, a left entry's partners lie together. Where a block meets itself, only later items count.
-    first = np.searchsorted(position[right], np.where(side[left] == 0, position[left] + 1, holder[left] * items))
-    partners = np.searchsorted(position[right], (holder[left] + 1) * items) - first
-
-    meetings_before_item = (np.cumsum(partners) - partners)[np.searchsorted(item[left], item[left])]
-    for slab in np.split(np.arange(len(left)), np.flatnonzero(np.diff(meetings_before_item // at_once)) + 1):
-        counts = partners[slab]
-        nth_partner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        yield np.repeat(left[slab], counts), right[np.repeat(first[slab], counts) + nth_partner]
+    runs = runs.assign(end=runs["length"].cumsum())
+    partners = runs[["scope", "holder"]].merge(runs[runs["side"] >= 0], how="left")
+    side, length, end = (
+        np.repeat(column.to_numpy(), runs["length"]) for column in (runs["side"], partners["length"], partners["end"])
+    )
+    first = np.select([side < 0, side == 0], [end - length, np.arange(len(side)) + 1], end)
+    return first, end - first
+
+
+def _meetings(item_no: np.ndarray, first: np.ndarray, count: np.ndarray, at_once: int) -> Iterator[tuple]:
+    """The indices of the two entries of every product, in slabs of about `at_once`.
+
+    A slab has all products that start from its items, so its counts are final and only one slab is in memory.
+    """
+    starters = np.flatnonzero(count)
+    starters = starters[np.argsort(item_no[starters])]
+    items, counts = item_no[starters], count[starters]
+    products_before_item = (np.cumsum(counts) - counts)[np.searchsorted(items, items)]
+    for slab in np.split(starters, np.flatnonzero(np.diff(products_before_item // at_once)) + 1):
+        counts = count[slab]
+        offsets = np.repeat(first[slab] - (np.cumsum(counts) - counts), counts)
+        yield np.repeat(slab, counts), offsets + np.arange(len(offsets))
 
 
 def _add_holders(pairs: DataFrame, entries: DataFrame, holders: list[int]) -> DataFrame:

@@ -1,87 +1,20 @@
-"""Jobs that look after a filled store: deletions, repairs, backfills, merges of films, and a refresh preview."""
+"""Jobs that look after the stored catalogue: metadata backfill, merging of films, and a preview of a refresh."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import joined_names
 from reelhouse.operators import enrichment, genres
-from reelhouse.operators.keyed import absent_from, last_per_key, union_all
-from reelhouse.operators.ratings import user_table
+from reelhouse.operators.keyed import absent_from, last_per_key
 from reelhouse.operators.skew import lookup_join
 from reelhouse.plans.export import CleanedExport, Export, Responses, enrich_from
-from reelhouse.schemas import METADATA_COLUMNS, MOVIE_GENRES, MOVIES, RATINGS, STORED_TABLES, USERS, Table
+from reelhouse.schemas import METADATA_COLUMNS, MOVIES, RATINGS
 from reelhouse.session import run_together
 from reelhouse.sources.store import Store
 from reelhouse.workspace import materialize
 
-PARENT_TABLES = {"movie_id": "movies", "genre_id": "genres", "user_id": "users"}
-
-
-def cascade_delete(store: Store, requests: DataFrame) -> DataFrame:
-    """Delete the requested movies, genres and users with the links and ratings that depend on them.
-
-    `requests` has the columns `movie_id`, `genre_id` and `user_id`, of which any may be set. An id without a
-    parent row deletes nothing, and nothing cascades upward. The five remaining tables are published together.
-    Returns the `table_name` and key of every deleted row.
-    """
-    draft = store.draft()
-
-    def existing_ids(column: str) -> DataFrame:
-        wanted = requests.select(column).dropna().distinct()
-        parents = draft.base.read(PARENT_TABLES[column]).select(column).join(wanted, column, "left_semi")
-        return materialize(parents.withColumn(f"{column}_goes", F.lit(True)), "deleted-ids")
-
-    found = run_together(store.spark, [partial(existing_ids, column) for column in PARENT_TABLES])
-    deleted_ids = dict(zip(PARENT_TABLES, found))
-
-    def delete_from(table: Table) -> DataFrame:
-        rows = stored = draft.base.read(table.name)
-        for column, other in zip(table.key, reversed(table.key)):
-            rows = lookup_join(rows, deleted_ids[column], column, "left", spread_by=other, keys_like=stored)
-        goes = F.coalesce(*(f"{column}_goes" for column in table.key), F.lit(False))
-        draft.replace(table.name, table.conform(rows.where(~goes)))
-        return rows.where(goes).select(F.lit(table.name).alias("table_name"), *table.key)
-
-    deleted = run_together(store.spark, [partial(delete_from, table) for table in STORED_TABLES.values()])
-    draft.publish()
-    return union_all(deleted).select("table_name", *PARENT_TABLES)
-
-
-def repair_references(store: Store) -> DataFrame:
-    """Make every reference in the store resolve, losing no row.
-
-    Links and ratings whose movie or genre is missing move to the tables `dangling_movie_genres` and
-    `dangling_ratings`. A user is nothing but an id, so a missing one is simply added. Returns the `table_name`, the
-    `action` and the key of every row that was moved or added.
-    """
-    draft = store.draft()
-
-    def quarantine(table: Table, columns: Sequence[str]) -> DataFrame:
-        rows = stored = draft.base.read(table.name)
-        for column in columns:
-            missing = absent_from(draft.base.read(table.parents[column]), stored.select(column).distinct(), [column])
-            missing = materialize(missing.withColumn(f"{column}_dangles", F.lit(True)), "missing-ids")
-            other = next(part for part in table.key if part != column)
-            rows = lookup_join(rows, missing, column, "left", spread_by=other, keys_like=stored)
-        dangles = F.coalesce(*(f"{column}_dangles" for column in columns), F.lit(False))
-        moved = draft.append(f"dangling_{table.name}", table.conform(rows.where(dangles)))
-        if not moved.isEmpty():
-            draft.replace(table.name, table.conform(rows.where(~dangles)))
-        return moved.selectExpr(f"'{table.name}' AS table_name", "'quarantined' AS action", *table.key)
-
-    moved = run_together(
-        store.spark, [partial(quarantine, MOVIE_GENRES, MOVIE_GENRES.key), partial(quarantine, RATINGS, ["movie_id"])]
-    )
-    added = draft.append("users", absent_from(draft.read("users"), user_table(draft.read("ratings")), USERS.key))
-    draft.publish()
-    actions = union_all([*moved, added.selectExpr("'users' AS table_name", "'added' AS action", "user_id")])
-    return actions.select("table_name", "action", *PARENT_TABLES)
-
 
 def backfill_metadata(store: Store, responses: Responses) -> DataFrame:
     """Look up the stored movies that have no metadata at all, and publish the movies table with what is found.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.analytics import history
-from reelhouse.plans import maintenance
+from reelhouse.plans import integrity, maintenance
 from reelhouse.schemas import STORED_TABLES
 from reelhouse.sources.dataset import Dataset
 
@@ -13,12 +13,12 @@ from reelhouse.sources.dataset import Dataset
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delete requests to the five tables; return the key of every row that goes."""
     data = Dataset(spark, data_dir)
-    return maintenance.cascade_delete(data.working_store(*STORED_TABLES), data.read("delete_requests"))
+    return integrity.cascade_delete(data.working_store(*STORED_TABLES), data.read("delete_requests"))
 
 
 def repair_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the links and ratings of missing movies and genres and add missing users; return each such row."""
-    return maintenance.repair_references(Dataset(spark, data_dir).working_store(*STORED_TABLES))
+    return integrity.repair_references(Dataset(spark, data_dir).working_store(*STORED_TABLES))
 
 
 def backfill_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

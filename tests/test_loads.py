@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +10,20 @@ from reelhouse.operators.quality import ConstraintError, require_sound
 from reelhouse.plans.export import Export
 from reelhouse.plans.full_load import LoadOptions, load_export, load_parquet
 from reelhouse.plans.incremental import merge_export
+from reelhouse.queries.definitions import definition
 from reelhouse.schemas import RAW_MOVIES, RAW_RATINGS, STORED_TABLES
 from reelhouse.session import with_settings
+from reelhouse.sources import files
 from tests import example
-from tests.helpers import assert_rows, assert_same_tables, frame, losing_each_task_once, plan_of, rows_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    assert_same_tables,
+    frame,
+    losing_each_task_once,
+    plan_of,
+    rows_of,
+)
 
 INPUTS = ("raw_movies", "raw_ratings", "responses")
 
@@ -88,7 +96,7 @@ def test_lost_tasks_change_nothing(awkward, loaded, store, at_scale):
 def test_a_cancelled_load_leaves_the_old_tables_and_a_rerun_leaves_none_of_them(awkward, export, loaded):
     def cancel(unpublished):
         assert_rows(unpublished.read("movies"), rows_of(loaded.read("movies")))
-        assert not (Path(store.root) / "tables" / "ratings").exists()
+        assert not files.exists(store.spark, files.join(store.root, "tables", "ratings"))
         raise InterruptedError
 
     store = awkward.working_store(*STORED_TABLES)
@@ -127,12 +135,28 @@ def test_merging_into_an_empty_store_is_a_full_load(export, loaded, store):
 
 def test_merging_the_same_export_again_changes_no_row(awkward, export):
     store = awkward.working_store(*STORED_TABLES)
-    merge_export(export, store)
+    first = merge_export(export, store)
+    for name, change in first.changes.items():
+        assert_rows(first.after.read(name), rows_of(change.rows.drop("action", "is_new")))
+
     again = merge_export(export, store)
     assert {(change.inserted, change.updated) for change in again.changes.values()} == {(0, 0)}
     assert_same_tables(again.after, again.before)
 
 
+def test_a_merge_that_fails_halfway_leaves_the_old_tables(awkward, export):
+    def service_is_down(requests):
+        raise ConnectionError
+
+    store = awkward.working_store(*STORED_TABLES)
+    before = store.snapshot()
+    with pytest.raises(ConnectionError):
+        merge_export(Export(export.raw_movies, export.raw_ratings, service_is_down), store)
+    assert files.exists(store.spark, files.join(store.root, "tables", "ratings"))
+    assert store.snapshot().manifest == before.manifest
+    assert_matches_sql(merge_export(export, store).report(), definition("incremental_load"), awkward)
+
+
 @pytest.mark.parametrize(("partitions", "buckets"), [(3, 8), (8, 8), (12, 12)])
 def test_a_merge_keeps_one_file_per_bucket(spark, awkward, export, loaded, store, partitions, buckets):
     load_export(Export(export.raw_movies, export.raw_ratings.where("src_order < 0")), store, LoadOptions(["ratings"]))

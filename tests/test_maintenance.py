@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from reelhouse.operators import quality
-from reelhouse.plans import maintenance
+from reelhouse.plans import integrity, maintenance
 from reelhouse.schemas import STORED_TABLES
 from tests.example import NO_METADATA
 from tests.helpers import assert_rows, assert_same_tables, frame, rows_of
@@ -18,20 +18,20 @@ def filled(awkward):
 
 def test_deleted_and_remaining_rows_make_up_the_store(awkward, filled):
     before, requests = filled.snapshot(), awkward.read("delete_requests")
-    deleted = maintenance.cascade_delete(filled, requests).collect()
+    deleted = integrity.cascade_delete(filled, requests).collect()
     for name, table in STORED_TABLES.items():
         gone = {tuple(row[column] for column in table.key) for row in deleted if row.table_name == name}
         assert gone
         assert_rows(filled.read(name), [row for row in rows_of(before.read(name)) if row[: len(table.key)] not in gone])
-    assert maintenance.cascade_delete(filled, requests).isEmpty()
+    assert integrity.cascade_delete(filled, requests).isEmpty()
 
 
 def test_a_repair_makes_the_store_sound_and_loses_no_row(filled):
     before = filled.snapshot()
     with pytest.raises(quality.ConstraintError, match="dangling"):
         quality.require_sound(before.tables())
-    maintenance.repair_references(filled)
-    assert maintenance.repair_references(filled).isEmpty()
+    integrity.repair_references(filled)
+    assert integrity.repair_references(filled).isEmpty()
 
     after = filled.snapshot()
     assert quality.dangling_references(after.tables()).isEmpty()

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelhouse.models import biases, box_office, plot_genres, recommender, segments
@@ -25,6 +26,12 @@ SPLIT_SQL = """
 """
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data(request):
+    """Results must be well-formed on both datasets. Only the sample has patterns that a model could learn."""
+    return request.getfixturevalue(request.param)
+
+
 def training_and_held_out(data):
     rows = run_duckdb(SPLIT_SQL, data)
     return [row[:3] for row in rows if not row[3]], [row[:3] for row in rows if row[3]]
@@ -39,18 +46,19 @@ def test_the_latest_rating_of_each_active_user_is_held_out(awkward):
         assert_rows(found, expected)
 
 
-def test_predicted_ratings_beat_the_movie_means(spark, sample):
-    training, held_out = training_and_held_out(sample)
+def test_predicted_ratings_beat_the_movie_means(spark, data, sample):
+    training, held_out = training_and_held_out(data)
     by_movie = defaultdict(list)
     for _, movie, rating in training:
         by_movie[movie].append(rating)
     overall = [np.mean([row[2] for row in training])]
 
-    predicted = rows_of(learning.predict_ratings(spark, sample.folder))
+    predicted = rows_of(learning.predict_ratings(spark, data.folder))
     assert [row[:3] for row in predicted] == sorted(held_out)
     assert all(0.5 <= row[3] <= 5 for row in predicted)
     baseline = rms(np.mean(by_movie.get(movie, overall)) - rating for _, movie, rating in held_out)
-    assert rms(prediction - rating for *_, rating, prediction in predicted) < baseline
+    if data is sample:
+        assert rms(prediction - rating for *_, rating, prediction in predicted) < baseline
 
 
 def test_held_out_values_do_not_reach_the_rating_model(spark, awkward):
@@ -65,23 +73,37 @@ def test_held_out_values_do_not_reach_the_rating_model(spark, awkward):
     assert_rows(predictions(changed), rows_of(predictions(ratings)))
 
 
-def test_recommendations_are_unseen_and_beat_the_most_rated_movies(spark, sample):
-    training, held_out = training_and_held_out(sample)
+def test_recommendations_are_unseen_and_beat_the_most_rated_movies(spark, data, sample):
+    training, held_out = training_and_held_out(data)
     seen, popularity = {row[:2] for row in training}, Counter(row[1] for row in training)
-    catalogue = [row[0] for row in run_duckdb("SELECT movie_id FROM stored_movies", sample)]
+    catalogue = [row[0] for row in run_duckdb("SELECT movie_id FROM stored_movies", data)]
     catalogue.sort(key=lambda movie: (-popularity[movie], movie))
     lists = defaultdict(list)
-    for user, *entry in rows_of(learning.recommend_movies(spark, sample.folder)):
+    for user, *entry in rows_of(learning.recommend_movies(spark, data.folder)):
         lists[user].append(entry)
 
-    assert set(lists) == {user for user, _ in seen}
+    unseen = {user: {movie for movie in catalogue if (user, movie) not in seen} for user in {row[0] for row in seen}}
+    assert set(lists) == {user for user in unseen if unseen[user]}
     for user, entries in lists.items():
-        places, movies, scores = zip(*entries)
-        assert places == tuple(range(1, 11)) and list(scores) == sorted(scores, reverse=True)
-        assert len(set(movies).intersection(catalogue)) == 10 and not any((user, movie) in seen for movie in movies)
+        places, movies, scores = map(list, zip(*entries))
+        assert places == list(range(1, min(len(unseen[user]), 10) + 1))
+        assert len(unseen[user].intersection(movies)) == len(movies)
+        assert scores == sorted(filter(math.isfinite, scores), reverse=True)
     hits = sum(any(entry[1] == movie for entry in lists[user]) for user, movie, _ in held_out)
     baseline = sum(movie in islice((m for m in catalogue if (user, m) not in seen), 10) for user, movie, _ in held_out)
-    assert hits > 1.3 * baseline
+    if data is sample:
+        assert hits > 1.3 * baseline
+
+
+def test_scorecards_compare_model_and_baseline(spark):
+    def pairs(*rows):
+        return small_frame(spark, rows, "user_id long, movie_id long")
+
+    hit_rates = recommender.evaluate(pairs((1, 5), (2, 6)), pairs((1, 5), (2, 6), (2, 7)), pairs((1, 6), (2, 6)))
+    assert_rows(hit_rates, [("hit_rate", 2, 1.0, 0.5)])
+    rated = [(4.0, 3.0, 1.0), (2.0, 3.0, 5.0)]
+    predicted = small_frame(spark, rated, "rating double, prediction double, baseline double")
+    assert_rows(biases.evaluate(predicted), [("rmse", 2, 1.0, 3.0)])
 
 
 def test_a_saved_recommender_finds_unseen_movies_however_far_down(spark, store, at_scale):
@@ -106,23 +128,24 @@ def test_a_saved_recommender_finds_unseen_movies_however_far_down(spark, store,
     )
 
 
-def test_predicted_genres_beat_the_commonest_genre(spark, sample):
+def test_predicted_genres_beat_the_commonest_genre(spark, data, sample):
     labels_sql = """
         SELECT movie_id, coalesce(list(name) FILTER (name IS NOT NULL), [])
         FROM stored_movies LEFT JOIN stored_movie_genres USING (movie_id) LEFT JOIN stored_genres USING (genre_id)
         WHERE omdb_plot IS NOT NULL
         GROUP BY ALL
     """
-    labels = dict(run_duckdb(labels_sql, sample))
+    labels = dict(run_duckdb(labels_sql, data))
     trained = Counter(name for movie, names in labels.items() if movie % 5 for name in names)
     splits = {movie: "test" if names else "unlabelled" for movie, names in labels.items() if not (names and movie % 5)}
 
-    predicted = rows_of(learning.predict_genres(spark, sample.folder))
+    predicted = rows_of(learning.predict_genres(spark, data.folder))
     assert [row[:2] for row in predicted] == sorted(splits.items())
     assert {row[2] for row in predicted} <= set(trained)
-    tested = [(labels[movie], genre) for movie, split, genre in predicted if split == "test"]
-    baseline = np.mean([trained.most_common(1)[0][0] in names for names, _ in tested])
-    assert np.mean([genre in names for names, genre in tested]) >= baseline + 0.15
+    if data is sample:
+        tested = [(labels[movie], genre) for movie, split, genre in predicted if split == "test"]
+        baseline = np.mean([trained.most_common(1)[0][0] in names for names, _ in tested])
+        assert np.mean([genre in names for names, genre in tested]) >= baseline + 0.15
 
 
 def test_a_plot_without_cues_gets_the_commonest_genre(spark, store):
@@ -133,16 +156,17 @@ def test_a_plot_without_cues_gets_the_commonest_genre(spark, store):
     assert_rows(plot_genres.GenreModel.load(store).predict(plots).drop("movie_id"), expected.items())
 
 
-def test_estimated_box_office_beats_the_mean(spark, sample):
-    known = dict(run_duckdb("SELECT movie_id, omdb_box_office FROM stored_movies", sample))
+def test_estimated_box_office_beats_the_mean(spark, data, sample):
+    known = dict(run_duckdb("SELECT movie_id, omdb_box_office FROM stored_movies", data))
     training = {movie: math.log(dollars) for movie, dollars in known.items() if (dollars or 0) > 0 and movie % 5}
 
-    estimated = rows_of(learning.estimate_box_office(spark, sample.folder))
+    estimated = rows_of(learning.estimate_box_office(spark, data.folder))
     assert [(row[0], row[2]) for row in estimated] == [(m, known[m]) for m in sorted(known) if m not in training]
     assert all(0 < row[3] < math.inf for row in estimated)
     tested = [(math.log(dollars), math.log(estimate)) for _, split, dollars, estimate in estimated if split == "test"]
-    baseline = rms(truth - np.mean(list(training.values())) for truth, _ in tested)
-    assert rms(truth - estimate for truth, estimate in tested) <= 0.9 * baseline
+    if data is sample:
+        baseline = rms(truth - np.mean(list(training.values())) for truth, _ in tested)
+        assert rms(truth - estimate for truth, estimate in tested) <= 0.9 * baseline
 
 
 def test_a_saved_box_office_model_needs_neither_training_nor_the_true_values(awkward, tmp_path):
@@ -153,11 +177,11 @@ def test_a_saved_box_office_model_needs_neither_training_nor_the_true_values(awk
     assert_rows(again.select("movie_id", "estimate"), rows_of(model.predict(facts).select("movie_id", "estimate")))
 
 
-def test_taste_segments_are_tight_and_their_distances_true(sample):
-    found = segments.taste_segments(*sample.stored("ratings", "movie_genres", "genres"))
+def test_taste_segments_are_tight_and_their_distances_true(data, sample):
+    found = segments.taste_segments(*data.stored("ratings", "movie_genres", "genres"))
     clusters = found.clusters.orderBy("cluster_no").collect()
     counts = defaultdict(Counter)
-    for user, genre in run_duckdb(f"SELECT user_id, genre FROM ({definition('genre_ratings')})", sample):
+    for user, genre in run_duckdb(f"SELECT user_id, genre FROM ({definition('genre_ratings')})", data):
         counts[user][genre] += 1
     users, totals, assigned, distances = map(np.array, zip(*rows_of(found.members)))
     assert list(zip(users, totals)) == sorted((user, n.total()) for user, n in counts.items() if n.total() >= 10)
@@ -168,5 +192,6 @@ def test_taste_segments_are_tight_and_their_distances_true(sample):
     assert np.allclose([cluster.mean_vector for cluster in clusters], means)
     assert [cluster.size for cluster in clusters] == list(np.bincount(assigned))
     assert np.allclose(distances, to_means[np.arange(len(users)), assigned])
-    assert np.mean(to_means.argmin(axis=1) == assigned) >= 0.95
-    assert distances.sum() <= 0.65 * np.square(vectors - vectors.mean(axis=0)).sum()
+    if data is sample:
+        assert np.mean(to_means.argmin(axis=1) == assigned) >= 0.95
+        assert distances.sum() <= 0.65 * np.square(vectors - vectors.mean(axis=0)).sum()

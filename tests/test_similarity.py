@@ -80,8 +80,9 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_rows(found, [*((n, 0) for n in range(1, 300)), *((n, 1_000) for n in [*range(1_001, 1_100), 2_000])])
 
 
-def test_related_movies_are_those_that_share_most_of_a_profile(sample):
-    traits = content.profiles(*sample.stored("movies", "movie_genres", "genres"))
+@pytest.mark.parametrize("dataset", ["sample", "awkward"])
+def test_related_movies_are_those_that_share_most_of_a_profile(request, dataset):
+    traits = content.profiles(*request.getfixturevalue(dataset).stored("movies", "movie_genres", "genres"))
     profiles = defaultdict(dict)
     for movie, trait, weight in rows_of(traits):
         profiles[movie][trait] = weight

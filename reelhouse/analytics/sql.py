@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from importlib import resources
 from typing import Any
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators.keyed import union_all
 
+# The places in a script where a semicolon ends no statement.
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
+
 
 @dataclass(frozen=True)
 class Report:
@@ -49,6 +54,14 @@ def run_sql(
     return spark.sql(sql, args=dict(parameters or {}))
 
 
+def run_script(spark: SparkSession, tables: Mapping[str, DataFrame], script: str) -> Iterator[DataFrame]:
+    """Run the statements of a script, which end in semicolons, one after the other."""
+    open_tables(tables)
+    for statement in re.findall(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", script, re.DOTALL):
+        if re.sub(_COMMENT, "", statement, flags=re.DOTALL).strip():
+            yield spark.sql(statement)
+
+
 def report_digest(spark: SparkSession, tables: Mapping[str, DataFrame], reports: Iterable[Report]) -> DataFrame:
     """Run several reports and return their rows in one layout, each with its `place` in its report."""
     open_tables(tables)

@@ -30,7 +30,7 @@ from reelhouse.streaming.index import JOBS, StreamInputs
 API_KEY_VARIABLE = "REELHOUSE_API_KEY"
 
 # Errors that lie in the arguments or the data, and so need no traceback.
-_EXPECTED_ERRORS = (AnalysisException, NotInStore, PublishConflict, quality.ConstraintError, ValueError)
+_EXPECTED_ERRORS = (AnalysisException, OSError, NotInStore, PublishConflict, quality.ConstraintError, ValueError)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -81,9 +81,11 @@ def report(spark: SparkSession, options: Namespace) -> None:
 
 
 def run_sql(spark: SparkSession, options: Namespace) -> None:
-    """Run one SQL query over the store's tables."""
+    """Run SQL statements over the store's tables. With --output, the result of the last one is written."""
     tables = Store(spark, options.store).snapshot(options.version).tables()
-    _deliver(sql.run_sql(spark, tables, options.text or options.file.read_text("utf-8")), options)
+    results = sql.run_script(spark, tables, options.file.read_text("utf-8") if options.file else options.text)
+    for rows in list(results)[-1:] if options.output else results:
+        _deliver(rows, options)
 
 
 def check(spark: SparkSession, options: Namespace) -> None:
@@ -188,8 +190,8 @@ def _parser() -> ArgumentParser:
 
     reporting, free_sql = command("report", report), command("sql", run_sql)
     statement = free_sql.add_mutually_exclusive_group(required=True)
-    statement.add_argument("text", nargs="?", help="the query")
-    statement.add_argument("--file", type=Path, help="a file that holds the query")
+    statement.add_argument("text", nargs="?", help="one or more statements")
+    statement.add_argument("--file", type=Path, help="a file that holds the statements")
 
     command("check", check)
     command("repair", repair)

@@ -42,16 +42,36 @@ def is_on_scale() -> Column:
 def judge_ratings(raw_ratings: DataFrame, routes: DataFrame, *, reused: bool = False) -> DataFrame:
     """Every raw row with its `verdict` and the `target_id` of its movie; see `movies.rating_routes`.
 
-    A result that will be `reused` is written down if the join takes a shuffle. A broadcast join is cheaper to repeat.
+    `reused` says that the result will be read more than once.
     """
+    if fits_broadcast(routes) or fits_broadcast(raw_ratings):
+        routed = lookup_join(raw_ratings, routes, "movie_id", "left", spread_by="src_order")
+    else:
+        routed = _route_by_exception(raw_ratings, routes, reused)
     verdict = (
         F.when(~has_ids(), MISSING_ID)
         .when(F.isnull("target_id"), ORPHAN)
         .when(~is_number("rating"), MISSING_VALUE)
         .otherwise(ACCEPTED)
     )
-    judged = lookup_join(raw_ratings, routes, "movie_id", "left", spread_by="src_order").withColumn("verdict", verdict)
-    return materialize(judged, "judged-ratings") if reused and not fits_broadcast(routes) else judged
+    return routed.withColumn("verdict", verdict)
+
+
+def _route_by_exception(raw_ratings: DataFrame, routes: DataFrame, reused: bool) -> DataFrame:
+    """Add `target_id` when the catalogue is too large to broadcast.
+
+    Nearly all ratings stay with the movie they name, so they are joined only with the ids that are unknown or
+    redirected. Those usually fit a broadcast. If not, the shuffled result is written down rather than made again.
+    """
+    rated_ids = raw_ratings.select("movie_id").distinct().join(routes, "movie_id", "left")
+    exceptions = materialize(rated_ids.where("NOT target_id <=> movie_id"), "route-exceptions")
+    exceptions = exceptions.withColumn("is_exception", F.lit(True))
+    routed = (
+        lookup_join(raw_ratings, exceptions, "movie_id", "left", spread_by="src_order")
+        .withColumn("target_id", F.expr("IF(is_exception, target_id, movie_id)"))
+        .drop("is_exception")
+    )
+    return materialize(routed, "routed-ratings") if reused and not fits_broadcast(exceptions) else routed
 
 
 def accepted(judged: DataFrame) -> DataFrame:

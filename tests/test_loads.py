@@ -82,6 +82,18 @@ def test_a_redirect_takes_one_hop_and_follows_the_last_loss(spark, store):
     assert_rows(tables.read("ratings"), [(7, 1, 1.0, None), (7, 2, 2.0, None)])
 
 
+def test_ratings_are_routed_without_a_shuffle_even_if_the_catalogue_is_too_large_to_broadcast(spark):
+    routes = spark.range(50_000).selectExpr("id AS movie_id", "IF(id = 7, 3, id) AS target_id")
+    raw = spark.range(50_001).selectExpr("id AS src_order", "1L AS user_id", "id AS movie_id", "4D AS rating")
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        judged = ratings.judge_ratings(raw, routes)
+        assert "hashpartitioning" not in plan_of(judged)
+    assert_rows(
+        judged.where("NOT movie_id <=> target_id").select("movie_id", "target_id", "verdict"),
+        [(7, 3, "accepted"), (50_000, None, "orphan")],
+    )
+
+
 def test_physical_row_order_changes_nothing(awkward, loaded, store):
     shuffled = (awkward.read(name).repartition(5).sortWithinPartitions(F.rand(3)) for name in INPUTS)
     assert_same_tables(load_export(Export(*shuffled), store), loaded)

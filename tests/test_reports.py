@@ -37,6 +37,18 @@ def test_sql_parameters_are_values_and_never_text(spark, loaded_example):
     assert_rows(movies_of("' OR '' = '"), [])
 
 
+def test_a_script_is_cut_only_at_semicolons_that_end_a_statement(spark, loaded_example):
+    script = """
+        -- First; who's busiest?
+        SELECT r.user_id, ROUND(AVG(r.rating), 3) FROM ratings r GROUP BY r.user_id HAVING COUNT(*) > 1;
+        SELECT 'it\\'s; ' || name AS `a;b` /* not here; */ FROM genres WHERE name = "Action";
+        -- Nothing follows.
+    """
+    busiest, quoted = sql.run_script(spark, loaded_example.tables(), script)
+    assert_rows(busiest, [(2, 4.25), (5, 4.5)])
+    assert_rows(quoted, [("it's; Action",)])
+
+
 def test_a_digest_takes_any_report_and_keeps_its_order(spark, loaded_example):
     text = "SELECT user_id, count(*) AS rated FROM ratings GROUP BY user_id ORDER BY rated DESC, user_id DESC"
     digest = sql.report_digest(spark, loaded_example.tables(), [sql.Report("busiest", text, "user_id", "rated")])

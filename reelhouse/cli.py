@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 import os
 import sys
@@ -132,8 +133,13 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a named query on a dataset folder."""
-    _deliver(all_queries()[options.name](spark, options.dataset), options)
+    """Run a named query on a store or a dataset folder, neither of which is changed."""
+    named = all_queries()[options.name]
+    if options.keep:
+        if "output" not in inspect.signature(named).parameters:
+            raise ValueError(f"{options.name} has no model or mart to keep")
+        named = partial(named, output=options.keep)
+    _deliver(named(spark, options.dataset), options)
 
 
 def _export(spark: SparkSession, options: Namespace) -> Export:
@@ -204,7 +210,8 @@ def _parser() -> ArgumentParser:
     verbatim = argparse.RawDescriptionHelpFormatter
     named = command("query", query, on_store=False, epilog=f"queries:\n{listing}", formatter_class=verbatim)
     named.add_argument("name", choices=list(all_queries()), metavar="name")
-    named.add_argument("dataset", help="a folder of Parquet tables")
+    named.add_argument("dataset", help="a store, or a folder of Parquet tables")
+    named.add_argument("--keep", metavar="STORE", help="publish the query's model or mart in this store")
 
     for reading in (reporting, free_sql):
         reading.add_argument("--version", type=int, help="read this version instead of the newest")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.analytics.totals import all_movies
 from reelhouse.functions.numbers import mean
 from reelhouse.models.holdout import TEST, TRAIN, movie_split, root_mean_square, scorecard
+from reelhouse.session import small_frame
+from reelhouse.sources.store import Store
 from reelhouse.workspace import materialize
 
 MISSING = "missing"
@@ -54,25 +57,31 @@ def _with_features(facts: DataFrame) -> DataFrame:
 class BoxOfficeModel:
     """A linear model of log dollars from audience size, mean rating, year, runtime and genres."""
 
-    fitted: LinearRegressionModel
+    intercept: float
+    coefficients: list[float]
 
     @classmethod
     def fit(cls, facts: DataFrame) -> BoxOfficeModel:
         """Learn from at least one movie with a positive box office. The normal equations take one pass."""
         examples = _with_features(facts).withColumn("label", F.log("box_office"))
-        return cls(LinearRegression(solver="normal", regParam=0.02).fit(examples))
+        fitted = LinearRegression(solver="normal", regParam=0.02).fit(examples)
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
 
-    def save(self, path: str) -> None:
-        self.fitted.save(path)
+    def save(self, store: Store) -> None:
+        weights = small_frame(store.spark, [astuple(self)], "intercept double, coefficients array<double>")
+        store.replace("box_office_model", weights)
 
     @classmethod
-    def load(cls, path: str) -> BoxOfficeModel:
-        return cls(LinearRegressionModel.load(path))
+    def load(cls, store: Store) -> BoxOfficeModel:
+        return cls(*store.read("box_office_model").first())
 
     def predict(self, facts: DataFrame) -> DataFrame:
         """Add an `estimate` in dollars, which is always finite and at least 1."""
-        log_dollars = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_GREATEST_LOG_DOLLARS))
-        return self.fitted.transform(_with_features(facts)).select(*facts.columns, F.exp(log_dollars).alias("estimate"))
+        weights = F.expr(f"array({', '.join(f'{weight}D' for weight in self.coefficients)})")
+        terms = F.zip_with(vector_to_array("features"), weights, lambda value, weight: value * weight)
+        log_dollars = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
+        estimate = F.exp(F.least(F.greatest(log_dollars, F.lit(0.0)), F.lit(_GREATEST_LOG_DOLLARS)))
+        return _with_features(facts).select(*facts.columns, estimate.alias("estimate"))
 
 
 def evaluate(estimated: DataFrame) -> DataFrame:

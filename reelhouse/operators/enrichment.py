@@ -25,7 +25,7 @@ HTTP_OK = 200
 FOUND = "True"
 
 # Besides server errors, the statuses that say nothing about the film: a refused key, a timeout and a spent quota.
-PASSING_STATUSES = (401, 408, 429)
+TRANSIENT_STATUSES = (401, 408, 429)
 FIRST_SERVER_ERROR = 500
 
 # The reply fields that are read. Two are variants because only their string form is valid, and a field
@@ -34,7 +34,11 @@ REPLY_FIELDS = (
     "Response string, Error string, imdbID string, Director string, Plot string, BoxOffice variant, Runtime variant"
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 _END_MARK = "end of the reply"
 
 
@@ -55,10 +59,10 @@ def lacks_metadata() -> Column:
     return F.expr(" AND ".join(f"{column} IS NULL" for column in METADATA_COLUMNS))
 
 
-def is_passing_failure() -> Column:
+def is_transient_failure() -> Column:
     """Whether a call with this `status` failed in a way that another try might not."""
     status = F.col("status")
-    return status.isNull() | status.isin(*PASSING_STATUSES) | (status >= FIRST_SERVER_ERROR)
+    return status.isNull() | status.isin(*TRANSIENT_STATUSES) | (status >= FIRST_SERVER_ERROR)
 
 
 def lookup_requests(movies: DataFrame) -> DataFrame:
@@ -82,24 +86,24 @@ def latest_replies(responses: DataFrame) -> DataFrame:
 
 
 def requests_to_retry(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The requests that have no reply, or whose last one is a passing failure, with their `attempts` so far."""
+    """The requests that have no reply, or whose last one is a transient failure, with their `attempts` so far."""
     history = responses.groupBy(request_of_reply().alias("request")).agg(
         F.count("*").alias("attempts"), F.max_by("status", "reply_id").alias("status")
     )
     asked = requests.withColumn("request", request_of_reply()).join(history, "request", "left").drop("request")
-    return asked.where(is_passing_failure()).fillna({"attempts": 0}).withColumnRenamed("status", "last_status")
+    return asked.where(is_transient_failure()).fillna({"attempts": 0}).withColumnRenamed("status", "last_status")
 
 
 def _with_reply_object(replies: DataFrame) -> DataFrame:
     """Add `_reply`: the fields of `body`, or null unless that is exactly one valid JSON object."""
-    # from_json ignores whatever follows the first value. Inside an array with a closing mark, such
-    # trailing text either breaks the syntax or displaces the mark.
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"Response":"{_END_MARK}"}}]'))
-    values = F.from_json(wrapped, f"array<struct<{REPLY_FIELDS}>>", _STRICT_JSON)
-    whole = F.expr(f"size(_values) = 2 AND get(_values, 1).Response = '{_END_MARK}'")
+    # from_json ignores whatever follows the first value. Inside an array with a closing mark, such trailing text either
+    # breaks the syntax or displaces the mark. It also reads on after some errors, which only `_corrupt` gives away.
+    wrapped = F.concat(F.lit('{"items":['), "body", F.lit(f',{{"Response":"{_END_MARK}"}}]}}'))
+    read = F.from_json(wrapped, f"items array<struct<{REPLY_FIELDS}>>, _corrupt string", _STRICT_JSON)
+    is_whole = F.expr(f"_corrupt IS NULL AND size(items) = 2 AND get(items, 1).Response = '{_END_MARK}'")
     # A generator is never copied into a later filter, so each body is parsed exactly once.
-    parsed = replies.withColumn("_values", F.explode(F.array(F.when(F.col("status") == HTTP_OK, values))))
-    return parsed.withColumn("_reply", F.when(whole, F.get("_values", 0))).drop("_values")
+    parsed = replies.select("*", F.inline_outer(F.when(F.col("status") == HTTP_OK, F.array(read))))
+    return parsed.withColumn("_reply", F.when(is_whole, F.get("items", 0))).drop("items", "_corrupt")
 
 
 def _string_field(name: str) -> Column:

@@ -19,6 +19,8 @@ from reelhouse.session import shuffle_partitions
 PIECES_PER_PARTITION = 4
 MIN_PIECE_ROWS = 1_000
 SLOTS_PER_PIECE = 16
+# Rows per key are estimated from a sample in which even the smallest piece shows up this often.
+SAMPLES_PER_PIECE = 20
 
 SALT = "_salt"
 
@@ -35,9 +37,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 class Spread:
     """Into how many pieces the rows of each key are cut.
 
-    Keys are counted by hash slot, not one by one. The count then shuffles almost nothing, and what comes back
-    is at most two slots per shuffle partition whatever the size of the data. The few cold keys that share a
-    hot slot are cut too, which adds about a sixteenth to the replicated side at worst.
+    Keys are counted by hash slot, not one by one, so what comes back is at most two slots per shuffle partition
+    whatever the size of the data. The few cold keys that share a hot slot are cut too, which adds about a sixteenth to
+    the replicated side at worst. A wrong count can cost time but never changes a result.
     """
 
     key: tuple[str, ...]
@@ -46,12 +48,13 @@ class Spread:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], work: Column | None = None) -> Spread:
-        """Find the hot keys in one pass over the key columns. A row weighs 1 unless `work` says otherwise."""
+        """Find the hot keys in one pass over the key columns, by their number of rows or by the sum of `work`."""
+        if work is None:
+            share = min(SAMPLES_PER_PIECE / MIN_PIECE_ROWS, 1.0)
+            rows, work = rows.select(*key).sample(share, seed=0), F.lit(1 / share)
         pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         slots = SLOTS_PER_PIECE * pieces
-        loads = rows.groupBy(F.pmod(F.xxhash64(*key), slots).alias("slot")).agg(
-            F.sum(F.lit(1) if work is None else work).alias("load")
-        )
+        loads = rows.groupBy(F.pmod(F.xxhash64(*key), slots).alias("slot")).agg(F.sum(work).alias("load"))
         piece = F.greatest(loads.agg(F.sum("load")).scalar() / pieces, F.lit(MIN_PIECE_ROWS))
         hot = loads.select("slot", F.ceil(F.col("load") / piece).alias("pieces")).where("pieces > 2")
         return cls(tuple(key), slots, dict(hot.collect()))

@@ -1,6 +1,6 @@
 """Every job as a function of `(spark, data_dir)` that returns a DataFrame.
 
-`data_dir` is a folder of Parquet tables, as `sources.dataset.Dataset` describes it. It is only ever read: a
-query that writes does so into a scratch store in the session's checkpoint folder. To keep the output, call the
-job that the query wraps with a store of your own.
+`data_dir` is a store or a folder of Parquet tables, as `sources.dataset.Dataset` describes it. It is only ever read: a
+query that writes does so into a scratch store in the session's checkpoint folder, which makes it a dry run. To keep
+what is written, pass `output` where a query takes it, or call the job that it wraps with a store of your own.
 """

@@ -27,10 +27,10 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.enrichment_coverage(*Dataset(spark, data_dir).stored(*_RATED_MOVIES))
 
 
-def movie_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def movie_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish and return one wide row per movie, with genres and rating figures, for dashboards."""
     data = Dataset(spark, data_dir)
-    return data.working_store().replace("movie_mart", catalogue.movie_mart(*data.stored(*_CATALOGUE)))
+    return data.working_store(root=output).replace("movie_mart", catalogue.movie_mart(*data.stored(*_CATALOGUE)))
 
 
 def weighted_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Training the models on the stored tables. Each query saves its model and writes a `scorecard` table."""
+"""Training the models on the stored tables.
+
+Each query writes its model, its results and a `scorecard` against a baseline to the store at `output`. Without one
+they go to a scratch store that lasts as long as the application.
+"""
 
 from __future__ import annotations
 
@@ -10,38 +14,33 @@ from pyspark.sql import functions as F
 from reelhouse.models import biases, box_office, plot_genres, recommender, segments
 from reelhouse.models.holdout import TRAIN, split_latest
 from reelhouse.session import run_together
-from reelhouse.sources import files
 from reelhouse.sources.dataset import Dataset
 from reelhouse.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 
-def _report(store: Store, scorecard: DataFrame) -> None:
-    log.info("%s: %s", store.root, store.replace("scorecard", scorecard).first().asDict())
-
-
 def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated movie's rating after correcting for harsh and generous raters."""
     ratings = Dataset(spark, data_dir).read("stored_ratings")
     return biases.BiasModel.fit(ratings, iterations=10, damping=10).adjusted_ratings()
 
 
-def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each active user's latest rating beside its prediction by a model that learned from all other ratings."""
     data = Dataset(spark, data_dir)
-    store = data.working_store()
+    store = data.working_store(root=output)
     training, held_out = split_latest(data.read("stored_ratings"))
     biases.BiasModel.fit(training).save(store)
-    predicted = biases.BiasModel.load(store).predict(held_out)
+    predicted = store.replace("predicted_ratings", biases.BiasModel.load(store).predict(held_out))
     _report(store, biases.evaluate(predicted))
     return predicted.drop("baseline")
 
 
-def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommend_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ten unseen movies for every user, from tastes learned without each active user's latest rating."""
     data = Dataset(spark, data_dir)
-    store = data.working_store()
+    store = data.working_store(root=output)
     movies, ratings = data.stored("movies", "ratings")
     training, held_out = split_latest(ratings)
 
@@ -50,17 +49,18 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
         model.save(store)
         return store.replace("recommendations", model.recommend(training))
 
-    recommended, baseline = run_together(
-        spark, [by_taste, lambda: recommender.Recommender.most_rated(training, movies).recommend(training)]
-    )
+    def by_popularity() -> DataFrame:
+        return recommender.Recommender.most_rated(training, movies).recommend(training)
+
+    recommended, baseline = run_together(spark, [by_taste, by_popularity])
     _report(store, recommender.evaluate(held_out, recommended, baseline))
     return recommended
 
 
-def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A genre suggested by the plot, for the movies that list none and for a test fifth of the others."""
     data = Dataset(spark, data_dir)
-    store = data.working_store()
+    store = data.working_store(root=output)
     plots = plot_genres.labelled_plots(*data.stored("movies", "movie_genres", "genres"))
     plot_genres.GenreModel.fit(plots.where(F.col("split") == TRAIN)).save(store)
     model = plot_genres.GenreModel.load(store)
@@ -71,24 +71,32 @@ def predict_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("movie_id", "split", "predicted_genre")
 
 
-def estimate_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_box_office(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An estimated box office, for the movies that have none and for a test fifth of the others."""
     data = Dataset(spark, data_dir)
-    store = data.working_store()
+    store = data.working_store(root=output)
     facts = box_office.movie_facts(*data.stored("movies", "ratings", "movie_genres"))
     training = facts.where(F.col("split") == TRAIN)
     if training.isEmpty():
         return training.selectExpr("movie_id", "split", "box_office", "CAST(NULL AS double) AS estimate")
     model = box_office.BoxOfficeModel.fit(training)
-    model.save(files.join(store.root, "box_office_model"))
-    estimated = model.predict(facts)
+    model.save(store)
+    estimated = store.replace("estimated_box_office", model.predict(facts))
     _report(store, box_office.evaluate(estimated))
     return estimated.where(F.col("split") != TRAIN).select("movie_id", "split", "box_office", "estimate")
 
 
-def user_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_taste_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Active users in eight groups by the genres they rate. Each group's size and mean are written as a table."""
     data = Dataset(spark, data_dir)
     found = segments.taste_segments(*data.stored("ratings", "movie_genres", "genres"))
-    data.working_store().replace("taste_clusters", found.clusters)
-    return found.members
+    tables = {"taste_clusters": found.clusters, "taste_cluster_members": found.members}
+    return data.working_store(root=output).replace_all(tables).read("taste_cluster_members")
+
+
+def _report(store: Store, scorecard: DataFrame) -> None:
+    """Scorecards are appended, so a store that is trained again shows whether its model gets better or worse."""
+    draft = store.draft()
+    added = draft.append("scorecard", scorecard.withColumn("version", F.lit(draft.version)))
+    draft.publish()
+    log.info("%s: %s", store.root, added.first().asDict())

@@ -66,7 +66,7 @@ def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ratings grouped into sittings that end after thirty idle minutes."""
+    """Each user's ratings grouped into sessions that end after thirty idle minutes."""
     data = Dataset(spark, data_dir)
     feed, store = _as_received(data, "raw_ratings"), data.working_store()
     replay(activity.rating_sessions(feed.stream), store, feed)

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import schemas
 from reelhouse.schemas import Table
 from reelhouse.sources import files, line_archive
-from reelhouse.sources.store import Store
+from reelhouse.sources.manifest import Folder, Manifest, TableFiles
+from reelhouse.sources.store import Snapshot, Store
 from reelhouse.workspace import scratch_path
 
+_STORED = "stored_"
+
 DATASET_TABLES = {
     "raw_movies": schemas.RAW_MOVIES,
     "raw_ratings": schemas.RAW_RATINGS,
@@ -19,7 +23,7 @@ DATASET_TABLES = {
     "movie_csv_lines": schemas.CSV_LINES,
     "rating_csv_lines": schemas.CSV_LINES,
     "delete_requests": schemas.DELETE_REQUESTS,
-    **{f"stored_{name}": table for name, table in schemas.STORED_TABLES.items()},
+    **{f"{_STORED}{name}": table for name, table in schemas.STORED_TABLES.items()},
 }
 
 
@@ -30,7 +34,10 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dataset:
-    """A folder that holds the tables of `DATASET_TABLES`, each as `<name>.parquet`."""
+    """A folder that holds tables of `DATASET_TABLES`, each as `<name>.parquet`. A query needs only those it reads.
+
+    The folder may also be the root of a store, whose newest version then supplies the five `stored_` tables.
+    """
 
     spark: SparkSession
     folder: str
@@ -39,15 +46,17 @@ class Dataset:
         return files.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
+        if name.startswith(_STORED):
+            return self._stored.read(name.removeprefix(_STORED))
         return read_parquet(self.spark, self.path(name), DATASET_TABLES[name])
 
     def stored(self, *names: str) -> list[DataFrame]:
         """The named tables of the existing store, such as "movies" and "ratings"."""
-        return [self.read(f"stored_{name}") for name in names]
+        return [self._stored.read(name) for name in names]
 
     def stored_tables(self) -> dict[str, DataFrame]:
         """All five tables of the existing store by name."""
-        return dict(zip(schemas.STORED_TABLES, self.stored(*schemas.STORED_TABLES)))
+        return self._stored.tables(schemas.STORED_TABLES)
 
     def csv_folder(self, name: str) -> str:
         """A scratch folder with the CSV files whose lines the named table holds."""
@@ -62,6 +71,17 @@ class Dataset:
         if names:
             draft = store.draft()
             for name in names:
-                draft.adopt(name, self.path(f"stored_{name}"), schemas.STORED_TABLES[name].types)
+                draft.adopt(name, self._stored)
             draft.publish()
         return store
+
+    @cached_property
+    def _stored(self) -> Snapshot:
+        store = Store(self.spark, self.folder)
+        if version := store.newest_version():
+            return store.snapshot(version)
+        tables = {
+            name: TableFiles(table.types, [Folder(f"{_STORED}{name}.parquet")])
+            for name, table in schemas.STORED_TABLES.items()
+        }
+        return Snapshot(store, 0, Manifest(tables))

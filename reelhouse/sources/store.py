@@ -117,12 +117,12 @@ class Snapshot:
         return sorted(self.manifest.tables)
 
     def read(self, name: str) -> DataFrame:
-        table = self._files(name)
+        table = self.files_of(name)
         return self._scan(table, table.folders).drop(_PRECEDENCE)
 
     def read_by_key(self, name: str) -> DataFrame:
         """Like `read`, but a bucketed table can then be joined or grouped on its key without a shuffle."""
-        table = self._files(name)
+        table = self.files_of(name)
         if table.buckets and bucketing_enabled(self.spark):
             return table.buckets.read(self.spark, self.store.path_of(table.folders[0]), table.ddl)
         return self.read(name)
@@ -141,7 +141,7 @@ class Snapshot:
         present = [name for name in counts if name in self]
         return counts | dict(zip(present, run_together(self.spark, [self.read(name).count for name in present])))
 
-    def _files(self, name: str) -> TableFiles:
+    def files_of(self, name: str) -> TableFiles:
         if name not in self:
             raise NotInStore(f"the store at {self.store.root} has no table named {name}")
         return self.manifest.tables[name]
@@ -164,13 +164,15 @@ class Draft(Snapshot):
         super().__init__(base.store, base.version + 1, base.manifest.copy())
         self.base = base
 
-    def adopt(self, name: str, path: str, types: Mapping[str, str]) -> None:
-        """Take existing Parquet data in as a table, without copying it or ever changing it."""
-        self.manifest.tables[name] = TableFiles(types, [Folder(files.qualified(self.spark, path))])
+    def adopt(self, name: str, source: Snapshot) -> None:
+        """Take in a table of another store, without copying its files or ever changing them."""
+        table = source.files_of(name)
+        folders = [Folder(files.qualified(self.spark, source.store.path_of(folder))) for folder in table.folders]
+        self.manifest.tables[name] = replace(table, folders=folders)
 
     def buckets_for(self, name: str, key: Sequence[str]) -> Buckets:
         """The layout for the next write of a table. It keeps its buckets until the session shuffles into more."""
-        current = self._files(name).buckets if name in self else None
+        current = self.files_of(name).buckets if name in self else None
         return Buckets.for_session(self.spark, key, at_least=current.count if current else 1)
 
     def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
@@ -199,7 +201,7 @@ class Draft(Snapshot):
 
     def compact(self, name: str) -> None:
         """Rewrite a table's folders as one, so that readers have no upserts to resolve. No row changes."""
-        table = self._files(name)
+        table = self.files_of(name)
         if len(table.folders) > 1:
             whole = Folder(self._write(name, self._scan(table, table.folders)))
             self.manifest.tables[name] = replace(table, folders=[whole])

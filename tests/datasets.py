@@ -68,6 +68,8 @@ ODD_BODIES = [
     '{"Response":"True"} trailing',
     '{"Response":"True"},{"Response":"True"}',
     "{'Response':'True'}",
+    '{"Plot":"unclosed\t,"Response":"True"}',
+    '{"Response":[}]}',
     '{"Response":true}',
     '{"response":"True"}',
     '{"Response":"True","Response":"False"}',

@@ -52,6 +52,17 @@ def test_a_query_writes_its_whole_result(spark, run, sample, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), definition("rating_by_year"), sample)
 
 
+def test_queries_run_on_a_loaded_store_without_changing_it(run, loaded_example, store):
+    root = loaded_example.store.root
+    assert "Drama|Sci-Fi" in run("query", "movie_mart", root, "--keep", store.root)
+    run("query", "predict_ratings", root, "--keep", store.root)
+    assert {"movie_mart", "movie_biases", "scorecard"} <= set(store.snapshot().names)
+
+    run("query", "repair_references", root)
+    assert loaded_example.store.newest_version() == loaded_example.version
+    assert "no model or mart" in run("query", "top_genres", root, "--keep", store.root, status=1)
+
+
 def test_a_stream_catches_up_in_batches(run, awkward, store, tmp_path):
     awkward.read("responses").repartition(3).write.parquet(str(tmp_path / "inbox"))
     run("stream", store.root, "lookup_health", "--responses", tmp_path / "inbox", "--max-files", 2)

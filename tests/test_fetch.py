@@ -91,7 +91,7 @@ def test_after_a_stop_only_unanswered_requests_are_asked(spark, store, call_log,
     assert asked() == titles
 
 
-def test_only_passing_failures_are_retried_and_only_on_request(spark, store, call_log):
+def test_only_transient_failures_are_retried_and_only_on_request(spark, store, call_log):
     service, asked = call_log
     fetch_replies(requests_for(spark, ["Over quota"]), service(429), store)
     both = requests_for(spark, ["Over quota", "Unknown"])

@@ -169,11 +169,11 @@ def test_estimated_box_office_beats_the_mean(spark, data, sample):
         assert rms(truth - estimate for truth, estimate in tested) <= 0.9 * baseline
 
 
-def test_a_saved_box_office_model_needs_neither_training_nor_the_true_values(awkward, tmp_path):
+def test_a_saved_box_office_model_needs_neither_training_nor_the_true_values(awkward, store):
     facts = box_office.movie_facts(*awkward.stored("movies", "ratings", "movie_genres"))
     model = box_office.BoxOfficeModel.fit(facts.where("split = 'train'"))
-    model.save(str(tmp_path / "model"))
-    again = box_office.BoxOfficeModel.load(str(tmp_path / "model")).predict(facts.drop("box_office"))
+    model.save(store)
+    again = box_office.BoxOfficeModel.load(store).predict(facts.drop("box_office"))
     assert_rows(again.select("movie_id", "estimate"), rows_of(model.predict(facts).select("movie_id", "estimate")))
 
 

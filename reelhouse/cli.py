@@ -54,8 +54,8 @@ def load(spark: SparkSession, options: Namespace) -> None:
     """Replace the store's tables by an export, and show what became of its rows."""
     how = full_load.LoadOptions(max_error_share=options.max_error_share)
     if options.format == "csv":
-        responses = _responses(spark, options)
-        loaded = csv_load.load_csv(spark, options.movies, options.ratings, options.store, responses, how)
+        paths, responses = (options.movies, options.ratings, options.store), _responses(spark, options)
+        loaded = csv_load.load_csv(spark, *paths, responses, how, multiline_titles=options.multiline_titles)
     else:
         loaded = full_load.load_export(_export(spark, options), Store(spark, options.store), how)
     loaded.read("summary").show(vertical=True)
@@ -145,7 +145,8 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def _export(spark: SparkSession, options: Namespace) -> Export:
     responses = _responses(spark, options)
     if options.format == "csv":
-        return csv_load.read_csv_export(spark, options.movies, options.ratings, responses)
+        paths = options.movies, options.ratings
+        return csv_load.read_csv_export(spark, *paths, responses, multiline_titles=options.multiline_titles)
     raw_movies = read_parquet(spark, options.movies, schemas.RAW_MOVIES)
     return Export(raw_movies, read_parquet(spark, options.ratings, schemas.RAW_RATINGS), responses)
 
@@ -191,6 +192,7 @@ def _parser() -> ArgumentParser:
         loading.add_argument("--movies", required=True, help="a file or folder of movies")
         loading.add_argument("--ratings", required=True, help="a file or folder of ratings")
         loading.add_argument("--format", choices=["csv", "parquet"], default="csv")
+        loading.add_argument("--multiline-titles", action="store_true", help="allow line breaks in quoted movie cells")
         _add_metadata_options(loading, required=False)
     _add_metadata_options(command("backfill", backfill), required=True)
 

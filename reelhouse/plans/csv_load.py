@@ -23,6 +23,8 @@ def load_csv(
     output: str,
     responses: Responses | None = None,
     options: LoadOptions = LoadOptions(),
+    *,
+    multiline_titles: bool = False,
 ) -> Snapshot:
     """Load CSV files, or folders of them, into the store at `output`, as `full_load.load_export` does.
 
@@ -31,20 +33,26 @@ def load_csv(
     """
     draft = Store(spark, output).draft()
     with scratch_scope(spark):
-        load = FullLoad(read_csv_export(spark, movie_folder, rating_folder, responses), draft, options)
+        export = read_csv_export(spark, movie_folder, rating_folder, responses, multiline_titles=multiline_titles)
+        load = FullLoad(export, draft, options)
         run_together(spark, [load.write, lambda: draft.replace(REJECTED_LINES, rejected_lines(load.cleaned))])
     return draft.publish()
 
 
 def read_csv_export(
-    spark: SparkSession, movie_folder: str, rating_folder: str, responses: Responses | None = None
+    spark: SparkSession,
+    movie_folder: str,
+    rating_folder: str,
+    responses: Responses | None = None,
+    *,
+    multiline_titles: bool = False,
 ) -> Export:
-    """Scan both folders into an export, for a full or an incremental load."""
-    raw_movies, raw_ratings = run_together(
-        spark,
-        [lambda: csv_files.scan_movies(spark, movie_folder), lambda: csv_files.scan_ratings(spark, rating_folder)],
-    )
-    return Export(raw_movies, raw_ratings, responses)
+    """Scan both folders into an export, for a full or an incremental load. See `csv_files.scan` on line breaks."""
+    scans = [
+        lambda: csv_files.scan_movies(spark, movie_folder, multiline=multiline_titles),
+        lambda: csv_files.scan_ratings(spark, rating_folder),
+    ]
+    return Export(*run_together(spark, scans), responses)
 
 
 def malformed_lines(scanned: DataFrame) -> DataFrame:

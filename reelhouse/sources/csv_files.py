@@ -8,8 +8,7 @@ shuffles the lines:
 2. every line is split and typed by that table, and written down, so that it is parsed only once;
 3. the lines are counted per block of a file, and running totals of those counts give each row its number.
 
-A record is one line: quoted cells hold no line breaks. A very large file may come as a folder
-`file=<URL-encoded name>` of parts, of which only the first has a header.
+A very large file may come as a folder `file=<URL-encoded name>` of parts, of which only the first has a header.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ from reelhouse.operators.skew import lookup_join
 from reelhouse.workspace import materialize
 
 PARTS_COLUMN = "file"
+MAX_MULTILINE_CELLS = 100
 
 _BLOCK = ["part_id", "block_start"]
 
@@ -54,9 +54,9 @@ RATING_FIELDS = (
 )
 
 
-def scan_movies(spark: SparkSession, path: str) -> DataFrame:
+def scan_movies(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
     """Typed `movie_id`, `title` and `genres` of every line in a file or a folder of files; see `scan`."""
-    return scan(spark, path, MOVIE_FIELDS)
+    return scan(spark, path, MOVIE_FIELDS, multiline=multiline)
 
 
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -64,14 +64,18 @@ def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     return scan(spark, path, RATING_FIELDS)
 
 
-def scan(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+def scan(spark: SparkSession, path: str, fields: Sequence[Field], *, multiline: bool = False) -> DataFrame:
     """Each non-blank line below a header as `src_order`, `file_name`, `line_no`, the fields, `malformed`, `line_text`.
 
     `src_order` numbers the rows from 1 by file name, then by line. Cells are bound by heading; an empty, missing or
     unreadable cell gives null. A line is malformed if it has an unclosed quote or more cells than its header, and
     then all its fields are null.
+
+    With `multiline`, a quoted cell may hold line breaks and `line_no` counts records. A file can then not be split
+    among tasks, an unclosed quote swallows the lines after it, and only the first hundred cells of a record are seen,
+    so use it only for files that need it.
     """
-    lines = _read_lines(spark, str(path))
+    lines = _read_lines(spark, str(path), multiline)
     parts = materialize(_describe_parts(lines, fields), "csv-parts")
     typed = materialize(_type_lines(lines, parts, fields), "csv-rows")
     return (
@@ -83,15 +87,16 @@ def scan(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """Every line with the `part` and the block it lies in. A file that is not cut into parts is its own only part.
 
     Only a line feed ends a line. A carriage return before it is dropped, and one elsewhere is part of its cell.
     """
-    text = spark.read.text(path, lineSep="\n")
+    read = _read_records if multiline else _read_text
+    text = read(spark, path)
     if PARTS_COLUMN in text.columns:
         # Left to itself, Spark would take a name such as "007" for a number.
-        text = spark.read.schema(f"value string, {PARTS_COLUMN} string").text(path, lineSep="\n")
+        text = read(spark, path, PARTS_COLUMN)
         file = encoded_name = F.coalesce(PARTS_COLUMN, F.lit(""))
     else:
         file, encoded_name = F.col("_metadata.file_path"), F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
@@ -104,6 +109,22 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_text(spark: SparkSession, path: str, *more_columns: str) -> DataFrame:
+    return spark.read.schema(_strings("value", *more_columns)).text(path, lineSep="\n")
+
+
+def _read_records(spark: SparkSession, path: str, *more_columns: str) -> DataFrame:
+    """Spark's CSV reader finds where the records end. Each is put back together as one `value`."""
+    cells = [f"cell_{number}" for number in range(MAX_MULTILINE_CELLS)]
+    dialect = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records = spark.read.schema(_strings(*cells, *more_columns)).options(**dialect).csv(path, multiLine=True)
+    return records.withColumn("value", F.regexp_replace(F.to_csv(F.struct(*cells), dialect), r"(?<!,),++\z", ""))
+
+
+def _strings(*columns: str) -> str:
+    return ", ".join(f"{column} string" for column in columns)
+
+
 def _part_order() -> list[Column]:
     """Shorter names come first, so that part 99999 precedes part 100000."""
     return [F.length("part"), F.col("part")]

@@ -46,6 +46,20 @@ def test_byte_order_mark_windows_line_ends_and_compression(spark, tmp_path):
     assert_rows(scanned.select("src_order", "user_id", "rating", "epoch_seconds"), [(1, 1, 3.5, 4), (2, 1, 3.5, 4)])
 
 
+def test_quoted_line_breaks_are_kept_on_request(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'title,movieId\r\n" Two\n\n""Lines"", ",1\r\n#Back\\,2\r\nToo,3,long\r\n')
+    (tmp_path / "b.csv").write_text("movieId,title,genres\n4,,Drama\n")
+    assert_rows(
+        csv_files.scan_movies(spark, tmp_path, multiline=True).drop("file_name", "line_no", "line_text"),
+        [
+            (1, 1, ' Two\n\n"Lines", ', None, False),
+            (2, 2, "#Back\\", None, False),
+            (3, None, None, None, True),
+            (4, 4, None, "Drama", False),
+        ],
+    )
+
+
 def test_order_holds_when_files_are_read_in_many_blocks(spark, tmp_path, at_scale):
     expected = []
     for name, length in (("a.csv", 3_000), ("b.csv", 7), ("c.csv", 500)):

@@ -6,10 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from reelhouse.analytics import affinity
+from reelhouse.models import biases
 from reelhouse.operators import skew
 from reelhouse.queries.definitions import definition, has_definition
 from reelhouse.queries.index import all_queries
 from reelhouse.sources.dataset import Dataset
+from reelhouse.workspace import materialize
 from tests.datasets import awkward_tables, write_dataset
 from tests.helpers import NO_BROADCAST, assert_matches_sql, plan_of, rows_of
 
@@ -67,5 +70,21 @@ def test_distinct_results_stay_distinct_if_a_store_repeats_a_link(spark, tmp_pat
     check(name, Dataset(spark, str(write_dataset(tmp_path, tables))), {})
 
 
+@pytest.mark.parametrize(("name", "module"), [("genre_affinity_rank", affinity), ("debiased_movie_ratings", biases)])
+def test_iterations_survive_the_loss_of_all_cached_and_shuffled_data(spark, awkward, monkeypatch, name, module):
+    def lose_everything_then_write(rows, label):
+        executor = spark._jvm.org.apache.spark.SparkEnv.get()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for number in spark._jsc.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(number, True)
+            lost.append(number)
+        return materialize(rows, label)
+
+    lost = []
+    monkeypatch.setattr(module, "materialize", lose_everything_then_write)
+    check(name, awkward, {})
+    assert lost
+
+
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []

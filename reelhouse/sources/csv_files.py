@@ -1,8 +1,8 @@
 """Reading movie and rating CSV files, each file with its own header.
 
 Spark's CSV reader applies one file's header to all files, and neither tells a row's place in its file nor reliably
-flags an unclosed quote. The load needs all three, so files are read as splittable text in three steps, none of which
-shuffles the lines:
+flags an unclosed quote. The load needs all three, so files are read as splittable text in three steps, which leave the
+lines where they are as long as one row per block fits a broadcast:
 
 1. the first line of every file is turned into a small table that says where each field stands;
 2. every line is split and typed by that table, and written down, so that it is parsed only once;
@@ -78,11 +78,11 @@ def scan(spark: SparkSession, path: str, fields: Sequence[Field], *, multiline:
     lines = _read_lines(spark, str(path), multiline)
     parts = materialize(_describe_parts(lines, fields), "csv-parts")
     typed = materialize(_type_lines(lines, parts, fields), "csv-rows")
+    offsets = materialize(_block_offsets(typed, parts), "csv-blocks")
     return (
-        lookup_join(typed.where("row_id IS NOT NULL"), _count_blocks(typed, parts), _BLOCK, spread_by="line_id")
-        .withColumn("line_no", F.expr("lines_to_block_end - (last_line_id - line_id)"))
+        lookup_join(typed.where("row_id IS NOT NULL"), offsets, _BLOCK, spread_by="line_id")
+        .withColumns({"line_no": F.expr("line_id + line_offset"), "src_order": F.expr("row_id + row_offset")})
         .where("line_no > 1")
-        .withColumn("src_order", F.expr("rows_to_block_end - (last_row_id - row_id)"))
         .select("src_order", "file_name", "line_no", *(field.column for field in fields), "malformed", "line_text")
     )
 
@@ -176,8 +176,8 @@ def _type_lines(lines: DataFrame, parts: DataFrame, fields: Sequence[Field]) ->
     )
 
 
-def _count_blocks(typed: DataFrame, parts: DataFrame) -> DataFrame:
-    """One row per block, with the lines of its file and the rows of all files that lie up to its end."""
+def _block_offsets(typed: DataFrame, parts: DataFrame) -> DataFrame:
+    """Per block, what turns a `line_id` into a line number of its file and a `row_id` into a place among all rows."""
     header_rows = (F.col("has_header") & (F.col("block_start") == 0)).cast("int")
     in_file = Window.partitionBy("file").orderBy(*_part_order(), "block_start")
     blocks = (
@@ -192,4 +192,9 @@ def _count_blocks(typed: DataFrame, parts: DataFrame) -> DataFrame:
         .withColumns({"rows": F.col("rows") - header_rows, "lines_to_block_end": F.sum("lines").over(in_file)})
     )
     counted = running_total(blocks, ["file_name", *_part_order(), "block_start"], "rows", "rows_to_block_end")
-    return counted.drop("part", "file")
+    return counted.select(
+        *_BLOCK,
+        "file_name",
+        F.expr("lines_to_block_end - last_line_id AS line_offset"),
+        F.expr("rows_to_block_end - last_row_id AS row_offset"),
+    )

@@ -88,22 +88,24 @@ def genre_daily(raw_ratings: DataFrame, movie_genres: DataFrame, genres: DataFra
 def trending_movies(raw_ratings: DataFrame, days: int = 7, k: int = 10) -> StreamJob:
     """Keep in `trending_movies` the `k` movies with most distinct raters in every window of `days` UTC days.
 
-    Only the windows that a batch can still change are ranked again. `recent_raters` holds who rated what on the days
-    of those windows and sheds older days with every batch, so the cost of a batch does not grow with the history.
+    Only the windows that a batch can still change, those from day `first_open` on, are ranked again. `recent_raters`
+    holds who rated what on their days and sheds older days with every batch, so the cost of a batch does not grow with
+    the history. Like a watermark, `first_open` never goes back: a batch that is out of order cannot reopen a window.
     """
+    received_day = F.unix_date(F.col("received_at").cast("date"))
     sightings = raw_ratings.where(has_ids() & is_timely()).select(
         *_PAIR,
         epoch_day(F.col("epoch_seconds")).alias("day"),
-        F.unix_date(F.col("received_at").cast("date")).alias("received_day"),
+        (received_day - ALLOWED_DELAY_DAYS - (days - 1)).alias("first_open"),
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        first_open = batch.agg(F.min("received_day") - ALLOWED_DELAY_DAYS - (days - 1)).first()[0]
-        if first_open is None and "trending_movies" in draft:
-            return
-        batch = batch.drop("received_day")
-        recent = batch.unionByName(draft.read_or_empty("recent_raters", batch)).where(F.col("day") >= first_open)
-        audiences = _window_audiences(draft.replace("recent_raters", recent.distinct()), days, first_open)
+        kept = draft.read_or_empty("recent_raters", batch)
+        horizons = batch.agg(F.min("first_open")).union(kept.select("first_open").limit(1))
+        first_open = horizons.agg(F.max(horizons[0])).first()[0]
+        recent = union_all([batch, kept]).where(F.col("day") >= first_open).drop("first_open").distinct()
+        recent = draft.replace("recent_raters", recent.withColumn("first_open", F.lit(first_open).cast("int")))
+        audiences = _window_audiences(recent, days)
         ranked = top_per_group(audiences, ["window_start"], [F.desc("user_count"), "movie_id"], k)
         place = ["window_start", "place"]
         draft.upsert("trending_movies", ranked.select(*place, "movie_id", "user_count"), place)
@@ -111,15 +113,15 @@ def trending_movies(raw_ratings: DataFrame, days: int = 7, k: int = 10) -> Strea
     return StreamJob("trending_movies", sightings, apply, parameters={"days": days, "k": k})
 
 
-def _window_audiences(sightings: DataFrame, days: int, first_start: int | None) -> DataFrame:
-    """The distinct users per movie and window, from distinct rows of user, movie and `day`.
+def _window_audiences(sightings: DataFrame, days: int) -> DataFrame:
+    """The distinct users per movie and open window, from distinct rows of user, movie and `day`.
 
     A sighting counts for the windows that hold it, except those that also hold the pair's sighting before it. A plain
     count then does for a distinct one, and the copies per window are added up before they are shuffled.
     """
     day_before = F.lag("day").over(Window.partitionBy(*_PAIR).orderBy("day"))
     return (
-        sightings.withColumn("first_start", F.greatest(F.col("day") - (days - 1), day_before + 1, F.lit(first_start)))
+        sightings.withColumn("first_start", F.greatest(F.col("day") - (days - 1), day_before + 1, "first_open"))
         .select("movie_id", F.explode(F.sequence("first_start", "day")).alias("start"))
         .groupBy(F.date_from_unix_date("start").alias("window_start"), "movie_id")
         .agg(F.count("*").alias("user_count"))

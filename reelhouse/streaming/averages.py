@@ -66,7 +66,7 @@ def _standing(opinions: np.ndarray) -> np.ndarray:
     """The positions of the last row of each user and movie."""
     order = np.lexsort((opinions["src_order"], opinions["movie_id"], opinions["user_id"]))
     pairs = opinions[["user_id", "movie_id"]][order]
-    return order[np.append(pairs[1:] != pairs[:-1], True)]
+    return np.delete(order, np.flatnonzero(pairs[:-1] == pairs[1:]))
 
 
 def _as_opinions(columns: pa.RecordBatch | pd.DataFrame) -> np.ndarray:

@@ -78,6 +78,16 @@ def test_trending_movies_in_small_batches_forget_old_days(awkward, store):
     assert tables.read("recent_raters").select("day").distinct().count() <= 20
 
 
+def test_a_batch_out_of_order_leaves_closed_rankings_alone(spark, store):
+    def row(order, movie, day):
+        return order, order, movie, 4.0, START_SECONDS + day * 86_400, START + timedelta(days=day)
+
+    rows = frame(spark, RAW_RATINGS, [row(1, 5, day=0), row(2, 6, day=60), row(3, 7, day=0)])
+    feed = Feed(rows, RAW_RATINGS, F.col("src_order"))
+    rankings = replay(activity.trending_movies(feed.stream), store, feed).read("trending_movies")
+    assert_rows(rankings.groupBy("place", "movie_id").count(), [(1, 5, 7), (1, 6, 7)])
+
+
 def test_sessions_in_small_batches_are_closed_as_time_passes(awkward):
     feed, store = as_received(awkward.read("raw_ratings")), awkward.working_store()
     tables = replay(activity.rating_sessions(feed.stream), store, feed)

@@ -9,35 +9,57 @@ from reelhouse.sources.dataset import Dataset
 
 
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of stored movies whose titles differ only in case, in spacing or by one character."""
+    """The pairs of stored movies whose titles differ only in case, in spacing or by one character.
+
+    The load compares titles exactly, so these are the duplicates that it may have let through.
+    """
     return duplicates.near_duplicate_titles(*Dataset(spark, data_dir).stored("movies"))
 
 
 def movie_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's movie ids in the clusters that shared titles tie together, over any number of hops."""
+    """The export's movie ids in the clusters that shared titles tie together, over any number of hops.
+
+    The load redirects ratings by one hop only; a cluster shows all ids that may really be one film.
+    """
     return duplicates.identity_clusters(Dataset(spark, data_dir).read("raw_movies"))
 
 
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of users who rated nearly the same movies, such as second accounts."""
+    """The pairs of users who rated nearly the same movies, such as second accounts.
+
+    Both need ten ratings, and the movies that both rated must make up 60% of those that either did.
+    """
     return duplicates.similar_users(*Dataset(spark, data_dir).stored("ratings"))
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every movie, the ten movies that are rated most alike."""
+    """For every movie, the ten movies that are rated most alike.
+
+    Likeness is the cosine of the two movies' rating vectors, and needs five users who rated both.
+    """
     return affinity.similar_movies(*Dataset(spark, data_dir).stored("ratings"))
 
 
 def liked_together_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules of the form: users who like these one or two movies also like that one."""
+    """Rules of the form: users who like these one or two movies also like that one.
+
+    To like is to rate 4 or more. A rule needs ten users, one in a thousand of all who like anything, and to be right at
+    least half of the time.
+    """
     return rules.liked_together_rules(*Dataset(spark, data_dir).stored("ratings"))
 
 
 def genre_affinity_rank(spark: SparkSession, data_dir: str, genre: str = "Comedy") -> DataFrame:
-    """Movies of any genre, scored by their closeness through shared fans to the chosen one."""
+    """Movies of any genre, scored by their closeness through shared fans to the chosen one.
+
+    High scores outside the genre (`is_seed` is false) are what else to offer its audience.
+    """
     return affinity.genre_affinity(*Dataset(spark, data_dir).stored("ratings", "movie_genres", "genres"), genre)
 
 
 def similar_movies_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every movie, ten related ones by director, genres and plot, with the traits that they share."""
+    """For every movie, ten related ones by director, genres and plot, with the traits that they share.
+
+    No rating is used, so a new movie can be suggested from its first day.
+    """
     return content.most_alike(content.profiles(*Dataset(spark, data_dir).stored("movies", "movie_genres", "genres")))

@@ -20,12 +20,19 @@ def _scan(data: Dataset, lines: str, fields: csv_files.Fields) -> DataFrame:
 
 
 def scan_movies_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie CSV files as typed rows in file order. Malformed lines are flagged and quarantined."""
+    """The movie CSV files as typed rows in file order. Malformed lines are flagged and quarantined.
+
+    A line is malformed if a quote stays open or it has more cells than its header. An id that is no 64-bit integer is
+    null.
+    """
     return _scan(Dataset(spark, data_dir), "movie_csv_lines", csv_files.MOVIE_FIELDS)
 
 
 def scan_ratings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rating CSV files as typed rows in file order. Malformed lines are flagged and quarantined."""
+    """The rating CSV files as typed rows in file order. Malformed lines are flagged and quarantined.
+
+    A cell that cannot be read is null and leaves the rest of its line usable. Fractions of a second are cut off.
+    """
     return _scan(Dataset(spark, data_dir), "rating_csv_lines", csv_files.RATING_FIELDS)
 
 
@@ -42,7 +49,10 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the fetch job for every request, with the log of earlier calls answering in place of the service."""
+    """Run the fetch job for every request, with the log of earlier calls answering in place of the service.
+
+    This repeats a fetch without network or quota. A request that the log cannot answer is a failed call, not an error.
+    """
     data = Dataset(spark, data_dir)
     service = recorded_service(data.read("responses"))
     return fetch_replies(lookup_requests(spark, data_dir), service, data.working_store()).drop("reply_id")

@@ -23,7 +23,10 @@ def director_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per decade, how much of the catalogue has each metadata field."""
+    """Per decade, how much of the catalogue has each metadata field.
+
+    `bare_ratings` counts the ratings of movies without any metadata, which tells where a backfill matters most.
+    """
     return catalogue.enrichment_coverage(*Dataset(spark, data_dir).stored(*_RATED_MOVIES))
 
 
@@ -34,7 +37,10 @@ def movie_mart(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def weighted_movie_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole catalogue ranked by a mean that is pulled toward the overall mean."""
+    """The whole catalogue ranked by a mean that is pulled toward the overall mean.
+
+    Every movie is given ten imaginary average ratings, so a few enthusiasts cannot put it on top.
+    """
     return catalogue.weighted_ranking(*Dataset(spark, data_dir).stored(*_RATED_MOVIES))
 
 
@@ -49,17 +55,26 @@ def top_movies_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_decade_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rating figures by genre and decade, with subtotals and a grand total that count no rating twice."""
+    """Rating figures by genre and decade, with subtotals and a grand total that count no rating twice.
+
+    A null genre or decade means all of them. Genre rows do not add up to the total, since a movie has several genres.
+    """
     return genres.decade_cube(*Dataset(spark, data_dir).stored(*_CATALOGUE))
 
 
 def genre_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's rating volume and mean month by month, with a trailing twelve-month mean."""
+    """Each genre's rating volume and mean month by month, with a trailing twelve-month mean.
+
+    Ratings without a valid time are left out, and a month without ratings has no row.
+    """
     return genres.monthly_trend(*Dataset(spark, data_dir).stored(*_RATED_GENRES))
 
 
 def metadata_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per genre, how box office, runtime and release year go with a movie's mean rating."""
+    """Per genre, how box office, runtime and release year go with a movie's mean rating.
+
+    The measure is Pearson's coefficient over the movies with at least ten ratings, where there are three or more.
+    """
     return genres.metadata_correlation(*Dataset(spark, data_dir).stored(*_CATALOGUE))
 
 
@@ -69,22 +84,34 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users keep rating in the months after their first rating."""
+    """How many users keep rating in the months after their first rating.
+
+    A cohort is everyone who first rated in one UTC month; `retention` is the share of it that is active in a later one.
+    """
     return audience.cohort_retention(*Dataset(spark, data_dir).stored("ratings"))
 
 
 def rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a movie gets far more ratings than usual, as in an organised campaign."""
+    """The days on which a movie gets far more ratings than usual, as in an organised campaign.
+
+    A day stands out with at least ten ratings and ten times the movie's daily mean of the four weeks before.
+    """
     return audience.rating_bursts(*Dataset(spark, data_dir).stored("ratings"))
 
 
 def approx_genre_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct users who rate each genre, per year and overall."""
+    """The estimated number of distinct users who rate each genre, per year and overall.
+
+    The overall row has a null year. Estimates are typically within one percent; the rating counts are exact.
+    """
     return sketches.genre_audience(*Dataset(spark, data_dir).stored(*_RATED_GENRES))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every day, the estimated number of distinct users over the last thirty days."""
+    """For every day, the estimated number of distinct users over the last thirty days.
+
+    Days are those of delivery, so a late file never changes an earlier figure.
+    """
     return sketches.active_users(Dataset(spark, data_dir).read("raw_ratings"))
 
 
@@ -94,5 +121,8 @@ def approx_catalog_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie ids that dominate the rating export, with estimated row counts."""
+    """The movie ids that dominate the rating export, with estimated row counts.
+
+    Every id with half a percent of the rows is listed. These are the keys that would skew a plain join.
+    """
     return sketches.hot_movies(Dataset(spark, data_dir).read("raw_ratings"))

@@ -21,13 +21,19 @@ log = logging.getLogger(__name__)
 
 
 def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated movie's rating after correcting for harsh and generous raters."""
+    """Every rated movie's rating after correcting for harsh and generous raters.
+
+    `adjusted_rating` is what an average user would give it. Movies with few ratings stay near the overall mean.
+    """
     ratings = Dataset(spark, data_dir).read("stored_ratings")
     return biases.BiasModel.fit(ratings, iterations=10, damping=10).adjusted_ratings()
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each active user's latest rating beside its prediction by a model that learned from all other ratings."""
+    """Each active user's latest rating beside its prediction by a model that learned from all other ratings.
+
+    A user with five ratings counts as active. The baseline predicts each movie's mean.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store(root=output)
     training, held_out = split_latest(data.read("stored_ratings"))
@@ -38,7 +44,10 @@ def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def recommend_movies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Ten unseen movies for every user, from tastes learned without each active user's latest rating."""
+    """Ten unseen movies for every user, from tastes learned without each active user's latest rating.
+
+    The scorecard has the share of users who find that rating's movie in their list; the baseline lists the most rated.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store(root=output)
     movies, ratings = data.stored("movies", "ratings")
@@ -58,7 +67,10 @@ def recommend_movies(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """A genre suggested by the plot, for the movies that list none and for a test fifth of the others."""
+    """A genre suggested by the plot, for the movies that list none and for a test fifth of the others.
+
+    A suggestion is right if the test movie has that genre. The baseline always names the commonest one.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store(root=output)
     plots = plot_genres.labelled_plots(*data.stored("movies", "movie_genres", "genres"))
@@ -72,7 +84,10 @@ def predict_genres(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def estimate_box_office(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """An estimated box office, for the movies that have none and for a test fifth of the others."""
+    """An estimated box office, for the movies that have none and for a test fifth of the others.
+
+    Errors are measured on logarithms, so being off by a factor of two weighs the same for any size of film.
+    """
     data = Dataset(spark, data_dir)
     store = data.working_store(root=output)
     facts = box_office.movie_facts(*data.stored("movies", "ratings", "movie_genres"))
@@ -87,7 +102,10 @@ def estimate_box_office(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Active users in eight groups by the genres they rate. Each group's size and mean are written as a table."""
+    """Active users in eight groups by the genres they rate. Each group's size and mean are written as a table.
+
+    A small `squared_distance` marks a user who is typical of their group.
+    """
     data = Dataset(spark, data_dir)
     found = segments.taste_segments(*data.stored("ratings", "movie_genres", "genres"))
     tables = {"taste_clusters": found.clusters, "taste_cluster_members": found.members}

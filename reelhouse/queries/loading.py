@@ -39,12 +39,18 @@ def _overview(loaded: Snapshot) -> DataFrame:
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export into five tables, a summary and a reject log; return an overview of the loaded movies."""
+    """Load the export into five tables, a summary and a reject log; return an overview of the loaded movies.
+
+    The overview is read back from the published tables, so it shows what a reader of the store will find.
+    """
     return _overview(_load(Dataset(spark, data_dir))).drop("genres")
 
 
 def full_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the CSV delivery into files and load those; return an overview of the loaded movies."""
+    """Unpack the CSV delivery into files and load those; return an overview of the loaded movies.
+
+    Each file may order its columns differently and may lack genres or times.
+    """
     data = Dataset(spark, data_dir)
     movie_folder, rating_folder = run_together(
         spark, [lambda: data.csv_folder("movie_csv_lines"), lambda: data.csv_folder("rating_csv_lines")]
@@ -84,7 +90,10 @@ def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_movies_offline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies table as it is loaded without access to the metadata service."""
+    """The movies table as it is loaded without access to the metadata service.
+
+    It has the same rows and columns as an enriched one, with all metadata null; `backfill_metadata` can fill it later.
+    """
     return _load_catalogue(Dataset(spark, data_dir), _only("movies"), enrich=False).read("movies")
 
 
@@ -110,12 +119,19 @@ def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten counters of processed, accepted and failed rows that a load writes beside its tables."""
+    """The ten counters of processed, accepted and failed rows that a load writes beside its tables.
+
+    They count attempts: an overwritten rating is still ok. `reconcile_load` tells what is actually in the tables.
+    """
     return _load(Dataset(spark, data_dir), LoadOptions(validate=False), enrich=False).read("summary")
 
 
 def reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every input row that the load skips, rejects or cannot enrich, with a level and a reason."""
+    """Every input row that the load skips, rejects or cannot enrich, with a level and a reason.
+
+    ERROR marks unusable rows and lookups that broke down, SKIP duplicates and orphans, WARN lookups that the service
+    turned away or could not answer.
+    """
     return _load(Dataset(spark, data_dir), _only("rejects")).read("rejects")
 
 

@@ -11,7 +11,10 @@ from reelhouse.sources.dataset import Dataset
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export into all five tables; return the rows before, inserted, updated and after for each."""
+    """Merge the export into all five tables; return the rows before, inserted, updated and after for each.
+
+    Unlike a full load it deletes nothing, so it suits an export that holds only what is new.
+    """
     data = Dataset(spark, data_dir)
     export = Export(data.read("raw_movies"), data.read("raw_ratings"), data.read("responses"))
     store = data.working_store(*STORED_TABLES)
@@ -19,14 +22,20 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies table after the enriched export is upserted, with the `action` taken on each row."""
+    """The movies table after the enriched export is upserted, with the `action` taken on each row.
+
+    An exported movie replaces the stored one whole, so a failed lookup erases metadata that was there.
+    """
     data = Dataset(spark, data_dir)
     export = Export(data.read("raw_movies"), responses=data.read("responses"))
     return merge_export(export, data.working_store("movies"), ["movies"]).changes["movies"].rows
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings table after the export is upserted, with the `action` taken on each row."""
+    """The ratings table after the export is upserted, with the `action` taken on each row.
+
+    The exported rating wins even if its time is older. It may name a movie that only the store knows.
+    """
     data = Dataset(spark, data_dir)
     export = Export(data.read("raw_movies"), data.read("raw_ratings"))
     store = data.working_store("movies", "ratings")

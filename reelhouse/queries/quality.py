@@ -19,7 +19,10 @@ PROFILED_COLUMNS = {
 
 
 def profile_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values and the weight of the commonest value in each column of the export."""
+    """Missing values, distinct values and the weight of the commonest value in each column of the export.
+
+    Run before a load, it shows a broken column or a key that is about to skew a join.
+    """
     data = Dataset(spark, data_dir)
     return union_all(
         quality.profile_columns(data.read(name), columns).select(F.lit(name).alias("table_name"), "*")
@@ -28,7 +31,10 @@ def profile_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the export, as delivered, breaks the unique keys and required columns of its target tables."""
+    """Where the export, as delivered, breaks the unique keys and required columns of its target tables.
+
+    The load copes with all of these; the list is for whoever produces the export.
+    """
     data = Dataset(spark, data_dir)
     found = union_all(
         quality.key_violations(data.read(name), target).withColumn("table_name", F.lit(name))
@@ -38,12 +44,18 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids in the stored links and ratings whose movie, genre or user is missing."""
+    """The ids in the stored links and ratings whose movie, genre or user is missing.
+
+    A sound store gives no rows. `repair_references` mends one that is not.
+    """
     return quality.dangling_references(Dataset(spark, data_dir).stored_tables())
 
 
 def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the ratings of movies that the export lacks; return what each missing movie costs."""
+    """Quarantine the ratings of movies that the export lacks; return what each missing movie costs.
+
+    Where `in_store` is true, an incremental load would keep the ratings that a full one loses.
+    """
     data = Dataset(spark, data_dir)
     cleaned = CleanedExport(Export(data.read("raw_movies"), data.read("raw_ratings")), audited=False)
     quarantined = data.working_store().replace("orphan_ratings", ratings.orphans(cleaned.judged_ratings()))

@@ -27,22 +27,36 @@ FROM per_genre JOIN genres USING (genre_id)
 
 
 def top_rated_movie(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movie with the highest mean rating."""
+    """The movie with the highest mean rating.
+
+    Means are compared at three decimals; then more ratings win, then the lesser id. One rating is enough to win, which
+    `weighted_movie_ranking` corrects.
+    """
     return reports.top_rated_movies(*Dataset(spark, data_dir).stored("movies", "ratings"))
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five genres with the highest mean rating, among those with at least ten ratings."""
+    """The five genres with the highest mean rating, among those with at least ten ratings.
+
+    The mean is over ratings, not over movies, and a rating counts for every genre of its movie.
+    """
     return reports.top_genres(*Dataset(spark, data_dir).stored("ratings", "movie_genres", "genres"))
 
 
 def top_director(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The director with the most movies."""
+    """The director with the most movies.
+
+    A credit counts as written, so "A, B" is one director, and movies without one compete as "(Unknown)".
+    `director_stats` credits co-directors singly.
+    """
     return reports.top_directors(*Dataset(spark, data_dir).stored("movies"))
 
 
 def rating_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean and count of the ratings for each release year."""
+    """Mean and count of the ratings for each release year.
+
+    The year is that of the movie, not of the rating. Movies without a year are left out.
+    """
     return reports.rating_by_year(*Dataset(spark, data_dir).stored("movies", "ratings"))
 
 

@@ -20,7 +20,10 @@ def _as_received(data: Dataset, name: str) -> Feed:
 
 
 def stream_load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings table, kept up to date together with the users as rating files arrive."""
+    """The ratings table, kept up to date together with the users as rating files arrive.
+
+    It ends up as after a full load, whatever the order in which the files come.
+    """
     data = Dataset(spark, data_dir)
     feed = _in_order(data, "raw_ratings", "src_order")
     job = loading.load_ratings(feed.stream, data.read("raw_movies"))
@@ -35,7 +38,10 @@ def stream_dedup_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_early_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ratings that arrive before their movie: released when it comes, or given up after thirty days."""
+    """The ratings that arrive before their movie: released when it comes, or given up after thirty days.
+
+    Without this, a rating that overtakes its movie on the way would be lost as an orphan.
+    """
     data = Dataset(spark, data_dir)
     ratings, movies = _as_received(data, "raw_ratings"), _as_received(data, "raw_movies")
     job = loading.hold_early_ratings(ratings.stream, movies.stream)
@@ -51,7 +57,10 @@ def stream_movie_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_genre_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings per genre and day, with redelivered rows ignored and late ones set aside."""
+    """Ratings per genre and day, with redelivered rows ignored and late ones set aside.
+
+    A rating counts if it is delivered within seven days after it was given.
+    """
     data = Dataset(spark, data_dir)
     feed = _as_received(data, "raw_ratings")
     job = activity.genre_daily(feed.stream, *data.stored("movie_genres", "genres"))
@@ -59,14 +68,20 @@ def stream_genre_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trending_movies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily top ten of the movies that most users rated over seven days."""
+    """A daily top ten of the movies that most users rated over seven days.
+
+    A window starts on every day. A user counts once per movie and window, and only if delivered within seven days.
+    """
     data = Dataset(spark, data_dir)
     feed = _as_received(data, "raw_ratings")
     return replay(activity.trending_movies(feed.stream), data.working_store(), feed).read("trending_movies")
 
 
 def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's ratings grouped into sessions that end after thirty idle minutes."""
+    """Each user's ratings grouped into sessions that end after thirty idle minutes.
+
+    A rating that comes up to seven days late can still extend a session or join two. Open sessions are included.
+    """
     data = Dataset(spark, data_dir)
     feed, store = _as_received(data, "raw_ratings"), data.working_store()
     replay(activity.rating_sessions(feed.stream), store, feed)
@@ -74,7 +89,10 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_metadata_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored movies' metadata after each has been given its newest hit from the arriving replies."""
+    """The stored movies' metadata after each has been given its newest hit from the arriving replies.
+
+    Newest means by the time of the call, so a reply that was logged late cannot undo a fresher one.
+    """
     data = Dataset(spark, data_dir)
     feed = _in_order(data, "responses", "reply_id")
     tables = replay(lookups.metadata_updates(feed.stream), data.working_store("movies"), feed)
@@ -82,7 +100,10 @@ def stream_metadata_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_lookup_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metadata service day by day: hits, misses, HTTP errors and exceptions."""
+    """The metadata service day by day: hits, misses, HTTP errors and exceptions.
+
+    A miss is an answer, so only the last two count toward `failure_share`.
+    """
     data = Dataset(spark, data_dir)
     feed = _in_order(data, "responses", "reply_id")
     return replay(lookups.lookup_health(feed.stream), data.working_store(), feed).read("lookup_health")

@@ -11,7 +11,10 @@ from reelhouse.sources.dataset import Dataset
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the delete requests to the five tables; return the key of every row that goes."""
+    """Apply the delete requests to the five tables; return the key of every row that goes.
+
+    A movie takes its links and ratings along, a genre its links and a user their ratings.
+    """
     data = Dataset(spark, data_dir)
     return integrity.cascade_delete(data.working_store(*STORED_TABLES), data.read("delete_requests"))
 
@@ -28,18 +31,27 @@ def backfill_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_by_external_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stored movies that share an external id; return the ratings that the merged films keep."""
+    """Merge the stored movies that share an external id; return the ratings that the merged films keep.
+
+    This catches one film under two spellings, which the load's exact title rule cannot.
+    """
     store = Dataset(spark, data_dir).working_store("movies", "movie_genres", "ratings")
     return maintenance.merge_by_external_id(store)
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that a full refresh from the export would add, remove or change."""
+    """The movies that a full refresh from the export would add, remove or change.
+
+    Nothing is written, so a surprising export can be caught before it replaces the store.
+    """
     data = Dataset(spark, data_dir)
     return maintenance.refresh_diff(data.read("raw_movies"), *data.stored("movies", "genres", "movie_genres"))
 
 
 def rating_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return every change of a user's opinion of a movie in the export."""
+    """Write and return every change of a user's opinion of a movie in the export.
+
+    The load keeps only the last value. Here each stretch of equal values, in file order, is one version.
+    """
     data = Dataset(spark, data_dir)
     return data.working_store().replace("rating_versions", history.rating_versions(data.read("raw_ratings")))

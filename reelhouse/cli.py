@@ -53,11 +53,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def load(spark: SparkSession, options: Namespace) -> None:
     """Replace the store's tables by an export, and show what became of its rows."""
     how = full_load.LoadOptions(max_error_share=options.max_error_share)
-    if options.format == "csv":
-        paths, responses = (options.movies, options.ratings, options.store), _responses(spark, options)
-        loaded = csv_load.load_csv(spark, *paths, responses, how, multiline_titles=options.multiline_titles)
-    else:
-        loaded = full_load.load_export(_export(spark, options), Store(spark, options.store), how)
+    loaded = full_load.load_export(_export(spark, options), Store(spark, options.store), how)
     loaded.read("summary").show(vertical=True)
     audit.row_fates(loaded.tables()).orderBy("source", "fate").show()
 
@@ -84,7 +80,8 @@ def report(spark: SparkSession, options: Namespace) -> None:
 def run_sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL statements over the store's tables. With --output, the result of the last one is written."""
     tables = Store(spark, options.store).snapshot(options.version).tables()
-    results = sql.run_script(spark, tables, options.file.read_text("utf-8") if options.file else options.text)
+    script = Path(options.statements).read_text("utf-8") if options.file else options.statements
+    results = sql.run_script(spark, tables, script)
     for rows in list(results)[-1:] if options.output else results:
         _deliver(rows, options)
 
@@ -197,9 +194,8 @@ def _parser() -> ArgumentParser:
     _add_metadata_options(command("backfill", backfill), required=True)
 
     reporting, free_sql = command("report", report), command("sql", run_sql)
-    statement = free_sql.add_mutually_exclusive_group(required=True)
-    statement.add_argument("text", nargs="?", help="one or more statements")
-    statement.add_argument("--file", type=Path, help="a file that holds the statements")
+    free_sql.add_argument("statements", help="one or more SQL statements")
+    free_sql.add_argument("--file", action="store_true", help="take the argument as the path of a file of statements")
 
     command("check", check)
     command("repair", repair)

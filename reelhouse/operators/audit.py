@@ -76,6 +76,19 @@ def rating_rejects(judged_ratings: DataFrame) -> DataFrame:
     return _log(judged_ratings, "ratings", "verdict", _RATING_EVENTS)
 
 
+def rejected_lines(judged_movies: DataFrame, judged_ratings: DataFrame) -> DataFrame:
+    """Every line of a CSV export that is not loaded, with its place, its text and the reason."""
+
+    def not_loaded(judged: DataFrame, source: str, loaded: str) -> DataFrame:
+        reason = F.when(F.col("malformed"), "malformed_line").otherwise(F.col("verdict"))
+        return judged.where(F.col("verdict") != loaded).select(
+            F.lit(source).alias("source"), "src_order", "file_name", "line_no", "line_text", reason.alias("reason")
+        )
+
+    of_movies = not_loaded(judged_movies, "movies", movies.SURVIVOR)
+    return of_movies.unionByName(not_loaded(judged_ratings, "ratings", ratings.ACCEPTED))
+
+
 def load_summary(judged_movies: DataFrame, raw_ratings: DataFrame, rejects: DataFrame) -> DataFrame:
     """One row of counters. They count attempts, not the rows that end up in the tables.
 

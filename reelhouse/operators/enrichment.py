@@ -24,10 +24,6 @@ REPLY_FORMAT = "json"
 HTTP_OK = 200
 FOUND = "True"
 
-# Besides server errors, the statuses that say nothing about the film: a refused key, a timeout and a spent quota.
-TRANSIENT_STATUSES = (401, 408, 429)
-FIRST_SERVER_ERROR = 500
-
 # The reply fields that are read. Two are variants because only their string form is valid, and a field
 # declared as a string would turn the JSON number 81 into "81".
 REPLY_FIELDS = (
@@ -59,10 +55,9 @@ def lacks_metadata() -> Column:
     return F.expr(" AND ".join(f"{column} IS NULL" for column in METADATA_COLUMNS))
 
 
-def is_transient_failure() -> Column:
-    """Whether a call with this `status` failed in a way that another try might not."""
-    status = F.col("status")
-    return status.isNull() | status.isin(*TRANSIENT_STATUSES) | (status >= FIRST_SERVER_ERROR)
+def is_answered() -> Column:
+    """Whether an `outcome` is the service's word on the film. Any other may change when the call is made again."""
+    return F.col("outcome").isin(HIT, MISS)
 
 
 def lookup_requests(movies: DataFrame) -> DataFrame:
@@ -86,12 +81,11 @@ def latest_replies(responses: DataFrame) -> DataFrame:
 
 
 def requests_to_retry(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """The requests that have no reply, or whose last one is a transient failure, with their `attempts` so far."""
-    history = responses.groupBy(request_of_reply().alias("request")).agg(
-        F.count("*").alias("attempts"), F.max_by("status", "reply_id").alias("status")
-    )
-    asked = requests.withColumn("request", request_of_reply()).join(history, "request", "left").drop("request")
-    return asked.where(is_transient_failure()).fillna({"attempts": 0}).withColumnRenamed("status", "last_status")
+    """The requests whose last call, if there was one, ended in neither a hit nor a miss."""
+    last_calls = parse_replies(latest_replies(responses)).select("request", "outcome", "status")
+    asked = requests.withColumn("request", request_of_reply()).join(last_calls, "request", "left").drop("request")
+    unanswered = asked.fillna({"outcome": NO_REPLY}).where(~is_answered())
+    return unanswered.withColumnsRenamed({"outcome": "last_outcome", "status": "last_status"})
 
 
 def _with_reply_object(replies: DataFrame) -> DataFrame:

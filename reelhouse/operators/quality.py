@@ -88,10 +88,15 @@ def require_sound(tables: Mapping[str, DataFrame]) -> None:
 
 
 def require_few_errors(summary: DataFrame, max_share: float) -> None:
-    """Raise `ConstraintError` if a load's counters show too many errors among its movie or its rating rows."""
+    """Raise `ConstraintError` if a load's counters show too many errors among its movie or its rating rows.
+
+    An input without rows, as a cut-off delivery leaves it, counts as all errors.
+    """
     counters = summary.first()
     for source in ("movies", "ratings"):
         errors, total = counters[f"{source}_err"], counters[f"{source}_total"]
+        if total == 0 and max_share < 1:
+            raise ConstraintError(f"{source}: the export has no rows")
         if errors > max_share * total:
             raise ConstraintError(f"{source}: {errors} of {total} rows are errors, which is more than {max_share:.0%}")
 

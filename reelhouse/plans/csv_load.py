@@ -1,20 +1,16 @@
-"""The full refresh from CSV files."""
+"""Loading from CSV files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelhouse.operators import movies, ratings
-from reelhouse.plans.export import CleanedExport, Export, Responses
-from reelhouse.plans.full_load import FullLoad, LoadOptions
+from reelhouse.plans.export import Export, Responses
+from reelhouse.plans.full_load import LoadOptions, load_export
 from reelhouse.session import run_together
 from reelhouse.sources import csv_files
 from reelhouse.sources.store import Snapshot, Store
 from reelhouse.workspace import scratch_scope
 
-REJECTED_LINES = "rejected_lines"
-
 
 def load_csv(
     spark: SparkSession,
@@ -23,20 +19,15 @@ def load_csv(
     output: str,
     responses: Responses | None = None,
     options: LoadOptions = LoadOptions(),
-    *,
-    multiline_titles: bool = False,
 ) -> Snapshot:
     """Load CSV files, or folders of them, into the store at `output`, as `full_load.load_export` does.
 
     File names, then line numbers, decide which of two rows is the earlier. Lines that are not loaded are kept in the
     table `rejected_lines`, so that whoever made the files can find and mend them.
     """
-    draft = Store(spark, output).draft()
     with scratch_scope(spark):
-        export = read_csv_export(spark, movie_folder, rating_folder, responses, multiline_titles=multiline_titles)
-        load = FullLoad(export, draft, options)
-        run_together(spark, [load.write, lambda: draft.replace(REJECTED_LINES, rejected_lines(load.cleaned))])
-    return draft.publish()
+        export = read_csv_export(spark, movie_folder, rating_folder, responses)
+        return load_export(export, Store(spark, output), options)
 
 
 def read_csv_export(
@@ -58,16 +49,3 @@ def read_csv_export(
 def malformed_lines(scanned: DataFrame) -> DataFrame:
     """The lines of a scan that could not be split into cells, with their place and their text."""
     return scanned.where("malformed").select("src_order", "file_name", "line_no", "line_text")
-
-
-def rejected_lines(cleaned: CleanedExport) -> DataFrame:
-    """Every line of a CSV export that is not loaded, with its place, its text and the reason."""
-
-    def not_loaded(judged: DataFrame, source: str, loaded: str) -> DataFrame:
-        reason = F.when(F.col("malformed"), "malformed_line").otherwise(F.col("verdict"))
-        return judged.where(F.col("verdict") != loaded).select(
-            F.lit(source).alias("source"), "src_order", "file_name", "line_no", "line_text", reason.alias("reason")
-        )
-
-    of_movies = not_loaded(cleaned.judged_movies, "movies", movies.SURVIVOR)
-    return of_movies.unionByName(not_loaded(cleaned.judged_ratings(), "ratings", ratings.ACCEPTED))

@@ -13,6 +13,7 @@ from reelhouse.operators import audit, enrichment, genres, movies, ratings
 from reelhouse.operators.keyed import union_all
 from reelhouse.session import small_frame
 from reelhouse.sources.dataset import read_parquet
+from reelhouse.sources.store import Draft
 from reelhouse.workspace import materialize
 
 # A log of replies, or a function that turns lookup requests into one, such as `plans.fetch.fetch_replies`.
@@ -98,6 +99,13 @@ class CleanedExport:
             ]
         )
 
+    def quarantine_lines(self, draft: Draft) -> None:
+        """Keep `rejected_lines` in step with the reject log. An export that did not come as text has no such table."""
+        if all("line_text" in rows.columns for rows in (self.export.raw_movies, self.export.raw_ratings)):
+            draft.replace("rejected_lines", audit.rejected_lines(self.judged_movies, self.judged_ratings()))
+        else:
+            draft.leave_out("rejected_lines")
+
 
 def _once(step: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     """Run a step on first use only, even if several threads ask for it at the same moment."""

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.operators.enrichment import is_transient_failure, request_of_reply
+from reelhouse.operators.enrichment import is_answered, parse_replies, request_of_reply
 from reelhouse.operators.keyed import absent_from
 from reelhouse.sources.service import TIMEOUT_SECONDS, Service, call_service
 from reelhouse.sources.store import Store
@@ -33,7 +33,7 @@ def fetch_replies(
     """Ask the service for every request that has no row in the store's `replies` yet, and return that table.
 
     Each request is tried once, and a failure is stored like any other reply. With `retry_failures`, requests whose
-    stored reply is a transient failure are asked again too. At most `tasks` times `calls_per_task` calls are in flight.
+    stored reply is no hit or miss are asked again too. At most `tasks` times `calls_per_task` calls are in flight.
     Replies are published in waves of about `wave_size`, or of a hundredth of the work if that is more, so a stop
     costs one wave at most and a lost executor only its own calls of that wave.
 
@@ -41,7 +41,7 @@ def fetch_replies(
     """
     before = store.snapshot()
     if REPLIES in before:
-        settled = before.read(REPLIES).where(~is_transient_failure()) if retry_failures else before.read(REPLIES)
+        settled = parse_replies(before.read(REPLIES)).where(is_answered()) if retry_failures else before.read(REPLIES)
         settled, requests = (rows.withColumn("request", request_of_reply()) for rows in (settled, requests))
         requests = absent_from(settled, requests, ["request"]).drop("request")
 

@@ -27,7 +27,7 @@ class LoadOptions:
     validate: check keys, required columns and references on the written files, and raise `ConstraintError` instead of
         publishing if one is broken.
     max_error_share: raise `ConstraintError` instead of publishing if more than this share of the movie rows or of the
-        rating rows are errors, as happens when the wrong files are delivered. By default no share is too large.
+        rating rows are errors, or if there are none, as when the wrong files are delivered. By default anything goes.
     before_ratings: called with the unpublished tables once movies, genres and links are written and before any rating
         is. It may raise to cancel the load ahead of its costly part. Without it, both parts run side by side.
     """
@@ -65,12 +65,12 @@ def load_export(export: Export, store: Store, options: LoadOptions = LoadOptions
     """
     draft = store.draft()
     with scratch_scope(store.spark):
-        FullLoad(export, draft, options).write()
+        _FullLoad(export, draft, options).write()
     return draft.publish()
 
 
-class FullLoad:
-    """The writes of one full load into a draft. Publishing is left to the caller, who may add tables of their own."""
+class _FullLoad:
+    """The writes of one full load into a draft."""
 
     def __init__(self, export: Export, draft: Draft, options: LoadOptions):
         self.draft = draft
@@ -80,7 +80,7 @@ class FullLoad:
     def write(self) -> None:
         spark = self.draft.spark
         catalogue = [self._write_movies, self._write_genres_and_links]
-        rest = [self._write_ratings_and_users, self._write_rejects_and_summary]
+        rest = [self._write_ratings_and_users, self._write_rejects_and_summary, self._write_rejected_lines]
         if self.options.before_ratings:
             run_together(spark, catalogue)
             self.options.before_ratings(self.draft)
@@ -118,6 +118,10 @@ class FullLoad:
             if limit is not None:
                 require_few_errors(summary, limit)
 
+    def _write_rejected_lines(self) -> None:
+        if self._wants(REJECTS):
+            self.cleaned.quarantine_lines(self.draft)
+
     def _wants(self, *tables: Table) -> bool:
         return any(table.name in self.options.outputs for table in tables)
 

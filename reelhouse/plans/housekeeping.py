@@ -21,6 +21,9 @@ def roll_back(store: Store, version: int) -> Snapshot:
     draft, earlier = store.draft(), store.snapshot(version).manifest
     if earlier.stream_batches != draft.manifest.stream_batches:
         raise ValueError(f"a stream has written since version {version} and would not deliver its rows again")
+    for path in (store.path_of(folder) for table in earlier.tables.values() for folder in table.folders):
+        if not files.exists(store.spark, path):
+            raise FileNotFoundError(f"version {version} needs {path}, which is gone")
     draft.manifest = earlier
     return draft.publish()
 

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import genres, keyed, ratings
 from reelhouse.plans.export import CleanedExport, Export
-from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES, RATINGS, REJECTS, STORED_TABLES, USERS, Table
+from reelhouse.schemas import (
+    GENRES,
+    METADATA_COLUMNS,
+    MOVIE_GENRES,
+    MOVIES,
+    RATINGS,
+    REJECTS,
+    STORED_TABLES,
+    USERS,
+    Table,
+)
 from reelhouse.session import run_together, small_frame
 from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft, Snapshot, Store
@@ -55,6 +65,9 @@ def merge_export(export: Export, store: Store, outputs: Collection[str] = ALL_OU
     Movies and ratings of the export replace stored rows with the same key. Genres, links and users are only added,
     and their stored files are not rewritten. Nothing is deleted, so merging the same export again changes no row.
     Duplicate titles are sought within the export only; its ratings may also name stored movies.
+
+    A failed lookup erases a movie's metadata like any other value. With enrichment off nothing is looked up, so a
+    movie keeps its metadata unless its title changes.
     """
     if unknown := set(outputs) - set(ALL_OUTPUTS):
         raise ValueError(f"a merge has no output named {', '.join(sorted(unknown))}")
@@ -65,7 +78,10 @@ def merge_export(export: Export, store: Store, outputs: Collection[str] = ALL_OU
     changes: dict[str, TableChange] = {}
 
     def merge_movies() -> None:
-        changes["movies"] = _upsert(draft, MOVIES, cleaned.movies())
+        batch = cleaned.movies()
+        if export.responses is None:
+            batch = _with_stored_metadata(batch, _stored(draft, MOVIES))
+        changes["movies"] = _upsert(draft, MOVIES, batch)
 
     def merge_genres() -> None:
         mentions = cleaned.genre_mentions()
@@ -82,6 +98,7 @@ def merge_export(export: Export, store: Store, outputs: Collection[str] = ALL_OU
 
     def log_rejects() -> None:
         draft.replace("rejects", cleaned.rejects())
+        cleaned.quarantine_lines(draft)
 
     steps = {
         "movies": merge_movies,
@@ -99,6 +116,11 @@ def _stored(draft: Draft, table: Table) -> DataFrame:
     return draft.base.read_by_key(table.name) if table.name in draft.base else small_frame(draft.spark, [], table.ddl)
 
 
+def _with_stored_metadata(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    same_film = ["movie_id", "title"]
+    return batch.drop(*METADATA_COLUMNS).join(stored.select(*same_film, *METADATA_COLUMNS), same_film, "left")
+
+
 def _upsert(draft: Draft, table: Table, batch: DataFrame, buckets: Buckets | None = None) -> TableChange:
     """Changes are counted during the write, so stored rows are read once; if bucketed, they are not even shuffled."""
     stored = _stored(draft, table)

@@ -59,7 +59,7 @@ def fetch_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookups_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's requests that are worth another call: never answered, or last met by a transient failure."""
+    """The export's requests that are worth another call: never asked, or last ended in neither a hit nor a miss."""
     return enrichment.requests_to_retry(lookup_requests(spark, data_dir), Dataset(spark, data_dir).read("responses"))
 
 

@@ -1,8 +1,5 @@
-WITH history AS (
-  SELECT asked.*, count(reply_id) AS attempts, last(status ORDER BY reply_id) AS last_status
-  FROM lookup_requests asked
-  LEFT JOIN responses reply
-    ON reply.lookup_title = asked.lookup_title AND reply.lookup_year IS NOT DISTINCT FROM asked.lookup_year
-  GROUP BY ALL
-)
-SELECT * FROM history WHERE last_status IS NULL OR last_status IN (401, 408, 429) OR last_status >= 500
+SELECT asked.*, coalesce(outcome, 'no_reply') AS last_outcome, status AS last_status
+FROM lookup_requests asked
+LEFT JOIN latest_replies reply
+  ON reply.lookup_title = asked.lookup_title AND reply.lookup_year IS NOT DISTINCT FROM asked.lookup_year
+WHERE last_outcome NOT IN ('hit', 'miss')

@@ -71,9 +71,9 @@ def scan(spark: SparkSession, path: str, fields: Sequence[Field], *, multiline:
     unreadable cell gives null. A line is malformed if it has an unclosed quote or more cells than its header, and
     then all its fields are null.
 
-    With `multiline`, a quoted cell may hold line breaks and `line_no` counts records. A file can then not be split
-    among tasks, an unclosed quote swallows the lines after it, and only the first hundred cells of a record are seen,
-    so use it only for files that need it.
+    With `multiline`, a quoted cell may hold line breaks and `line_no` counts records. Use it only for files that need
+    it: a file can then not be split among tasks, an unclosed quote swallows the lines after it, surplus cells go
+    unnoticed if they are empty, and only the first hundred cells of a record are seen.
     """
     lines = _read_lines(spark, str(path), multiline)
     parts = materialize(_describe_parts(lines, fields), "csv-parts")

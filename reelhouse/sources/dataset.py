@@ -36,7 +36,7 @@ def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
 class Dataset:
     """A folder that holds tables of `DATASET_TABLES`, each as `<name>.parquet`. A query needs only those it reads.
 
-    The folder may also be the root of a store, whose newest version then supplies the five `stored_` tables.
+    The folder may also be the root of a store, whose newest version then supplies the `stored_` tables that it has.
     """
 
     spark: SparkSession
@@ -77,11 +77,9 @@ class Dataset:
 
     @cached_property
     def _stored(self) -> Snapshot:
-        store = Store(self.spark, self.folder)
-        if version := store.newest_version():
-            return store.snapshot(version)
-        tables = {
+        published = Store(self.spark, self.folder).snapshot()
+        plain_files = {
             name: TableFiles(table.types, [Folder(f"{_STORED}{name}.parquet")])
             for name, table in schemas.STORED_TABLES.items()
         }
-        return Snapshot(store, 0, Manifest(tables))
+        return Snapshot(published.store, published.version, Manifest(plain_files | published.manifest.tables))

@@ -199,6 +199,10 @@ class Draft(Snapshot):
         table = replace(self._files_like(name, rows.drop(_PRECEDENCE)), upsert_key=list(key))
         return self._add_folder(name, table, rows)
 
+    def leave_out(self, name: str) -> None:
+        """Publish this version without a table, if it has it. The table's files stay."""
+        self.manifest.tables.pop(name, None)
+
     def compact(self, name: str) -> None:
         """Rewrite a table's folders as one, so that readers have no upserts to resolve. No row changes."""
         table = self.files_of(name)

@@ -19,13 +19,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reelhouse.analytics.totals import roll_up
 from reelhouse.functions.numbers import mean
 from reelhouse.operators.ratings import is_complete
-from reelhouse.session import shuffle_partitions
 from reelhouse.sources.store import Draft
 from reelhouse.streaming.job import StreamJob
 
 # Ratings share a state entry with others by hash. That spreads a popular movie or a busy user over all entries, and
 # Python is called once per entry instead of once per rating.
 RATINGS_PER_STATE_ENTRY = 2_000
+MIN_STATE_ENTRIES = 32
 
 _OPINION = np.dtype([("user_id", "<i8"), ("movie_id", "<i8"), ("src_order", "<i8"), ("rating", "<f8")])
 _VALUE = ["movie_id", "rating"]
@@ -34,9 +34,10 @@ _VALUE = ["movie_id", "rating"]
 def movie_averages(raw_ratings: DataFrame, expected_ratings: int) -> StreamJob:
     """Keep the table `movie_averages`, counting only every user's last rating by `src_order`, in any batch order.
 
-    `expected_ratings` is roughly how many the stream will ever see. It sizes the state and does not affect results.
+    `expected_ratings` is roughly how many the stream will ever see. It sizes the state, so it must be the same at
+    every restart, but it does not affect results.
     """
-    entries = max(math.ceil(expected_ratings / RATINGS_PER_STATE_ENTRY), shuffle_partitions(raw_ratings.sparkSession))
+    entries = max(math.ceil(expected_ratings / RATINGS_PER_STATE_ENTRY), MIN_STATE_ENTRIES)
     opinions = raw_ratings.where(is_complete()).select(*_OPINION.names)
     changes = (
         opinions.mapInArrow(_thin_out, opinions.schema)

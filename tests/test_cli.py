@@ -24,13 +24,14 @@ def test_a_day_in_the_life_of_a_store(spark, run, store, example_files, tmp_path
     export = ["--movies", example_files[0], "--ratings", example_files[1]]
     frame(spark, RESPONSES, example.RESPONSES).write.parquet(str(tmp_path / "replies"))
     frame(spark, DELETE_REQUESTS, [(1, 7)]).write.parquet(str(tmp_path / "requests"))
+    (tmp_path / "titles.sql").write_text("SELECT 1; SELECT title FROM movies;")
 
     assert "orphan_rating" in run("load", store.root, *export)
     assert "hit" in run("backfill", store.root, "--responses", tmp_path / "replies")
     assert 'New "Name" (1989)' in run("report", store.root)
     run("delete", store.root, tmp_path / "requests")
     assert "1989" not in run("sql", store.root, "SELECT title FROM movies")
-    assert "1989" in run("sql", store.root, "SELECT title FROM movies", "--version", 1)
+    assert "1989" in run("sql", store.root, "--version", 1, "--file", tmp_path / "titles.sql")
     assert "inserted" in run("merge", store.root, *export)
     assert "tables/movies/0000000001-" in run("compact", store.root)
     assert "is sound" in run("check", store.root)
@@ -89,6 +90,13 @@ def test_swapped_files_are_not_published(run, store, example_files):
     assert store.newest_version() == 0
 
 
+def test_a_file_that_ends_after_its_header_is_not_published(run, store, example_files, tmp_path):
+    (tmp_path / "cut.csv").write_text("userId,movieId,rating\n")
+    export = ["--movies", example_files[0], "--ratings", tmp_path / "cut.csv"]
+    assert "ratings: the export has no rows" in run("load", store.root, *export, status=1)
+    assert store.newest_version() == 0
+
+
 def test_mistakes_get_a_message_instead_of_a_traceback(run, store):
     assert "no table named movies" in run("report", store.root, status=1)
     assert "no version 9" in run("roll-back", store.root, 9, status=1)

@@ -91,15 +91,16 @@ def test_after_a_stop_only_unanswered_requests_are_asked(spark, store, call_log,
     assert asked() == titles
 
 
-def test_only_transient_failures_are_retried_and_only_on_request(spark, store, call_log):
+def test_only_failures_are_retried_and_only_on_request(spark, store, call_log):
     service, asked = call_log
-    fetch_replies(requests_for(spark, ["Over quota"]), service(429), store)
-    both = requests_for(spark, ["Over quota", "Unknown"])
-    fetch_replies(both, service(404), store)
-    assert asked() == ["Over quota", "Unknown"]
+    fetch_replies(requests_for(spark, ["Refused"]), service(404), store)
+    both = requests_for(spark, ["Refused", "Unknown"])
+    fetch_replies(both, service(200), store)
+    assert asked() == ["Refused", "Unknown"]
 
     replies = fetch_replies(both, service(200), store, retry_failures=True)
-    assert_rows(replies.select("lookup_title", "status"), [("Over quota", 200), ("Unknown", 404)])
+    assert asked() == ["Refused", "Refused", "Unknown"]
+    assert_rows(replies.select("lookup_title", "status"), [("Refused", 200), ("Unknown", 200)])
 
 
 def test_a_load_can_fetch_its_own_metadata(spark, store, example_files, tmp_path):

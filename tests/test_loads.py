@@ -156,6 +156,15 @@ def test_merging_the_same_export_again_changes_no_row(awkward, export):
     assert_same_tables(again.after, again.before)
 
 
+def test_a_merge_without_enrichment_keeps_the_metadata_of_unchanged_titles(spark, loaded_example, store):
+    store.replace_all(loaded_example.tables(["movies", "rejected_lines"]))
+    batch = frame(spark, RAW_MOVIES, [(1, 10, "Alpha (1995)"), (2, 5, "No longer Gamma")])
+    merged = merge_export(Export(batch), store, ["movies", "rejects"]).after
+    directors = merged.read("movies").where("movie_id IN (5, 10)").select("movie_id", "omdb_director")
+    assert_rows(directors, [(5, None), (10, "A. One")])
+    assert "rejected_lines" not in merged
+
+
 def test_a_merge_that_fails_halfway_leaves_the_old_tables(awkward, export):
     def service_is_down(requests):
         raise ConnectionError

@@ -9,7 +9,9 @@ from reelhouse.plans import housekeeping
 from reelhouse.session import small_frame, with_settings
 from reelhouse.sources import store as store_module
 from reelhouse.sources.buckets import Buckets
+from reelhouse.sources.dataset import Dataset
 from reelhouse.sources.store import NotInStore, PublishConflict, Store
+from tests.datasets import write_dataset
 from tests.helpers import assert_rows, plan_of
 
 
@@ -112,6 +114,20 @@ def test_rolling_back_publishes_the_earlier_tables(store, rows):
     assert_rows(store.read("t"), [(1, "good")])
 
 
+def test_rolling_back_to_a_version_whose_files_are_gone_is_refused(spark, store, rows, tmp_path):
+    store.replace("t", rows((1, "old")))
+    store.replace("t", rows((1, "new")))
+    pruned = shutil.copytree(store.root, tmp_path / "pruned", ignore=shutil.ignore_patterns("0000000001-*"))
+    with pytest.raises(FileNotFoundError, match="which is gone"):
+        housekeeping.roll_back(Store(spark, pruned), 1)
+
+
+def test_a_store_inside_a_dataset_folder_does_not_hide_its_tables(spark, rows, tmp_path):
+    folder = str(write_dataset(tmp_path, {"stored_users": [(7,)]}))
+    Store(spark, folder).replace("t", rows())
+    assert_rows(Dataset(spark, folder).read("stored_users"), [(7,)])
+
+
 def test_rolling_back_past_a_stream_batch_is_refused(store, rows):
     store.replace("t", rows())
     draft = store.draft()

@@ -25,7 +25,7 @@ def identity_clusters(raw_movies: DataFrame) -> DataFrame:
     The load redirects a duplicate's ratings by one hop only, so a cluster with several surviving ids shows where
     one film may still be stored twice. `cluster_id` is the least id of the cluster.
     """
-    entries = with_identity(raw_movies).where(is_loadable()).select("identity", "movie_id")
+    entries = with_identity(raw_movies).where(is_loadable()).select("identity", "movie_id").distinct()
     least_ids = entries.groupBy("identity").agg(F.min("movie_id").alias("node"))
     # Each title is one node, named by its least id. Only an id with several titles adds edges, so few remain.
     titled = materialize(lookup_join(entries, least_ids, "identity", spread_by="movie_id").drop("identity"), "titles")

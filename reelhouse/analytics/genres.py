@@ -15,7 +15,7 @@ from reelhouse.analytics.totals import (
     roll_up,
     with_support,
 )
-from reelhouse.functions.numbers import mean
+from reelhouse.functions.numbers import TRUSTED_DECIMALS, mean
 from reelhouse.functions.text import or_unknown
 from reelhouse.functions.times import month_label, month_number
 from reelhouse.operators.genres import named_links
@@ -123,7 +123,7 @@ def metadata_correlation(
         *(F.col(column).cast("double").alias(name) for name, column in CORRELATED_ATTRIBUTES.items()),
     )
     pearson = F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))")
-    varies = F.expr("min(x) < max(x) AND min(y) < max(y)")
+    varies = F.expr(f"min(x) < max(x) AND round(max(y) - min(y), {TRUSTED_DECIMALS}) > 0")
     return (
         points.join(movie_genres, "movie_id")
         .unpivot(["genre_id", "y"], list(CORRELATED_ATTRIBUTES), "attribute", "x")

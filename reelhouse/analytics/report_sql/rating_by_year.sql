@@ -4,7 +4,7 @@ WITH per_movie AS (
   FROM ratings
   GROUP BY movie_id
 )
-SELECT release_year, round(sum(rating_sum) / sum(ratings), 3) AS avg_rating, sum(ratings) AS rating_count
+SELECT release_year, round(round(sum(rating_sum) / sum(ratings), 12), 3) AS avg_rating, sum(ratings) AS rating_count
 FROM per_movie JOIN movies USING (movie_id)
 WHERE release_year IS NOT NULL
 GROUP BY release_year

@@ -8,7 +8,7 @@ WITH per_movie AS (
   FROM per_movie JOIN movie_genres USING (movie_id)
   GROUP BY genre_id
 )
-SELECT name AS genre, round(rating_sum / rating_count, 3) AS avg_rating, rating_count
+SELECT name AS genre, round(round(rating_sum / rating_count, 12), 3) AS avg_rating, rating_count
 FROM per_genre JOIN genres USING (genre_id)
 WHERE rating_count >= 10
 ORDER BY avg_rating DESC, rating_count DESC, genre

@@ -1,6 +1,6 @@
 -- The best-rated movie. Ratings are aggregated before the join, so titles are never shuffled with them.
 WITH per_movie AS (
-  SELECT movie_id, round(sum(rating) / count(*), 3) AS avg_rating, count(*) AS rating_count
+  SELECT movie_id, round(round(avg(rating), 12), 3) AS avg_rating, count(*) AS rating_count
   FROM ratings
   GROUP BY movie_id
 )

@@ -29,7 +29,7 @@ class Report:
 
 
 def standard_reports() -> list[Report]:
-    """The four standard reports."""
+    """The four standard reports. They round a mean twice, as `functions.numbers.reported_mean` does."""
     columns = {
         "top_rated_movie": ("title", "rating_count"),
         "top_genres": ("genre", "rating_count"),

@@ -15,6 +15,8 @@ _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
 REPORT_DECIMALS = 3
+# Beyond these decimals, a mean of values such as 3.7 shows only the error of adding floating-point numbers.
+TRUSTED_DECIMALS = 12
 
 
 def _matches(text: ColumnOrName, pattern: str) -> Column:
@@ -67,4 +69,4 @@ def mean(total: ColumnOrName = "rating_sum", count: ColumnOrName = "rating_count
 
 def reported_mean(total: ColumnOrName = "rating_sum", count: ColumnOrName = "rating_count") -> Column:
     """The mean to three decimals, with exact halves going away from zero."""
-    return F.round(mean(total, count), REPORT_DECIMALS)
+    return F.round(F.round(mean(total, count), TRUSTED_DECIMALS), REPORT_DECIMALS)

@@ -31,17 +31,19 @@ class BiasModel:
     users: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, iterations: int = 2, damping: float = 3) -> BiasModel:
+    def fit(cls, ratings: DataFrame, iterations: int = 2, damping: float = 3, clip: bool = True) -> BiasModel:
         """Alternate between movie and user biases, starting with all users at 0.
 
         A bias is the mean of what the other side leaves unexplained, as if there were `damping` more ratings that
-        need no explaining. That keeps the biases of rarely rated movies and of quiet users near 0.
+        need no explaining. That keeps the biases of rarely rated movies and of quiet users near 0. With `clip`, values
+        count as if they lay within the usual scale, so that one absurd rating cannot shift every prediction.
         """
         ratings = ratings.select("user_id", "movie_id", "rating")
-        mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(0.0))).first()[0]
+        value = _within_scale(F.col("rating")) if clip else F.col("rating")
+        mean = ratings.agg(F.coalesce(F.avg(value), F.lit(0.0))).first()[0]
 
         def damped(other_bias: str) -> Column:
-            return F.sum(F.col("rating") - mean - F.col(other_bias)) / (F.count("*") + damping)
+            return F.sum(value - mean - F.col(other_bias)) / (F.count("*") + damping)
 
         of_movie = [
             damped("user_bias").alias("movie_bias"),
@@ -83,10 +85,11 @@ class BiasModel:
         known = lookup_join(pairs, self.movies, "movie_id", "left", spread_by="user_id")
         known = lookup_join(known, self.users, "user_id", "left", spread_by="movie_id", keys_like=pairs)
         estimate = self.mean + F.expr("coalesce(movie_bias, 0) + coalesce(user_bias, 0)")
+        plain_mean = self.movies.selectExpr("sum(avg_rating * rating_count) / sum(rating_count)").scalar()
         return known.select(
             *pairs.columns,
-            F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)).alias("prediction"),
-            F.coalesce("avg_rating", F.lit(self.mean)).alias("baseline"),
+            _within_scale(estimate).alias("prediction"),
+            F.coalesce("avg_rating", plain_mean).alias("baseline"),
         )
 
 
@@ -94,3 +97,7 @@ def evaluate(predicted: DataFrame) -> DataFrame:
     """The root mean squared error of the predictions and of the baseline against the true `rating`."""
     model, baseline = (root_mean_square(F.col(name) - F.col("rating")) for name in ("prediction", "baseline"))
     return scorecard(predicted, "rmse", model, baseline)
+
+
+def _within_scale(value: Column) -> Column:
+    return F.least(F.greatest(value, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))

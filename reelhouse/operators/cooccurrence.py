@@ -3,7 +3,8 @@
 Think of a holder as a user and of an item as a movie. A self-join on the holder would shuffle one row for every two
 items of every holder. Instead, the items are hashed into blocks, and each two blocks form a tile of the result. A
 holder's items of one block travel together as a run. A task gets the runs of one tile, multiplies them in memory and
-lets out only the pairs that enough holders share.
+lets out only the pairs that enough holders share. A run is copied once for every block in which its holder has items,
+so the saving shrinks as the blocks come to outnumber the items of a typical holder.
 
 Tiles stay bounded however skewed the data is:
 

@@ -71,7 +71,8 @@ def overlapping_sets(entries: DataFrame, min_jaccard: float, min_size: int = 1)
     `entries` has distinct rows of a set's `id` and one `element`. Returns `id` below `other_id` with their
     `common` elements and `jaccard`. No pair is missed. Candidates come from prefix filtering (Xiao et al.,
     "Efficient Similarity Joins for Near Duplicate Detection", 2008): two similar sets must share one of their
-    rarest elements, so popular elements bring no pairs together. No set is ever gathered into one row.
+    rarest elements, so a popular element brings only those sets together that have too few rarer ones. The work grows
+    with the square of their number. No set is ever gathered into one row.
     """
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
     if not 0 < threshold <= 1:

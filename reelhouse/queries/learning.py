@@ -26,7 +26,7 @@ def debiased_movie_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     `adjusted_rating` is what an average user would give it. Movies with few ratings stay near the overall mean.
     """
     ratings = Dataset(spark, data_dir).read("stored_ratings")
-    return biases.BiasModel.fit(ratings, iterations=10, damping=10).adjusted_ratings()
+    return biases.BiasModel.fit(ratings, iterations=10, damping=10, clip=False).adjusted_ratings()
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

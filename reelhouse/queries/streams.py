@@ -63,7 +63,7 @@ def stream_genre_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     feed = _as_received(data, "raw_ratings")
-    job = activity.genre_daily(feed.stream, *data.stored("movie_genres", "genres"))
+    job = activity.genre_daily(feed.stream, data.stored)
     return replay(job, data.working_store(), feed).read("genre_daily").drop("rating_sum")
 
 
@@ -83,9 +83,8 @@ def stream_rating_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     A rating that comes up to seven days late can still extend a session or join two. Open sessions are included.
     """
     data = Dataset(spark, data_dir)
-    feed, store = _as_received(data, "raw_ratings"), data.working_store()
-    replay(activity.rating_sessions(feed.stream), store, feed)
-    return activity.all_sessions(store)
+    feed = _as_received(data, "raw_ratings")
+    return activity.all_sessions(replay(activity.rating_sessions(feed.stream), data.working_store(), feed))
 
 
 def stream_metadata_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ behind the watermark, which therefore only ever frees state.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from reelhouse.operators.keyed import union_all
 from reelhouse.operators.ranking import top_per_group
 from reelhouse.operators.ratings import has_ids, is_complete
 from reelhouse.session import run_together
-from reelhouse.sources.store import Draft, Store
+from reelhouse.sources.store import Draft, Snapshot, Store
 from reelhouse.streaming.job import StreamJob, checkpoint_path
 
 ALLOWED_DELAY_DAYS = 7
@@ -62,14 +63,16 @@ def _first_deliveries(raw_ratings: DataFrame) -> DataFrame:
     )
 
 
-def genre_daily(raw_ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> StreamJob:
+def genre_daily(raw_ratings: DataFrame, catalogue: Callable[..., Sequence[DataFrame]]) -> StreamJob:
     """Keep the count and mean of each genre's ratings per UTC day in `genre_daily`.
 
-    A redelivered row counts once. Rows that are not timely go to `late_ratings` as they came.
+    A redelivered row counts once. Rows that are not timely go to `late_ratings` as they came. `catalogue` gives stored
+    tables by name. It is asked for every batch, so movies that are loaded while the job runs count from then on.
     """
     day = ["genre", "rated_on"]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
+        movie_genres, genres = catalogue("movie_genres", "genres")
         added = genre_totals(batch.where("rated_on IS NOT NULL"), movie_genres, genres, "rated_on")
         earlier = draft.read_or_empty("genre_daily", added).join(added.select(*day), day, "semi")
         totals = roll_up(union_all([added, earlier]), *day).withColumn("avg_rating", mean())
@@ -131,7 +134,8 @@ def _window_audiences(sightings: DataFrame, days: int) -> DataFrame:
 def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
     """Group each user's timely rows into sessions that end after thirty idle minutes.
 
-    A session is appended to `closed_sessions` once no timely row can extend it; see `all_sessions` for the rest.
+    A session is appended to `closed_sessions` once no timely row can extend it. The others are published as
+    `open_sessions` whenever the job has caught up and stops.
     """
     windows = (
         _in_event_time(raw_ratings.where(F.isnotnull("user_id")))
@@ -141,22 +145,34 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
     return StreamJob(
         _SESSIONS_JOB,
         _as_sessions(windows),
-        lambda closed, draft: draft.append("closed_sessions", closed),
+        _close_sessions,
         state_mode="append",
         # Sessions are merged before the shuffle too, so a very active user sends sessions instead of rows.
         settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
+        report_state=publish_open_sessions,
     )
 
 
-def all_sessions(store: Store) -> DataFrame:
-    """Publish the sessions still held in the job's state as `open_sessions`, and return them with the closed ones."""
+def all_sessions(tables: Snapshot) -> DataFrame:
+    """The closed and the open sessions, after the job has caught up."""
+    return tables.read("closed_sessions").unionByName(tables.read("open_sessions"))
+
+
+def publish_open_sessions(store: Store) -> None:
+    """Copy the sessions that the job's state holds after its last published batch into `open_sessions`."""
     if re.search(r"[\s%?#\[\]]", store.root):
         raise ValueError(f"Spark cannot read the state of a stream from a path that needs escaping: {store.root}")
     draft = store.draft()
     reader = store.spark.read.format("statestore").option("batchId", draft.manifest.stream_batches[_SESSIONS_JOB])
     state = reader.load(checkpoint_path(store, _SESSIONS_JOB))
-    still_open = draft.replace("open_sessions", _as_sessions(state.select("value.*")))
-    return draft.publish().read("closed_sessions").unionByName(still_open)
+    draft.replace("open_sessions", _as_sessions(state.select("value.*")))
+    draft.publish()
+
+
+def _close_sessions(closed: DataFrame, draft: Draft) -> None:
+    """An earlier copy of the open sessions is withdrawn, so that no session is ever listed twice."""
+    draft.append("closed_sessions", closed)
+    draft.leave_out("open_sessions")
 
 
 def _as_sessions(windows: DataFrame) -> DataFrame:

@@ -50,9 +50,7 @@ JOBS: dict[str, Callable[[StreamInputs], StreamJob]] = {
     "movie_averages": lambda inputs: averages.movie_averages(
         inputs.arriving("ratings"), inputs.given("expected_ratings")
     ),
-    "genre_daily": lambda inputs: activity.genre_daily(
-        inputs.arriving("ratings"), *inputs.stored("movie_genres", "genres")
-    ),
+    "genre_daily": lambda inputs: activity.genre_daily(inputs.arriving("ratings"), inputs.stored),
     "trending_movies": lambda inputs: activity.trending_movies(inputs.arriving("ratings")),
     "rating_sessions": lambda inputs: activity.rating_sessions(inputs.arriving("ratings")),
     "metadata_updates": lambda inputs: lookups.metadata_updates(inputs.arriving("responses")),

@@ -51,7 +51,7 @@ class StreamJob:
 
     `state_mode` is the output mode of the stateful operator in `rows`, if there is one. `parameters` are the values
     that shape the job's state and tables; resuming with other values is refused. `settings` are SQL settings that
-    apply to this stream alone.
+    apply to this stream alone. `report_state` publishes what only the state knows, once the job has caught up.
     """
 
     name: str
@@ -60,6 +60,7 @@ class StreamJob:
     state_mode: str | None = None
     parameters: Mapping[str, int] = field(default_factory=dict)
     settings: Mapping[str, str] = field(default_factory=dict)
+    report_state: Callable[[Store], object] | None = None
 
     def start(self, store: Store, every: str = "1 minute") -> StreamingQuery:
         """Start or resume the job and leave it running, with one batch per interval."""
@@ -72,6 +73,8 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
+        if self.report_state and self.name in store.snapshot().manifest.stream_batches:
+            self.report_state(store)
 
     def _start(self, store: Store, defaults: Mapping[str, str], **trigger: str | bool) -> StreamingQuery:
         self._check_resumable(store)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,11 @@ class Feed:
 
 def replay(job: StreamJob, store: Store, *feeds: Feed) -> Snapshot:
     """Run a job through all deliveries of its feeds. It stops after each one and resumes from its checkpoint."""
+    last = max(feed.deliveries for feed in feeds) - 1
     partitions = partitions_for(store.spark, sum(feed.row_count for feed in feeds))
     with with_settings(store.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        for number in range(max(feed.deliveries for feed in feeds)):
+        for number in range(last + 1):
             for feed in feeds:
                 feed.deliver(number)
-            job.catch_up(store)
+            (job if number == last else replace(job, report_state=None)).catch_up(store)
     return store.snapshot()

@@ -71,6 +71,13 @@ def test_a_stream_catches_up_in_batches(run, awkward, store, tmp_path):
     assert_matches_sql(store.read("lookup_health"), definition("stream_lookup_health"), awkward)
 
 
+def test_sessions_of_a_single_batch_are_published_although_none_is_closed(run, awkward, tmp_path):
+    awkward.read("raw_ratings").write.parquet(str(tmp_path / "inbox"))
+    store = awkward.working_store()
+    run("stream", store.root, "rating_sessions", "--ratings", tmp_path / "inbox")
+    assert_matches_sql(store.read("open_sessions"), definition("stream_rating_sessions"), awkward)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_every_stream_can_be_wired_and_names_a_missing_input(spark, loaded_example, tmp_path, name):
     inputs = StreamInputs(spark, *[str(tmp_path)] * 3, loaded_example.store.root, expected_ratings=10)

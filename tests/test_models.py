@@ -73,6 +73,14 @@ def test_held_out_values_do_not_reach_the_rating_model(spark, awkward):
     assert_rows(predictions(changed), rows_of(predictions(ratings)))
 
 
+def test_one_absurd_rating_hardly_moves_the_other_predictions(spark, awkward):
+    training, held_out = split_latest(awkward.read("stored_ratings"))
+    absurd = small_frame(spark, [(777, 777, 1.7e9)], "user_id long, movie_id long, rating double")
+    models = map(biases.BiasModel.fit, (training, training.union(absurd)))
+    usual, spoiled = (rows_of(model.predict(held_out)) for model in models)
+    assert [row[3] for row in spoiled] == pytest.approx([row[3] for row in usual], abs=0.01)
+
+
 def test_recommendations_are_unseen_and_beat_the_most_rated_movies(spark, data, sample):
     training, held_out = training_and_held_out(data)
     seen, popularity = {row[:2] for row in training}, Counter(row[1] for row in training)

@@ -3,8 +3,9 @@ from __future__ import annotations
 import re
 
 from reelhouse.analytics import reports, sql
+from reelhouse.analytics.genres import metadata_correlation
 from reelhouse.queries import reporting
-from reelhouse.schemas import GENRES, MOVIE_GENRES, RATINGS
+from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES, RATINGS
 from tests.helpers import assert_rows, frame, plan_of
 
 
@@ -28,6 +29,16 @@ def test_a_genre_needs_ten_ratings(spark):
     assert_rows(reports.top_genres(ratings, links, genres), [("Ten", 4.0, 10)])
 
 
+def test_summation_error_decides_neither_a_half_nor_a_correlation(spark):
+    movies = frame(spark, MOVIES, [(count, "T", 1900 + count) for count in (10, 13, 17)])
+    links, comedy = frame(spark, MOVIE_GENRES, [(10, 1), (13, 1), (17, 1)]), frame(spark, GENRES, [(1, "Comedy")])
+    all_alike = frame(spark, RATINGS, [(user, n, 3.7) for n in (10, 13, 17) for user in range(n)]).coalesce(1)
+    assert_rows(metadata_correlation(movies, all_alike, links, comedy), [("Comedy", "release_year", 3, None)])
+
+    on_a_half = frame(spark, RATINGS, [(user, 10, 0.3 if user < 3 else 0.0) for user in range(8)]).coalesce(1)
+    assert_rows(reports.top_rated_movies(movies, on_a_half), [(10, "T", 0.113, 8)])
+
+
 def test_sql_parameters_are_values_and_never_text(spark, loaded_example):
     def movies_of(genre):
         query = "SELECT movie_id FROM movie_genres JOIN genres USING (genre_id) WHERE name = :genre"

@@ -65,7 +65,7 @@ def test_metadata_updates_in_any_order(awkward):
 
 def test_daily_genre_counts_in_small_batches_keep_every_late_row(awkward, store):
     feed = as_received(awkward.read("raw_ratings"))
-    tables = replay(activity.genre_daily(feed.stream, *awkward.stored("movie_genres", "genres")), store, feed)
+    tables = replay(activity.genre_daily(feed.stream, awkward.stored), store, feed)
     assert_matches_sql(tables.read("genre_daily").drop("rating_sum"), definition("stream_genre_daily"), awkward)
     late = f"SELECT src_order FROM raw_ratings ANTI JOIN ({definition('timely_ratings')}) USING (src_order)"
     assert_matches_sql(tables.read("late_ratings").select("src_order"), late, awkward)
@@ -92,7 +92,7 @@ def test_sessions_in_small_batches_are_closed_as_time_passes(awkward):
     feed, store = as_received(awkward.read("raw_ratings")), awkward.working_store()
     tables = replay(activity.rating_sessions(feed.stream), store, feed)
     assert not tables.read("closed_sessions").isEmpty()
-    assert_matches_sql(activity.all_sessions(store), definition("stream_rating_sessions"), awkward)
+    assert_matches_sql(activity.all_sessions(tables), definition("stream_rating_sessions"), awkward)
 
 
 def test_a_row_on_the_limit_of_lateness_joins_two_sessions_even_before_1970(spark, empty):
@@ -101,13 +101,13 @@ def test_a_row_on_the_limit_of_lateness_joins_two_sessions_even_before_1970(spar
 
     rows = [row(1, -3600, timedelta()), row(2, 0, timedelta()), row(3, -1800, timedelta(days=7))]
     feed, store = as_received(frame(spark, RAW_RATINGS, rows), deliveries=3), empty.working_store()
-    replay(activity.rating_sessions(feed.stream), store, feed)
-    assert_rows(activity.all_sessions(store), [(1, -3600, 0, 3)])
+    tables = replay(activity.rating_sessions(feed.stream), store, feed)
+    assert_rows(activity.all_sessions(tables), [(1, -3600, 0, 3)])
 
 
 def test_open_sessions_say_why_they_cannot_be_read_below_a_path_with_a_blank(store):
     with pytest.raises(ValueError, match="needs escaping"):
-        activity.all_sessions(store)
+        activity.publish_open_sessions(store)
 
 
 @pytest.mark.parametrize("ahead", ["ratings", "movies"])
@@ -140,7 +140,7 @@ def test_a_crash_in_every_batch_loses_and_repeats_nothing(awkward, store, monkey
         raise InterruptedError
 
     feed = as_received(awkward.read("raw_ratings"), deliveries=3)
-    job = activity.genre_daily(feed.stream, *awkward.stored("movie_genres", "genres"))
+    job = activity.genre_daily(feed.stream, awkward.stored)
     for delivery in range(feed.deliveries):
         feed.deliver(delivery)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):

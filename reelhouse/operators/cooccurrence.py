@@ -39,8 +39,8 @@ _MAX_DOMINANT_HOLDERS = 8
 class TileLimits:
     """The `products` of an average tile, the `entries` that one task may hold, and the products it makes `at_once`."""
 
-    products: int = 8_000_000
-    entries: int = 4_000_000
+    products: int = 16_000_000
+    entries: int = 8_000_000
     at_once: int = 250_000
 
 
@@ -50,6 +50,15 @@ class _Workload:
     products: float
     entries: int
 
+    def blocks(self, limits: TileLimits) -> int:
+        """The fewest blocks that leave an average tile within its products and half full, so that few need shards.
+
+        A tile holds at most the entries of its two blocks, and at most two entries for each of its products.
+        """
+        for_products = math.sqrt(2 * self.products / limits.products)
+        for_entries = min(4 * self.entries / limits.entries, math.sqrt(8 * self.products / limits.entries))
+        return math.ceil(max(for_products, for_entries, _MIN_BLOCKS))
+
 
 def co_occurrences(entries: DataFrame, min_shared: int, limits: TileLimits = TileLimits()) -> DataFrame:
     """Each pair of items of one scope that at least `min_shared` holders share, with `item` below `other`.
@@ -62,8 +71,7 @@ def co_occurrences(entries: DataFrame, min_shared: int, limits: TileLimits = Til
     is_dominant = F.col("holder").isin(work.dominant_holders)
     needed = min_shared - len(work.dominant_holders)
 
-    blocks = max(math.ceil(math.sqrt(2 * work.products / limits.products)), _MIN_BLOCKS)
-    runs = _pack_runs(entries.where(~is_dominant), blocks)
+    runs = _pack_runs(entries.where(~is_dominant), work.blocks(limits))
     large_tiles = None
     if work.entries > limits.entries:
         runs = materialize(runs, "runs")

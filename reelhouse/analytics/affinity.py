@@ -33,11 +33,18 @@ def similar_movies(ratings: DataFrame, k: int = 10, min_common_users: int = 5) -
         .agg(F.sqrt(F.sum(F.expr("rating * rating"))).alias("norm"), F.count("*").alias("raters"))
         .where((F.col("norm") > 0) & (F.col("raters") >= min_common_users))
     )
-    unit_vectors = lookup_join(ratings, norms, "movie_id", spread_by="user_id").selectExpr(
-        "0L AS scope", "movie_id AS item", "user_id AS holder", "rating / norm AS value"
+    norms = materialize(norms, "norms")
+    entries = lookup_join(ratings, norms.drop("norm"), "movie_id", spread_by="user_id").selectExpr(
+        "0L AS scope", "movie_id AS item", "user_id AS holder", "rating AS value", "raters AS popularity"
     )
-    both_ways = co_occurrences(materialize(unit_vectors, "unit-vectors"), min_common_users).selectExpr(
-        "stack(2, item, other, other, item) AS (movie_id, other_id)", "shared AS common_users", "product AS similarity"
+    pairs = with_norms = co_occurrences(materialize(entries, "entries"), min_common_users)
+    for side, opposite in (("item", "other"), ("other", "item")):
+        of_side = norms.selectExpr(f"movie_id AS {side}", f"norm AS {side}_norm")
+        with_norms = lookup_join(with_norms, of_side, side, spread_by=opposite, keys_like=pairs)
+    both_ways = with_norms.selectExpr(
+        "stack(2, item, other, other, item) AS (movie_id, other_id)",
+        "shared AS common_users",
+        "product / (item_norm * other_norm) AS similarity",
     )
     best = top_per_group(both_ways, ["movie_id"], [F.round("similarity", 6).desc(), "other_id"], k)
     return best.select("movie_id", "place", "other_id", "common_users", "similarity")

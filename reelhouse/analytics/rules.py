@@ -32,10 +32,12 @@ def liked_together_rules(
 
     singles = liked.groupBy("movie_id").agg(F.count("*").alias("fans")).where(F.col("fans") >= support)
     singles = materialize(singles, "frequent-movies")
-    entries = lookup_join(liked, singles, "movie_id", "left_semi", spread_by="user_id")
-    entries = materialize(entries.selectExpr("movie_id AS item", "user_id AS holder", "1D AS value"), "likes")
-    pairs = materialize(co_occurrences(entries.selectExpr("0L AS scope", "*"), support), "frequent-pairs")
-    triples = materialize(_frequent_triples(entries, _rarer_first(pairs, singles), support), "frequent-triples")
+    entries = lookup_join(liked, singles, "movie_id", spread_by="user_id").selectExpr(
+        "movie_id AS item", "user_id AS holder", "1D AS value", "fans AS popularity"
+    )
+    entries = materialize(entries, "likes")
+    pairs = co_occurrences(entries.selectExpr("0L AS scope", "*"), support)
+    triples = _frequent_triples(entries, _rarer_first(pairs, singles), support)
 
     confident = (
         _rules_from_pairs(pairs, singles)
@@ -55,9 +57,10 @@ def _rarer_first(pairs: DataFrame, singles: DataFrame) -> DataFrame:
     for side, opposite in (("item", "other"), ("other", "item")):
         ranks = singles.selectExpr(f"movie_id AS {side}", f"struct(fans, movie_id) AS {side}_rank")
         pairs = lookup_join(pairs, ranks, side, spread_by=opposite)
-    return pairs.selectExpr(
+    ordered = pairs.selectExpr(
         "least(item_rank, other_rank).movie_id AS scope", "greatest(item_rank, other_rank).movie_id AS item"
     )
+    return materialize(ordered, "partners")
 
 
 def _frequent_triples(entries: DataFrame, partners: DataFrame, support: int) -> DataFrame:

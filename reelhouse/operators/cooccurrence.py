@@ -1,27 +1,26 @@
 """Which items are held together often: the exact sparse matrix product behind similar movies and rules.
 
 Think of a holder as a user and of an item as a movie. A self-join on the holder would shuffle one row for every two
-items of every holder. Instead, the items are hashed into blocks, and each two blocks form a tile of the result. A
-holder's items of one block travel together as a run. A task gets the runs of one tile, multiplies them in memory and
-lets out only the pairs that enough holders share. A run is copied once for every block in which its holder has items,
-so the saving shrinks as the blocks come to outnumber the items of a typical holder.
+items of every holder. Instead, each entry travels to its item as one stripe: an array of the holder's more popular
+items. A task adds up the stripes of a few items in memory and lets out only the pairs that enough holders share.
 
-Tiles stay bounded however skewed the data is:
+Every piece of work stays bounded however skewed the data is:
 
-* the number of blocks follows the work, which also cuts a holder of very many items into short runs;
-* a tile with a very popular item is split into shards by holder, and their partial sums are added afterwards;
+* a pair is counted at its rarer item, so the most popular items have the least to do;
+* an item that still has too much is split into shards by holder, and their partial sums are added afterwards;
+* a long list is cut into runs, and each two of its runs go to a task of their own;
 * a dominant holder, who would cause more work than all others, is left out and added to the results by a lookup.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,180 +28,135 @@ from reelhouse.operators.skew import lookup_join
 from reelhouse.session import shuffle_partitions
 from reelhouse.workspace import materialize
 
+_LIST = ["scope", "holder"]
 _PAIR = ["scope", "item", "other"]
 _PAIR_SCHEMA = "scope bigint, item bigint, other bigint, shared bigint, product double"
-_MIN_BLOCKS = 3
 _MAX_DOMINANT_HOLDERS = 8
 
 
 @dataclass(frozen=True)
-class TileLimits:
-    """The `products` of an average tile, the `entries` that one task may hold, and the products it makes `at_once`."""
+class Limits:
+    """The items in a run, the products that a task makes at once on average, and the most it makes for one item."""
 
-    products: int = 16_000_000
-    entries: int = 8_000_000
-    at_once: int = 250_000
+    run_length: int = 1_000
+    usual_products: int = 200_000
+    most_products: int = 4_000_000
 
 
-@dataclass(frozen=True)
-class _Workload:
-    dominant_holders: list[int]
-    products: float
-    entries: int
-
-    def blocks(self, limits: TileLimits) -> int:
-        """The fewest blocks that leave an average tile within its products and half full, so that few need shards.
+def co_occurrences(entries: DataFrame, min_shared: int, limits: Limits = Limits()) -> DataFrame:
+    """Each pair of items of one scope that at least `min_shared` holders share, with `item` below `other`.
 
-        A tile holds at most the entries of its two blocks, and at most two entries for each of its products.
-        """
-        for_products = math.sqrt(2 * self.products / limits.products)
-        for_entries = min(4 * self.entries / limits.entries, math.sqrt(8 * self.products / limits.entries))
-        return math.ceil(max(for_products, for_entries, _MIN_BLOCKS))
+    `entries` has the bigint columns `scope`, `item` and `holder`, which are unique together, a double `value`, and
+    the item's `popularity`; it is read several times. Scopes are independent problems that are solved in one go. The
+    result has `scope`, `item`, `other`, the number of `shared` holders, and the sum of the `product`s of their values.
+    """
+    dominant, products = _measure(entries, min(min_shared - 1, _MAX_DOMINANT_HOLDERS), limits)
+    is_dominant = F.col("holder").isin(dominant)
+    stripes = _stripes(materialize(_pack_runs(entries.where(~is_dominant), limits.run_length), "runs"), limits)
+    pairs = materialize(_add_up(stripes, min_shared - len(dominant), products, limits), "pairs")
+    if dominant:
+        pairs = _add_holders(pairs, entries.where(is_dominant), dominant)
+        pairs = materialize(pairs.where(F.col("shared") >= min_shared), "pairs")
+    return pairs
 
 
-def co_occurrences(entries: DataFrame, min_shared: int, limits: TileLimits = TileLimits()) -> DataFrame:
-    """Each pair of items of one scope that at least `min_shared` holders share, with `item` below `other`.
+def _measure(entries: DataFrame, max_dominant: int, limits: Limits) -> tuple[list[int], float]:
+    """The dominant holders, and the number of products that all others cause.
 
-    `entries` has the bigint columns `scope`, `item` and `holder`, which are unique together, and a double `value`; it
-    is read several times. Scopes are independent problems that are solved in one go. The result has `scope`, `item`,
-    `other`, the number of `shared` holders, and the sum over them of the `product` of their two values.
+    There are fewer dominant holders than a pair needs, so every pair still shows up among the other holders.
     """
-    work = _measure(entries, min(min_shared - 1, _MAX_DOMINANT_HOLDERS), limits)
-    is_dominant = F.col("holder").isin(work.dominant_holders)
-    needed = min_shared - len(work.dominant_holders)
-
-    runs = _pack_runs(entries.where(~is_dominant), work.blocks(limits))
-    large_tiles = None
-    if work.entries > limits.entries:
-        runs = materialize(runs, "runs")
-        large_tiles = _find_large_tiles(runs, limits.entries)
-
-    pairs = _multiply(_copy_to_tiles(runs), large_tiles, needed, limits.at_once)
-    if work.dominant_holders:
-        pairs = _add_holders(materialize(pairs, "candidate-pairs"), entries.where(is_dominant), work.dominant_holders)
-    return pairs.where(F.col("shared") >= min_shared)
-
-
-def _measure(entries: DataFrame, max_dominant: int, limits: TileLimits) -> _Workload:
-    """There are fewer dominant holders than a pair needs, so every pair still shows up among the other holders."""
-    sizes = entries.groupBy("scope", "holder").count()
-    work = sizes.groupBy("holder").agg(F.sum(F.pow("count", 2) / 2).alias("products"), F.sum("count").alias("entries"))
-    totals = work.agg(F.struct(F.sum("products").alias("products"), F.sum("entries").alias("entries"))).scalar()
-    heaviest = work.orderBy(F.desc("products")).withColumn("total", totals).take(max_dominant + 1)
-    if not heaviest:
-        return _Workload([], 0, 0)
-    total, top = heaviest[0].total, heaviest[:max_dominant]
-    rest = total.products - sum(row.products for row in top)
-    dominant = [row for row in top if row.products > max(rest, limits.products)]
-    left_over = max(total.products - sum(row.products for row in dominant), 0)
-    return _Workload([row.holder for row in dominant], left_over, total.entries)
-
-
-def _pack_runs(entries: DataFrame, blocks: int) -> DataFrame:
-    """One row per holder and block, with its sorted `run` of items and the `partners`: the blocks it has pairs with."""
-    holder_blocks = F.collect_list("block").over(Window.partitionBy("scope", "holder"))
+    work = entries.groupBy(*_LIST).count().groupBy("holder").agg(F.sum(F.pow("count", 2) / 2).alias("products"))
+    with_total = work.orderBy(F.desc("products")).withColumn("total", work.agg(F.sum("products")).scalar())
+    heaviest = with_total.take(max_dominant + 1)
+    total = heaviest[0].total if heaviest else 0
+    rest = total - sum(row.products for row in heaviest[:max_dominant])
+    dominant = [row for row in heaviest[:max_dominant] if row.products > max(rest, limits.most_products)]
+    return [row.holder for row in dominant], total - sum(row.products for row in dominant)
+
+
+def _pack_runs(entries: DataFrame, run_length: int) -> DataFrame:
+    """Each holder's `items` and `values` from the rarest item to the most popular, in consecutive runs."""
+    order = ["popularity", "item"]
+    place = F.row_number().over(Window.partitionBy(*_LIST).orderBy(*order))
     return (
-        entries.groupBy("scope", "holder", F.pmod(F.xxhash64("scope", "item"), blocks).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("item", "value"))).alias("run"), F.count("*").alias("length"))
-        .withColumn("partners", holder_blocks)
-        .withColumn("partners", F.expr("IF(length > 1, partners, array_remove(partners, block))"))
+        entries.withColumn("run_no", F.floor((place - 1) / run_length))
+        .groupBy(*_LIST, "run_no")
+        .agg(F.sort_array(F.collect_list(F.struct(*order, "value"))).alias("run"), F.count("*").alias("length"))
+        .selectExpr(*_LIST, "run_no", "length", "run.item AS items", "run.value AS values")
     )
 
 
-def _copy_to_tiles(runs: DataFrame) -> DataFrame:
-    """Each run once per `tile`. Its `side` is -1 or 1 in a tile of two blocks, and 0 where a block meets itself."""
-    high, low = "greatest(block, partner)", "least(block, partner)"
-    return runs.withColumn("partner", F.explode("partners")).selectExpr(
-        f"{high} * ({high} + 1) div 2 + {low} AS tile",
-        "CAST(sign(block - partner) AS tinyint) AS side",
-        "scope",
-        "holder",
-        "length",
-        "run.item",
-        "run.value",
+def _stripes(runs: DataFrame, limits: Limits) -> DataFrame:
+    """Each entry with the rest of its own run, and with every later run of its holder, as `others`."""
+    as_later = ["run_no AS later_no", "length AS later_length", "items AS later_items", "values AS later_values"]
+    later_runs = runs.where("run_no > 0").selectExpr(*_LIST, *as_later)
+    across = runs.where(F.col("length") == limits.run_length).join(later_runs, _LIST).where("run_no < later_no")
+    return (
+        runs.selectExpr("*", *as_later)
+        .unionByName(across)
+        .repartition(shuffle_partitions(runs.sparkSession), *_LIST, "run_no", "later_no")
+        .select("*", F.posexplode("items").alias("index", "item"))
+        .withColumn("partners", F.expr("CAST(later_length - IF(run_no = later_no, index + 1, 0) AS int)"))
+        .where("partners > 0")
+        .selectExpr(
+            *_LIST,
+            "item",
+            "partners",
+            "values[index] AS value",
+            "slice(later_items, -partners, partners) AS others",
+            "slice(later_values, -partners, partners) AS other_values",
+        )
     )
 
 
-def _find_large_tiles(runs: DataFrame, limit: int) -> DataFrame | None:
-    """The tiles with more than `limit` entries, each with the number of `shards` it needs."""
-    sizes = _copy_to_tiles(runs).groupBy("tile").agg(F.ceil(F.sum("length") / limit).alias("shards"))
-    large = materialize(sizes.where("shards > 1"), "large-tiles")
-    return None if large.isEmpty() else large
-
-
-def _multiply(tiled: DataFrame, large_tiles: DataFrame | None, needed: int, at_once: int) -> DataFrame:
-    """The pairs of all tiles that have `needed` holders. A shard sees only some holders, so it keeps every pair."""
-    if large_tiles is None:
-        tiled = tiled.withColumn("shard", F.lit(None).cast("bigint"))
+def _add_up(stripes: DataFrame, needed: int, products: float, limits: Limits) -> DataFrame:
+    """The pairs that have `needed` holders. A shard sees only some holders, so it keeps every pair."""
+    heavy = _heavy_items(stripes, limits.most_products) if products > limits.most_products else None
+    if heavy is None:
+        stripes = stripes.withColumn("shard", F.lit(None).cast("bigint"))
     else:
-        tiled = lookup_join(tiled, large_tiles, "tile", "left", spread_by="holder")
-        tiled = tiled.withColumn("shard", F.pmod(F.xxhash64("holder"), "shards"))
+        stripes = lookup_join(stripes, heavy, ["scope", "item"], "left", spread_by="holder")
+        stripes = stripes.withColumn("shard", F.pmod(F.xxhash64("holder"), "shards"))
 
-    def pairs_of(tile: pa.Table) -> pa.Table:
-        return _tile_pairs(tile, 1 if tile["shard"][0].is_valid else needed, at_once)
+    def pairs_of(group: pa.Table) -> pa.Table:
+        return _count_pairs(group, needed)
 
-    # Tiles are few and heavy, so they are dealt out in turn. By hash, one task would get several and another none.
-    tasks = shuffle_partitions(tiled.sparkSession)
+    groups = max(math.ceil(products / limits.usual_products), 1)
     pairs = (
-        tiled.withColumn("task", F.expr(f"CAST((tile + coalesce(shard, 0)) % {tasks} AS int)"))
-        .repartitionById(tasks, "task")
-        .groupBy("tile", "shard", "task")
+        stripes.withColumn("group", F.pmod(F.xxhash64("scope", "item", "shard"), groups))
+        .selectExpr("group", "scope", "item", "value", "others", "other_values", "shard IS NULL AS is_whole")
+        .groupBy("group")
         .applyInArrow(pairs_of, _PAIR_SCHEMA)
     )
-    if large_tiles is not None:
+    if heavy is not None:
         pairs = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
     return pairs.where(F.col("shared") >= needed)
 
 
-def _tile_pairs(tile: pa.Table, needed: int, at_once: int) -> pa.Table:
-    """Count and sum the products of one tile, and keep the pairs that have `needed` holders."""
-    runs = tile.select(["scope", "holder", "side", "length"]).to_pandas()
-    item, value = (tile[name].combine_chunks().flatten().to_numpy() for name in ("item", "value"))
-    scope = np.repeat(runs["scope"].to_numpy(), runs["length"])
-    item_no = pd.factorize(pd.factorize(scope)[0] * len(item) + pd.factorize(item)[0])[0]
-
-    found = []
-    for one, two in _meetings(item_no, *_partner_spans(runs), at_once):
-        pair_no, pairs = pd.factorize(item_no[one] * len(item) + item_no[two])
-        shared = np.bincount(pair_no)
-        enough = shared[pair_no] >= needed
-        pair_no, one, two = pair_no[enough], one[enough], two[enough]
-        product = np.bincount(pair_no, value[one] * value[two], len(pairs)).astype(float)
-        kept, example = np.unique(pair_no, return_index=True)
-        found.append((one[example], two[example], shared[kept], product[kept]))
-
-    one, two, shared, product = map(np.concatenate, zip(*found))
-    lesser, greater = np.minimum(item[one], item[two]), np.maximum(item[one], item[two])
-    return pa.table([scope[one], lesser, greater, shared, product], [*_PAIR, "shared", "product"])
-
+def _heavy_items(stripes: DataFrame, limit: int) -> DataFrame | None:
+    """The items with more than `limit` products, each with the number of `shards` it needs."""
+    work = stripes.groupBy("scope", "item").agg(F.ceil(F.sum("partners") / limit).alias("shards"))
+    heavy = materialize(work.where("shards > 1"), "heavy-items")
+    return None if heavy.isEmpty() else heavy
 
-def _partner_spans(runs: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """For every entry of the runs, the index of the first entry that it is multiplied with, and how many there are.
 
-    An entry on side -1 meets its holder's whole run on side 1. On side 0 it meets the rest of its own run.
-    """
-    runs = runs.assign(end=runs["length"].cumsum())
-    partners = runs[["scope", "holder"]].merge(runs[runs["side"] >= 0], how="left")
-    side, length, end = (
-        np.repeat(column.to_numpy(), runs["length"]) for column in (runs["side"], partners["length"], partners["end"])
-    )
-    first = np.select([side < 0, side == 0], [end - length, np.arange(len(side)) + 1], end)
-    return first, end - first
+def _count_pairs(stripes: pa.Table, needed: int) -> pa.Table:
+    """Count and sum the products in a group of stripes. A whole item keeps only its pairs with `needed` holders."""
+    scope, item, value, is_whole = (stripes[name].to_numpy() for name in ("scope", "item", "value", "is_whole"))
+    other, other_value = (pc.list_flatten(stripes[name]).to_numpy() for name in ("others", "other_values"))
+    stripe = np.repeat(np.arange(len(item)), pc.list_value_length(stripes["others"]).to_numpy())
 
-
-def _meetings(item_no: np.ndarray, first: np.ndarray, count: np.ndarray, at_once: int) -> Iterator[tuple]:
-    """The indices of the two entries of every product, in slabs of about `at_once`.
-
-    A slab has all products that start from its items, so its counts are final and only one slab is in memory.
-    """
-    starters = np.flatnonzero(count)
-    starters = starters[np.argsort(item_no[starters])]
-    items, counts = item_no[starters], count[starters]
-    products_before_item = (np.cumsum(counts) - counts)[np.searchsorted(items, items)]
-    for slab in np.split(starters, np.flatnonzero(np.diff(products_before_item // at_once)) + 1):
-        counts = count[slab]
-        offsets = np.repeat(first[slab] - (np.cumsum(counts) - counts), counts)
-        yield np.repeat(slab, counts), offsets + np.arange(len(offsets))
+    # An item is named by one of its stripes and a partner by a serial number, so that one integer names a pair.
+    item_no = pd.factorize(pd.factorize(scope)[0] * len(item) + pd.factorize(item)[0])[0]
+    naming_stripe = np.unique(item_no, return_index=True)[1][item_no]
+    other_no, other_ids = pd.factorize(other)
+    pair_no, pairs = pd.factorize(naming_stripe[stripe] * len(other_ids) + other_no)
+    shared, product = np.bincount(pair_no), np.bincount(pair_no, value[stripe] * other_value)
+
+    kept = (shared >= needed) | ~is_whole[pairs // len(other_ids)]
+    own, partner = np.divmod(pairs[kept], len(other_ids))
+    lesser, greater = np.minimum(item[own], other_ids[partner]), np.maximum(item[own], other_ids[partner])
+    return pa.table([scope[own], lesser, greater, shared[kept], product[kept]], [*_PAIR, "shared", "product"])
 
 
 def _add_holders(pairs: DataFrame, entries: DataFrame, holders: list[int]) -> DataFrame:

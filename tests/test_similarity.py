@@ -12,28 +12,25 @@ import pytest
 
 from reelhouse.analytics import content
 from reelhouse.operators import cooccurrence
-from reelhouse.operators.cooccurrence import TileLimits, co_occurrences
+from reelhouse.operators.cooccurrence import Limits, co_occurrences
 from reelhouse.operators.graph import connected_components
 from reelhouse.operators.matching import overlapping_sets, within_one_edit
 from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES
 from reelhouse.session import small_frame
 from tests.helpers import assert_rows, frame, rows_of
 
-# For each case: the limits of a tile, and the number of extra holders of the most popular item.
-TILINGS = {
-    "few_tiles": (TileLimits(), 0),
-    "many_tiles_and_a_dominant_holder": (TileLimits(products=100, at_once=7), 0),
-    "tiles_sharded_by_a_hot_item": (TileLimits(products=1_000, entries=300), 6_000),
+LIMITS = {
+    "one_group": Limits(),
+    "short_runs_and_many_groups": Limits(run_length=3, usual_products=500),
+    "shards_and_a_dominant_holder": Limits(run_length=4, usual_products=50, most_products=30),
 }
 
 
-@pytest.mark.parametrize("tiling", TILINGS)
-def test_co_occurrences(spark, tiling, at_scale):
-    limits, fans = TILINGS[tiling]
+@pytest.mark.parametrize("case", LIMITS)
+def test_co_occurrences(spark, case, at_scale):
     dice = random.Random(1)
     items = [2**63 - 1, *range(-10, 190)]
     baskets = {(scope, holder): {items[0], *dice.sample(items[:25], 6)} for scope in (0, 1) for holder in range(50)}
-    baskets |= {(0, 100 + fan): {items[0], dice.choice(items)} for fan in range(fans)}
     baskets[0, -1] = set(items)
     value = {(*basket, item): dice.choice([0.0, -1.5, 4.0]) for basket, held in baskets.items() for item in held}
 
@@ -41,12 +38,12 @@ def test_co_occurrences(spark, tiling, at_scale):
     for (scope, holder), held in baskets.items():
         for one, other in combinations(sorted(held), 2):
             products[scope, one, other].append(value[scope, holder, one] * value[scope, holder, other])
-    columns = "scope long, holder long, item long, value double"
-    entries = small_frame(spark, [(*entry, value[entry]) for entry in value], columns)
-    with mock.patch.object(cooccurrence, "_multiply", wraps=cooccurrence._multiply) as multiply:
-        found = co_occurrences(entries, 3, limits)
-    was_sharded = multiply.call_args.args[1] is not None
-    assert was_sharded == (fans > 0)
+    columns = "scope long, holder long, item long, value double, popularity long"
+    entries = small_frame(spark, [(*entry, value[entry], entry[2] % 5) for entry in value], columns)
+    with mock.patch.object(cooccurrence, "lookup_join", wraps=cooccurrence.lookup_join) as joins:
+        found = co_occurrences(entries, 3, LIMITS[case])
+    looked_up = {column for call in joins.call_args_list for column in call.args[1].columns}
+    assert ({"shards", "of_item"} <= looked_up) == (case == "shards_and_a_dominant_holder")
     assert_rows(found, [(*pair, len(terms), sum(terms)) for pair, terms in products.items() if len(terms) >= 3])
 
 

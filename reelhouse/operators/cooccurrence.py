@@ -53,7 +53,10 @@ def co_occurrences(entries: DataFrame, min_shared: int, limits: Limits = Limits(
     dominant, products = _measure(entries, min(min_shared - 1, _MAX_DOMINANT_HOLDERS), limits)
     is_dominant = F.col("holder").isin(dominant)
     stripes = _stripes(materialize(_pack_runs(entries.where(~is_dominant), limits.run_length), "runs"), limits)
-    pairs = materialize(_add_up(stripes, min_shared - len(dominant), products, limits), "pairs")
+    # An item meets each entry at most once, so in a small table none can be heavy.
+    heavy = _heavy_items(stripes, limits.most_products) if entries.count() > limits.most_products else None
+    groups = max(math.ceil(products / limits.usual_products), 1)
+    pairs = materialize(_add_up(stripes, heavy, groups, needed=min_shared - len(dominant)), "pairs")
     if dominant:
         pairs = _add_holders(pairs, entries.where(is_dominant), dominant)
         pairs = materialize(pairs.where(F.col("shared") >= min_shared), "pairs")
@@ -109,9 +112,8 @@ def _stripes(runs: DataFrame, limits: Limits) -> DataFrame:
     )
 
 
-def _add_up(stripes: DataFrame, needed: int, products: float, limits: Limits) -> DataFrame:
+def _add_up(stripes: DataFrame, heavy: DataFrame | None, groups: int, needed: int) -> DataFrame:
     """The pairs that have `needed` holders. A shard sees only some holders, so it keeps every pair."""
-    heavy = _heavy_items(stripes, limits.most_products) if products > limits.most_products else None
     if heavy is None:
         stripes = stripes.withColumn("shard", F.lit(None).cast("bigint"))
     else:
@@ -121,7 +123,6 @@ def _add_up(stripes: DataFrame, needed: int, products: float, limits: Limits) ->
     def pairs_of(group: pa.Table) -> pa.Table:
         return _count_pairs(group, needed)
 
-    groups = max(math.ceil(products / limits.usual_products), 1)
     pairs = (
         stripes.withColumn("group", F.pmod(F.xxhash64("scope", "item", "shard"), groups))
         .selectExpr("group", "scope", "item", "value", "others", "other_values", "shard IS NULL AS is_whole")

@@ -33,7 +33,8 @@ WHILE_CATCHING_UP = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 def read_stream(spark: SparkSession, folder: str, table: Table, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder or below it, at most `max_files` of them per batch."""
-    reader = spark.readStream.schema(table.ddl).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that was written a week before the newest one but moved in after it.
+    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(str(folder))
 
 

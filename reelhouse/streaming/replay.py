@@ -1,4 +1,4 @@
-"""Feeding stored history to a streaming job, to fill a new job's tables before live files are let in."""
+"""Feeding stored history to a streaming job, to get its figures for the past or to try it before it goes live."""
 
 from __future__ import annotations
 

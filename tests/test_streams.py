@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.times import epoch_micros
 from reelhouse.queries.definitions import definition
-from reelhouse.schemas import RAW_MOVIES, RAW_RATINGS
+from reelhouse.schemas import RAW_MOVIES, RAW_RATINGS, RESPONSES
 from reelhouse.session import with_settings
 from reelhouse.sources.dataset import DATASET_TABLES
 from reelhouse.sources.store import Draft
 from reelhouse.streaming import activity, averages, loading, lookups
+from reelhouse.streaming.job import read_stream
 from reelhouse.streaming.replay import Feed, replay
 from tests.datasets import START, START_SECONDS
 from tests.helpers import assert_matches_sql, assert_rows, frame, losing_each_task_once
@@ -166,6 +169,19 @@ def test_a_running_job_takes_files_as_they_come_and_can_later_be_caught_up(awkwa
     assert_matches_sql(store.read("rejects"), definition("reject_log") + " WHERE reason = 'invalid_movie'", awkward)
 
 
+def test_a_file_that_was_written_long_ago_still_counts(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = lookups.lookup_health(read_stream(spark, inbox, RESPONSES))
+    for name, age_days in (("fresh", 0), ("stale", 400)):
+        frame(spark, RESPONSES, [(age_days, "T", None, 500, None, START)]).write.parquet(str(inbox / name))
+        written = time.time() - age_days * 86_400
+        for file in (inbox / name).iterdir():
+            os.utime(file, (written, written))
+        job.catch_up(store)
+    assert_rows(store.read("lookup_health").select("calls"), [(2,)])
+
+
 def test_resuming_with_other_parameters_or_without_the_checkpoint_is_refused(empty, store):
     feed = as_received(empty.read("raw_ratings"), deliveries=1)
     job = activity.trending_movies(feed.stream, days=7)

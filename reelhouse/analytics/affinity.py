@@ -26,12 +26,13 @@ def likes(ratings: DataFrame) -> DataFrame:
 def similar_movies(ratings: DataFrame, k: int = 10, min_common_users: int = 5) -> DataFrame:
     """For every movie, the `k` movies whose rating vectors have the greatest cosine with its own.
 
-    The result is exact: very active users and very popular movies count in full.
+    The result is exact: very active users and very popular movies count in full. A movie whose norm is 0, or too
+    large for a double, has no cosine and is left out.
     """
     norms = (
         ratings.groupBy("movie_id")
         .agg(F.sqrt(F.sum(F.expr("rating * rating"))).alias("norm"), F.count("*").alias("raters"))
-        .where((F.col("norm") > 0) & (F.col("raters") >= min_common_users))
+        .where((F.col("norm") > 0) & (F.col("norm") < float("inf")) & (F.col("raters") >= min_common_users))
     )
     norms = materialize(norms, "norms")
     entries = lookup_join(ratings, norms.drop("norm"), "movie_id", spread_by="user_id").selectExpr(

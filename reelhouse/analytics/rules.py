@@ -1,7 +1,8 @@
 """Association rules: users who like these one or two movies also like that one.
 
-Sets of movies grow level by level, each only from frequent smaller ones, and stop at three. Unlike a search for all
-frequent sets, such as FP-growth, the work therefore does not explode when accounts copy each other's lists.
+Sets of movies grow level by level, each only from frequent smaller ones, and stop at three. When accounts copy each
+other's lists, the work is therefore at worst cubic in their length, like the result. A search for all frequent sets,
+such as FP-growth, would be exponential.
 """
 
 from __future__ import annotations

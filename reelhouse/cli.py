@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import schemas
@@ -31,7 +31,7 @@ from reelhouse.streaming.index import JOBS, StreamInputs
 API_KEY_VARIABLE = "REELHOUSE_API_KEY"
 
 # Errors that lie in the arguments or the data, and so need no traceback.
-_EXPECTED_ERRORS = (AnalysisException, OSError, NotInStore, PublishConflict, quality.ConstraintError, ValueError)
+_EXPECTED_ERRORS = (PySparkException, OSError, NotInStore, PublishConflict, quality.ConstraintError, ValueError)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:

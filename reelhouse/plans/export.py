@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators import audit, enrichment, genres, movies, ratings
@@ -32,8 +33,8 @@ class Export:
     def __init__(self, raw_movies: DataFrame, raw_ratings: DataFrame | None = None, responses: Responses | None = None):
         if raw_ratings is None:
             raw_ratings = small_frame(raw_movies.sparkSession, [], schemas.RAW_RATINGS.ddl)
-        self.raw_movies = raw_movies.drop("received_at")
-        self.raw_ratings = raw_ratings.drop("received_at")
+        self.raw_movies = _in_order(raw_movies)
+        self.raw_ratings = _in_order(raw_ratings)
         self.responses = responses
 
     @classmethod
@@ -107,6 +108,12 @@ class CleanedExport:
             draft.leave_out("rejected_lines")
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Without `src_order` no duplicate can be settled, so a row that lacks it fails the load before it is published."""
+    required = F.expr("coalesce(src_order, raise_error('every row of an export needs a src_order'))")
+    return rows.withColumn("src_order", required).drop("received_at")
+
+
 def _once(step: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
     """Run a step on first use only, even if several threads ask for it at the same moment."""
     lock, remembered = threading.Lock(), cache(step)

@@ -8,7 +8,8 @@ lines where they are as long as one row per block fits a broadcast:
 2. every line is split and typed by that table, and written down, so that it is parsed only once;
 3. the lines are counted per block of a file, and running totals of those counts give each row its number.
 
-A very large file may come as a folder `file=<URL-encoded name>` of parts, of which only the first has a header.
+Subfolders are read too. A very large file may come as a folder `file=<URL-encoded name>` of parts, of which only the
+first has a header. As everywhere in Spark, files whose names start with a dot or an underscore are passed over.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions.csv_cells import split_cells
@@ -29,6 +30,8 @@ from reelhouse.workspace import materialize
 PARTS_COLUMN = "file"
 MAX_MULTILINE_CELLS = 100
 
+# What Spark writes in place of an empty name.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _BLOCK = ["part_id", "block_start"]
 
 
@@ -73,7 +76,7 @@ def scan(spark: SparkSession, path: str, fields: Sequence[Field], *, multiline:
 
     With `multiline`, a quoted cell may hold line breaks and `line_no` counts records. Use it only for files that need
     it: a file can then not be split among tasks, an unclosed quote swallows the lines after it, surplus cells go
-    unnoticed if they are empty, and only the first hundred cells of a record are seen.
+    unnoticed if they are empty, only a record's first hundred cells are seen, and `line_text` is rebuilt from them.
     """
     lines = _read_lines(spark, str(path), multiline)
     parts = materialize(_describe_parts(lines, fields), "csv-parts")
@@ -92,37 +95,39 @@ def _read_lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
 
     Only a line feed ends a line. A carriage return before it is dropped, and one elsewhere is part of its cell.
     """
-    read = _read_records if multiline else _read_text
-    text = read(spark, path)
-    if PARTS_COLUMN in text.columns:
-        # Left to itself, Spark would take a name such as "007" for a number.
-        text = read(spark, path, PARTS_COLUMN)
-        file = encoded_name = F.coalesce(PARTS_COLUMN, F.lit(""))
-    else:
-        file, encoded_name = F.col("_metadata.file_path"), F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    reader = spark.read.option("recursiveFileLookup", True)
+    text = _read_records(reader, path) if multiline else reader.text(path, lineSep="\n")
     return text.select(
-        file.alias("file"),
-        encoded_name.alias("encoded_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.expr("IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text"),
     )
 
 
-def _read_text(spark: SparkSession, path: str, *more_columns: str) -> DataFrame:
-    return spark.read.schema(_strings("value", *more_columns)).text(path, lineSep="\n")
-
-
-def _read_records(spark: SparkSession, path: str, *more_columns: str) -> DataFrame:
+def _read_records(reader: DataFrameReader, path: str) -> DataFrame:
     """Spark's CSV reader finds where the records end. Each is put back together as one `value`."""
     cells = [f"cell_{number}" for number in range(MAX_MULTILINE_CELLS)]
     dialect = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    records = spark.read.schema(_strings(*cells, *more_columns)).options(**dialect).csv(path, multiLine=True)
+    records = reader.options(**dialect).csv(path, ", ".join(f"{cell} string" for cell in cells), multiLine=True)
     return records.withColumn("value", F.regexp_replace(F.to_csv(F.struct(*cells), dialect), r"(?<!,),++\z", ""))
 
 
-def _strings(*columns: str) -> str:
-    return ", ".join(f"{column} string" for column in columns)
+def _with_file(parts: DataFrame) -> DataFrame:
+    """Add the path of the `file` that each part belongs to, and its `file_name`."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    folder, encoded_name = (F.regexp_extract("part", rf"(.*/{PARTS_COLUMN}=([^/]*))/[^/]*\z", n) for n in (1, 2))
+    # Spark escapes a folder's name once when it writes it and once more when it reports the path.
+    of_folder = F.url_decode(unescaped(unescaped(F.replace(encoded_name, F.lit(_EMPTY_NAME)))))
+    own_name = unescaped(F.substring_index("part", "/", -1))
+    return parts.withColumns(
+        {
+            "file": F.when(folder != "", folder).otherwise(F.col("part")),
+            "file_name": F.when(folder != "", of_folder).otherwise(own_name),
+        }
+    )
 
 
 def _part_order() -> list[Column]:
@@ -136,18 +141,19 @@ def _describe_parts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     first_lines = (
         lines.where("block_start = 0")
         .withColumn("line_id", F.monotonically_increasing_id())
-        .groupBy("part", "file", "encoded_name")
+        .groupBy("part")
         .agg(F.min_by("line_text", "line_id").alias("first_line"))
     )
     return (
-        first_lines.withColumn("header_line", F.first("first_line").over(in_file))
+        _with_file(first_lines)
+        .withColumn("header_line", F.first("first_line").over(in_file))
         .withColumn("has_header", (F.row_number().over(in_file) == 1) & ~is_blank("first_line"))
         .withColumn("header", split_cells(F.col("header_line")))
         .select(
             F.monotonically_increasing_id().alias("part_id"),
             "part",
             "file",
-            F.url_decode("encoded_name").alias("file_name"),
+            "file_name",
             "has_header",
             F.coalesce(F.array_size("header"), F.lit(0)).alias("width"),
             F.array(*(F.array_position("header", field.heading) - 1 for field in fields)).alias("positions"),
@@ -191,7 +197,7 @@ def _block_offsets(typed: DataFrame, parts: DataFrame) -> DataFrame:
         .join(parts.drop("width", "positions"), "part_id")
         .withColumns({"rows": F.col("rows") - header_rows, "lines_to_block_end": F.sum("lines").over(in_file)})
     )
-    counted = running_total(blocks, ["file_name", *_part_order(), "block_start"], "rows", "rows_to_block_end")
+    counted = running_total(blocks, ["file_name", "file", *_part_order(), "block_start"], "rows", "rows_to_block_end")
     return counted.select(
         *_BLOCK,
         "file_name",

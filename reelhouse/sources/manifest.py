@@ -24,13 +24,14 @@ class Folder:
 class TableFiles:
     """A table's column types and folders.
 
-    With an `upsert_key`, several folders may hold the same key and readers pick the winner. `buckets` is set while
-    the table is a single bucketed folder.
+    With an `upsert_key`, several folders may hold the same key and readers pick the winner; `upserts` numbers
+    those writes. `buckets` is set while the table is a single bucketed folder.
     """
 
     types: Mapping[str, str]
     folders: Sequence[Folder] = ()
     upsert_key: Sequence[str] = ()
+    upserts: int = 0
     buckets: Buckets | None = None
 
     @property
@@ -59,6 +60,7 @@ class Manifest:
                 table["types"],
                 [Folder(**folder) for folder in table["folders"]],
                 table["upsert_key"],
+                table["upserts"],
                 Buckets(**table["buckets"]) if table["buckets"] else None,
             )
             for name, table in content["tables"].items()

@@ -51,6 +51,7 @@ class Service:
 
 def http_service(url: str, api_key: str, open_url: Callable[..., Any] = urllib.request.urlopen) -> Service:
     """A service that is asked by HTTP GET, with the key, title, year, type and format as query parameters."""
+    separator = "&" if "?" in url else "?"
 
     def call(request: Request, timeout: float) -> tuple[int, str]:
         # The names of the service's query parameters.
@@ -63,7 +64,7 @@ def http_service(url: str, api_key: str, open_url: Callable[..., Any] = urllib.r
         }
         sent = urllib.parse.urlencode({name: value for name, value in query.items() if value is not None})
         try:
-            reply = open_url(f"{url}?{sent}", timeout=timeout)
+            reply = open_url(f"{url}{separator}{sent}", timeout=timeout)
         except urllib.error.HTTPError as refusal:
             reply = refusal
         with reply:

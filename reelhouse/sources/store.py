@@ -192,11 +192,12 @@ class Draft(Snapshot):
         Only the new rows are written; readers pick each key's winner. That is the newest write, or the row with the
         greatest value in the bigint column `precedence`, which does not become part of the table.
         """
+        number = self.files_of(name).upserts + 1 if name in self else 1
         if precedence:
             rows = rows.withColumnRenamed(precedence, _PRECEDENCE)
         else:
-            rows = rows.withColumn(_PRECEDENCE, F.lit(self.version).cast("bigint"))
-        table = replace(self._files_like(name, rows.drop(_PRECEDENCE)), upsert_key=list(key))
+            rows = rows.withColumn(_PRECEDENCE, F.lit(number).cast("bigint"))
+        table = replace(self._files_like(name, rows.drop(_PRECEDENCE)), upsert_key=list(key), upserts=number)
         return self._add_folder(name, table, rows)
 
     def leave_out(self, name: str) -> None:

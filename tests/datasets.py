@@ -79,7 +79,7 @@ ODD_BODIES = [
     "<html>sign in</html>",
 ]
 DELETE_REQUESTS = [(1, 1, None, None), (2, 1, 3, None), (3, None, None, None), (4, 34, 99, 59), (5, None, None, 0)]
-FILE_NAMES = ["b.csv", "a 1.csv", "a+1.csv", "_a.csv", ".a", "a/%41=:*.csv", "Ａ.csv", "😀.csv", "10", "9"]
+FILE_NAMES = ["b.csv", "a 1.csv", "a+1.csv", "_a.csv", ".a", "a/%41=:*.csv", "Ａ.csv", "😀.csv", "10", "9", ""]
 
 
 def write_dataset(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> Path:

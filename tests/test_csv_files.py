@@ -25,6 +25,15 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     )
 
 
+def test_plain_files_subfolders_and_files_in_parts_can_lie_together(spark, tmp_path):
+    contents = {"a.csv": "movieId\n1", "file=b.csv/0": "movieId\n2", "file=b.csv/1": "3", "more/c.csv": "movieId\n4"}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(content)
+    scanned = csv_files.scan_movies(spark, tmp_path).select("src_order", "file_name", "movie_id")
+    assert_rows(scanned, [(1, "a.csv", 1), (2, "b.csv", 2), (3, "b.csv", 3), (4, "c.csv", 4)])
+
+
 def test_a_damaged_line_is_flagged_and_harms_no_other(spark, tmp_path):
     (tmp_path / "movies.csv").write_text('movieId,title\n1,"Open\n\n \t\n2,Too,long\nmovieId,title\n3,Fine')
     assert_rows(

@@ -68,6 +68,14 @@ def test_http_requests_and_every_kind_of_answer(spark, store):
     )
 
 
+def test_an_address_may_bring_parameters_of_its_own():
+    def echo(url, timeout):
+        return urllib.response.addinfourl(io.BytesIO(url.encode()), {}, url, 200)
+
+    request = {"lookup_title": "A", "lookup_year": None, "lookup_type": "movie", "reply_format": "json"}
+    assert http_service(f"{URL}?v=1", "k", echo).call(request, 1) == (200, f"{URL}?v=1&apikey=k&t=A&type=movie&r=json")
+
+
 def test_a_call_that_ignores_its_timeout_is_given_up(spark, store):
     slow = Service(lambda request, timeout: time.sleep(5))
     replies = fetch_replies(requests_for(spark, ["A"]), slow, store, timeout=0.1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from reelhouse.operators import ratings
@@ -132,6 +133,14 @@ def test_with_enrichment_off_the_replies_are_not_opened(spark, awkward, store):
     assert {row[4:] for row in rows_of(movies)} == {example.NO_METADATA}
 
 
+@pytest.mark.parametrize("job", [load_export, merge_export])
+def test_rows_without_a_place_in_file_order_are_never_published(spark, store, job):
+    unordered = Export(frame(spark, RAW_MOVIES, [(1, 1, "A")]), frame(spark, RAW_RATINGS, [(None, 1, 1, 4.0)]))
+    with pytest.raises(PySparkException, match="needs a src_order"):
+        job(unordered, store)
+    assert store.newest_version() == 0
+
+
 def test_unknown_outputs_are_refused(export, store):
     with pytest.raises(ValueError, match="no output named films"):
         LoadOptions(["films"])

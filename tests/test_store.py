@@ -78,6 +78,15 @@ def test_precedence_beats_the_order_of_writes_even_after_compacting(spark, store
     assert_rows(store.read("t"), [(1, "high")])
 
 
+def test_an_upsert_wins_over_rows_adopted_from_an_older_store(spark, store, rows, tmp_path):
+    for value in "abc":
+        publish_upsert(store, rows((1, value)))
+    young = Store(spark, str(tmp_path / "young")).draft()
+    young.adopt("t", store.snapshot())
+    young.upsert("t", rows((1, "new")), ["id"])
+    assert_rows(young.read("t"), [(1, "new")])
+
+
 def test_a_bucketed_table_is_grouped_by_its_key_without_a_shuffle(spark, tmp_path):
     store, buckets = Store(spark, str(tmp_path / "it's 100% a store")), Buckets.for_session(spark, ["id"])
     draft = store.draft()

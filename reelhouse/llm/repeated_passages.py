@@ -33,8 +33,8 @@ SHARD_TEXT_BYTES = 1 << 20
 BUCKET_TEXT_BYTES = 1 << 22
 AUTOMATON_LETTERS = 1 << 19
 
-# Stands for the position of a window that its document has several times. It adjoins no real position, so the window
-# becomes a passage by itself, which the automaton finds in all its different surroundings.
+# A window that its document has several times travels with its position's bits inverted, and is traced as if it stood
+# here. This adjoins no real position, so it becomes a passage by itself, which is found in all its surroundings.
 _ANYWHERE = -2
 
 _CELLS = "bucket long, fingerprints binary, doc_ids binary, positions binary"
@@ -118,7 +118,7 @@ def _deal(fingerprints: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray,
     is_earliest[later] = False
     chain = np.cumsum(is_earliest[earlier]) - 1
     crosses = doc_ids[later] != doc_ids[earlier]
-    positions[earlier[~crosses]] = _ANYWHERE
+    positions[earlier[~crosses]] ^= -1
     shared = np.concatenate([earlier[is_earliest[earlier]][np.unique(chain[crosses])], later[crosses]])
 
     entries = np.concatenate([np.flatnonzero(is_earliest), np.sort(shared)])
@@ -140,10 +140,9 @@ def _trace_bucket(cells: pa.Table) -> pa.Table:
     # In the order of arrival, the traces of one pair of documents are neighbours and compress well.
     crosses = crosses[np.argsort(earlier[crosses])]
     later, earlier = later[crosses], earlier[crosses]
-    start = positions[earlier]
-    return pa.table(
-        {"source_id": doc_ids[earlier], "doc_id": doc_ids[later], "shift": positions[later] - start, "start": start}
-    )
+    start = np.maximum(positions[earlier], ~positions[earlier])
+    shift = np.where(positions[later] < 0, _ANYWHERE, positions[later]) - start
+    return pa.table({"source_id": doc_ids[earlier], "doc_id": doc_ids[later], "shift": shift, "start": start})
 
 
 def _cut_passages(sources: pa.Table, traces: pa.Table, window_words: int) -> pa.Table:

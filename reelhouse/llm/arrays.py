@@ -70,3 +70,12 @@ def listed(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def as_matrix(lists: ArrowColumn, width: int) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), width)
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    return listed(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

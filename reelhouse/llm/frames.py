@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,9 @@ def with_fields(rows: DataFrame, struct: Column, fields: Sequence[str]) -> DataF
 def uniform(*columns: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but follows from the columns, so that retries agree."""
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
+
+
+def bounded_sample(rows: DataFrame, limit: int, *identity: str) -> pa.Table:
+    """At most `limit` rows for fitting a model, chosen and ordered by a hash of the columns that identify them."""
+    draw = uniform(*identity)
+    return rows.where(draw * rows.count() < 1.1 * limit).orderBy(draw).limit(limit).toArrow()

@@ -5,13 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm import recipe
 from reelhouse.llm.decontamination import find_contamination
+from reelhouse.llm.frames import settle
+from reelhouse.llm.mixing import balance_sources
 from reelhouse.llm.near_duplicates import find_near_duplicates
+from reelhouse.llm.neighbours import build_index, search
 from reelhouse.llm.repeated_passages import remove_repeated_passages
 from reelhouse.llm.shingles import Likeness
 from reelhouse.llm.tables import read_table
+from reelhouse.llm.urls import Rule, judge_urls
+from reelhouse.llm.words import word_count
 
-BENCHMARK_WINDOW_WORDS = 10
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by the longest rule that fits its address or else by its terms."""
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, whether that passes, and whether it was held out from learning."""
+    documents = read_table(spark, data_dir, "documents")
+    model = recipe.learn_quality(documents, read_table(spark, data_dir, "labels"))
+    scored = documents.select("doc_id", recipe.is_held_out().alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY).cast("int"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +55,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and from which items."""
     documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(documents, benchmark, BENCHMARK_WINDOW_WORDS).selectExpr(
+    return find_contamination(documents, benchmark, recipe.BENCHMARK_WINDOW_WORDS).selectExpr(
         "doc_id",
         "n_words",
         "bigint(size(hit_words)) AS n_hit",
@@ -38,3 +63,24 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "size(hit_words) > 0 AS contaminated",
     )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, beside the size and the target of its source."""
+    documents = read_table(spark, data_dir, "documents")
+    sized = settle(documents.select("doc_id", "source", word_count("text").alias("size")), "sized")
+    mixed = balance_sources(sized, recipe.source_weights(sized), recipe.MIX_SHARE, recipe.MAX_COPIES, F.col("size"))
+    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies")
+
+
+def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's shard and slot when the corpus is cut into shards of equal bytes, with a checksum of its text."""
+    return recipe.shard(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir).selectExpr(
+        "doc_id", "size", "crc32(coalesce(text, '')) AS text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of every embedding whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,10 @@ from reelhouse.llm.text_signals import SIGNALS, text_signals
 
 # The quantiles of a signal between which its effect on the score is linear. Poor text lies in the tails.
 KNOT_QUANTILES = (0.001, 0.01, 0.03, 0.1, 0.5, 0.9, 0.97, 0.99, 0.999)
+# A ramp is used only if unlabelled text climbs it this many times as often as trusted text, and by this many standard
+# errors more. With few trusted documents, the others would only fit the gaps that chance left among them.
+MIN_CONTRAST = 4
+MIN_STANDARD_ERRORS = 1.5
 DESCENT_STEPS = 400
 STEP_SIZE = 0.2
 # The spread that weights are expected to have. Its penalty fades as the number of trusted documents grows.
@@ -118,12 +122,14 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _ramps(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[tuple[int, float, float], ...]:
+    """The ramps that lead away from typical trusted text to where unlabelled text is clearly more common."""
     ramps = []
     for signal, typical in enumerate(np.median(trusted, axis=0)):
         knots = [np.quantile(rows[:, signal], KNOT_QUANTILES) for rows in (trusted, unlabelled)]
         for low, high in pairwise(np.unique(np.round(knots, 3)).tolist()):
             ramps.append((signal, low, high) if (low + high) / 2 > typical else (signal, high, low))
-    return tuple(ramps)
+    good, mixed = (QualityModel(tuple(ramps), ()).basis(rows).mean(axis=0)[1:] for rows in (trusted, unlabelled))
+    return tuple(compress(ramps, mixed - MIN_CONTRAST * good > MIN_STANDARD_ERRORS * np.sqrt(mixed / len(trusted))))
 
 
 def _descend(trusted: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> tuple[float, ...]:

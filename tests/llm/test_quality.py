@@ -61,12 +61,15 @@ def test_without_trusted_documents_every_text_scores_a_half(spark):
     assert_rows(keep_good_documents(nothing, fit_quality_model(nothing, nothing)), [])
 
 
-def test_held_out_accuracy_on_a_corpus(spark, corpus):
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_held_out_accuracy_on_a_corpus(spark, data_root, size):
+    corpus = str(data_root / size)
     scored = queries.quality_scores(spark, corpus).join(read_table(spark, corpus, "labels"), "doc_id", "left").collect()
+    assert len(scored) == read_table(spark, corpus, "documents").count()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in scored)
-    assert all(row.predicted == (row.score >= 0.3) for row in scored) and len(scored) == 1000
-    for quality in (0, 1):
-        assert np.mean([row.predicted == quality for row in scored if row.held_out and row.quality == quality]) >= 0.9
+    assert all(row.predicted == (row.score >= 0.3) for row in scored)
+    for quality, least in ((0, 0.9), (1, 0.98)):
+        assert np.mean([row.predicted == quality for row in scored if row.held_out and row.quality == quality]) >= least
 
 
 def test_held_out_and_negative_labels_do_not_influence_the_model(spark, corpus):

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 from reelhouse.llm.frames import settle, uniform, unused_name, with_fields
 from reelhouse.llm.words import word_count
 from reelhouse.operators.skew import lookup_join
-from reelhouse.session import REUSE_GENERATED_CODE, shuffle_partitions, with_settings
+from reelhouse.session import REUSE_GENERATED_CODE, with_settings
 
 RELATIVE_TOLERANCE = 1e-6
 MAX_NEWTON_STEPS = 100
-BINS_PER_PARTITION = 16
+PRIORITY_BINS = 256
 
 
 def balance_sources(
@@ -72,7 +72,7 @@ def _with_copies(
 
     rows = documents.select(F.struct("*").alias("row"), *own)
     rows = _rated(lookup_join(rows, plan, "key", "left", spread_by=["doc_id", "size"], keys_like=sized), cap)
-    copies = (F.floor("rate") + (F.col("priority") <= F.col("cutoff")).cast("int")).cast("int")
+    copies = F.expr("int(floor(rate)) + IF(priority < cutoff OR priority = cutoff AND takes_cutoff, 1, 0)")
     return rows.select("row.*", F.struct("size", "source_size", "target", "rate", copies.alias("copies")).alias(found))
 
 
@@ -147,24 +147,23 @@ def _rated(rows: DataFrame, cap: int) -> DataFrame:
 def _cutoffs(sized: DataFrame, tilts: DataFrame, cap: int) -> DataFrame:
     """Add to each source the `cutoff` up to which priorities are rounded up, so that it comes nearest to its target.
 
-    The tokens are first added up by bins of priority. Only the one bin in which a target is reached is then sorted.
+    No source is ever sorted. Its tokens are added up by bins of priority, and the bin in which the target is reached
+    is cut into bins again, until one priority is left. `owed` is what is lacking at the start of that bin.
     """
-    bins = BINS_PER_PARTITION * shuffle_partitions(sized.sparkSession)
     rated = _rated(lookup_join(sized, tilts, "key", spread_by=["doc_id", "size"]), cap)
-    rated = rated.withColumn("bin", F.floor(F.col("priority") * bins))
-    source = Window.partitionBy("key")
-
-    binned = rated.groupBy("key", "target", "bin").agg(
-        F.sum(F.floor("rate") * F.col("size")).alias("certain"), F.sum("size").alias("tokens")
-    )
-    before = F.sum("tokens").over(source.orderBy("bin")) - F.col("tokens")
-    binned = binned.withColumn("owed", F.col("target") - F.sum("certain").over(source) - before)
-    # Whole rates have priority 1, which is beyond the last bin.
-    last = binned.where(f"owed > 0 AND bin < {bins}").groupBy("key").agg(F.max("bin").alias("bin"), F.min("owed").alias("owed"))
-
-    contested = lookup_join(rated, settle(last, "last-bins"), ["key", "bin"], spread_by="doc_id")
-    contested = contested.groupBy("key", "bin", "owed", "priority").agg(F.sum("size").alias("tokens"))
-    halfway = F.sum("tokens").over(source.orderBy("priority")) - F.col("tokens") / 2
-    reached = F.when(halfway <= F.col("owed"), F.col("priority")).otherwise(F.col("bin") / bins)
-    cutoffs = contested.withColumn("cutoff", reached).groupBy("key").agg(F.max("cutoff").alias("cutoff"))
-    return settle(tilts.join(cutoffs, "key", "left").fillna(0.0, "cutoff"), "mix-plan")
+    contested = settle(rated.where("priority < 1").select("key", "priority", "size"), "contested")
+    owed = rated.groupBy("key", "target").agg(F.expr("target - sum(floor(rate) * size) AS owed"))
+    reached = settle(owed.selectExpr("key", "owed", "0D AS low", "1D AS high", "0L AS tokens"), "reached")
+    place = F.expr(f"floor(try_divide(priority - low, high - low) * {PRIORITY_BINS})")
+    before = F.sum("tokens").over(Window.partitionBy("key").orderBy("low")) - F.col("tokens")
+
+    while reached.where("low < high").count():
+        within = lookup_join(contested, reached, "key", spread_by="priority").where("priority BETWEEN low AND high")
+        bins = within.groupBy("key", "owed", place).agg(
+            F.min("priority").alias("low"), F.max("priority").alias("high"), F.sum("size").alias("tokens")
+        )
+        begun = bins.withColumn("owed", F.col("owed") - before).where("owed > 0")
+        last = begun.groupBy("key").agg(F.max(F.struct("low", "high", "owed", "tokens")).alias("last"))
+        reached = settle(last.select("key", "last.*"), "reached")
+    cutoffs = reached.selectExpr("key", "low AS cutoff", "tokens / 2 <= owed AS takes_cutoff")
+    return settle(tilts.join(cutoffs, "key", "left"), "mix-plan")

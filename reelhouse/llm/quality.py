@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from itertools import compress, pairwise
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +35,34 @@ WEIGHT_SPREAD = 4.0
 SCORE_BINS = 1000
 
 
+@dataclass(frozen=True)
+class Ramp:
+    """A function of one signal that is 0 up to `foot`, rises straight to `height` at `top`, and stays there."""
+
+    signal: int
+    foot: float
+    top: float
+    height: float
+
+    def climbed(self, signals: np.ndarray) -> np.ndarray:
+        """How far up each text is, from 0 to 1."""
+        return np.clip((signals[:, self.signal] - self.foot) / (self.top - self.foot), 0, 1)
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Log-odds that fall, piece by straight piece, as a text's signals move away from those typical of trusted text.
 
-    Each ramp is a signal's number with the values at which the ramp is 0 and 1. `weights` has the intercept and then
-    one weight per ramp. `prior` is the estimated share of good documents in the corpus that the model was fitted to.
+    `weights` has the intercept and then one weight per ramp. `prior` is the estimated share of good documents in the
+    corpus that the model was fitted to.
     """
 
-    ramps: tuple[tuple[int, float, float], ...]
+    ramps: tuple[Ramp, ...]
     weights: tuple[float, ...]
     prior: float = math.nan
 
     def basis(self, signals: np.ndarray) -> np.ndarray:
-        heights = [np.clip((signals[:, signal] - foot) / (top - foot), 0, 1) for signal, foot, top in self.ramps]
+        heights = [ramp.height * ramp.climbed(signals) for ramp in self.ramps]
         return np.column_stack([np.ones(len(signals), np.float32), *heights])
 
     def chances(self, signals: np.ndarray) -> np.ndarray:
@@ -87,12 +102,12 @@ def fit_quality_model(documents: DataFrame, trusted_ids: DataFrame, sample_rows:
     if len(trusted) == 0:
         return QualityModel((), (0.0,))
 
-    model = QualityModel(_ramps(trusted, unlabelled), ())
-    trusted, unlabelled = model.basis(trusted), model.basis(unlabelled)
-    contrast = replace(model, weights=_descend(trusted, unlabelled, _contrast_slopes))
+    ramps = _ramps(trusted, unlabelled)
+    blank = QualityModel(ramps, (0.0,) * (1 + len(ramps)))
+    contrast = _descend(blank, trusted, unlabelled, _contrast_slopes)
     prior = _estimate_prior(measured, contrast)
-    weights = _descend(trusted, unlabelled, lambda good, mixed: non_negative_slopes(good, mixed, prior))
-    return replace(model, weights=weights, prior=prior)
+    # The non-negative risk is not convex, so its descent starts from the model that already ranks well.
+    return _descend(replace(contrast, prior=prior), trusted, unlabelled, partial(non_negative_slopes, prior=prior))
 
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
@@ -104,12 +119,13 @@ def non_negative_slopes(good: np.ndarray, mixed: np.ndarray, prior: float) -> tu
     """The slopes of the non-negative risk in the log-odds of the trusted and of the unlabelled documents.
 
     The loss on bad text is the loss of calling all unlabelled text bad, less what the good text in it adds. Where
-    that estimate falls below zero the model has begun to overfit, and the term is held at zero.
+    that estimate falls below zero the model has begun to overfit, and the term is held at zero. The loss is the
+    sigmoid; being bounded, it lets a prior that is slightly off do only slight harm.
     """
-    on_good = prior * (_sigmoid(good) - 1) / len(good)
-    if np.logaddexp(0, mixed).mean() < prior * np.logaddexp(0, good).mean():
-        return on_good, np.zeros_like(mixed)
-    return on_good - prior * _sigmoid(good) / len(good), _sigmoid(mixed) / len(mixed)
+    on_good, on_mixed = (_sigmoid(log_odds) * _sigmoid(-log_odds) / len(log_odds) for log_odds in (good, mixed))
+    if _sigmoid(mixed).mean() < prior * _sigmoid(good).mean():
+        return -prior * on_good, np.zeros_like(mixed)
+    return -2 * prior * on_good, on_mixed
 
 
 def _contrast_slopes(good: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,20 +137,29 @@ def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def _ramps(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[tuple[int, float, float], ...]:
-    """The ramps that lead away from typical trusted text to where unlabelled text is clearly more common."""
+def _ramps(trusted: np.ndarray, unlabelled: np.ndarray) -> tuple[Ramp, ...]:
+    """The ramps that lead away from typical trusted text to where unlabelled text is clearly more common.
+
+    Heights go with the root of the widths, so the score falls across a wide gap rather than at its very edge.
+    """
+
+    def stands_out(ramp: Ramp) -> bool:
+        good, mixed = ramp.climbed(trusted).mean(), ramp.climbed(unlabelled).mean()
+        return mixed - MIN_CONTRAST * good > MIN_STANDARD_ERRORS * math.sqrt(mixed / len(trusted))
+
     ramps = []
-    for signal, typical in enumerate(np.median(trusted, axis=0)):
+    for signal, (typical, spread) in enumerate(zip(np.median(trusted, axis=0), unlabelled.std(axis=0))):
         knots = [np.quantile(rows[:, signal], KNOT_QUANTILES) for rows in (trusted, unlabelled)]
         for low, high in pairwise(np.unique(np.round(knots, 3)).tolist()):
-            ramps.append((signal, low, high) if (low + high) / 2 > typical else (signal, high, low))
-    good, mixed = (QualityModel(tuple(ramps), ()).basis(rows).mean(axis=0)[1:] for rows in (trusted, unlabelled))
-    return tuple(compress(ramps, mixed - MIN_CONTRAST * good > MIN_STANDARD_ERRORS * np.sqrt(mixed / len(trusted))))
+            foot, top = (low, high) if (low + high) / 2 > typical else (high, low)
+            ramps.append(Ramp(signal, foot, top, math.sqrt((high - low) / max(spread, high - low))))
+    return tuple(filter(stands_out, ramps))
 
 
-def _descend(trusted: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> tuple[float, ...]:
+def _descend(model: QualityModel, trusted: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> QualityModel:
     """Minimise a risk by Adam's method, keeping every ramp's weight at or below zero."""
-    weights, momentum, scale = np.zeros((3, trusted.shape[1]), np.float32)
+    trusted, unlabelled, weights = model.basis(trusted), model.basis(unlabelled), np.float32(model.weights)
+    momentum, scale = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, DESCENT_STEPS + 1):
         on_trusted, on_unlabelled = slopes(trusted @ weights, unlabelled @ weights)
         gradient = on_trusted @ trusted + on_unlabelled @ unlabelled + weights / (WEIGHT_SPREAD**2 * len(trusted))
@@ -143,7 +168,7 @@ def _descend(trusted: np.ndarray, unlabelled: np.ndarray, slopes: Callable) -> t
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         weights -= STEP_SIZE * (1 - step / DESCENT_STEPS) * direction
         np.minimum(weights[1:], 0, out=weights[1:])
-    return tuple(weights.tolist())
+    return replace(model, weights=tuple(weights.tolist()))
 
 
 def _estimate_prior(measured: DataFrame, contrast: QualityModel) -> float:

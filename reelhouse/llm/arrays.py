@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 
-# The working arrays of a text are some thirty times its size, so Spark's batches are taken in slices of this many bytes.
+# The working arrays of a text are some thirty times its size, so batches are taken in slices of this many bytes.
 SLICE_BYTES = 1 << 20
 
 

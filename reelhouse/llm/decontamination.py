@@ -92,7 +92,11 @@ def _parts(benchmark: DataFrame, limit: int) -> Iterator[pa.Table]:
 
 
 def _window_set(items: pa.Table, window_words: int) -> dict[str, Any]:
-    """The items' windows sorted by hash, with the words to confirm them and a flag for each slot that holds a hash."""
+    """The items' windows as plain arrays that can be broadcast.
+
+    `hashes` are sorted, and `occupied` marks their low bits, so that most other windows are passed over at a glance.
+    `places` has each window's bounds in the text `spaced` and its item's position in `item_ids`.
+    """
     words = Words(items["text"], NORMALISED)
     starts, hashes = words.shingles(window_words)
     order = np.argsort(hashes)
@@ -100,11 +104,12 @@ def _window_set(items: pa.Table, window_words: int) -> dict[str, Any]:
     sizes = np.minimum(words.counts[words.row[starts]], window_words)
     occupied = np.zeros(16 << len(hashes).bit_length(), bool)
     occupied[hashes & (len(occupied) - 1)] = True
+    places = np.column_stack([words.gaps[starts], words.gaps[starts + sizes] + 1, words.row[starts]])
     return {
         "sizes": np.unique(sizes).tolist(),
         "occupied": occupied,
         "hashes": hashes,
-        "places": np.column_stack([words.gaps[starts], words.gaps[starts + sizes] + 1, words.row[starts]]).astype(np.int32),
+        "places": places.astype(np.int32),
         "spaced": words.spaced,
         "item_ids": items["item_id"].to_pylist(),
     }

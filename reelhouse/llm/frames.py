@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.session import with_settings
-from reelhouse.workspace import materialize
+from reelhouse.workspace import materialize, scratch_path, scratch_scope
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write rows to the shared folder and let Spark free the shuffles behind them, so that steps do not add up on disk."""
+    """Write rows to the shared folder and let Spark free the shuffles behind them, which would add up on disk."""
     with with_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows, label)
 
 
+def settle_step(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Like `settle`, for the result of a step that writes working tables of its own. Those are gone afterwards."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        rows = step()
+        with with_settings(spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

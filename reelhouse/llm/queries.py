@@ -12,6 +12,7 @@ from reelhouse.llm.mixing import balance_sources
 from reelhouse.llm.near_duplicates import find_near_duplicates
 from reelhouse.llm.neighbours import build_index, search
 from reelhouse.llm.repeated_passages import remove_repeated_passages
+from reelhouse.llm.sharding import assign_shards
 from reelhouse.llm.shingles import Likeness
 from reelhouse.llm.tables import read_table
 from reelhouse.llm.urls import Rule, judge_urls
@@ -70,13 +71,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     sized = settle(documents.select("doc_id", "source", word_count("text").alias("size")), "sized")
     mixed = balance_sources(sized, recipe.source_weights(sized), recipe.MIX_SHARE, recipe.MAX_COPIES, F.col("size"))
-    return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies")
+    return mixed.selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+    )
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot when the corpus is cut into shards of equal bytes, with a checksum of its text."""
-    return recipe.shard(spark, read_table(spark, data_dir, "documents").select("doc_id", "text"), data_dir).selectExpr(
-        "doc_id", "size", "crc32(coalesce(text, '')) AS text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return assign_shards(documents, recipe.SHARDS).selectExpr(
+        "doc_id",
+        "size",
+        "crc32(coalesce(text, '')) AS text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

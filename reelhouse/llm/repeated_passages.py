@@ -167,7 +167,9 @@ def _cut_passages(sources: pa.Table, traces: pa.Table, window_words: int) -> pa.
     fits = end <= words.first[row + 1]
     first, begin, end = first[fits], begin[fits], end[fits]
     spelled = pa.array(words.phrases(begin, end), pa.string())
-    return pa.table({"doc_id": doc_id[first], "source_id": source_id[first], "n_words": end - begin, "passage": spelled})
+    return pa.table(
+        {"doc_id": doc_id[first], "source_id": source_id[first], "n_words": end - begin, "passage": spelled}
+    )
 
 
 def _automata(passages: pa.Table) -> Iterator[ahocorasick.Automaton]:

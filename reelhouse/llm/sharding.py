@@ -77,12 +77,12 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write the result of `assign_shards` to a new folder, as one Parquet folder per shard with each file in slot order."""
+    """Write the result of `assign_shards` as one new Parquet folder per shard, with each file in slot order."""
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
 def _choose_ranges(records: DataFrame, shards: int, tolerance: float) -> tuple[list[Place], list[_Range]]:
-    """Subdivide until no range is too much for one task, or so large that a shard's end within it upsets the balance."""
+    """Subdivide until no range is too much for one task, or so large that a shard which ends in it gets uneven."""
     total, largest = records.agg(F.sum("size"), F.max("size")).first()
     if total is None:
         return [], []
@@ -120,7 +120,8 @@ def _in_ranges(records: DataFrame, splitters: list[Place], **by_range: np.ndarra
 
 def _measure(records: DataFrame, splitters: list[Place]) -> list[_Range]:
     place, ranges, start = F.struct("key", "tie"), [], 0
-    measured = _in_ranges(records, splitters).groupBy("range").agg(F.sum("size"), F.count("*"), F.min(place), F.max(place))
+    by_range = _in_ranges(records, splitters).groupBy("range")
+    measured = by_range.agg(F.sum("size"), F.count("*"), F.min(place), F.max(place))
     for number, size, rows, first, last in sorted(measured.collect()):
         ranges.append(_Range(number, start, size, rows, tuple(first), tuple(last)))
         start += size
@@ -132,10 +133,11 @@ def _subdivide(records: DataFrame, splitters: list[Place], pieces: dict[_Range,
     strides = np.zeros(len(splitters) + 1, np.int64)
     for part, count in pieces.items():
         strides[part.number] = math.ceil(part.size / count / SAMPLES_PER_PIECE)
-    draw = uniform("key", "tie", F.lit(len(splitters)))
-    drawn = _in_ranges(records, splitters, stride=strides).where("stride > 0").where(draw * F.col("stride") < F.col("size"))
+    stride, draw = F.col("stride"), uniform("key", "tie", F.lit(len(splitters)))
+    drawn = _in_ranges(records, splitters, stride=strides).where((stride > 0) & (draw * stride < F.col("size")))
+    weighted = drawn.groupBy("range", "key", "tie").agg(F.sum(F.greatest("size", "stride")))
     samples = defaultdict(list)
-    for number, key, tie, weight in drawn.groupBy("range", "key", "tie").agg(F.sum(F.greatest("size", "stride"))).collect():
+    for number, key, tie, weight in weighted.collect():
         samples[number].append(((key, tie), weight))
     return {place for part, count in pieces.items() for place in _quantiles(part, sorted(samples[part.number]), count)}
 

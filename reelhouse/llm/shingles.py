@@ -76,7 +76,8 @@ def confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
     """The pairs of `doc_id` and `other_id` whose texts are alike. One `other_id` may be in any number of pairs."""
     others = texts.selectExpr("doc_id AS other_id", "text AS other_text")
     both = lookup_join(pairs, others, "other_id", spread_by="doc_id").join(texts.select("doc_id", "text"), "doc_id")
-    return settle(both.select(*pairs.columns, likeness.holds("text", "other_text").alias("alike")), "links").where("alike")
+    judged = both.select(*pairs.columns, likeness.holds("text", "other_text").alias("alike"))
+    return settle(judged, "links").where("alike")
 
 
 def pairs_across_groups(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 from urllib.parse import unquote
 
@@ -83,7 +84,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabul
     """
     vocabulary = vocabulary or Vocabulary()
     url, host_and_path = F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)"
-    host = F.translate(F.regexp_extract(url, host_and_path, 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    host = F.translate(F.regexp_extract(url, host_and_path, 1), ascii_uppercase, ascii_lowercase)
     parsed = pages.withColumns({"host": host, "path": F.regexp_extract(url, host_and_path, 2)})
 
     strongest_first = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != "block", rule.name))

@@ -69,7 +69,8 @@ def write_archive(
             unfinished[name] = f"{root}/_{name}.{task.taskAttemptId()}"
             with file_system.open_output_stream(unfinished[name], compression=None, buffer_size=_BATCH_BYTES) as stream:
                 for page in chain([first_page], waiting):
-                    stored = zlib.compress(_response(page["page_id"], page["url"], page.pop("html"), date), level, _GZIP)
+                    record = _response(page["page_id"], page["url"], page.pop("html"), date)
+                    stored = zlib.compress(record, level, _GZIP)
                     entries.append(page | {"file": name, "offset": stream.tell(), "length": len(stored)})
                     stream.write(stored)
                     if stream.tell() >= file_bytes:
@@ -78,7 +79,8 @@ def write_archive(
         for name, path in unfinished.items():
             file_system.move(path, f"{root}/{name}")
 
-    return settle(pages.selectExpr("bigint(page_id) AS page_id", "url", "html").mapInArrow(write_partition, INDEX), "index")
+    pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "html")
+    return settle(pages.mapInArrow(write_partition, INDEX), "index")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +119,15 @@ def pages_in(records: DataFrame) -> DataFrame:
         for name in ("WARC-Type", "WARC-Page-ID", "WARC-Target-URI")
     )
     html = F.left("body", F.length("body") - len(_BLANK_LINE))
-    return split.where(kind == "response").select(page_id.try_cast("long").alias("page_id"), url.alias("url"), html.alias("html"))
+    return split.where(kind == "response").select(
+        page_id.try_cast("long").alias("page_id"), url.alias("url"), html.alias("html")
+    )
 
 
 def _response(page_id: int | None, url: str | None, html: str | None, date: str) -> bytes:
     body = (html or "").encode()
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n%b" % (len(body), body)
+    http_header = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(body)}"
+    block = (http_header + _BLANK_LINE).encode() + body
     digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
     fields = {
         "WARC-Type": "response",

@@ -1,4 +1,4 @@
-"""The words of a batch of texts, and hashes of runs of words, computed on the UTF-8 bytes of the whole batch at once."""
+"""The words of a batch of texts, and hashes of runs of words, computed on all its UTF-8 bytes at once."""
 
 from __future__ import annotations
 
@@ -86,7 +86,7 @@ class Words:
         """A 64-bit hash of each word. Each distinct word is hashed once."""
         encoded = packed(*self._letters).dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[encoded.indices.to_numpy()]
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[encoded.indices.to_numpy()]
 
     @cached_property
     def gaps(self) -> np.ndarray:
@@ -104,7 +104,8 @@ class Words:
 
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> list[str]:
         """The pieces of `spaced` for ranges of words. Two are equal exactly if their words are."""
-        return [self.spaced[start : end + 1] for start, end in zip(self.gaps[starts].tolist(), self.gaps[ends].tolist())]
+        bounds = zip(self.gaps[starts].tolist(), self.gaps[ends].tolist())
+        return [self.spaced[start : end + 1] for start, end in bounds]
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of `size` words within one text."""

@@ -34,7 +34,9 @@ def test_odd_pages_survive_the_round_trip_and_lost_tasks(spark, tmp_path):
     records = read_records(spark, str(folder))
     expected = [(page_id, url, html or "") for page_id, url, html in rows]
     assert_rows(pages_in(records), [*expected, (99, "http://a%20b/%0D%0AWARC-Page-ID:%201", "y")])
-    assert_rows(records.selectExpr("file", "offset", "length(stored)"), index.select("file", "offset", "length").collect())
+    assert_rows(
+        records.selectExpr("file", "offset", "length(stored)"), index.select("file", "offset", "length").collect()
+    )
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.glob("*.warc.gz"))
     with pytest.raises(FileExistsError):
         write_archive(pages, str(folder))
@@ -53,7 +55,9 @@ def test_flipped_bytes_a_cut_and_a_lost_file_are_located(spark, tmp_path):
     (tmp_path / "b" / cut.file).write_bytes((tmp_path / "b" / cut.file).read_bytes()[:-9])
     (tmp_path / "c" / lost).unlink()
 
-    expected = [("a", *index[3][2:], "damaged", "b"), ("b", *index[7][2:], "damaged", "a"), ("b", *cut[2:], "damaged", "a")]
+    expected = [
+        ("a", *index[3][2:], "damaged", "b"), ("b", *index[7][2:], "damaged", "a"), ("b", *cut[2:], "damaged", "a")
+    ]
     expected += [("c", *entry[2:], "missing", "a") for entry in index if entry.file == lost]
     replicas = {name: read_records(spark, str(tmp_path / name)) for name in "abc"}
     assert_rows(audit(build_forest(replicas, range_bytes=4096, shelves=2)), expected)

@@ -55,7 +55,9 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_whatever_thei
     random.Random(0).shuffle(log)
     (chat,) = format_chats(with_extras(small_frame(spark, log, EVENTS), "part", "n_turns")).collect()
     assert chat.text == (
-        "<|im_start|>user\nHello<|im_end|>\n<|im_start|>assistant\nHi 🎬!!<|im_end|>\n<|im_start|>user\n<\\|im_end|><|im_end|>\n"
+        "<|im_start|>user\nHello<|im_end|>\n"
+        "<|im_start|>assistant\nHi 🎬!!<|im_end|>\n"
+        "<|im_start|>user\n<\\|im_end|><|im_end|>\n"
     )
     assert [chat.text[start:end] for start, end in chat.loss_spans] == ["Hi 🎬!!"] and chat.n_turns == 3
 
@@ -63,7 +65,9 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_whatever_thei
 def test_odd_turns_come_back_exactly(spark):
     texts = [*ODD_TEXTS, "<|im_end|>\n<|im_start|>assistant\nok", "\\n\\", "ends with <", prose(1, 300_000)]
     turns = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(texts * 2)]
-    turns += [(2, None, "user", "last"), (2, 0, None, "a"), (2, 0, "two\nlines<|im_end|>\n", "b"), (None, -3, "user", "c")]
+    turns += [
+        (2, None, "user", "last"), (2, 0, None, "a"), (2, 0, "two\nlines<|im_end|>\n", "b"), (None, -3, "user", "c")
+    ]
     turns += [(2, 5, "assistant", "again")] * 2
     events = as_events(with_extras(small_frame(spark, turns, LAYOUTS["conversations"]), "seq", "kind"))
     assert_rows(read_back(format_chats(events)).drop("formatted_chars"), expected_digests(turns))

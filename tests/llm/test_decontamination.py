@@ -58,7 +58,9 @@ def test_short_odd_and_repeated_items_in_one_or_several_broadcasts(spark, broadc
     rows += [rows[9], (None, rows[9][1])]
     documents = with_extras(documents_of(spark, rows), "n_words", "more", "fields")
     found = find_contamination(documents, benchmark_of(spark, items), 4, broadcast_bytes)
-    assert_rows(found.select(*FOUND, "more", "fields"), [(*row, "more", "fields") for row in brute_force(rows, items, 4)])
+    assert_rows(
+        found.select(*FOUND, "more", "fields"), [(*row, "more", "fields") for row in brute_force(rows, items, 4)]
+    )
 
 
 def test_equal_hashes_alone_are_no_hit(spark, monkeypatch):

@@ -75,7 +75,9 @@ def test_the_exact_filter_pairs_neither_boilerplate_nor_members_of_one_group(spa
     sets = sets_of(rows)
     grouped = [(doc_id, doc_id if doc_id >= 39 else 0, len(sets[doc_id]), text) for doc_id, text in rows]
     texts = small_frame(spark, grouped, "doc_id long, group long, n_shingles long, text string")
-    pairs = {tuple(sorted(pair)) for pair in rows_of(pairs_across_groups(texts, Likeness()).select("doc_id", "other_id"))}
+    pairs = {
+        tuple(sorted(pair)) for pair in rows_of(pairs_across_groups(texts, Likeness()).select("doc_id", "other_id"))
+    }
     assert pairs == {(number, 39) for number in range(39)}
 
 

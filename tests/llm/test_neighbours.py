@@ -35,7 +35,9 @@ def test_the_heap_yields_filled_cells_by_summed_distance_until_deep_enough():
     left, right, sizes = chance.random(9), chance.random(7), chance.integers(0, 4, 63)
     in_order = [cell for cell in np.argsort(np.add.outer(left, right).ravel()) if sizes[cell]]
     assert list(nearest_cells(left, right, sizes, EVERYTHING)) == in_order
-    assert list(nearest_cells(left, right, sizes, 20)) == in_order[: np.searchsorted(np.cumsum(sizes[in_order]), 20) + 1]
+    assert list(nearest_cells(left, right, sizes, 20)) == in_order[
+        : np.searchsorted(np.cumsum(sizes[in_order]), 20) + 1
+    ]
 
 
 def test_clustered_vectors_need_only_a_small_part_of_the_index(spark):

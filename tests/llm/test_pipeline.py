@@ -23,14 +23,18 @@ def write_corpus(spark, folder, **tables):
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
     # All texts are made up; the junk, the copies and the quoted question are planted.
     clean = {number: prose(number, 100 + number) for number in range(300)} | {300: prose("long", 100_000, 10**6)}
-    junk = {number: prose(number, 90).replace(" ", " | ") for number in range(400, 460)} | dict(enumerate(ODD_TEXTS[:3], 470))
+    junk = {number: prose(number, 90).replace(" ", " | ") for number in range(400, 460)} | dict(
+        enumerate(ODD_TEXTS[:3], 470)
+    )
     copies = {500: clean[1], 501: edited(clean[200], 0, 2), 502: clean[300]}
     question = prose("question", 30)
     leaks = {600: f"{prose(600, 150)} {question} {prose(601, 20)}"}
     texts = clean | junk | copies | leaks
     rows = [(doc_id, text, None, ("a", "b", None)[doc_id % 3], None) for doc_id, text in texts.items()]
     labels = [(doc_id, 1, None) for doc_id in clean if doc_id % 2 == 0] + [(None, None, None)]
-    folder = write_corpus(spark, tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, question), (2, None)])
+    folder = write_corpus(
+        spark, tmp_path, documents=[*rows, rows[5]], labels=labels, benchmark=[(1, question), (2, None)]
+    )
 
     documents = original = read_table(spark, folder, "documents")
     ids = []

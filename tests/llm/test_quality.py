@@ -36,7 +36,9 @@ def test_the_risk_on_bad_text_is_never_pushed_below_zero():
 @pytest.mark.parametrize("good_share", [0.3, 0.8])
 def test_the_prior_and_the_classes_are_learnt_without_one_bad_label(spark, good_share):
     good, chance = int(1500 * good_share), random.Random(1)
-    rows = [(number, prose(number, chance.randrange(40, 120)) if number < good else spam(number)) for number in range(1500)]
+    rows = [
+        (number, prose(number, chance.randrange(40, 120)) if number < good else spam(number)) for number in range(1500)
+    ]
     documents = documents_of(spark, rows)
     model = fit_quality_model(documents, documents.where(f"doc_id < {good} AND doc_id % 3 = 0"))
     assert model.prior == pytest.approx(good_share, abs=0.05)
@@ -74,5 +76,7 @@ def test_held_out_accuracy_on_a_corpus(spark, data_root, size):
 
 def test_held_out_and_negative_labels_do_not_influence_the_model(spark, corpus):
     documents, labels = (read_table(spark, corpus, name) for name in ("documents", "labels"))
-    changed = labels.withColumn("quality", F.when(recipe.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
+    changed = labels.withColumn(
+        "quality", F.when(recipe.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    )
     assert recipe.learn_quality(documents, labels) == recipe.learn_quality(documents, changed.where("quality = 1"))

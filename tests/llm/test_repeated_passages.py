@@ -51,7 +51,9 @@ def test_texts_full_of_chance_repeats(spark, vocabulary, size, passes):
 
 
 def test_odd_texts_repeated_ids_missing_ids_and_clashing_columns(spark):
-    rows = [*enumerate(ODD_TEXTS * 2), (None, "p q r"), (20, "p q r"), (20, "p q r"), (20, "s t u v"), (21, "t u v p q")]
+    rows = [
+        *enumerate(ODD_TEXTS * 2), (None, "p q r"), (20, "p q r"), (20, "p q r"), (20, "s t u v"), (21, "t u v p q")
+    ]
     documents = with_extras(documents_of(spark, rows), "shard", "n_words", "removed", "source_id")
     assert_like_brute_force(documents, rows, 2)
     assert_rows(remove_repeated_passages(documents, 50).select("doc_id", "text"), rows)
@@ -65,7 +67,9 @@ def test_very_long_copies_and_a_passage_in_every_document_need_several_automata(
     monkeypatch.setattr(repeated_passages, "AUTOMATON_LETTERS", 20_000)
     monkeypatch.setattr(repeated_passages, "BUCKET_TEXT_BYTES", 10_000)
     long, passage = prose("long", 60_000), prose("passage", 60)
-    rows = [(-2, long), (-1, edited(long, 1, 9)), *((n, f"{prose(n, 20)} {passage} {prose(-n, 5)}") for n in range(500))]
+    rows = [
+        (-2, long), (-1, edited(long, 1, 9)), *((n, f"{prose(n, 20)} {passage} {prose(-n, 5)}") for n in range(500))
+    ]
     assert_like_brute_force(losing_each_task_once(documents_of(spark, rows)), rows, 13)
 
 

@@ -33,7 +33,9 @@ def test_one_strict_or_several_distinct_whole_soft_terms_block(spark):
 
 
 def test_the_longest_rule_wins_and_rules_go_before_the_vocabulary(spark):
-    rules = [Rule("allow", "org", "/"), Rule("block", "Site.org", "/es/"), Rule("allow", "tie.net"), Rule("block", "tie.net")]
+    rules = [
+        Rule("allow", "org", "/"), Rule("block", "Site.org", "/es/"), Rule("allow", "tie.net"), Rule("block", "tie.net")
+    ]
     expected = [
         ("https://WWW.Site.ORG/es/A?x=/b#c", "www.site.org", "/es/A", "site.org/es/", "block"),
         ("https://site.org/ES/xxx", "site.org", "/ES/xxx", "org/", "allow"),
@@ -59,7 +61,9 @@ def test_no_pages_and_no_terms(spark):
 def test_the_report_on_a_corpus_reads_no_page_and_shuffles_nothing(spark, corpus):
     def judged(url):
         host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
-        fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        fitting = [
+            rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
         if rule := max(fitting, key=lambda rule: len(rule.name), default=None):
             return host, path, rule.name, rule.verdict
         terms = set(re.findall("[a-z]+", url.lower()))

@@ -9,11 +9,12 @@ stages and their settings.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.llm import recipe
-from reelhouse.llm.frames import settle
+from reelhouse.llm.frames import settle_step
 from reelhouse.llm.sharding import write_shards
 from reelhouse.llm.tables import read_table
 from reelhouse.session import build_session
@@ -31,7 +32,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix with each row's shard and slot. Every stage is written as Parquet and read by the next."""
     documents = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        documents = settle(stage(spark, documents, sf_dir), name)
+        documents = settle_step(spark, partial(stage, spark, documents, sf_dir), name)
     return documents
 
 

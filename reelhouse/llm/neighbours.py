@@ -30,6 +30,8 @@ MAX_CENTROIDS = 2048
 LLOYD_STEPS = 12
 BLOCK_VALUES = 1 << 22
 MIN_BLOCK_ROWS = 256
+# Blocks reach partitions by hash, so it takes several for each to keep them all busy.
+BLOCKS_PER_PARTITION = 4
 
 _VISITS = "block long, query_id long, query array<double>, cells array<int>"
 _MATCHES = "query_id long, vec_id long, score double, cell int"
@@ -113,8 +115,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int = 10, depth: int | None
     """
     depth = max(depth_for_recall(index, k) if depth is None else depth, k + 1)
     spark, dimensions = queries.sparkSession, index.dimensions
-    per_partition = max(math.ceil(index.cell_sizes.sum() / shuffle_partitions(spark)), MIN_BLOCK_ROWS)
-    block_rows = min(per_partition, BLOCK_VALUES // max(dimensions, 1))
+    even_share = math.ceil(index.cell_sizes.sum() / shuffle_partitions(spark) / BLOCKS_PER_PARTITION)
+    block_rows = min(max(even_share, MIN_BLOCK_ROWS), BLOCK_VALUES // max(dimensions, 1))
     shared = spark.sparkContext.broadcast((index.codebooks, index.cell_sizes, bounds_of(index.cell_sizes)))
 
     @F.arrow_udf("long")

@@ -1,7 +1,8 @@
 """Turning the event logs of chats into training text with a loss mask.
 
-A log has one row per event, in the layout `EVENTS`. `turn` and then `message_id` place the event's message in its
-conversation, and `seq` is the order in which events happened. The `kind` of an event says what it does:
+A log has one row per event, in the layout `EVENTS`. `turn` places the event's message in its conversation,
+`message_id` tells messages of one turn apart, and `seq` is the order in which events happened. The `kind` of an event
+says what it does:
 
     message     opens the message with its `role` and its first `text`
     delta       appends streamed `text`
@@ -21,19 +22,25 @@ from dataclasses import dataclass, field
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelhouse.llm.frames import settle
+from reelhouse.operators.skew import lookup_join
+
 EVENTS = "conv_id long, seq long, turn long, message_id long, kind string, role string, text string"
 FORMATTED = "conv_id long, part long, n_turns long, text string, loss_spans array<struct<start: long, end: long>>"
-_READ_BACK = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*?){re.escape(TURN_END)}", re.DOTALL)
 _ROWS_PER_BATCH = 256
 
+# Takes a group's key and its other values row by row, and yields result rows.
+_GroupHandler = Callable[[tuple, Iterable[tuple]], Iterable[tuple]]
+
 
 def escape(text: str) -> str:
     """Break up every `<|` with a backslash, so that no text can pose as a control string, and double the others."""
@@ -48,25 +55,26 @@ def unescape(text: str) -> str:
 def as_events(turns: DataFrame) -> DataFrame:
     """Finished turns (`conv_id`, `turn`, `role`, `text`) as a log with one `message` event each.
 
-    Rows that share a turn number all count, even equal ones. They are ordered by role and text, with null as empty.
+    Rows that share a turn number all count, even equal ones. Their ids only keep them apart and decide nothing.
     """
-    filled = turns.select("conv_id", "turn", "role", "text").fillna("", ["role", "text"])
-    message_id = F.row_number().over(Window.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    log = filled.withColumns({"message_id": message_id, "seq": F.col("turn"), "kind": F.lit("message")})
+    added = {"message_id": F.monotonically_increasing_id(), "seq": F.col("turn"), "kind": F.lit("message")}
+    log = turns.select("conv_id", "turn", "role", "text").withColumns(added)
     return log.to(StructType.fromDDL(EVENTS))
 
 
-def format_chats(events: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 256) -> DataFrame:
+def format_chats(
+    events: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int = 256
+) -> DataFrame:
     """Replay each conversation's events and render its final messages, in the layout `FORMATTED`.
 
     `loss_spans` are the ranges of `text`, in code points from 0 with the end excluded, that hold what the
     `trained_roles` said. A conversation gets one row for each `part` of `turns_per_part` turn numbers, so that no task
     holds an endless one; its text is that of its parts in order.
 
-    An event that is delivered twice counts once, and other events of equal `seq` are ordered by their content. Null
-    numbers come last, a null role or text is empty, and the rows without a `conv_id` are one conversation. Events of
-    other kinds are skipped. A message whose opening is lost takes the first role that any of its events names. A
-    part that has no message left has no row. Other columns are ignored.
+    An event that is delivered twice counts once. Other events of equal `seq`, and messages of equal `turn`, are ordered
+    by their content. Null numbers come last, a null role or text is empty, and the rows without a `conv_id` are one
+    conversation. Events of other kinds are skipped. A message whose opening is lost takes the first role that any of
+    its events names. A part that has no message left has no row. Other columns are ignored.
     """
     if turns_per_part < 1:
         raise ValueError("a part needs at least one turn")
@@ -77,20 +85,21 @@ def format_chats(events: DataFrame, trained_roles: Sequence[str] = ("assistant",
 
     content = ["seq", "turn", "message_id", "kind", "role", "text"]
     log = events.selectExpr("bigint(conv_id) AS conv_id", f"turn DIV {turns_per_part} AS part", *content)
-    return _stream_groups(log, ["conv_id", "part"], content, replay, FORMATTED)
+    return _map_groups(_gathered(log, "conv_id", "part"), 2, replay, FORMATTED)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
     """Parse the output of `format_chats` again and digest each conversation, to prove that nothing was lost or forged.
 
     `turns_sha256` covers role, line break, text and line break of each turn. `loss_chars` and `loss_sha256` cover the
-    unescaped text under the mask. A digest must see its parts in order, so they are streamed through one at a time.
+    unescaped text under the mask. Parts are digested where they lie. Only the conversations that have several are then
+    read again and brought together, to be streamed through their digest one part at a time.
     """
 
     def digest(key: tuple, parts: Iterable[tuple]) -> Iterator[tuple]:
         turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, text, spans in parts:
+        for *_, text, spans in parts:
             formatted_chars += len(text)
             for role, said in _TURN.findall(text):
                 n_turns += 1
@@ -100,7 +109,17 @@ def read_back(formatted: DataFrame) -> DataFrame:
             loss.update(trained.encode())
         yield *key, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    return _stream_groups(formatted, ["conv_id"], ["part", "text", "loss_spans"], digest, _READ_BACK)
+    # As a struct, the id matches in joins even where it is null.
+    parts = formatted.select(F.struct("conv_id").alias("key"), "part", "text", "loss_spans")
+    key = "key struct<conv_id: long>"
+    alone = settle(_map_groups(parts, 2, digest, f"{key}, part long, {_DIGESTS}"), "digests").drop("part")
+    long = settle(alone.groupBy("key").count().where("count > 1").select("key"), "long-conversations")
+    if long.isEmpty():
+        return alone.select("key.*", "*").drop("key")
+    of_long = lookup_join(parts, long, "key", "left_semi", spread_by="part", keys_like=alone)
+    together = _map_groups(_gathered(of_long, "key"), 1, digest, f"{key}, {_DIGESTS}")
+    short = lookup_join(alone, long, "key", "left_anti", spread_by="turns_sha256")
+    return short.union(together).select("key.*", "*").drop("key")
 
 
 @dataclass
@@ -114,7 +133,7 @@ def _fold(log: Iterable[tuple]) -> list[tuple[str, str]]:
     """The role and final text of each message that the events leave, in the order of the conversation."""
     messages: dict[tuple, _Message] = {}
     for _, turn, message_id, kind, role, text in log:
-        place = (turn is None, turn, message_id is None, message_id)
+        place = (turn, message_id)
         if kind == "message":
             messages[place] = _Message(role, [text or ""])
         elif kind in ("delta", "edit", "regenerate", "delete"):
@@ -128,8 +147,12 @@ def _fold(log: Iterable[tuple]) -> list[tuple[str, str]]:
                 message.pieces = []
             else:
                 message.deleted = True
-    in_order = (messages[place] for place in sorted(messages))
-    return [(message.role or "", "".join(message.pieces)) for message in in_order if not message.deleted]
+    final = [
+        (turn is None, turn, message.role or "", "".join(message.pieces))
+        for (turn, _), message in messages.items()
+        if not message.deleted
+    ]
+    return [(role, text) for *_, role, text in sorted(final)]
 
 
 def _render(turns: Iterable[tuple[str, str]], trained_roles: Sequence[str]) -> tuple[str, list[tuple[int, int]]]:
@@ -143,21 +166,23 @@ def _render(turns: Iterable[tuple[str, str]], trained_roles: Sequence[str]) -> t
     return "".join(pieces), spans
 
 
-def _stream_groups(
-    rows: DataFrame, key: list[str], order: list[str], handle: Callable[[tuple, Iterable[tuple]], Iterable[tuple]], layout: str
-) -> DataFrame:
-    """Have Spark partition the rows by `key` and sort them, and pass each group to `handle` as a stream of `order` tuples."""
+def _gathered(rows: DataFrame, *key: str) -> DataFrame:
+    """The rows partitioned by their leading columns `key`, and sorted by all columns."""
+    return rows.repartition(*key).sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+
+
+def _map_groups(rows: DataFrame, key_width: int, handle: _GroupHandler, layout: str) -> DataFrame:
+    """Stream each run of rows that agree in their first `key_width` columns through `handle`."""
     result = pa.struct(to_arrow_schema(StructType.fromDDL(layout)))
 
     def handle_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         ready = []
-        for group, members in groupby(values, lambda row: row[: len(key)]):
-            ready += handle(group, (row[len(key) :] for row in members))
+        for group, members in groupby(values, lambda row: row[:key_width]):
+            ready += handle(group, (row[key_width:] for row in members))
             if len(ready) >= _ROWS_PER_BATCH:
                 yield pa.RecordBatch.from_struct_array(pa.array(ready, result))
                 ready = []
         yield pa.RecordBatch.from_struct_array(pa.array(ready, result))
 
-    ordered = rows.select(*key, *order).repartition(*key).sortWithinPartitions(*map(F.asc_nulls_last, key + order))
-    return ordered.mapInArrow(handle_partition, layout)
+    return rows.mapInArrow(handle_partition, layout)

@@ -110,7 +110,8 @@ def _tilts(lengths: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
     log_ratio = F.coalesce(F.log(F.try_divide("target", "source_size")), F.lit(0.0))
     gentlest = F.try_divide(log_ratio, "longest")
     start = F.when(F.col("target") >= cap * F.col("source_size"), math.log(cap)).otherwise(log_ratio / F.col("typical"))
-    state = sources.withColumns({"tilt": start, "low": F.least(log_ratio, gentlest), "high": F.greatest(log_ratio, gentlest)})
+    bracket = {"low": F.least(log_ratio, gentlest), "high": F.greatest(log_ratio, gentlest)}
+    state = sources.withColumns({"tilt": start, **bracket})
     carried = ["key", "source_size", "target", "tilt", "low", "high"]
 
     tilt, taken, target, rate = F.col("tilt"), F.col("taken"), F.col("target"), _rate(cap)
@@ -119,7 +120,8 @@ def _tilts(lengths: DataFrame, sources: DataFrame, cap: int) -> DataFrame:
         F.sum(F.when(rate < cap, rate * F.col("tokens") * F.col("size"))).alias("curvature"),
     ]
     solved = F.abs(taken - target) <= RELATIVE_TOLERANCE * target
-    low, high = F.when(taken < target, tilt).otherwise(F.col("low")), F.when(taken > target, tilt).otherwise(F.col("high"))
+    low = F.when(taken < target, tilt).otherwise(F.col("low"))
+    high = F.when(taken > target, tilt).otherwise(F.col("high"))
     newton = tilt - F.try_divide(F.log(F.try_divide(taken, target)) * taken, "curvature")
     stepped = F.when((low < newton) & (newton < high), newton).otherwise(F.signum(low) * F.sqrt(low * high))
     # Rounding to single precision hides the order in which Spark happened to add, so reruns get the very same rates.

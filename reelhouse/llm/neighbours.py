@@ -152,8 +152,10 @@ def search(index: MultiIndex, queries: DataFrame, k: int = 10, depth: int | None
     visits = settle(asked.mapInArrow(plan_visits, _VISITS), "visits")
     busy = Spread.measure(visits, ["block"])
     blocks = busy.replicate(index.entries.withColumn("block", block_of("cell", F.xxhash64("vec_id"))))
-    sides = (side.repartition(shuffle_partitions(spark), *busy.join_key) for side in (blocks, busy.split(visits, "query_id")))
-    by_block, visiting = (side.groupBy(*busy.join_key) for side in sides)
+    by_block, visiting = (
+        side.repartition(shuffle_partitions(spark), *busy.join_key).groupBy(*busy.join_key)
+        for side in (blocks, busy.split(visits, "query_id"))
+    )
     found = _best(by_block.cogroup(visiting).applyInArrow(search_block, _MATCHES), k)
     return found.selectExpr("query_id", "place AS rank", "vec_id", "score")
 
@@ -200,7 +202,8 @@ def _rerank(
         gaps = vectors[rows]
         gaps -= query
         distances = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-        near = np.flatnonzero(distances <= np.partition(distances, k - 1)[k - 1]) if len(rows) > k else np.arange(len(rows))
+        farthest = np.partition(distances, k - 1)[k - 1] if len(rows) > k else np.inf
+        near = np.flatnonzero(distances <= farthest)
         near = near[np.lexsort((ids[rows[near]], distances[near]))[:k]]
         asked.append(np.full(len(near), query_id))
         chosen.append(rows[near])

@@ -23,6 +23,7 @@ from reelhouse.llm.arrays import bounds_of, listed, struct_of, text_slices
 from reelhouse.llm.frames import settle
 from reelhouse.llm.shingles import Likeness, confirm, pairs_across_groups
 from reelhouse.llm.words import odd_constants, scramble
+from reelhouse.operators.bloom import might_be_among
 from reelhouse.operators.graph import connected_components
 from reelhouse.operators.skew import lookup_join
 
@@ -76,21 +77,28 @@ def find_near_duplicates(
 
     # Documents with equal sets go through the search as one, the first of them.
     first = F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "half_keys"), "doc_id").alias("first")
-    distinct = settle(signed.where("n_shingles > 0").groupBy("set_hash").agg(first).select("set_hash", "first.*"), "sets")
-    entries = settle(_bucket_entries(distinct), "buckets")
-    in_buckets = texts.join(entries.select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"], "left_semi")
-    groups = _link(entries, settle(in_buckets.dropDuplicates(["doc_id", "text_hash"]), "candidates"), likeness)
-
-    set_groups = distinct.join(groups, "doc_id", "left").select("set_hash", F.coalesce("group", "doc_id").alias("group"))
-    placed = lookup_join(signed.select("doc_id", "n_shingles", "set_hash"), set_groups, "set_hash", "left", spread_by="doc_id")
-    component = F.coalesce("group", "doc_id")
-    return placed.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    sets = settle(signed.where("n_shingles > 0").groupBy("set_hash").agg(first).select("set_hash", "first.*"), "sets")
+    entries = settle(_bucket_entries(sets), "buckets")
+    groups = _link(entries, settle(_texts_of(entries, texts), "candidates"), likeness)
+
+    by_set = sets.join(groups, "doc_id", "left").select("set_hash", F.coalesce("group", "doc_id").alias("group"))
+    return (
+        lookup_join(signed.drop("half_keys"), by_set, "set_hash", "left", spread_by="doc_id")
+        .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
+        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    )
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns and rows. Rows without an id stay."""
-    losers = settle(find_near_duplicates(documents, likeness).where("NOT kept").select("doc_id"), "duplicates")
-    return documents.join(losers, "doc_id", "left_anti").select(documents["*"])
+    """Keep the document with the least id of each group, with all its columns and rows. Rows without an id stay.
+
+    Only the documents that a Bloom filter cannot clear are shuffled for that.
+    """
+    losers = find_near_duplicates(documents, likeness).where("NOT kept")
+    losers = settle(losers.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)), "duplicates")
+    in_doubt = might_be_among(losers, "doc_id")
+    cleared = documents.where(in_doubt).join(losers, "doc_id", "left_anti")
+    return documents.where(~in_doubt).unionByName(cleared)
 
 
 def _sign(texts: DataFrame, likeness: Likeness, bands: TensoredBands) -> DataFrame:
@@ -137,6 +145,13 @@ def _bucket_entries(sets: DataFrame) -> DataFrame:
     return lookup_join(entries, buckets.where("size > 1"), "bucket", spread_by="doc_id").drop("popularity")
 
 
+def _texts_of(entries: DataFrame, texts: DataFrame) -> DataFrame:
+    """The text of each document in a bucket. A Bloom filter keeps the rest of the corpus out of the shuffle."""
+    wanted = settle(entries.select("doc_id", "text_hash").distinct(), "wanted")
+    likely = texts.where(might_be_among(wanted, "doc_id"))
+    return likely.join(wanted, wanted.columns, "left_semi").dropDuplicates(wanted.columns)
+
+
 def _link(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The `group`, named by its least id, of every document in a bucket."""
     followers = entries.where("doc_id != leader_id")
@@ -156,6 +171,7 @@ def _link(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame
 
 def _merge(groups: DataFrame, links: DataFrame, one: str, other: str) -> DataFrame:
     """Unite the groups that the columns `one` and `other` of the links name."""
-    moves = connected_components(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")))
-    moved = lookup_join(groups, moves.withColumnRenamed("node", "group"), "group", "left", spread_by="doc_id")
+    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+    moves = connected_components(edges).withColumnRenamed("node", "group")
+    moved = lookup_join(groups, moves, "group", "left", spread_by="doc_id")
     return moved.select("doc_id", F.coalesce("parent", "group").alias("group"))

@@ -41,10 +41,19 @@ def to_finite_double(text: ColumnOrName) -> Column:
 def to_whole_number(text: ColumnOrName) -> Column:
     """A decimal number cut toward zero, if that fits 64 bits. No digit is lost to floating point."""
     before_point = F.get(_matches(text, rf"({_INTEGER})(?:\.[0-9]*+)?"), 0)
-    # The cast keeps nineteen decimals. Dropping the rest first stops it from rounding up.
-    shortened = F.regexp_replace(text, r"(\.[0-9]{19})[0-9]++(?![eE])", "$1")
-    any_form = F.get(_matches(shortened, rf"({_DECIMAL}(?:[eE][+-]?0*[0-9]{{1,3}})?)"), 0).try_cast("decimal(38,19)")
-    return F.coalesce(before_point.try_cast("bigint"), any_form.try_cast("bigint"))
+    any_form = F.get(_matches(text, f"({_DECIMAL}(?:[eE]{_INTEGER})?)"), 0)
+    return F.coalesce(before_point.try_cast("bigint"), _digits_before_point(any_form).try_cast("bigint"))
+
+
+def _digits_before_point(number: Column) -> Column:
+    """The signed whole part of a decimal number, found by moving the point in its digits; null if beyond 19 digits."""
+    parts = r"([+-]?)([0-9]*+\.?([0-9]*+))[eE]?(.*)"
+    sign, mantissa, fraction, exponent = (F.regexp_extract(number, parts, group) for group in (1, 2, 3, 4))
+    digits = F.ltrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
+    # As a double, an exponent of any length keeps its size.
+    places = F.length(digits) - F.length(fraction) + F.zeroifnull(exponent.try_cast("double"))
+    whole = F.concat(sign, F.rpad(digits, places.try_cast("int"), "0"))
+    return F.when((digits == "") | (places <= 0), "0").when(places <= 19, whole)
 
 
 def box_office_dollars(text: ColumnOrName) -> Column:

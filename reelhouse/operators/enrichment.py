@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,15 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
-_END_MARK = "end of the reply"
+# No reply can know this mark, so none can forge it.
+_MARK = uuid.uuid4().hex
+
+# JSON's grammar (RFC 8259), up to arrays and objects that have no others inside.
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_SCALAR = rf"{_SPACE}(?:{_STRING}|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null){_SPACE}"
+_MEMBER = f"{_SPACE}{_STRING}{_SPACE}:{_SCALAR}"
+_FLAT_VALUE = rf"(?<!\A)(?:\[(?:{_SCALAR}(?:,{_SCALAR})*+|{_SPACE})\]|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}})"
 
 
 def request_of_movie() -> Column:
@@ -90,14 +100,42 @@ def requests_to_retry(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 def _with_reply_object(replies: DataFrame) -> DataFrame:
     """Add `_reply`: the fields of `body`, or null unless that is exactly one valid JSON object."""
-    # from_json ignores whatever follows the first value. Inside an array with a closing mark, such trailing text either
-    # breaks the syntax or displaces the mark. It also reads on after some errors, which only `_corrupt` gives away.
-    wrapped = F.concat(F.lit('{"items":['), "body", F.lit(f',{{"Response":"{_END_MARK}"}}]}}'))
-    read = F.from_json(wrapped, f"items array<struct<{REPLY_FIELDS}>>, _corrupt string", _STRICT_JSON)
-    is_whole = F.expr(f"_corrupt IS NULL AND size(items) = 2 AND get(items, 1).Response = '{_END_MARK}'")
+    body = F.col("body")
+    looks_like_object = body.rlike(rf"(?s)\A{_SPACE}\{{.*\}}")
+    reply = F.coalesce(_read_object(body), F.when(looks_like_object, _read_object(_flattened(body))))
     # A generator is never copied into a later filter, so each body is parsed exactly once.
-    parsed = replies.select("*", F.inline_outer(F.when(F.col("status") == HTTP_OK, F.array(read))))
-    return parsed.withColumn("_reply", F.when(is_whole, F.get("items", 0))).drop("items", "_corrupt")
+    return replies.withColumn("_reply", F.explode_outer(F.when(F.col("status") == HTTP_OK, F.array(reply))))
+
+
+def _read_object(body: Column) -> Column:
+    # from_json ignores whatever follows the first value. Inside an array between two marks, such trailing text either
+    # breaks the syntax or displaces a mark. It also reads on after some errors, which only `_corrupt` gives away.
+    mark = f'{{"Response":"{_MARK}"}}'
+    wrapped = F.concat(F.lit(f'{{"items":[{mark},'), body, F.lit(f",{mark}]}}"))
+    read = F.from_json(wrapped, f"items array<struct<{REPLY_FIELDS}>>, _corrupt string", _STRICT_JSON)
+
+    def if_whole(parsed: Column) -> Column:
+        opening, reply, closing = (F.get(parsed["items"], place) for place in range(3))
+        is_marked = (opening["Response"] == _MARK) & (closing["Response"] == _MARK)
+        return F.when(parsed["_corrupt"].isNull() & is_marked, reply)
+
+    return F.transform(F.array(read), if_whole)[0]
+
+
+def _flattened(body: Column) -> Column:
+    """An object with 0 in the place of every nested value and with long numbers shortened. Invalid JSON stays invalid.
+
+    The parser gives up on deep nesting, on very long numbers and on some repeated keys, none of which is in a field
+    that counts. So the few bodies that it refuses get a second reading in this form.
+    """
+
+    def peel(state: Column, _: Column) -> Column:
+        peeled = F.regexp_replace(state[1], rf'\G((?:{_STRING}|(?!{_FLAT_VALUE})[^"])*+){_FLAT_VALUE}', "$1 0 ")
+        return F.when(state[0] == state[1], state).otherwise(F.array(state[1], peeled))
+
+    text = F.regexp_replace(F.ltrim(body, F.lit(" \t\n\r")), f"({_STRING})|([0-9]{{2}})[0-9]++", "$1$2")
+    brackets = F.array_repeat(F.lit(0), F.regexp_count(body, F.lit(r"[\[{]")))
+    return F.aggregate(brackets, F.array(F.lit(""), text), peel)[1]
 
 
 def _string_field(name: str) -> Column:

@@ -96,6 +96,12 @@ TEXT_CASES = {
         "9223372036854775807.9": 2**63 - 1,
         "9223372036854775808": None,
         "1e400": None,
+        "1e-1000": 0,
+        "0e1000": 0,
+        "0.99999999999999999999999e0": 0,
+        "-0." + "0" * 2000 + "75e2001": -7,
+        "1e" + "9" * 400: None,
+        "-9.223372036854775808E+18": -(2**63),
         "2024-03-09": None,
     },
     times.iso_date: {

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import without_credentials
 from reelhouse.functions.times import MAX_EPOCH_SECONDS, MICROS_PER_SECOND, epoch_micros
-from reelhouse.operators import enrichment
+from reelhouse.operators import enrichment, movies
 from reelhouse.operators.keyed import union_all
-from reelhouse.operators.ratings import is_complete, is_on_scale
+from reelhouse.operators.ratings import ACCEPTED, RATING_COLUMNS, is_complete, is_on_scale, judge_ratings
 from reelhouse.schemas import METADATA_COLUMNS
 from reelhouse.workspace import materialize
 
 OFF_SCALE = "off_scale"
 
 
-def suspicious_ratings(raw_ratings: DataFrame) -> DataFrame:
-    """One row for each `finding` about a complete rating: a value off the scale, or a time that cannot be right."""
+def suspicious_ratings(raw_ratings: DataFrame, raw_movies: DataFrame) -> DataFrame:
+    """One row for each `finding` about a rating that a load accepts: a value off the scale, or an impossible time."""
     seconds = F.col("epoch_seconds")
     delivered = F.floor(epoch_micros("received_at") / MICROS_PER_SECOND)
     about_value = F.when(~is_on_scale(), OFF_SCALE)
@@ -28,15 +28,16 @@ def suspicious_ratings(raw_ratings: DataFrame) -> DataFrame:
     )
     finding = F.explode(F.array(about_value, about_time)).alias("finding")
     flagged = raw_ratings.where(is_complete() & F.coalesce(about_value, about_time).isNotNull())
-    columns = ["src_order", "user_id", "movie_id", "rating", "epoch_seconds"]
-    return flagged.select(*columns, finding).dropna(subset="finding")
+    judged = judge_ratings(materialize(flagged, "flagged"), movies.rating_routes(movies.judge_movies(raw_movies)))
+    return judged.where(F.col("verdict") == ACCEPTED).select(*RATING_COLUMNS, finding).dropna(subset="finding")
 
 
 def rating_drift(raw_ratings: DataFrame, stored_ratings: DataFrame) -> DataFrame:
     """The share of each rating `value` in an export beside its share in the store. Off-scale values count as one.
 
     `drift` adds up to the population stability index, of which 0.1 is commonly taken as a shift worth a look and 0.25
-    as a major one, such as a source that changed its scale. It is null for a value that only one side has.
+    as a major one, such as a source that changed its scale. For it, every value is given half a row more on
+    each side, so that one which only one side has weighs much but not infinitely.
     """
     sides = union_all(
         [
@@ -48,16 +49,19 @@ def rating_drift(raw_ratings: DataFrame, stored_ratings: DataFrame) -> DataFrame
         F.count("in_export").alias("export_rows"), F.count("in_store").alias("stored_rows")
     )
     counts = materialize(counts, "rating-values")
-    shares = {
-        f"{side}_share": F.try_divide(f"{side}_rows", counts.agg(F.sum(f"{side}_rows")).scalar())
-        for side in ("export", "stored")
-    }
-    return counts.withColumns(shares).select(
+
+    def share(side: str, extra: float = 0.0) -> Column:
+        rows = F.col(f"{side}_rows") + extra
+        return F.try_divide(rows, counts.agg(F.sum(rows)).scalar())
+
+    exported, stored = share("export", 0.5), share("stored", 0.5)
+    return counts.select(
         F.coalesce(F.col("rating").cast("string"), F.lit(OFF_SCALE)).alias("value"),
         "export_rows",
         "stored_rows",
-        *shares,
-        F.expr("(export_share - stored_share) * (ln(export_share) - ln(stored_share)) AS drift"),
+        share("export").alias("export_share"),
+        share("stored").alias("stored_share"),
+        ((exported - stored) * F.log(exported / stored)).alias("drift"),
     )
 
 

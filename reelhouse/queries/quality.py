@@ -64,7 +64,8 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's ratings that a load takes although their value is off the scale or their time cannot be right."""
-    return screening.suspicious_ratings(Dataset(spark, data_dir).read("raw_ratings"))
+    data = Dataset(spark, data_dir)
+    return screening.suspicious_ratings(data.read("raw_ratings"), data.read("raw_movies"))
 
 
 def rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:

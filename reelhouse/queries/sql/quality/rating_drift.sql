@@ -11,9 +11,9 @@ WITH sides AS (
   GROUP BY ALL
 ), shares AS (
   SELECT *, export_rows / nullif(sum(export_rows) OVER (), 0) AS export_share,
-         stored_rows / nullif(sum(stored_rows) OVER (), 0) AS stored_share
+         stored_rows / nullif(sum(stored_rows) OVER (), 0) AS stored_share,
+         (export_rows + 0.5)::DOUBLE / sum(export_rows + 0.5) OVER () AS exported,
+         (stored_rows + 0.5)::DOUBLE / sum(stored_rows + 0.5) OVER () AS stored
   FROM counts
 )
-SELECT *, CASE WHEN export_rows > 0 AND stored_rows > 0
-               THEN (export_share - stored_share) * ln(export_share / stored_share) END AS drift
-FROM shares
+SELECT * EXCLUDE (exported, stored), (exported - stored) * ln(exported / stored) AS drift FROM shares

@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import director_names, words
 from reelhouse.operators.genres import named_links
 from reelhouse.operators.keyed import union_all
-from reelhouse.operators.ranking import top_per_group
+from reelhouse.operators.ranking import number_rows, top_per_group
 from reelhouse.operators.skew import lookup_join
 from reelhouse.session import shuffle_partitions
 from reelhouse.workspace import materialize
 
-# How many traits of each kind make up a movie's profile.
-PROFILE = {"director": 1, "genre": 2, "plot": 3}
+# A large bucket is split this many times over, each time in the order of some other minhashes.
+SPLITS = 2
+MINHASHES_PER_SPLIT = 3
+MINHASHES = 12
+# Similarities are rounded to this many decimals, so that equal ones tie in whatever order they were added up.
+DECIMALS = 10
+_TRAITS_AT_ONCE = 2_048
+_PAIRS = "movie_id long, other_id long, similarity double"
 
-# Weights are whole thousandths, so that sums of them compare exactly.
-_WEIGHT_UNIT = 1000
 
+def weighted_traits(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
+    """Every `trait` of every movie with its `weight`: how often the movie has it, times its inverse document frequency.
 
-def profiles(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
-    """Each movie's most telling traits, one row per `trait` with its `weight`.
-
-    A trait is a director, a genre or a word from anywhere in the plot. Its weight is its inverse document
-    frequency, and the most telling ones have the greatest weight times occurrences. A trait that no other movie
-    has cannot relate two movies and is passed over.
+    A trait is a director, a genre or a word from anywhere in the plot.
     """
 
     def traits(rows: DataFrame, kind: str, names: Column) -> DataFrame:
-        return rows.select("movie_id", F.lit(kind).alias("kind"), F.explode(names).alias("name"))
+        named = rows.select("movie_id", F.explode(names).alias("name"))
+        return named.select("movie_id", F.concat(F.lit(f"{kind}: "), "name").alias("trait"))
 
     spread_out = movies.repartition(shuffle_partitions(movies.sparkSession), "movie_id")
     mentions = union_all(
@@ -39,58 +44,88 @@ def profiles(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> D
             traits(spread_out, "plot", words("omdb_plot")),
         ]
     )
-    counted = materialize(mentions.groupBy("movie_id", "kind", "name").count(), "traits")
-    rarity = F.ceil(_WEIGHT_UNIT * F.log((movies.count() + 1) / F.col("count")))
-    weights = counted.groupBy("kind", "name").count().where("count > 1").select("kind", "name", rarity.alias("weight"))
-    weighted = lookup_join(counted, weights, ["kind", "name"], spread_by="movie_id")
-    best = top_per_group(weighted, ["movie_id", "kind"], [F.expr("-count * weight"), "name"], max(PROFILE.values()))
-    places = F.create_map(*(F.lit(part) for entry in PROFILE.items() for part in entry))
-    return best.where(F.col("place") <= places[F.col("kind")]).select(
-        "movie_id", F.concat_ws(": ", "kind", "name").alias("trait"), "weight"
-    )
+    counted = materialize(mentions.groupBy("movie_id", "trait").count(), "traits")
+    rarity = counted.groupBy("trait").agg(F.log((movies.count() + 1) / F.count("*")).alias("rarity"))
+    weighted = lookup_join(counted, rarity, "trait", spread_by="movie_id")
+    return weighted.selectExpr("movie_id", "trait", "count * rarity AS weight")
 
 
-def most_alike(traits: DataFrame, k: int = 10) -> DataFrame:
-    """For every movie, the `k` others that share the greatest weight of its profile, the least id first on a tie.
+def most_alike(traits: DataFrame, k: int = 10, block_size: int = 1_000) -> DataFrame:
+    """For every movie, the `k` others with the greatest cosine `similarity` over all traits; ties go to lesser ids.
 
-    `similarity` is the shared part of the movie's own weight and `shared_traits` names it. The result is exact,
-    yet no two movies are compared. Each movie joins one group per subset of its few traits. Whoever shares
-    exactly that subset with it and belongs in its list must be among the group's `k + 1` least ids, because every
-    member with a lesser id shares at least as much.
+    The movies that have one trait form a bucket, and are compared within it. A bucket of more than `block_size` is
+    split into blocks, never cut short: it is sorted by weighted minhashes of all such common traits, which puts movies
+    that are alike in them side by side. So a movie with any relative gets rows, every score is exact, and a relative
+    can only be missed if all that it shares is common. `shared_traits` names what two movies share.
     """
-    profile = traits.groupBy("movie_id").agg(
-        F.sort_array(F.collect_list(F.struct("trait", "weight"))).alias("traits"), F.sum("weight").alias("own_weight")
-    )
-    memberships = (
-        profile.repartition(shuffle_partitions(traits.sparkSession), "movie_id")
-        .withColumn("mask", F.expr("explode(sequence(1, shiftleft(1, size(traits)) - 1))"))
-        .withColumn("subset", F.expr("filter(traits, (trait, index) -> bit_get(mask, index) = 1)"))
-        .selectExpr(
-            "movie_id",
-            "own_weight",
-            "array_join(subset.trait, ' | ') AS shared_traits",
-            "aggregate(subset.weight, 0L, (total, weight) -> total + weight) AS weight",
-        )
-    )
-    memberships = materialize(memberships, "trait-groups")
-    heads = (
-        top_per_group(memberships.select("shared_traits", "movie_id"), ["shared_traits"], ["movie_id"], k + 1)
-        .groupBy("shared_traits")
-        .agg(F.collect_list("movie_id").alias("heads"))
-        .where("size(heads) > 1")
+    vectors = materialize(_vectors(traits, block_size), "vectors")
+    members = _blocks(vectors, block_size).join(vectors.select("movie_id", "keys", "weights"), "movie_id")
+    block_key = ["bucket", "split", "block"]
+    blocks = members.repartition(shuffle_partitions(traits.sparkSession), *block_key).groupBy(*block_key)
+    found = blocks.applyInArrow(lambda block: _nearest_within(block, k), _PAIRS)
+    found = found.groupBy("movie_id", "other_id").agg(F.max("similarity").alias("similarity"))
+    best = materialize(top_per_group(found, ["movie_id"], [F.desc("similarity"), "other_id"], k), "related")
+
+    theirs = vectors.selectExpr("movie_id AS other_id", "traits AS theirs")
+    named = lookup_join(best, theirs, "other_id", spread_by="movie_id").join(vectors, "movie_id")
+    shared = F.array_join(F.array_intersect("traits", "theirs"), " | ")
+    return named.select("movie_id", "place", "other_id", "similarity", shared.alias("shared_traits"))
+
+
+def _vectors(traits: DataFrame, block_size: int) -> DataFrame:
+    """Each movie's `traits` with their hashed `keys` and their `weights`, and the `minhashes` of its common traits."""
+    common = materialize(traits.groupBy("trait").count().where(F.col("count") > block_size), "common-traits")
+    key = F.xxhash64("trait").alias("key")
+
+    def minhash(seed: int) -> Column:
+        draw = (F.shiftrightunsigned(F.xxhash64("trait", F.lit(seed)), 12) + 0.5) / 2.0**52
+        return F.max_by(key, F.when(F.isnotnull("count"), F.log(draw) / F.pow("weight", 2)))
+
+    vector = F.sort_array(F.collect_list(F.struct("trait", key, "weight")))
+    return (
+        lookup_join(traits, common, "trait", "left", spread_by="movie_id")
+        .groupBy("movie_id")
+        .agg(vector.alias("vector"), F.array(*map(minhash, range(MINHASHES))).alias("minhashes"))
+        .selectExpr("movie_id", "minhashes", "vector.trait AS traits", "vector.key AS keys", "vector.weight AS weights")
     )
-    # A full group alone fills a movie's list, so its lighter groups need not be looked at.
-    enough = F.max(F.when(F.size("heads") > k, F.col("weight")).otherwise(0)).over(Window.partitionBy("movie_id"))
-    related = (
-        lookup_join(memberships, heads, "shared_traits", spread_by="movie_id")
-        .withColumn("enough", enough)
-        .where("weight >= enough")
-        .withColumn("other_id", F.explode(F.array_remove("heads", F.col("movie_id"))))
-        .groupBy("movie_id", "other_id")
-        .agg(
-            F.max(F.expr("weight / own_weight")).alias("similarity"),
-            F.max_by("shared_traits", "weight").alias("shared_traits"),
-        )
+
+
+def _blocks(vectors: DataFrame, block_size: int) -> DataFrame:
+    """Each movie's `block` in every `split` of the `bucket` of each trait that it shares. Blocks are equally large."""
+    # Buckets start at different minhashes, so that two movies which one of them parts may meet in another.
+    first = F.pmod("bucket", MINHASHES).cast("int") + F.col("split") * MINHASHES_PER_SPLIT
+    order = {f"by_{step}": F.get("minhashes", (first + step) % MINHASHES) for step in range(MINHASHES_PER_SPLIT)}
+    members = (
+        vectors.select("movie_id", "minhashes", F.explode("keys").alias("bucket"))
+        .withColumn("split", F.explode(F.lit(list(range(SPLITS)))))
+        .withColumns(order)
     )
-    best = top_per_group(related, ["movie_id"], [F.desc("similarity"), "other_id"], k)
-    return best.select("movie_id", "place", "other_id", "similarity", "shared_traits")
+    dealt = ["bucket", "split"]
+    members = number_rows(members.drop("minhashes"), [*dealt, *order, "movie_id"], "number")
+    buckets = members.groupBy(*dealt).agg(F.min("number").alias("first"), F.count("*").alias("size"))
+    needed = buckets.where(f"size > IF(split = 0, 1, {block_size})")
+    block = f"(number - first) * ceil(size / {block_size}) DIV size AS block"
+    return lookup_join(members, needed, dealt, spread_by="movie_id").selectExpr("movie_id", *dealt, block)
+
+
+def _nearest_within(block: pa.Table, k: int) -> pa.Table:
+    """Each movie's `k` nearest within a block, from the product of the block's vectors with themselves."""
+    block = block.sort_by("movie_id")
+    ids, weights = block["movie_id"].to_numpy(), pc.list_flatten(block["weights"]).to_numpy()
+    row = np.repeat(np.arange(len(ids)), pc.list_value_length(block["keys"]).to_numpy())
+    weights = weights / np.sqrt(np.bincount(row, weights**2))[row]
+    stripe, column = np.divmod(np.unique(pc.list_flatten(block["keys"]), return_inverse=True)[1], _TRAITS_AT_ONCE)
+
+    cosines = np.zeros((len(ids), len(ids)))
+    for number in range(stripe.max() + 1):
+        within = stripe == number
+        dense = np.zeros((len(ids), column[within].max() + 1))
+        dense[row[within], column[within]] = weights[within]
+        cosines += dense @ dense.T
+    # One integer orders by falling similarity and then by id, and puts a movie itself last.
+    units = np.rint(cosines * 10**DECIMALS).astype(np.int64)
+    np.fill_diagonal(units, -1)
+    count = min(k, len(ids) - 1)
+    other = np.argpartition(np.arange(len(ids)) - units * len(ids), count, axis=1)[:, :count].ravel()
+    own = np.repeat(np.arange(len(ids)), count)
+    return pa.table({"movie_id": ids[own], "other_id": ids[other], "similarity": units[own, other] / 10**DECIMALS})

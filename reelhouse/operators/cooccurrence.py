@@ -8,7 +8,7 @@ Every piece of work stays bounded however skewed the data is:
 
 * a pair is counted at its rarer item, so the most popular items have the least to do;
 * an item that still has too much is split into shards by holder, and their partial sums are added afterwards;
-* a long list is cut into runs, and each two of its runs go to a task of their own;
+* a long list is dealt into runs by a hash of the item, and each two of its runs go to a task of their own;
 * a dominant holder, who would cause more work than all others, is left out and added to the results by a lookup.
 """
 
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import lookup_join
@@ -52,7 +52,7 @@ def co_occurrences(entries: DataFrame, min_shared: int, limits: Limits = Limits(
     """
     dominant, products = _measure(entries, min(min_shared - 1, _MAX_DOMINANT_HOLDERS), limits)
     is_dominant = F.col("holder").isin(dominant)
-    stripes = _stripes(materialize(_pack_runs(entries.where(~is_dominant), limits.run_length), "runs"), limits)
+    stripes = _stripes(materialize(_pack_runs(entries.where(~is_dominant), limits.run_length), "runs"))
     # An item meets each entry at most once, so in a small table none can be heavy.
     heavy = _heavy_items(stripes, limits.most_products) if entries.count() > limits.most_products else None
     groups = max(math.ceil(products / limits.usual_products), 1)
@@ -78,28 +78,33 @@ def _measure(entries: DataFrame, max_dominant: int, limits: Limits) -> tuple[lis
 
 
 def _pack_runs(entries: DataFrame, run_length: int) -> DataFrame:
-    """Each holder's `items` and `values` from the rarest item to the most popular, in consecutive runs."""
-    order = ["popularity", "item"]
-    place = F.row_number().over(Window.partitionBy(*_LIST).orderBy(*order))
+    """Each holder's entries in `runs` of about `run_length`, each sorted from the rarest item to the most popular."""
+    long_lists = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / run_length).alias("runs")).where("runs > 1")
     return (
-        entries.withColumn("run_no", F.floor((place - 1) / run_length))
-        .groupBy(*_LIST, "run_no")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "value"))).alias("run"), F.count("*").alias("length"))
-        .selectExpr(*_LIST, "run_no", "length", "run.item AS items", "run.value AS values")
+        lookup_join(entries, materialize(long_lists, "long-lists"), _LIST, "left", spread_by="item")
+        .fillna({"runs": 1})
+        .groupBy(*_LIST, "runs", F.pmod(F.xxhash64("item"), "runs").alias("run_no"))
+        .agg(F.sort_array(F.collect_list(F.struct("popularity", "item", "value"))).alias("run"))
+        .selectExpr(*_LIST, "runs", "run_no", "run.popularity AS ranks", "run.item AS items", "run.value AS values")
     )
 
 
-def _stripes(runs: DataFrame, limits: Limits) -> DataFrame:
-    """Each entry with the rest of its own run, and with every later run of its holder, as `others`."""
-    as_later = ["run_no AS later_no", "length AS later_length", "items AS later_items", "values AS later_values"]
-    later_runs = runs.where("run_no > 0").selectExpr(*_LIST, *as_later)
-    across = runs.where(F.col("length") == limits.run_length).join(later_runs, _LIST).where("run_no < later_no")
+def _stripes(runs: DataFrame) -> DataFrame:
+    """Each entry with the more popular items of each of its holder's runs as `others`."""
+    as_later = ["run_no AS later_no", "ranks AS later_ranks", "items AS later_items", "values AS later_values"]
+    every_run, tile = F.explode(F.sequence(F.lit(0), F.col("runs") - 1)), [*_LIST, "run_no", "later_no"]
+    split = runs.where("runs > 1")
+    later_runs = split.selectExpr(*_LIST, "runs", *as_later).withColumn("run_no", every_run).drop("runs")
+    more_popular = "filter(later_items, (other, place) -> array(later_ranks[place], other) > array(ranks[index], item))"
+    across = f"IF(run_no != later_no, transform(items, (item, index) -> size({more_popular})), NULL)"
     return (
-        runs.selectExpr("*", *as_later)
-        .unionByName(across)
-        .repartition(shuffle_partitions(runs.sparkSession), *_LIST, "run_no", "later_no")
+        runs.where("runs = 1")
+        .selectExpr("*", *as_later)
+        .unionByName(split.withColumn("later_no", every_run).join(later_runs, tile))
+        .repartition(shuffle_partitions(runs.sparkSession), *tile)
+        .withColumn("across", F.expr(across))
         .select("*", F.posexplode("items").alias("index", "item"))
-        .withColumn("partners", F.expr("CAST(later_length - IF(run_no = later_no, index + 1, 0) AS int)"))
+        .withColumn("partners", F.expr("coalesce(across[index], size(items) - index - 1)"))
         .where("partners > 0")
         .selectExpr(
             *_LIST,

@@ -62,4 +62,5 @@ def similar_movies_by_content(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No rating is used, so a new movie can be suggested from its first day.
     """
-    return content.most_alike(content.profiles(*Dataset(spark, data_dir).stored("movies", "movie_genres", "genres")))
+    traits = content.weighted_traits(*Dataset(spark, data_dir).stored("movies", "movie_genres", "genres"))
+    return content.most_alike(traits)

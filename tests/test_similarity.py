@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, product
 from unittest import mock
@@ -17,7 +19,7 @@ from reelhouse.operators.graph import connected_components
 from reelhouse.operators.matching import overlapping_sets, within_one_edit
 from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES
 from reelhouse.session import small_frame
-from tests.helpers import assert_rows, frame, rows_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of
 
 LIMITS = {
     "one_group": Limits(),
@@ -47,6 +49,17 @@ def test_co_occurrences(spark, case, at_scale):
     assert_rows(found, [(*pair, len(terms), sum(terms)) for pair, terms in products.items() if len(terms) >= 3])
 
 
+def test_no_run_holds_the_whole_list_of_any_of_ten_equally_heavy_holders(spark):
+    rows = [(0, holder, item, 1.0, item % 7) for holder in range(10) for item in range(holder, holder + 120)]
+    entries = small_frame(spark, rows, "scope long, holder long, item long, value double, popularity long")
+    runs = cooccurrence._pack_runs(entries, run_length=10)
+    assert "Window" not in plan_of(runs) and max(len(run["items"]) for run in runs.collect()) <= 25
+
+    shared = Counter(pair for holder in range(10) for pair in combinations(range(holder, holder + 120), 2))
+    found = co_occurrences(entries, 3, Limits(run_length=10))
+    assert_rows(found, [(0, *pair, count, float(count)) for pair, count in shared.items() if count >= 3])
+
+
 def test_texts_within_one_edit(spark, at_scale):
     def one_apart(a, b):
         places = range(max(len(a), len(b)))
@@ -83,24 +96,61 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_rows(found, [*((n, 0) for n in range(1, 300)), *((n, 1_000) for n in [*range(1_001, 1_100), 2_000])])
 
 
+def nearest_by_content(movies, links, genres):
+    """Every movie's ten nearest by the cosine over all its traits, straight from the rows of the three tables."""
+    traits, genre_names = {}, dict(genres)
+    for movie, *_, directors, plot, _, _ in movies:
+        names = {name.strip() for name in (directors or "").lower().split(",")} - {""}
+        traits[movie] = Counter([*(("director", name) for name in names), *re.findall(r"\w+", (plot or "").lower())])
+    for movie, genre in links:
+        if movie in traits and genre in genre_names:
+            traits[movie]["genre", genre] += 1
+    holders = Counter(trait for own in traits.values() for trait in own)
+    vectors = {
+        m: {t: n * math.log((len(movies) + 1) / holders[t]) for t, n in own.items()} for m, own in traits.items()
+    }
+    lengths = {movie: math.hypot(*vector.values()) for movie, vector in vectors.items()}
+    for movie, own in vectors.items():
+        products = {
+            other: sum(own[t] * theirs[t] for t in own.keys() & theirs.keys()) for other, theirs in vectors.items()
+        }
+        scored = [
+            (-round(p / lengths[movie] / lengths[other], 10), other)
+            for other, p in products.items()
+            if p and other != movie
+        ]
+        yield from ((movie, place, other, -score) for place, (score, other) in enumerate(sorted(scored)[:10], 1))
+
+
+def related_movies(spark, contents, k):
+    movies = frame(spark, MOVIES, [(movie, "T", None, None, None, *own) for movie, own in enumerate(contents, 1)])
+    return content.most_alike(
+        content.weighted_traits(movies, frame(spark, MOVIE_GENRES, []), frame(spark, GENRES, [])), k
+    )
+
+
 @pytest.mark.parametrize("dataset", ["sample", "awkward"])
-def test_related_movies_are_those_that_share_most_of_a_profile(request, dataset):
-    traits = content.profiles(*request.getfixturevalue(dataset).stored("movies", "movie_genres", "genres"))
-    profiles = defaultdict(dict)
-    for movie, trait, weight in rows_of(traits):
-        profiles[movie][trait] = weight
+def test_related_movies_are_the_nearest_over_all_traits(request, dataset):
+    tables = request.getfixturevalue(dataset).stored("movies", "movie_genres", "genres")
+    found = content.most_alike(content.weighted_traits(*tables))
+    assert_rows(found.drop("shared_traits"), nearest_by_content(*map(rows_of, tables)))
+
+
+def test_split_buckets_leave_no_movie_out_and_miss_few_relatives(sample):
+    tables = sample.stored("movies", "movie_genres", "genres")
+    found = rows_of(content.most_alike(content.weighted_traits(*tables), block_size=40))
+    exact = list(nearest_by_content(*map(rows_of, tables)))
+    assert [row[:2] for row in found] == sorted(row[:2] for row in exact)
+    assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.95 * len(exact)
+
 
-    expected = []
-    for movie, own in profiles.items():
-        shared = ((-sum(own[t] for t in own if t in theirs), other) for other, theirs in profiles.items())
-        best = sorted((weight, other) for weight, other in shared if weight and other != movie)[:10]
-        expected += [(movie, n + 1, other, -weight / sum(own.values())) for n, (weight, other) in enumerate(best)]
-    assert_rows(content.most_alike(traits).drop("shared_traits"), expected)
+def test_every_co_director_relates_films(spark):
+    credits = ["Ann, Zed", "Bob, Zed", "Ann", "Bob", "Zed"]
+    by_zed = related_movies(spark, [(credit,) for credit in credits], 10).where("shared_traits = 'director: zed'")
+    assert_rows(by_zed.select("movie_id", "other_id"), [(1, 2), (1, 5), (2, 1), (2, 5), (5, 1), (5, 2)])
 
 
 def test_a_telling_word_counts_wherever_in_the_plot_it_stands(spark):
-    plots = {1: "a story " * 5_000 + "with a Zeppelin", 2: "a story", 3: "a story", 4: "a zeppelin story"}
-    movies = frame(spark, MOVIES, [(movie, "T", None, None, None, None, plot) for movie, plot in plots.items()])
-    traits = content.profiles(movies, frame(spark, MOVIE_GENRES, []), frame(spark, GENRES, []))
-    best = content.most_alike(traits, k=1).where("movie_id = 1").first()
-    assert best.other_id == 4 and "plot: zeppelin" in best.shared_traits
+    plots = ["a story " * 5_000 + "with a Zeppelin", "a tale", "a tale", "zeppelin"]
+    related = related_movies(spark, [(None, plot) for plot in plots], 1).where("movie_id = 4")
+    assert_rows(related.select("other_id", "shared_traits"), [(1, "plot: zeppelin")])

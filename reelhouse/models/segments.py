@@ -5,24 +5,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelhouse.analytics.audience import user_genre_counts
+from reelhouse.operators.ranking import number_rows
 from reelhouse.operators.skew import lookup_join
 from reelhouse.workspace import materialize
 
-# Vectors are dense, with one place per genre. Far more genres than this point to a broken genre column.
-MAX_GENRES = 10_000
-
 
 @dataclass(frozen=True)
 class Segments:
     """`members` has each user's `cluster_no` and `squared_distance` to the cluster's mean.
 
-    `clusters` has each cluster's `size` and its `mean_vector`, whose places are named by `genres`.
+    `clusters` has each cluster's `size` and its `mean_vector`, whose places are named by `genres`: those that
+    anyone has rated.
     """
 
     members: DataFrame
@@ -33,39 +34,50 @@ def taste_segments(
     ratings: DataFrame, movie_genres: DataFrame, genres: DataFrame, k: int = 8, min_total: int = 10, seed: int = 0
 ) -> Segments:
     """Cluster the users whose genre counts total at least `min_total` by each genre's share of that total."""
-    axes = sorted(genres.select("genre_id", "name").take(MAX_GENRES + 1))
-    if len(axes) > MAX_GENRES:
-        raise ValueError(f"users cannot be clustered over more than {MAX_GENRES} genres")
-    shares = _genre_shares(user_genre_counts(ratings, movie_genres, genres), [axis.genre_id for axis in axes])
-    assigned = _assign(materialize(shares.where(F.col("genre_total") >= min_total), "genre-shares"), k, seed)
+    counts = materialize(user_genre_counts(ratings, movie_genres, genres), "genre-counts")
+    axes = number_rows(counts.select("genre_id", "name").distinct(), ["genre_id"], "axis")
+    shares = _genre_shares(counts, axes).where(F.col("genre_total") >= min_total)
+    assigned = _assign(materialize(shares, "genre-shares"), k, seed)
 
     # The fitted centres lag one step behind the last assignment, so the means are taken anew.
     mean_vector = vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_vector")
     clusters = materialize(assigned.groupBy("cluster_no").agg(F.count("*").alias("size"), mean_vector), "clusters")
-    distance = F.expr("aggregate(zip_with(shares, mean_vector, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x)")
-    members = lookup_join(assigned, clusters, "cluster_no", spread_by="user_id").select(
-        "user_id", "genre_total", "cluster_no", distance.alias("squared_distance")
+    # The distance from the mean to no shares at all, corrected in the places where the user has one.
+    means = clusters.withColumn("from_zero", F.expr("aggregate(mean_vector, 0D, (sum, x) -> sum + x * x)"))
+    distance = "aggregate(shares, from_zero, (sum, own) -> sum + own.share * (own.share - 2 * mean_vector[own.axis]))"
+    members = lookup_join(assigned, means, "cluster_no", spread_by="user_id").selectExpr(
+        "user_id", "genre_total", "cluster_no", f"greatest({distance}, 0D) AS squared_distance"
     )
-    return Segments(members, clusters.withColumn("genres", F.lit([axis.name for axis in axes]).cast("array<string>")))
+    names = axes.agg(F.sort_array(F.collect_list(F.struct("axis", "name")))["name"]).scalar()
+    return Segments(members, clusters.withColumn("genres", names))
 
 
-def _genre_shares(genre_counts: DataFrame, genre_ids: list[int]) -> DataFrame:
-    """Each user's `genre_total`, and the array of the `shares` that the given genres have in it."""
-    axes = F.expr(f"CAST(array({', '.join(f'{genre_id}L' for genre_id in genre_ids)}) AS array<bigint>)")
-    shares = F.transform(axes, lambda axis: F.zeroifnull(F.try_element_at("counts", axis)) / F.col("genre_total"))
+def _genre_shares(genre_counts: DataFrame, axes: DataFrame) -> DataFrame:
+    """Each user's `genre_total` and the `shares` that their genres have in it, also as sparse `features`."""
+    places = axes.selectExpr("genre_id", "int(axis - 1) AS axis")
+    # JSON is the only way to make a sparse vector without leaving the JVM.
+    sparse = f"named_struct('type', 0, 'size', {axes.count()}, 'indices', shares.axis, 'values', shares.share)"
+    features = F.from_json(F.expr(f"to_json(struct({sparse} AS vector))"), StructType().add("vector", VectorUDT()))
     return (
-        genre_counts.groupBy("user_id")
+        lookup_join(genre_counts, places, "genre_id", spread_by="user_id")
+        .groupBy("user_id")
         .agg(
             F.sum("genre_ratings").alias("genre_total"),
-            F.map_from_entries(F.collect_list(F.struct("genre_id", "genre_ratings"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("axis", "genre_ratings"))).alias("counts"),
+        )
+        .selectExpr(
+            "user_id",
+            "genre_total",
+            "transform(counts, own -> struct(own.axis, own.genre_ratings / genre_total AS share)) AS shares",
         )
-        .select("user_id", "genre_total", shares.alias("shares"))
+        .withColumn("features", features["vector"])
     )
 
 
 def _assign(users: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add the `features` and the `cluster_no` of each user. K-means cannot be fitted to no users at all."""
-    vectors = users.withColumn("features", array_to_vector("shares"))
+    """Add the `cluster_no` of each user. K-means cannot be fitted to no users at all."""
     if users.isEmpty():
-        return vectors.withColumn("cluster_no", F.lit(0)).limit(0)
-    return KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_no").fit(vectors).transform(vectors)
+        return users.withColumn("cluster_no", F.lit(0)).limit(0)
+    # Spark's block solver fails if there are fewer than `k` distinct vectors.
+    k_means = KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster_no", solver="row")
+    return k_means.fit(users).transform(users)

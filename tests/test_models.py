@@ -16,6 +16,8 @@ from reelhouse.models.holdout import split_latest
 from reelhouse.queries import learning
 from reelhouse.queries.definitions import definition
 from reelhouse.session import small_frame
+from reelhouse.sources.dataset import Dataset
+from tests.datasets import awkward_tables, write_dataset
 from tests.helpers import assert_rows, rows_of, run_duckdb
 
 SPLIT_SQL = """
@@ -103,6 +105,18 @@ def test_recommendations_are_unseen_and_beat_the_most_rated_movies(spark, data,
         assert hits > 1.3 * baseline
 
 
+def test_held_out_ratings_influence_neither_the_recommender_nor_its_exclusions(spark, awkward, tmp_path):
+    training, held_out = training_and_held_out(awkward)
+    held, tables = {row[:2] for row in held_out}, awkward_tables()
+    # Each held-out rating moves to a movie that nobody has rated, and stays its user's latest.
+    tables["stored_ratings"] = [(row[0], 500, 0.5, "~") if row[:2] in held else row for row in tables["stored_ratings"]]
+    moved = Dataset(spark, str(write_dataset(tmp_path, tables)))
+    assert held and sorted(training_and_held_out(moved)[0]) == sorted(training)
+    assert_rows(
+        learning.recommend_movies(spark, moved.folder), rows_of(learning.recommend_movies(spark, awkward.folder))
+    )
+
+
 def test_scorecards_compare_model_and_baseline(spark):
     def pairs(*rows):
         return small_frame(spark, rows, "user_id long, movie_id long")

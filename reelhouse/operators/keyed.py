@@ -29,25 +29,43 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> Da
     return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: str | None = None, only_newer: bool = False
+) -> DataFrame:
     """Merge a batch into stored rows; both must be unique by `key`.
 
     A batch row replaces every value of the stored row, also with nulls. The column `action` says what became
     of each key: "inserted", "updated", "unchanged", or "kept" if the batch does not have it.
+
+    The column `order`, which the stored rows may lack, keeps the greatest value that a key has had. With
+    `only_newer`, a batch row whose `order` is less than that is passed over, and its key is "kept".
     """
-    values = [column for column in stored.columns if column not in key]
-    old, new = F.col("_old"), F.col("_new")
+    values = [column for column in batch.columns if column not in (*key, order)]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        place = F.col(order) if order in rows.columns else F.lit(None).cast("bigint")
+        return rows.select(*key, F.struct(*values).alias(name), place.alias(f"{name}_order"))
+
+    old, new = F.col("_old"), F.expr("IF(_new_order < _old_order, NULL, _new)" if only_newer else "_new")
     action = (
         F.when(old.isNull(), INSERTED).when(new.isNull(), KEPT).when(old == new, UNCHANGED).otherwise(UPDATED)
     )
+    merged = {column: F.coalesce(new, old)[column] for column in values}
+    merged[order] = F.greatest("_old_order", "_new_order")
     return (
-        stored.select(*key, F.struct(*values).alias("_old"))
-        .join(batch.select(*key, F.struct(*values).alias("_new")), list(key), "full")
-        .select(*key, F.coalesce(new, old).alias("_row"), action.alias("action"))
-        .select(*(column if column in key else f"_row.{column}" for column in stored.columns), "action")
+        side(stored, "_old")
+        .join(side(batch, "_new"), list(key), "full")
+        .select(*(merged.get(column, F.col(column)).alias(column) for column in batch.columns), action.alias("action"))
     )
 
 
+def overlay(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch, and the stored rows whose key it does not have. Null keys are equal, and keys may repeat."""
+    replaced = batch.select(*(F.col(column).alias(f"_new_{column}") for column in key))
+    same_key = F.expr(" AND ".join(f"{column} <=> _new_{column}" for column in key))
+    return stored.join(replaced, same_key, "left_anti").unionByName(batch)
+
+
 def absent_from(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored yet: what an insert-if-absent adds."""
     return batch.join(stored.select(*key), list(key), "left_anti")

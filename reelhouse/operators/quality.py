@@ -65,10 +65,25 @@ def dangling_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_dangling_per_reference(tables))
 
 
+def _key_violation_counts(rows: DataFrame, table: Table) -> DataFrame:
+    """The offending rows of a stored table, with its key and its required columns checked in one pass.
+
+    Unlike an empty cell of an export, a stored empty text is a value.
+    """
+    is_set = {column: is_number if table.types[column] == "double" else F.isnotnull for column in table.required}
+    gaps = {f"null_{column}": F.count_if(~test(column)) for column, test in is_set.items()}
+    has_key = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in table.key))
+    counts = gaps | {"duplicate_key": F.when(has_key & (F.count("*") > 1), F.count("*"))}
+    per_key = rows.groupBy(*table.key).agg(*(count.alias(name) for name, count in counts.items()))
+    totals = per_key.agg(*(F.sum(name).alias(name) for name in counts))
+    found = totals.unpivot([], list(counts), "violation", "row_count").where("row_count > 0")
+    return union_all([found, *(duplicate_keys(rows, [column]) for column in table.also_unique)])
+
+
 def violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of offending rows per table and constraint, over those of the five tables that are given."""
     of_keys = [
-        key_violations(rows, STORED_TABLES[name]).withColumn("table_name", F.lit(name))
+        _key_violation_counts(rows, STORED_TABLES[name]).withColumn("table_name", F.lit(name))
         for name, rows in tables.items()
         if name in STORED_TABLES
     ]

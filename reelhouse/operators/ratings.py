@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.numbers import is_number
 from reelhouse.functions.times import iso_time
+from reelhouse.operators.bloom import might_be_among
 from reelhouse.operators.keyed import last_per_key
 from reelhouse.operators.skew import fits_broadcast, lookup_join
-from reelhouse.schemas import RATINGS
+from reelhouse.schemas import QUARANTINE, RATING_ORDER, RATINGS
 from reelhouse.workspace import materialize
 
 ACCEPTED = "accepted"
@@ -39,15 +40,33 @@ def is_on_scale() -> Column:
     return F.col("rating").between(LOWEST_RATING, HIGHEST_RATING) & (F.col("rating") % 0.5 == 0)
 
 
-def judge_ratings(raw_ratings: DataFrame, routes: DataFrame, *, reused: bool = False) -> DataFrame:
+def judge_ratings(raw_ratings: DataFrame, routes: DataFrame) -> DataFrame:
     """Every raw row with its `verdict` and the `target_id` of its movie; see `movies.rating_routes`.
 
-    `reused` says that the result will be read more than once.
+    If the catalogue is too large to broadcast, the ratings are joined only with the ids that are unknown or
+    redirected, since nearly all stay with the movie they name. If even those ids are too many, a Bloom filter picks
+    the few ratings that have to be shuffled for that join.
     """
     if fits_broadcast(routes) or fits_broadcast(raw_ratings):
-        routed = lookup_join(raw_ratings, routes, "movie_id", "left", spread_by="src_order")
-    else:
-        routed = _route_by_exception(raw_ratings, routes, reused)
+        return _with_verdict(lookup_join(raw_ratings, routes, "movie_id", "left", spread_by="src_order"))
+    rated_ids = raw_ratings.select("movie_id").distinct().join(routes, "movie_id", "left")
+    exceptions = materialize(rated_ids.where("NOT target_id <=> movie_id"), "route-exceptions")
+    exceptions = exceptions.withColumn("is_exception", F.lit(True))
+
+    def judge(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, exceptions, "movie_id", "left", spread_by="src_order")
+        target = F.expr("IF(is_exception, target_id, movie_id)")
+        return _with_verdict(joined.withColumn("target_id", target).drop("is_exception"))
+
+    if fits_broadcast(exceptions):
+        return judge(raw_ratings)
+    is_doubtful = ~is_complete() | might_be_among(exceptions, "movie_id")
+    doubtful = materialize(raw_ratings.where(is_doubtful), "doubtful-ratings")
+    plain = raw_ratings.where(~is_doubtful).withColumns({"target_id": F.col("movie_id"), "verdict": F.lit(ACCEPTED)})
+    return materialize(judge(doubtful), "judged-ratings").unionByName(plain)
+
+
+def _with_verdict(routed: DataFrame) -> DataFrame:
     verdict = (
         F.when(~has_ids(), MISSING_ID)
         .when(F.isnull("target_id"), ORPHAN)
@@ -57,23 +76,6 @@ def judge_ratings(raw_ratings: DataFrame, routes: DataFrame, *, reused: bool = F
     return routed.withColumn("verdict", verdict)
 
 
-def _route_by_exception(raw_ratings: DataFrame, routes: DataFrame, reused: bool) -> DataFrame:
-    """Add `target_id` when the catalogue is too large to broadcast.
-
-    Nearly all ratings stay with the movie they name, so they are joined only with the ids that are unknown or
-    redirected. Those usually fit a broadcast. If not, the shuffled result is written down rather than made again.
-    """
-    rated_ids = raw_ratings.select("movie_id").distinct().join(routes, "movie_id", "left")
-    exceptions = materialize(rated_ids.where("NOT target_id <=> movie_id"), "route-exceptions")
-    exceptions = exceptions.withColumn("is_exception", F.lit(True))
-    routed = (
-        lookup_join(raw_ratings, exceptions, "movie_id", "left", spread_by="src_order")
-        .withColumn("target_id", F.expr("IF(is_exception, target_id, movie_id)"))
-        .drop("is_exception")
-    )
-    return materialize(routed, "routed-ratings") if reused and not fits_broadcast(exceptions) else routed
-
-
 def accepted(judged: DataFrame) -> DataFrame:
     """The rows that are loaded, under the id of the movie that they go to."""
     return (
@@ -83,6 +85,16 @@ def accepted(judged: DataFrame) -> DataFrame:
     )
 
 
+def rejected(judged: DataFrame) -> DataFrame:
+    """The judged rows that are not loaded."""
+    return judged.where(F.col("verdict") != ACCEPTED)
+
+
+def for_quarantine(judged: DataFrame) -> DataFrame:
+    """The rows that are not loaded, with their delivered values and their verdict as the `reason`."""
+    return QUARANTINE.conform(rejected(judged).withColumnRenamed("verdict", "reason"))
+
+
 def orphans(judged: DataFrame) -> DataFrame:
     """The rows that name a movie nobody knows, as delivered, so that they can be loaded again later."""
     return judged.where(F.col("verdict") == ORPHAN).select(*RATING_COLUMNS)
@@ -94,9 +106,10 @@ def project_ratings(rows: DataFrame) -> DataFrame:
 
 
 def latest_ratings(rows: DataFrame) -> DataFrame:
-    """The last row in file order of each user and movie, whatever its time, with its `src_order`."""
+    """The last row in file order of each user and movie, whatever its time, as the ratings' files hold it."""
     # Times are turned into text afterwards, so the aggregation and its shuffle carry only numbers.
-    return project_ratings(last_per_key(rows, RATINGS.key, "src_order"))
+    latest = project_ratings(last_per_key(rows, RATINGS.key, "src_order"))
+    return RATINGS.conform(latest, F.col("src_order").cast("bigint").alias(RATING_ORDER))
 
 
 def user_table(ratings: DataFrame) -> DataFrame:

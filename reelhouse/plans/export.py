@@ -30,13 +30,22 @@ def enrich_from(movie_rows: DataFrame, responses: Responses | None) -> DataFrame
 class Export:
     """Raw movies and ratings, and where their metadata comes from. Without `responses`, enrichment is off."""
 
-    def __init__(self, raw_movies: DataFrame, raw_ratings: DataFrame | None = None, responses: Responses | None = None):
+    def __init__(
+        self, raw_movies: DataFrame | None, raw_ratings: DataFrame | None = None, responses: Responses | None = None
+    ):
+        if raw_movies is None:
+            raw_movies = small_frame(raw_ratings.sparkSession, [], schemas.RAW_MOVIES.ddl)
         if raw_ratings is None:
             raw_ratings = small_frame(raw_movies.sparkSession, [], schemas.RAW_RATINGS.ddl)
         self.raw_movies = _in_order(raw_movies)
         self.raw_ratings = _in_order(raw_ratings)
         self.responses = responses
 
+    def after(self, last_order: int) -> Export:
+        """This export, whose ratings are numbered from 1, with their `src_order` going on from an earlier one's."""
+        renumbered = self.raw_ratings.withColumn("src_order", F.col("src_order") + last_order)
+        return Export(self.raw_movies, renumbered, self.responses)
+
     @classmethod
     def from_parquet(
         cls, spark: SparkSession, movies_path: str, ratings_path: str | None, responses_path: str | None
@@ -68,6 +77,7 @@ class CleanedExport:
         self.survivors = movies.survivors(self.judged_movies)
         self.enriched = _once(self._enrich)
         self.judged_ratings = _once(self._judge_ratings)
+        self.rejected_ratings = _once(lambda: materialize(ratings.rejected(self.judged_ratings()), "rejected-ratings"))
 
     def _enrich(self) -> DataFrame:
         """The survivors with their metadata. Duplicates are dropped first, so they cost no lookups."""
@@ -76,8 +86,8 @@ class CleanedExport:
         return materialize(rows, "enriched-movies") if self.audited and responses is not None else rows
 
     def _judge_ratings(self) -> DataFrame:
-        routes = movies.rating_routes(self.judged_movies, self.stored_movies)
-        return ratings.judge_ratings(self.export.raw_ratings, routes, reused=self.audited)
+        routes = materialize(movies.rating_routes(self.judged_movies, self.stored_movies), "rating-routes")
+        return ratings.judge_ratings(self.export.raw_ratings, routes)
 
     def movies(self) -> DataFrame:
         return movies.movie_table(self.enriched())
@@ -89,21 +99,21 @@ class CleanedExport:
         return ratings.accepted(self.judged_ratings())
 
     def ratings(self) -> DataFrame:
-        return ratings.latest_ratings(self.accepted_ratings()).drop("src_order")
+        return ratings.latest_ratings(self.accepted_ratings())
 
     def rejects(self) -> DataFrame:
         return union_all(
             [
                 audit.movie_rejects(self.judged_movies),
                 audit.lookup_rejects(self.enriched()),
-                audit.rating_rejects(self.judged_ratings()),
+                audit.rating_rejects(self.rejected_ratings()),
             ]
         )
 
     def quarantine_lines(self, draft: Draft) -> None:
         """Keep `rejected_lines` in step with the reject log. An export that did not come as text has no such table."""
         if all("line_text" in rows.columns for rows in (self.export.raw_movies, self.export.raw_ratings)):
-            draft.replace("rejected_lines", audit.rejected_lines(self.judged_movies, self.judged_ratings()))
+            draft.replace("rejected_lines", audit.rejected_lines(self.judged_movies, self.rejected_ratings()))
         else:
             draft.leave_out("rejected_lines")
 

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.enrichment import is_answered, parse_replies, request_of_reply
 from reelhouse.operators.keyed import absent_from
+from reelhouse.sources import files
 from reelhouse.sources.service import TIMEOUT_SECONDS, Service, call_service
 from reelhouse.sources.store import Store
-from reelhouse.workspace import materialize, scratch_scope
+from reelhouse.workspace import materialize, scratch_path, scratch_scope
 
 REPLIES = "replies"
-MAX_WAVES = 100
 
 _REQUEST = ["lookup_title", "lookup_year"]
 
@@ -34,8 +35,8 @@ def fetch_replies(
 
     Each request is tried once, and a failure is stored like any other reply. With `retry_failures`, requests whose
     stored reply is no hit or miss are asked again too. At most `tasks` times `calls_per_task` calls are in flight.
-    Replies are published in waves of about `wave_size`, or of a hundredth of the work if that is more, so a stop
-    costs one wave at most and a lost executor only its own calls of that wave.
+    Replies are published in waves of about `wave_size`, so a stop costs one wave at most and a lost executor only
+    its own calls of that wave.
 
     The result can enrich a load. Fetching publishes as it goes, so give it a store other than the load's own.
     """
@@ -49,14 +50,23 @@ def fetch_replies(
     tasks = tasks or store.spark.sparkContext.defaultParallelism
     with scratch_scope(store.spark):
         pending = materialize(service.prepare(requests) if service.prepare else requests, "pending-requests")
-        waves = min(max(math.ceil(pending.count() / wave_size), 1), MAX_WAVES)
-        for wave in range(waves):
-            due = pending.where(F.pmod(request_id, waves) == wave).repartition(tasks, *_REQUEST)
-            replies = call_service(due, service, calls_per_task, timeout).withColumn("reply_id", request_id)
-            draft = store.draft()
+        waves = max(math.ceil(pending.count() / wave_size), 1)
+        for due in _by_wave(pending, F.pmod(request_id, waves)) if waves > 1 else [pending]:
+            replies = call_service(due.repartition(tasks, *_REQUEST), service, calls_per_task, timeout)
+            replies, draft = replies.withColumn("reply_id", request_id), store.draft()
             if retry_failures:
-                draft.upsert(REPLIES, replies, _REQUEST)
+                draft.upsert(REPLIES, materialize(replies, "replies"), _REQUEST)
             else:
                 draft.append(REPLIES, replies)
             draft.publish()
     return store.read(REPLIES)
+
+
+def _by_wave(pending: DataFrame, wave: Column) -> Iterator[DataFrame]:
+    """The requests of each wave. They are written apart once, so that no wave reads those of another."""
+    spark = pending.sparkSession
+    folder = scratch_path(spark, "waves")
+    pending.withColumn("wave", wave).repartition("wave").write.partitionBy("wave").parquet(folder)
+    for name in files.list_names(spark, folder):
+        if name.startswith("wave="):
+            yield spark.read.schema(pending.schema).parquet(files.join(folder, name))

@@ -1,4 +1,4 @@
-"""The full refresh: an export replaces the five tables, and leaves a reject log and a summary beside them."""
+"""The full refresh: an export replaces the five tables, and leaves a reject log, a quarantine and a summary."""
 
 from __future__ import annotations
 
@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse.operators import audit, genres, ratings
 from reelhouse.operators.quality import require_few_errors, require_sound
 from reelhouse.plans.export import CleanedExport, Export
-from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES, RATINGS, REJECTS, STORED_TABLES, SUMMARY, USERS, Table
+from reelhouse.schemas import (
+    GENRES,
+    MOVIE_GENRES,
+    MOVIES,
+    QUARANTINE,
+    RATINGS,
+    REJECTS,
+    STORED_TABLES,
+    SUMMARY,
+    USERS,
+    Table,
+)
 from reelhouse.session import run_together
 from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft, Snapshot, Store
@@ -80,7 +91,7 @@ class _FullLoad:
     def write(self) -> None:
         spark = self.draft.spark
         catalogue = [self._write_movies, self._write_genres_and_links]
-        rest = [self._write_ratings_and_users, self._write_rejects_and_summary, self._write_rejected_lines]
+        rest = [self._write_ratings_and_users, self._write_rejects_and_summary, self._write_quarantine]
         if self.options.before_ratings:
             run_together(spark, catalogue)
             self.options.before_ratings(self.draft)
@@ -104,7 +115,7 @@ class _FullLoad:
     def _write_ratings_and_users(self) -> None:
         if self._wants(RATINGS):
             buckets = Buckets.for_session(self.draft.spark, RATINGS.key)
-            written = self._output(RATINGS, buckets.arrange(self.cleaned.ratings()), buckets)
+            written = self.draft.replace(RATINGS.name, buckets.arrange(self.cleaned.ratings()), buckets)
             self._output(USERS, ratings.user_table(written))
         elif self._wants(USERS):
             self._output(USERS, ratings.user_table(self.cleaned.accepted_ratings()))
@@ -118,13 +129,14 @@ class _FullLoad:
             if limit is not None:
                 require_few_errors(summary, limit)
 
-    def _write_rejected_lines(self) -> None:
+    def _write_quarantine(self) -> None:
         if self._wants(REJECTS):
+            self.draft.replace(QUARANTINE.name, ratings.for_quarantine(self.cleaned.rejected_ratings()))
             self.cleaned.quarantine_lines(self.draft)
 
     def _wants(self, *tables: Table) -> bool:
         return any(table.name in self.options.outputs for table in tables)
 
-    def _output(self, table: Table, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
+    def _output(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the rows if their table is wanted. Later steps then read the files instead of computing them again."""
-        return self.draft.replace(table.name, table.conform(rows), buckets) if self._wants(table) else rows
+        return self.draft.replace(table.name, table.conform(rows)) if self._wants(table) else rows

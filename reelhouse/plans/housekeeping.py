@@ -10,7 +10,7 @@ from reelhouse.sources.store import Snapshot, Store
 
 
 def compact(store: Store) -> Snapshot:
-    """Rewrite every table that has grown by appends and upserts as one folder, which is the cheapest form to read."""
+    """Rewrite every table that lies in several folders as one, which is the cheapest form to read."""
     draft = store.draft()
     run_together(store.spark, [partial(draft.compact, name) for name in draft.names])
     return draft.publish()

@@ -8,13 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from reelhouse.operators import genres, keyed, ratings
+from reelhouse.operators import genres, keyed, movies, ratings
 from reelhouse.plans.export import CleanedExport, Export
 from reelhouse.schemas import (
     GENRES,
     METADATA_COLUMNS,
     MOVIE_GENRES,
     MOVIES,
+    QUARANTINE,
+    RATING_ORDER,
     RATINGS,
     REJECTS,
     STORED_TABLES,
@@ -24,8 +26,12 @@ from reelhouse.schemas import (
 from reelhouse.session import run_together, small_frame
 from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft, Snapshot, Store
+from reelhouse.workspace import materialize
 
 ALL_OUTPUTS = (*STORED_TABLES, REJECTS.name)
+RATING_OUTPUTS = (RATINGS.name, USERS.name, REJECTS.name)
+# Where the latest export that had an id sent that id's ratings, if to another id. A replay of the quarantine needs it.
+REDIRECTS = "movie_redirects"
 
 
 @dataclass(frozen=True)
@@ -50,8 +56,13 @@ class Merge:
     changes: dict[str, TableChange]
 
     def report(self) -> DataFrame:
-        """Per merged table: its rows before, the keys inserted and updated, and its rows after."""
+        """Per merged table: its rows before, the keys inserted and updated, and its rows after.
+
+        Copies of a link, which adopted files may have, count as one row.
+        """
         before, after = self.before.row_counts(self.changes), self.after.row_counts(self.changes)
+        if before.get(MOVIE_GENRES.name):
+            before[MOVIE_GENRES.name] = self.before.read_by_key(MOVIE_GENRES.name).distinct().count()
         return small_frame(
             self.after.spark,
             [(name, before[name], done.inserted, done.updated, after[name]) for name, done in self.changes.items()],
@@ -59,12 +70,17 @@ class Merge:
         )
 
 
-def merge_export(export: Export, store: Store, outputs: Collection[str] = ALL_OUTPUTS) -> Merge:
+def merge_export(
+    export: Export, store: Store, outputs: Collection[str] = ALL_OUTPUTS, *, only_newer: bool = False
+) -> Merge:
     """Merge an export into the chosen tables of a store and publish them together.
 
-    Movies and ratings of the export replace stored rows with the same key. Genres, links and users are only added,
-    and their stored files are not rewritten. Nothing is deleted, so merging the same export again changes no row.
-    Duplicate titles are sought within the export only; its ratings may also name stored movies.
+    Movies and ratings of the export replace stored rows with the same key; only the buckets that they fall in are
+    rewritten. Genres, links and users are only added. Nothing is deleted, so merging the same export again changes no
+    row. Duplicate titles are sought within the export only; its ratings may also name stored movies.
+
+    Set `only_newer` for a part of a delivery whose other parts may have been loaded or streamed already. A rating then
+    replaces only one with a lesser `src_order`.
 
     A failed lookup erases a movie's metadata like any other value. With enrichment off nothing is looked up, so a
     movie keeps its metadata unless its title changes.
@@ -81,36 +97,66 @@ def merge_export(export: Export, store: Store, outputs: Collection[str] = ALL_OU
         batch = cleaned.movies()
         if export.responses is None:
             batch = _with_stored_metadata(batch, _stored(draft, MOVIES))
-        changes["movies"] = _upsert(draft, MOVIES, batch)
+        changes["movies"] = _upsert(draft, MOVIES, batch, cleaned.survivors)
+
+    def note_redirects() -> None:
+        redirects = movies.duplicate_id_map(cleaned.judged_movies).drop("lost_rows")
+        delivered = cleaned.judged_movies.where(movies.is_loadable())
+        if not delivered.isEmpty():
+            earlier = keyed.absent_from(delivered, draft.read_or_empty(REDIRECTS, redirects), MOVIES.key)
+            draft.replace(REDIRECTS, earlier.unionByName(redirects))
 
     def merge_genres() -> None:
         mentions = cleaned.genre_mentions()
         changes["genres"] = _append(draft, GENRES, genres.new_genres(mentions, _stored(draft, GENRES)))
         if "movie_genres" in outputs:
             links = genres.genre_links(mentions, draft.read("genres"))
-            changes["movie_genres"] = _insert_absent(draft, MOVIE_GENRES, links)
+            changes["movie_genres"] = _add_links(draft, links)
 
     def merge_users() -> None:
-        changes["users"] = _insert_absent(draft, USERS, ratings.user_table(cleaned.accepted_ratings()))
+        changes["users"] = add_users(draft, cleaned.accepted_ratings())
 
     def merge_ratings() -> None:
-        changes["ratings"] = _upsert(draft, RATINGS, cleaned.ratings(), draft.buckets_for("ratings", RATINGS.key))
+        changes["ratings"] = upsert_ratings(draft, cleaned.accepted_ratings(), only_newer=only_newer)
 
     def log_rejects() -> None:
         draft.replace("rejects", cleaned.rejects())
         cleaned.quarantine_lines(draft)
 
+    def quarantine_ratings() -> None:
+        held = ratings.for_quarantine(cleaned.rejected_ratings())
+        draft.append(QUARANTINE.name, held.subtract(draft.read(QUARANTINE.name)) if QUARANTINE.name in draft else held)
+
     steps = {
-        "movies": merge_movies,
-        "genres": merge_genres,
-        "users": merge_users,
-        "ratings": merge_ratings,
-        "rejects": log_rejects,
+        "movies": [merge_movies, note_redirects],
+        "genres": [merge_genres],
+        "users": [merge_users],
+        "ratings": [merge_ratings],
+        "rejects": [log_rejects, quarantine_ratings],
     }
-    run_together(store.spark, [step for name, step in steps.items() if name in outputs])
+    run_together(store.spark, [step for name in steps if name in outputs for step in steps[name]])
     return Merge(draft.base, draft.publish(), {name: changes[name] for name in STORED_TABLES if name in changes})
 
 
+def upsert_ratings(draft: Draft, accepted: DataFrame, *, only_newer: bool) -> TableChange:
+    """Merge accepted raw ratings into the draft's table, where each key remembers its greatest `src_order`."""
+    latest = ratings.latest_ratings(accepted)
+    return _upsert(draft, RATINGS, latest, accepted, order=RATING_ORDER, only_newer=only_newer)
+
+
+def add_users(draft: Draft, accepted: DataFrame) -> TableChange:
+    """Add the users of accepted ratings that the draft's table does not have."""
+    known = draft.read_near(USERS.name, accepted) if USERS.name in draft else _stored(draft, USERS)
+    return _append(draft, USERS, keyed.absent_from(known, ratings.user_table(accepted), USERS.key))
+
+
+def last_order(tables: Snapshot) -> int:
+    """The greatest `src_order` among the stored and the quarantined ratings; 0 if they have none."""
+    columns = {RATINGS.name: RATING_ORDER, QUARANTINE.name: "src_order"}
+    kept = [name for name, column in columns.items() if name in tables and column in tables.files_of(name).types]
+    return max((tables.read_by_key(name).agg(F.max(columns[name])).first()[0] or 0 for name in kept), default=0)
+
+
 def _stored(draft: Draft, table: Table) -> DataFrame:
     """A table as it was before the merge; empty if the store did not have it."""
     return draft.base.read_by_key(table.name) if table.name in draft.base else small_frame(draft.spark, [], table.ddl)
@@ -121,23 +167,46 @@ def _with_stored_metadata(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.drop(*METADATA_COLUMNS).join(stored.select(*same_film, *METADATA_COLUMNS), same_film, "left")
 
 
-def _upsert(draft: Draft, table: Table, batch: DataFrame, buckets: Buckets | None = None) -> TableChange:
-    """Changes are counted during the write, so stored rows are read once; if bucketed, they are not even shuffled."""
-    stored = _stored(draft, table)
-    if buckets:
-        stored, batch = buckets.arrange(stored), buckets.arrange(batch)
-    merged = keyed.upsert(stored, batch, table.key)
-    counts = Observation()
-    counters = [F.count_if(F.col("action") == action).alias(action) for action in (keyed.INSERTED, keyed.UPDATED)]
-    draft.replace(table.name, merged.observe(counts, *counters).drop("action"), buckets)
-    return TableChange(merged, counts.get.get(keyed.INSERTED, 0), counts.get.get(keyed.UPDATED, 0))
+def _upsert(draft: Draft, table: Table, batch: DataFrame, keys: DataFrame, **precedence: str | bool) -> TableChange:
+    """`keys` has the batch's keys in a form that is cheap to read.
+
+    Changes are counted during the write, so stored rows are read once; if bucketed, they are not even shuffled.
+    """
+    observed: list[Observation] = []
+
+    def merge(stored: DataFrame, buckets: Buckets) -> DataFrame:
+        return keyed.upsert(buckets.arrange(stored), buckets.arrange(batch), table.key, **precedence)
+
+    def merge_and_count(stored: DataFrame, buckets: Buckets) -> DataFrame:
+        observed.append(Observation())
+        counters = [F.count_if(F.col("action") == action).alias(action) for action in (keyed.INSERTED, keyed.UPDATED)]
+        return merge(stored, buckets).observe(observed[0], *counters).drop("action")
+
+    if table.name not in draft:
+        draft.replace(table.name, _stored(draft, table))
+    typed_keys = keys.select(*(F.col(column).cast(table.types[column]) for column in table.key))
+    draft.rewrite(table.name, table.key, typed_keys, merge_and_count)
+    counts = observed[0].get if observed else {}
+    whole = merge(_stored(draft, table), draft.buckets_of(table.name) or Buckets.for_session(draft.spark, table.key))
+    return TableChange(whole.drop(RATING_ORDER), counts.get(keyed.INSERTED, 0), counts.get(keyed.UPDATED, 0))
 
 
-def _insert_absent(draft: Draft, table: Table, batch: DataFrame) -> TableChange:
-    return _append(draft, table, keyed.absent_from(_stored(draft, table), batch, table.key))
+def _add_links(draft: Draft, links: DataFrame) -> TableChange:
+    """Links that are not bucketed yet may hold copies. They are rewritten once, without them."""
+    name, key = MOVIE_GENRES.name, MOVIE_GENRES.key
+    if draft.buckets_of(name):
+        return _append(draft, MOVIE_GENRES, keyed.absent_from(draft.read_near(name, links), links, key))
+    stored = _stored(draft, MOVIE_GENRES)
+    added = materialize(keyed.absent_from(stored, links, key), "new-links")
+    buckets = Buckets.for_session(draft.spark, key)
+    draft.replace(name, buckets.arrange(stored.unionByName(added)).distinct(), buckets)
+    return _extended(stored.distinct(), added)
 
 
 def _append(draft: Draft, table: Table, new_rows: DataFrame) -> TableChange:
-    added = draft.append(table.name, new_rows)
-    old = _stored(draft, table).withColumn("is_new", F.lit(False))
-    return TableChange(old.unionByName(added.withColumn("is_new", F.lit(True))), added.count(), 0)
+    return _extended(_stored(draft, table), draft.append(table.name, new_rows))
+
+
+def _extended(old: DataFrame, added: DataFrame) -> TableChange:
+    rows = old.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+    return TableChange(rows, added.count(), 0)

@@ -13,7 +13,8 @@ from reelhouse.operators.ratings import user_table
 from reelhouse.operators.skew import lookup_join
 from reelhouse.schemas import MOVIE_GENRES, RATINGS, STORED_TABLES, USERS, Table
 from reelhouse.session import run_together
-from reelhouse.sources.store import Store
+from reelhouse.sources.buckets import Buckets
+from reelhouse.sources.store import Draft, Store
 from reelhouse.workspace import materialize
 
 PARENT_TABLES = {"movie_id": "movies", "genre_id": "genres", "user_id": "users"}
@@ -23,23 +24,23 @@ def cascade_delete(store: Store, requests: DataFrame) -> DataFrame:
     """Delete the requested movies, genres and users with the links and ratings that depend on them.
 
     `requests` has the columns `movie_id`, `genre_id` and `user_id`, of which any may be set. An id without a parent
-    row deletes nothing, and nothing cascades upward. The five remaining tables are published together. Returns the
-    `table_name` and key of every deleted row.
+    row deletes nothing, and nothing cascades upward. The five remaining tables are published together; only the
+    buckets that lose a row are rewritten. Returns the `table_name` and key of every deleted row, copies of a link once.
     """
     draft = store.draft()
 
-    def existing_ids(column: str) -> DataFrame:
+    def existing_ids(column: str) -> DataFrame | None:
         wanted = requests.select(column).dropna().distinct()
         parents = draft.base.read(PARENT_TABLES[column]).select(column)
-        return materialize(parents.join(wanted, column, "left_semi"), "deleted-ids")
+        return _if_any(parents.join(wanted, column, "left_semi"))
 
     found = run_together(store.spark, [partial(existing_ids, column) for column in PARENT_TABLES])
     deleted_ids = dict(zip(PARENT_TABLES, found))
 
     def delete_from(table: Table) -> DataFrame:
-        deleted, remaining = _split_by_ids(draft.base.read(table.name), table, deleted_ids)
-        draft.replace(table.name, remaining)
-        return deleted.select(F.lit(table.name).alias("table_name"), *table.key)
+        deleted = _remove(draft, table, deleted_ids, table.key)
+        deleted = deleted.distinct() if table is MOVIE_GENRES else deleted
+        return deleted.withColumn("table_name", F.lit(table.name))
 
     keys = run_together(store.spark, [partial(delete_from, table) for table in STORED_TABLES.values()])
     draft.publish()
@@ -55,16 +56,14 @@ def repair_references(store: Store) -> DataFrame:
     """
     draft = store.draft()
 
-    def missing_ids(rows: DataFrame, column: str) -> DataFrame:
+    def missing_ids(rows: DataFrame, column: str) -> DataFrame | None:
         parents = draft.base.read(PARENT_TABLES[column])
-        return materialize(absent_from(parents, rows.select(column).distinct(), [column]), "missing-ids")
+        return _if_any(absent_from(parents, rows.select(column).distinct(), [column]))
 
     def quarantine(table: Table, columns: Sequence[str]) -> DataFrame:
         rows = draft.base.read(table.name)
-        dangling, sound = _split_by_ids(rows, table, {column: missing_ids(rows, column) for column in columns})
+        dangling = _remove(draft, table, {column: missing_ids(rows, column) for column in columns}, table.columns)
         moved = draft.append(f"dangling_{table.name}", dangling)
-        if not moved.isEmpty():
-            draft.replace(table.name, sound)
         return moved.selectExpr(f"'{table.name}' AS table_name", "'quarantined' AS action", *table.key)
 
     quarantined = run_together(
@@ -76,12 +75,31 @@ def repair_references(store: Store) -> DataFrame:
     return actions.select("table_name", "action", *PARENT_TABLES)
 
 
-def _split_by_ids(rows: DataFrame, table: Table, ids: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The rows that have one of the given distinct ids in a column of their key, and all other rows."""
-    columns = [column for column in table.key if column in ids]
-    marked = rows
+def _if_any(ids: DataFrame) -> DataFrame | None:
+    ids = materialize(ids, "ids")
+    return None if ids.isEmpty() else ids
+
+
+def _remove(draft: Draft, table: Table, ids: Mapping[str, DataFrame | None], returning: Sequence[str]) -> DataFrame:
+    """Take out the rows that have one of the given distinct ids in their key, and return some columns of them.
+
+    Without any such id the table is not even read.
+    """
+    columns = [column for column in table.key if ids.get(column) is not None]
+    stored = draft.base.read(table.name).select(*returning)
+    if not columns:
+        return stored.limit(0)
+
+    marked = stored
     for column in columns:
-        listed = ids[column].withColumn(f"{column}_is_listed", F.lit(True))
-        marked = lookup_join(marked, listed, column, "left", spread_by=table.key, keys_like=rows)
+        flags = ids[column].withColumn(f"{column}_is_listed", F.lit(True))
+        marked = lookup_join(marked, flags, column, "left", spread_by=table.key, keys_like=stored)
     is_listed = F.coalesce(*(f"{column}_is_listed" for column in columns), F.lit(False))
-    return table.conform(marked.where(is_listed)), table.conform(marked.where(~is_listed))
+    removed = materialize(marked.where(is_listed).select(*returning), "removed-rows")
+    draft.rewrite(table.name, table.key, removed, lambda rows, buckets: without_keys(rows, removed, buckets))
+    return removed
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, buckets: Buckets) -> DataFrame:
+    """Bucketed rows less those with the given keys. Only the keys are shuffled, however many they are."""
+    return absent_from(buckets.arrange(keys.select(*buckets.key)), buckets.arrange(rows), buckets.key)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.text import joined_names
 from reelhouse.operators import enrichment, genres
-from reelhouse.operators.keyed import absent_from, last_per_key
+from reelhouse.operators.keyed import last_per_key
 from reelhouse.operators.skew import lookup_join
 from reelhouse.plans.export import CleanedExport, Export, Responses, enrich_from
-from reelhouse.schemas import METADATA_COLUMNS, MOVIES, RATINGS
+from reelhouse.plans.integrity import without_keys
+from reelhouse.schemas import METADATA_COLUMNS, MOVIE_GENRES, MOVIES, RATINGS, Table
 from reelhouse.session import run_together
+from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Store
 from reelhouse.workspace import materialize
 
@@ -22,10 +26,9 @@ def backfill_metadata(store: Store, responses: Responses) -> DataFrame:
     Movies with any metadata stay as they are. Returns each looked-up movie with its `outcome` and metadata.
     """
     draft = store.draft()
-    stored = draft.read("movies")
-    bare = stored.where(enrichment.lacks_metadata()).drop(*METADATA_COLUMNS)
+    bare = draft.read("movies").where(enrichment.lacks_metadata()).drop(*METADATA_COLUMNS)
     filled = materialize(enrich_from(bare, responses), "backfilled-movies")
-    draft.replace("movies", stored.where(~enrichment.lacks_metadata()).unionByName(MOVIES.conform(filled)))
+    draft.upsert("movies", MOVIES.conform(filled.where(~enrichment.lacks_metadata())), MOVIES.key)
     draft.publish()
     return filled.select("movie_id", "outcome", *METADATA_COLUMNS)
 
@@ -46,34 +49,39 @@ def merge_by_external_id(store: Store) -> DataFrame:
 
     Their links are united. Of a user's ratings for several of them the latest stays, a missing time counting as
     the oldest and the least id breaking ties. Returns the kept ratings of the merged films, each with the
-    `source_movie_id` it was given to.
+    `source_movie_id` it was given to. Only the buckets that lose or gain a row are rewritten.
     """
     draft = store.draft()
-    movies, links, ratings = (draft.read(name) for name in ("movies", "movie_genres", "ratings"))
-    members = materialize(same_film_groups(movies), "same-film-groups")
+    members = materialize(same_film_groups(draft.read("movies")), "same-film-groups")
 
     def merge_movies() -> None:
-        draft.replace("movies", absent_from(members.where("movie_id != staying_id"), movies, MOVIES.key))
-
-    def merge_links() -> None:
-        moved = links.join(members, "movie_id", "left")
-        draft.replace(
-            "movie_genres", moved.selectExpr("coalesce(staying_id, movie_id) AS movie_id", "genre_id").distinct()
-        )
-
-    def merge_ratings() -> DataFrame:
-        moved = lookup_join(ratings, members, "movie_id", spread_by="user_id").selectExpr(
-            "user_id", "staying_id AS movie_id", "movie_id AS source_movie_id", "rating", "rated_at"
-        )
-        latest_then_least_id = F.struct("rated_at", F.bitwise_not("source_movie_id"))
-        kept = materialize(last_per_key(moved, RATINGS.key, latest_then_least_id), "merged-ratings")
-        others = lookup_join(ratings, members, "movie_id", "left_anti", spread_by="user_id")
-        draft.replace("ratings", RATINGS.conform(others).unionByName(RATINGS.conform(kept)))
-        return kept
-
-    *_, kept_ratings = run_together(store.spark, [merge_movies, merge_links, merge_ratings])
+        leaving = members.where("movie_id != staying_id")
+        draft.rewrite("movies", MOVIES.key, leaving, lambda rows, buckets: without_keys(rows, leaving, buckets))
+
+    def move(table: Table, unite: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Take the members' rows out of a table, and put in what `unite` makes of them under the staying ids."""
+        stored = draft.base.read_by_key(table.name)
+        leaving = materialize(lookup_join(stored, members, "movie_id", spread_by=table.key), "leaving")
+        renamed = leaving.withColumnRenamed("movie_id", "source_movie_id").withColumnRenamed("staying_id", "movie_id")
+        united = materialize(unite(renamed), "united")
+
+        def exchange(rows: DataFrame, buckets: Buckets) -> DataFrame:
+            return without_keys(rows, leaving, buckets).unionByName(buckets.arrange(united.select(*rows.columns)))
+
+        draft.rewrite(table.name, table.key, leaving.select(*table.key).union(united.select(*table.key)), exchange)
+        return united
+
+    latest_then_least_id = F.struct("rated_at", F.bitwise_not("source_movie_id"))
+    *_, kept_ratings = run_together(
+        store.spark,
+        [
+            merge_movies,
+            lambda: move(MOVIE_GENRES, lambda links: links.select(*MOVIE_GENRES.key).distinct()),
+            lambda: move(RATINGS, lambda ratings: last_per_key(ratings, RATINGS.key, latest_then_least_id)),
+        ],
+    )
     draft.publish()
-    return kept_ratings
+    return kept_ratings.select("user_id", "movie_id", "source_movie_id", "rating", "rated_at")
 
 
 def refresh_diff(

@@ -5,7 +5,7 @@ SELECT 'movies' AS table_name, movie_id, NULL::BIGINT AS genre_id, NULL::BIGINT
 UNION ALL SELECT 'genres', NULL, genre_id, NULL FROM gone_genres
 UNION ALL SELECT 'users', NULL, NULL, user_id FROM gone_users
 UNION ALL
-SELECT 'movie_genres', movie_id, genre_id, NULL
+SELECT DISTINCT 'movie_genres', movie_id, genre_id, NULL
 FROM stored_movie_genres
 WHERE movie_id IN (FROM gone_movies) OR genre_id IN (FROM gone_genres)
 UNION ALL

@@ -3,11 +3,59 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from reelhouse.analytics import history
-from reelhouse.plans import integrity, maintenance
-from reelhouse.schemas import STORED_TABLES
+from pyspark.sql import functions as F
+
+from reelhouse.analytics import catalogue, history
+from reelhouse.functions.times import epoch_micros
+from reelhouse.operators.quality import require_sound
+from reelhouse.plans import integrity, maintenance, quarantine
+from reelhouse.plans.export import Export
+from reelhouse.plans.incremental import RATING_OUTPUTS, merge_export
+from reelhouse.schemas import RAW_RATINGS, STORED_TABLES
 from reelhouse.sources.dataset import Dataset
+from reelhouse.streaming.loading import load_ratings
+from reelhouse.streaming.replay import Feed, replay
+
+
+def maintain_store(
+    spark: SparkSession, data_dir: str, live_from: str = "2024-07-01", daily_from: str = "2024-12-31"
+) -> DataFrame:
+    """Take one store through every kind of upkeep in turn; return an overview of the movies that remain.
+
+    The catalogue is merged, live ratings are streamed, the last day is merged as a batch, references are repaired, an
+    older backlog is streamed and the delete requests are applied. No stale rating replaces a newer one on the way.
+    """
+    data = Dataset(spark, data_dir)
+    store = data.working_store(*STORED_TABLES)
+    raw_movies, raw_ratings = data.read("raw_movies"), data.read("raw_ratings")
+    is_daily = F.col("received_at") >= F.lit(daily_from).cast("timestamp_ntz")
+    is_backlog = ~is_daily & (F.col("received_at") < F.lit(live_from).cast("timestamp_ntz"))
+    live = Feed(raw_ratings.where(~is_daily & ~is_backlog), RAW_RATINGS, epoch_micros("received_at"), 2)
+    backlog = Feed(raw_ratings.where(is_backlog), RAW_RATINGS, epoch_micros("received_at"), 2, after=live)
+
+    merge_export(Export(raw_movies, responses=data.read("responses")), store)
+    stream = load_ratings(live.stream, raw_movies, store.read("movies"))
+    replay(stream, store, live)
+    merge_export(Export(raw_movies, raw_ratings.where(is_daily)), store, RATING_OUTPUTS, only_newer=True)
+    integrity.repair_references(store)
+    replay(stream, store, backlog)
+    integrity.cascade_delete(store, data.read("delete_requests"))
+
+    final = store.snapshot()
+    require_sound({name: final.read_by_key(name) for name in STORED_TABLES})
+    return catalogue.movie_overview(**final.tables(["movies", "ratings", "movie_genres", "genres"])).drop("genres")
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the ratings before their movies, then replay the quarantine; return what became of each row in it.
+
+    The replay reads only the store, and never replaces a rating that came later in the file.
+    """
+    data = Dataset(spark, data_dir)
+    store = data.working_store(*STORED_TABLES)
+    merge_export(Export(None, data.read("raw_ratings")), store, RATING_OUTPUTS)
+    merge_export(Export(data.read("raw_movies"), responses=data.read("responses")), store)
+    return quarantine.replay_quarantine(store)
 
 
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -29,9 +30,9 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Select exactly this table's columns, in its order and with its types."""
-        return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.types.items()))
+    def conform(self, rows: DataFrame, *more: Column) -> DataFrame:
+        """Select this table's columns, in its order and with its types, and then any `more`."""
+        return rows.select(*(F.expr(f"CAST({name} AS {kind}) AS {name}") for name, kind in self.types.items()), *more)
 
 
 METADATA_TYPES = {
@@ -72,6 +73,8 @@ RATINGS = Table(
     parents={"movie_id": "movies", "user_id": "users"},
 )
 STORED_TABLES = {table.name: table for table in (MOVIES, GENRES, MOVIE_GENRES, USERS, RATINGS)}
+# The ratings' files also hold the greatest src_order that each key has had, to tell a late row from a new one.
+RATING_ORDER = "_order"
 
 # In an export, src_order is the row's unique place in file order. It decides which duplicate wins.
 RAW_MOVIES = Table(
@@ -127,6 +130,18 @@ REJECTS = Table(
         "detail": "string",
     },
 )
+# The rating rows that were not loaded, as they were delivered, so that they can be loaded later.
+QUARANTINE = Table(
+    "quarantined_ratings",
+    {
+        "src_order": "bigint",
+        "user_id": "bigint",
+        "movie_id": "bigint",
+        "rating": "double",
+        "epoch_seconds": "bigint",
+        "reason": "string",
+    },
+)
 SUMMARY = Table(
     "summary",
     {

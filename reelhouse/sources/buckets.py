@@ -1,5 +1,7 @@
 """Parquet folders that are bucketed by a key, so that joining or grouping on that key needs no shuffle.
 
+Each bucket has files of its own, so a small change reads and rewrites only the few buckets that its keys fall in.
+
 Spark learns about buckets only through its catalog. A folder is therefore entered there as an external table for just
 as long as it takes to write or open it; dropping an external table leaves its files alone. Where the catalog must not
 be touched, set `spark.sql.sources.bucketing.enabled` to false and plain folders are used instead.
@@ -7,16 +9,23 @@ be touched, set `spark.sql.sources.bucketing.enabled` to false and plain folders
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.session import shuffle_partitions
 from reelhouse.sources import files
 
+# Spark puts a bucket's number into the names of its files.
+_NUMBER_IN_NAME = r"_([0-9]+)\.c[0-9]+\."
+# With this many keys for each bucket, hardly any bucket is left untouched, so the others are not looked at.
+KEYS_PER_BUCKET = 8
+
 
 def bucketing_enabled(spark: SparkSession) -> bool:
     return spark.conf.get("spark.sql.sources.bucketing.enabled").lower() == "true"
@@ -39,20 +48,36 @@ class Buckets:
         """Partition rows like the buckets. Spark drops this step if they are partitioned so already."""
         return rows.repartition(self.count, *self.key)
 
-    def write(self, rows: DataFrame, path: str) -> None:
-        """Write arranged rows to a new folder. Other rows would make every task write a file for every bucket."""
+    def touched_by(self, keys: DataFrame) -> set[int] | None:
+        """The buckets that these keys fall in, or None for all. Only a bounded number of keys is read to find out."""
+        enough = KEYS_PER_BUCKET * self.count
+        numbers = [number for (number,) in keys.select(F.pmod(F.hash(*self.key), self.count)).take(enough)]
+        return set(numbers) if len(numbers) < enough else None
+
+    def write(self, rows: DataFrame, path: str) -> list[int]:
+        """Write arranged rows to a new folder, and return the buckets that got a file.
+
+        Other rows would make every task write a file for every bucket.
+        """
         spark = rows.sparkSession
         with _catalog_name(spark) as name:
             writer = rows.write.format("parquet").bucketBy(self.count, *self.key)
             writer.option("path", files.qualified(spark, path)).saveAsTable(name)
+        return sorted({int(n) for name in files.list_names(spark, path) for n in re.findall(_NUMBER_IN_NAME, name)})
 
-    def read(self, spark: SparkSession, path: str, ddl: str) -> DataFrame:
-        """Open a folder that was written in this layout."""
+    def read(self, spark: SparkSession, path: str, ddl: str, numbers: Sequence[int]) -> DataFrame:
+        """Open some buckets of a folder that was written in this layout. The files of the others are not read."""
         with _catalog_name(spark) as name:
             layout = f"CLUSTERED BY ({', '.join(self.key)}) INTO {self.count} BUCKETS"
             create = f"CREATE EXTERNAL TABLE {name} ({ddl}) USING parquet {layout} LOCATION :path"
             spark.sql(create, args={"path": files.qualified(spark, path)})
-            return spark.table(name)
+            return spark.read.option("pathGlobFilter", self.file_pattern(numbers)).table(name)
+
+    def file_pattern(self, numbers: Sequence[int]) -> str:
+        """A pattern for the names of these buckets' files."""
+        if len(numbers) == self.count:
+            return "part-*"
+        return f"part-*_{{{','.join(f'{number:05d}' for number in numbers)}}}.c*"
 
 
 @contextmanager

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from reelhouse.sources.buckets import Buckets
@@ -13,56 +13,62 @@ from reelhouse.sources.buckets import Buckets
 class Folder:
     """Some of a table's rows. `path` is relative to the store's root, or a full URI for adopted data.
 
-    `increments` is the number of appends or upserts that the folder holds; 0 if it was written as a whole table.
+    In a bucketed table, only the files of the listed `buckets` count; the others have been rewritten elsewhere.
     """
 
     path: str
-    increments: int = 0
+    buckets: Sequence[int] | None = None
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """A table's column types and folders.
-
-    With an `upsert_key`, several folders may hold the same key and readers pick the winner; `upserts` numbers
-    those writes. `buckets` is set while the table is a single bucketed folder.
-    """
+    """A table's column types, its folders, and its layout if it is bucketed."""
 
     types: Mapping[str, str]
     folders: Sequence[Folder] = ()
-    upsert_key: Sequence[str] = ()
-    upserts: int = 0
     buckets: Buckets | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{column}` {kind}" for column, kind in self.types.items())
 
+    def folders_with(self, wanted: Callable[[int], bool]) -> list[Folder]:
+        """The folders of a bucketed table, narrowed to the wanted buckets."""
+        narrowed = (Folder(folder.path, list(filter(wanted, folder.buckets))) for folder in self.folders)
+        return [folder for folder in narrowed if folder.buckets]
+
 
 @dataclass(frozen=True)
 class Manifest:
-    """All tables of one version, and the number of the last batch that each stream has applied to them."""
+    """All tables of one version, the last batch that each stream has applied, and the streams' own `marks`."""
 
     tables: dict[str, TableFiles] = field(default_factory=dict)
     stream_batches: dict[str, int] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
 
     def copy(self) -> Manifest:
-        return Manifest(dict(self.tables), dict(self.stream_batches))
+        return Manifest(dict(self.tables), dict(self.stream_batches), dict(self.marks))
+
+    def raise_mark(self, name: str, value: int | None) -> int | None:
+        """Move a mark forward to `value`, never back, and return where it stands."""
+        if value is not None:
+            self.marks[name] = max(self.marks.get(name, value), value)
+        return self.marks.get(name)
 
     def to_json(self) -> str:
-        return json.dumps(asdict(self), indent=1)
+        return json.dumps(asdict(self))
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
         content = json.loads(text)
+        if "marks" not in content:
+            raise ValueError("this store was written by Reelhouse 0.1; load its export into a new store")
         tables = {
             name: TableFiles(
                 table["types"],
                 [Folder(**folder) for folder in table["folders"]],
-                table["upsert_key"],
-                table["upserts"],
                 Buckets(**table["buckets"]) if table["buckets"] else None,
             )
             for name, table in content["tables"].items()
         }
-        return cls(tables, content["stream_batches"])
+        return cls(tables, content["stream_batches"], content["marks"])

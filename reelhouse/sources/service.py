@@ -10,6 +10,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -101,8 +102,11 @@ def redact(text: str, secrets: Sequence[str]) -> str:
     return re.sub(CREDENTIAL, r"\1***", text)
 
 
-def _call_within(call: Call, request: Request, timeout: float) -> tuple[int, str | None]:
-    """Call once and wait `timeout` seconds in all. A socket timeout alone would let a reply trickle forever."""
+def _call_within(call: Call, request: Request, timeout: float, slots: threading.Semaphore) -> tuple[int, str | None]:
+    """Call once and wait `timeout` seconds in all. A socket timeout alone would let a reply trickle forever.
+
+    A call keeps its slot until it really ends, even after it was given up, so a slow service gets no more at once.
+    """
     answer: Future = Future()
 
     def attempt() -> None:
@@ -110,7 +114,11 @@ def _call_within(call: Call, request: Request, timeout: float) -> tuple[int, str
             answer.set_result(call(request, timeout))
         except Exception as error:
             answer.set_exception(error)
+        finally:
+            slots.release()
 
+    if not slots.acquire(timeout=timeout):
+        raise TimeoutError("not asked, because earlier calls have still not ended")
     caller = threading.Thread(target=attempt, daemon=True)
     caller.start()
     caller.join(timeout)
@@ -128,17 +136,18 @@ def call_service(
     """
     call, secrets = service.call, list(service.secrets)
 
-    def ask(request: Request) -> dict[str, Any]:
+    def ask(slots: threading.Semaphore, request: Request) -> dict[str, Any]:
         asked = {"lookup_title": request["lookup_title"], "lookup_year": request["lookup_year"]}
         try:
-            status, body = _call_within(call, request, timeout)
+            status, body = _call_within(call, request, timeout, slots)
             return {**asked, "failed": False, "status": int(status), "body": body}
         except Exception as error:
             return {**asked, "failed": True, "error": redact(f"{type(error).__name__}: {error}", secrets)}
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ask_in_turn = partial(ask, threading.Semaphore(calls_per_task))
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                yield pa.RecordBatch.from_pylist(list(pool.map(ask, batch.to_pylist())), _REPLY_SCHEMA)
+                yield pa.RecordBatch.from_pylist(list(pool.map(ask_in_turn, batch.to_pylist())), _REPLY_SCHEMA)
 
     return requests.mapInArrow(ask_all, from_arrow_schema(_REPLY_SCHEMA))

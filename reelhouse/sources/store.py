@@ -7,36 +7,28 @@ small manifest that names the folders of every table::
     <root>/versions/<version>.json
 
 Readers follow the newest manifest. A job that stops before publishing leaves them on the old tables and can simply be
-started again. Nothing is ever deleted, so every earlier version stays readable.
+started again. Nothing is ever deleted, so every earlier version stays readable. The files always hold the finished
+rows; all merging is done by Spark jobs before they are written.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reelhouse.operators.keyed import last_per_key
-from reelhouse.session import run_together
+from reelhouse.operators import keyed
+from reelhouse.session import run_together, small_frame
 from reelhouse.sources import files
 from reelhouse.sources.buckets import Buckets, bucketing_enabled
 from reelhouse.sources.manifest import Folder, Manifest, TableFiles
 
 log = logging.getLogger(__name__)
 
-# When a table ends in this many folders that hold equally many increments, they are rewritten as one. Both the number
-# of folders and the number of times that a row is rewritten then grow only with the logarithm of the increments.
-FOLDERS_TO_COMBINE = 8
-
-# The hidden column by which upserted rows outrank each other. Rows written without it rank lowest.
-_PRECEDENCE = "_precedence"
-_LOWEST_PRECEDENCE = -(2**63)
-
 
 class NotInStore(LookupError):
     """The store has no such table or version."""
@@ -117,15 +109,30 @@ class Snapshot:
         return sorted(self.manifest.tables)
 
     def read(self, name: str) -> DataFrame:
+        """A table without its bookkeeping columns, which are those whose names start with an underscore."""
         table = self.files_of(name)
-        return self._scan(table, table.folders).drop(_PRECEDENCE)
+        return self._scan(table, table.folders).drop(*(column for column in table.types if column.startswith("_")))
 
-    def read_by_key(self, name: str) -> DataFrame:
-        """Like `read`, but a bucketed table can then be joined or grouped on its key without a shuffle."""
-        table = self.files_of(name)
-        if table.buckets and bucketing_enabled(self.spark):
-            return table.buckets.read(self.spark, self.store.path_of(table.folders[0]), table.ddl)
-        return self.read(name)
+    def read_by_key(self, name: str, among: Collection[int] | None = None) -> DataFrame:
+        """All columns of a table, or of the buckets `among`. If it is bucketed, it comes partitioned by its key.
+
+        Only the buckets that were rewritten apart from the bulk of the table are shuffled for that.
+        """
+        table, buckets = self.files_of(name), self.buckets_of(name)
+        folders = table.folders if among is None else table.folders_with(among.__contains__)
+        if not (buckets and folders):
+            return self._scan(table, folders)
+        *patches, bulk = sorted(folders, key=lambda folder: len(folder.buckets))
+        rows = buckets.read(self.spark, self.store.path_of(bulk), table.ddl, bulk.buckets)
+        return rows.union(buckets.arrange(self._scan(table, patches))) if patches else rows
+
+    def read_near(self, name: str, keys: DataFrame) -> DataFrame:
+        """At least the rows of a table that have these keys: their buckets, or the whole table if it has none."""
+        buckets = self.buckets_of(name)
+        return self.read_by_key(name, buckets.touched_by(keys) if buckets else None)
+
+    def buckets_of(self, name: str) -> Buckets | None:
+        return self.files_of(name).buckets if name in self and bucketing_enabled(self.spark) else None
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of `like` if nothing has written it yet."""
@@ -147,11 +154,15 @@ class Snapshot:
         return self.manifest.tables[name]
 
     def _scan(self, table: TableFiles, folders: Sequence[Folder]) -> DataFrame:
-        ddl = f"{table.ddl}, {_PRECEDENCE} bigint" if table.upsert_key else table.ddl
-        rows = self.spark.read.schema(ddl).parquet(*map(self.store.path_of, folders))
-        if table.upsert_key and len(folders) > 1:
-            return last_per_key(rows, table.upsert_key, F.coalesce(_PRECEDENCE, F.lit(_LOWEST_PRECEDENCE)))
-        return rows
+        if not folders:
+            return small_frame(self.spark, [], table.ddl)
+
+        def pattern(folder: Folder) -> str:
+            is_whole = folder.buckets is None or len(folder.buckets) == table.buckets.count
+            path = self.store.path_of(folder)
+            return path if is_whole else files.join(path, table.buckets.file_pattern(folder.buckets))
+
+        return self.spark.read.schema(table.ddl).parquet(*map(pattern, folders))
 
 
 class Draft(Snapshot):
@@ -167,49 +178,62 @@ class Draft(Snapshot):
     def adopt(self, name: str, source: Snapshot) -> None:
         """Take in a table of another store, without copying its files or ever changing them."""
         table = source.files_of(name)
-        folders = [Folder(files.qualified(self.spark, source.store.path_of(folder))) for folder in table.folders]
+        paths = (files.qualified(self.spark, source.store.path_of(folder)) for folder in table.folders)
+        folders = [Folder(path, folder.buckets) for path, folder in zip(paths, table.folders)]
         self.manifest.tables[name] = replace(table, folders=folders)
 
-    def buckets_for(self, name: str, key: Sequence[str]) -> Buckets:
-        """The layout for the next write of a table. It keeps its buckets until the session shuffles into more."""
-        current = self.files_of(name).buckets if name in self else None
-        return Buckets.for_session(self.spark, key, at_least=current.count if current else 1)
-
     def replace(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as written. With `buckets`, they must be arranged for those."""
         buckets = buckets if bucketing_enabled(self.spark) else None
-        folder = Folder(self._write(name, rows, buckets))
-        self.manifest.tables[name] = TableFiles(dict(rows.dtypes), [folder], buckets=buckets)
+        self.manifest.tables[name] = TableFiles(dict(rows.dtypes), self._write(name, rows, buckets), buckets)
         return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows without rewriting those already there, and return the added rows as written."""
-        return self._add_folder(name, self._files_like(name, rows), rows)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], precedence: str | None = None) -> DataFrame:
-        """Add rows, unique by `key`, that take the place of stored rows, and return them as written.
-
-        Only the new rows are written; readers pick each key's winner. That is the newest write, or the row with the
-        greatest value in the bigint column `precedence`, which does not become part of the table.
+        """Add rows in the table's layout without rewriting those already there, and return them as written."""
+        table = self.manifest.tables.get(name, TableFiles(dict(rows.dtypes)))
+        if table.types != dict(rows.dtypes):
+            raise ValueError(f"table {name} has the columns {table.types}, not {dict(rows.dtypes)}")
+        added = self._write(name, table.buckets.arrange(rows) if table.buckets else rows, table.buckets)
+        self.manifest.tables[name] = replace(table, folders=[*table.folders, *added])
+        return self._scan(table, added)
+
+    def rewrite(
+        self, name: str, key: Sequence[str], touching: DataFrame, change: Callable[[DataFrame, Buckets], DataFrame]
+    ) -> None:
+        """Replace the buckets in which `touching` has a key by what `change` makes of their rows, arranged.
+
+        All other files stay in place, and without any key nothing is written. A table that is not yet bucketed by
+        `key` is rewritten whole, once; a missing one starts out empty, with the columns of `touching`. When all
+        buckets are touched, their number rises to the session's shuffle partitions.
         """
-        number = self.files_of(name).upserts + 1 if name in self else 1
-        if precedence:
-            rows = rows.withColumnRenamed(precedence, _PRECEDENCE)
+        if name not in self:
+            self.manifest.tables[name] = TableFiles(dict(touching.dtypes), [])
+        current = self.buckets_of(name)
+        if current and list(current.key) == list(key):
+            touched = current.touched_by(touching)
         else:
-            rows = rows.withColumn(_PRECEDENCE, F.lit(number).cast("bigint"))
-        table = replace(self._files_like(name, rows.drop(_PRECEDENCE)), upsert_key=list(key), upserts=number)
-        return self._add_folder(name, table, rows)
+            touched = set() if touching.isEmpty() else None
+        if touched is None:
+            buckets = Buckets.for_session(self.spark, key, at_least=current.count if current else 1)
+            self.replace(name, change(self.read_by_key(name), buckets), buckets)
+        elif touched:
+            rows = change(self.read_by_key(name, touched), current)
+            staying = self.files_of(name).folders_with(lambda number: number not in touched)
+            written = self._write(name, rows, current)
+            self.manifest.tables[name] = TableFiles(dict(rows.dtypes), staying + written, current)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Put rows, unique by `key`, in the place of the stored ones with their keys. They are read twice."""
+        self.rewrite(name, key, rows, lambda stored, buckets: buckets.arrange(keyed.overlay(stored, rows, key)))
 
     def leave_out(self, name: str) -> None:
         """Publish this version without a table, if it has it. The table's files stay."""
         self.manifest.tables.pop(name, None)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table's folders as one, so that readers have no upserts to resolve. No row changes."""
-        table = self.files_of(name)
-        if len(table.folders) > 1:
-            whole = Folder(self._write(name, self._scan(table, table.folders)))
-            self.manifest.tables[name] = replace(table, folders=[whole])
+        """Rewrite a table's folders as one. No row changes."""
+        if len(self.files_of(name).folders) > 1:
+            self.replace(name, self._scan(self.files_of(name), self.files_of(name).folders), self.buckets_of(name))
 
     def publish(self) -> Snapshot:
         """Make all of this draft's writes visible at once."""
@@ -220,32 +244,13 @@ class Draft(Snapshot):
         log.info("published version %d of %s", self.version, self.store.root)
         return Snapshot(self.store, self.version, self.manifest.copy())
 
-    def _files_like(self, name: str, rows: DataFrame) -> TableFiles:
-        types = dict(rows.dtypes)
-        table = self.manifest.tables.get(name, TableFiles(types))
-        if table.types != types:
-            raise ValueError(f"table {name} has the columns {table.types}, not {types}")
-        return table
-
-    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame, buckets: Buckets | None) -> list[Folder]:
+        """The new folder, unless it is bucketed and got no file."""
         relative = f"tables/{name}/{self.version:010d}-{uuid.uuid4().hex[:12]}"
         path = files.join(self.store.root, relative)
-        if buckets:
-            buckets.write(rows, path)
-        else:
+        log.info("writing %s", path)
+        if buckets is None:
             rows.write.parquet(path)
-        log.info("wrote %s", path)
-        return relative
-
-    def _add_folder(self, name: str, table: TableFiles, rows: DataFrame) -> DataFrame:
-        added = Folder(self._write(name, rows), increments=1)
-        folders = [*table.folders, added]
-        while _are_due_to_combine(last := folders[-FOLDERS_TO_COMBINE:]):
-            combined = Folder(self._write(name, self._scan(table, last)), sum(part.increments for part in last))
-            folders[-FOLDERS_TO_COMBINE:] = [combined]
-        self.manifest.tables[name] = replace(table, folders=folders, buckets=None)
-        return self._scan(table, [added]).drop(_PRECEDENCE)
-
-
-def _are_due_to_combine(folders: Sequence[Folder]) -> bool:
-    return len(folders) == FOLDERS_TO_COMBINE and len({folder.increments for folder in folders}) == 1
+            return [Folder(relative)]
+        filled = buckets.write(rows, path)
+        return [Folder(relative, filled)] if filled else []

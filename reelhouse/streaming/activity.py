@@ -2,7 +2,8 @@
 
 These jobs take only timely rows, and need batches that follow `received_at`. Timeliness is a property of the row
 alone, so the results do not depend on how the files are cut into batches. It also means that no timely row can fall
-behind the watermark, which therefore only ever frees state.
+behind the watermark, which therefore only ever frees state. Should a file come out of order all the same, its timely
+rows that can no longer be counted in full are kept in the table `overtaken_ratings`.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from reelhouse.operators.ratings import has_ids, is_complete
 from reelhouse.session import run_together
 from reelhouse.sources.store import Draft, Snapshot, Store
 from reelhouse.streaming.job import StreamJob, checkpoint_path
+from reelhouse.workspace import materialize
 
 ALLOWED_DELAY_DAYS = 7
 SESSION_GAP_SECONDS = 1800
@@ -29,6 +31,13 @@ SESSION_GAP_SECONDS = 1800
 # Spark's watermark starts at 1970 and would drop anything older, so event time runs this many seconds ahead.
 _CLOCK_SHIFT = 10**11
 
+# The extra second admits a row that is exactly on the limit.
+_WATERMARK_SECONDS = ALLOWED_DELAY_DAYS * SECONDS_PER_DAY + 1
+# Spark then drops rows by the watermark of all earlier batches, not by the one before, so the job can tell which.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
+OVERTAKEN = "overtaken_ratings"
+
 _PAIR = ["user_id", "movie_id"]
 _SESSIONS_JOB = "rating_sessions"
 
@@ -40,10 +49,17 @@ def is_timely() -> Column:
 
 
 def _in_event_time(raw_ratings: DataFrame) -> DataFrame:
-    """The timely rows with a watermarked `event_time`. The extra second admits a row that is exactly on the limit."""
+    """The timely rows with a watermarked `event_time`."""
     event_time = F.timestamp_seconds(F.try_add("epoch_seconds", F.lit(_CLOCK_SHIFT)))
     timely = raw_ratings.where(is_timely()).withColumn("event_time", event_time)
-    return timely.withWatermark("event_time", f"{ALLOWED_DELAY_DAYS} days 1 second")
+    return timely.withWatermark("event_time", f"{_WATERMARK_SECONDS} seconds")
+
+
+def _keep_overtaken(timely: DataFrame, draft: Draft, job_name: str, reach_seconds: int = 0) -> None:
+    """Keep the rows that the watermark makes Spark drop. A row is of use until `reach_seconds` after its time."""
+    clock = F.lit(draft.manifest.marks.get(job_name)).cast("bigint")
+    draft.append(OVERTAKEN, timely.where(F.col("epoch_seconds") <= clock - _WATERMARK_SECONDS - reach_seconds))
+    draft.manifest.raise_mark(job_name, timely.agg(F.max("epoch_seconds")).first()[0])
 
 
 def _first_deliveries(raw_ratings: DataFrame) -> DataFrame:
@@ -74,18 +90,21 @@ def genre_daily(raw_ratings: DataFrame, catalogue: Callable[..., Sequence[DataFr
     def apply(batch: DataFrame, draft: Draft) -> None:
         movie_genres, genres = catalogue("movie_genres", "genres")
         added = genre_totals(batch.where("rated_on IS NOT NULL"), movie_genres, genres, "rated_on")
-        earlier = draft.read_or_empty("genre_daily", added).join(added.select(*day), day, "semi")
-        totals = roll_up(union_all([added, earlier]), *day).withColumn("avg_rating", mean())
+        added = materialize(added, "added-totals")
+        earlier = draft.read_near("genre_daily", added) if "genre_daily" in draft else added.limit(0)
+        totals = roll_up(union_all([added, earlier.join(added.select(*day), day, "semi")]), *day)
+        delivered = batch.where("rated_on IS NULL").select(*raw_ratings.columns)
         run_together(
             draft.spark,
             [
-                lambda: draft.upsert("genre_daily", totals, day),
-                lambda: draft.append("late_ratings", batch.where("rated_on IS NULL").drop("rated_on")),
+                lambda: draft.upsert("genre_daily", totals.withColumn("avg_rating", mean()), day),
+                lambda: draft.append("late_ratings", delivered.where(~is_timely())),
+                lambda: _keep_overtaken(delivered.where(is_complete() & is_timely()), draft, "genre_daily"),
             ],
         )
 
-    late_or_first = union_all([raw_ratings.where(~is_timely()), _first_deliveries(raw_ratings)])
-    return StreamJob("genre_daily", late_or_first, apply, state_mode="update")
+    all_and_first = union_all([raw_ratings, _first_deliveries(raw_ratings)])
+    return StreamJob("genre_daily", all_and_first, apply, state_mode="update", settings=_ONE_WATERMARK)
 
 
 def trending_movies(raw_ratings: DataFrame, days: int = 7, k: int = 10) -> StreamJob:
@@ -96,24 +115,26 @@ def trending_movies(raw_ratings: DataFrame, days: int = 7, k: int = 10) -> Strea
     the history. Like a watermark, `first_open` never goes back: a batch that is out of order cannot reopen a window.
     """
     received_day = F.unix_date(F.col("received_at").cast("date"))
-    sightings = raw_ratings.where(has_ids() & is_timely()).select(
-        *_PAIR,
-        epoch_day(F.col("epoch_seconds")).alias("day"),
-        (received_day - ALLOWED_DELAY_DAYS - (days - 1)).alias("first_open"),
-    )
+    rated_day = epoch_day(F.col("epoch_seconds"))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        kept = draft.read_or_empty("recent_raters", batch)
-        horizons = batch.agg(F.min("first_open")).union(kept.select("first_open").limit(1))
-        first_open = horizons.agg(F.max(horizons[0])).first()[0]
-        recent = union_all([batch, kept]).where(F.col("day") >= first_open).drop("first_open").distinct()
-        recent = draft.replace("recent_raters", recent.withColumn("first_open", F.lit(first_open).cast("int")))
-        audiences = _window_audiences(recent, days)
-        ranked = top_per_group(audiences, ["window_start"], [F.desc("user_count"), "movie_id"], k)
-        place = ["window_start", "place"]
-        draft.upsert("trending_movies", ranked.select(*place, "movie_id", "user_count"), place)
+        horizon = batch.agg(F.min(received_day) - ALLOWED_DELAY_DAYS - (days - 1)).first()[0]
+        first_open = F.lit(draft.manifest.raise_mark("trending_movies", horizon)).cast("int")
+        sightings = batch.select(*_PAIR, rated_day.alias("day"))
+
+        def rank_open_windows() -> None:
+            recent = union_all([sightings, draft.read_or_empty("recent_raters", sightings)])
+            recent = draft.replace("recent_raters", recent.where(F.col("day") >= first_open).distinct())
+            audiences = _window_audiences(recent.withColumn("first_open", first_open), days)
+            ranked = top_per_group(audiences, ["window_start"], [F.desc("user_count"), "movie_id"], k)
+            ranked = materialize(ranked.select("window_start", "place", "movie_id", "user_count"), "rankings")
+            draft.upsert("trending_movies", ranked, ["window_start"])
+
+        overtaken = batch.where(rated_day - (days - 1) < first_open)
+        run_together(draft.spark, [rank_open_windows, lambda: draft.append(OVERTAKEN, overtaken)])
 
-    return StreamJob("trending_movies", sightings, apply, parameters={"days": days, "k": k})
+    timely = raw_ratings.where(has_ids() & is_timely())
+    return StreamJob("trending_movies", timely, apply, parameters={"days": days, "k": k})
 
 
 def _window_audiences(sightings: DataFrame, days: int) -> DataFrame:
@@ -135,20 +156,26 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
     """Group each user's timely rows into sessions that end after thirty idle minutes.
 
     A session is appended to `closed_sessions` once no timely row can extend it. The others are published as
-    `open_sessions` whenever the job has caught up and stops.
+    `open_sessions` after every batch, or once at the end if the job only catches up.
     """
-    windows = (
-        _in_event_time(raw_ratings.where(F.isnotnull("user_id")))
-        .groupBy("user_id", F.session_window("event_time", f"{SESSION_GAP_SECONDS} seconds"))
-        .count()
-    )
+    timely = raw_ratings.where(F.isnotnull("user_id") & is_timely())
+    session = F.session_window("event_time", f"{SESSION_GAP_SECONDS} seconds")
+    sessions = _as_sessions(_in_event_time(timely).groupBy("user_id", session).count())
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        draft.append("closed_sessions", batch.where("row_count IS NOT NULL").select(*sessions.columns))
+        delivered = batch.where("row_count IS NULL").select(*timely.columns)
+        _keep_overtaken(delivered, draft, _SESSIONS_JOB, SESSION_GAP_SECONDS)
+        # An earlier copy of the open sessions is withdrawn, so that no session is ever listed twice.
+        draft.leave_out("open_sessions")
+
     return StreamJob(
         _SESSIONS_JOB,
-        _as_sessions(windows),
-        _close_sessions,
+        union_all([timely, sessions]),
+        apply,
         state_mode="append",
         # Sessions are merged before the shuffle too, so a very active user sends sessions instead of rows.
-        settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"},
+        settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true", **_ONE_WATERMARK},
         report_state=publish_open_sessions,
     )
 
@@ -169,12 +196,6 @@ def publish_open_sessions(store: Store) -> None:
     draft.publish()
 
 
-def _close_sessions(closed: DataFrame, draft: Draft) -> None:
-    """An earlier copy of the open sessions is withdrawn, so that no session is ever listed twice."""
-    draft.append("closed_sessions", closed)
-    draft.leave_out("open_sessions")
-
-
 def _as_sessions(windows: DataFrame) -> DataFrame:
     return windows.select(
         "user_id",

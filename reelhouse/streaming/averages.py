@@ -19,8 +19,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reelhouse.analytics.totals import roll_up
 from reelhouse.functions.numbers import mean
 from reelhouse.operators.ratings import is_complete
+from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft
 from reelhouse.streaming.job import StreamJob
+from reelhouse.workspace import materialize
 
 # Ratings share a state entry with others by hash. That spreads a popular movie or a busy user over all entries, and
 # Python is called once per entry instead of once per rating.
@@ -97,13 +99,16 @@ def _revise(entry: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -
 
 def _apply_changes(changes: DataFrame, draft: Draft) -> None:
     """`rating_counts` has the users per movie and value. Counts, unlike floating-point sums, are taken back exactly."""
-    changed_movies = changes.select("movie_id").distinct()
-    earlier = draft.read_or_empty("rating_counts", changes).join(changed_movies, "movie_id", "semi")
-    counts = changes.unionByName(earlier).groupBy(*_VALUE).agg(F.sum("users").alias("users"))
+
+    def recount(earlier: DataFrame, buckets: Buckets) -> DataFrame:
+        counts = earlier.unionByName(changes).groupBy(*_VALUE).agg(F.sum("users").alias("users"))
+        return buckets.arrange(counts.where("users > 0"))
+
+    draft.rewrite("rating_counts", ["movie_id"], changes, recount)
     totals = (
-        draft.upsert("rating_counts", counts, _VALUE)
-        .where("users > 0")
+        draft.read_near("rating_counts", changes)
+        .join(changes.select("movie_id").distinct(), "movie_id", "semi")
         .selectExpr("movie_id", "users * rating AS rating_sum", "users AS rating_count")
     )
     averages = roll_up(totals, "movie_id").select("movie_id", "rating_count", mean().alias("avg_rating"))
-    draft.upsert("movie_averages", averages, ["movie_id"])
+    draft.upsert("movie_averages", materialize(averages, "averages"), ["movie_id"])

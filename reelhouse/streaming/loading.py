@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros
 from reelhouse.operators import audit, movies, ratings
-from reelhouse.operators.keyed import absent_from, union_all
+from reelhouse.operators.keyed import union_all
 from reelhouse.operators.skew import lookup_join
-from reelhouse.schemas import RATINGS, USERS
+from reelhouse.plans.incremental import upsert_ratings
+from reelhouse.schemas import QUARANTINE, USERS
 from reelhouse.session import run_together
+from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft, Snapshot
 from reelhouse.streaming.job import StreamJob
 from reelhouse.workspace import materialize
@@ -19,24 +21,36 @@ RELEASED = "released"
 ORPHAN = "orphan"
 WAITING = "waiting"
 
+_ARRIVALS = "movie_arrivals"
+_WAITING_RATINGS = "waiting_ratings"
 
-def load_ratings(raw_ratings: DataFrame, raw_movies: DataFrame) -> StreamJob:
-    """Keep the tables `ratings`, `users` and `rejects` current, given the complete movie export.
 
-    The row with the greatest `src_order` wins whichever batch brought it, so the tables end up as after a full load,
-    however the files are cut and in whatever order they come. A batch neither reads nor rewrites the stored rows.
+def load_ratings(raw_ratings: DataFrame, raw_movies: DataFrame, stored_movies: DataFrame | None = None) -> StreamJob:
+    """Keep `ratings`, `users`, `rejects` and the quarantine current, given the complete movie export.
+
+    Ratings may also name `stored_movies`. The row with the greatest `src_order` wins whichever batch or merge brought
+    it, so the tables end up as after a full load, however the files are cut and in whatever order they come. A batch
+    is joined with the buckets that its keys fall in, and only those are rewritten.
     """
-    routes = materialize(movies.rating_routes(movies.judge_movies(raw_movies)), "rating-routes")
+    routes = materialize(movies.rating_routes(movies.judge_movies(raw_movies), stored_movies), "rating-routes")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        judged = ratings.judge_ratings(batch, routes, reused=True)
+        judged = ratings.judge_ratings(batch, routes)
         accepted = ratings.accepted(judged)
+
+        def add_users(known: DataFrame, buckets: Buckets) -> DataFrame:
+            return buckets.arrange(known.union(buckets.arrange(ratings.user_table(accepted)))).distinct()
+
+        def set_aside() -> None:
+            held = draft.append(QUARANTINE.name, ratings.for_quarantine(judged))
+            draft.append("rejects", audit.rating_rejects(held.withColumnRenamed("reason", "verdict")))
+
         run_together(
             draft.spark,
             [
-                lambda: draft.upsert("ratings", ratings.latest_ratings(accepted), RATINGS.key, "src_order"),
-                lambda: draft.upsert("users", ratings.user_table(accepted), USERS.key),
-                lambda: draft.append("rejects", audit.rating_rejects(judged)),
+                lambda: upsert_ratings(draft, accepted, only_newer=True),
+                lambda: draft.rewrite(USERS.name, USERS.key, USERS.conform(accepted), add_users),
+                set_aside,
             ],
         )
 
@@ -79,16 +93,21 @@ def hold_early_ratings(raw_ratings: DataFrame, raw_movies: DataFrame, max_wait_d
     `orphan_ratings` once the movie stream itself has passed the deadline, so a movie stream that merely lags behind
     orphans nothing. The rows wait in a table because a stream-to-stream join would keep all ratings of a popular
     movie in one task's state, and could not remember movies for good while giving up on ratings.
+
+    Only a movie can release or orphan a row, so a batch without movies just adds to the waiting rows.
     """
     received = epoch_micros("received_at")
     deadline = received + max_wait_days * SECONDS_PER_DAY * MICROS_PER_SECOND
     movie_events = raw_movies.where(movies.is_loadable()).select("movie_id", "received_at")
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrivals = _note_arrivals(batch.where("user_id IS NULL"), draft)
-        movie_clock = F.lit(arrivals.agg(F.max("arrived")).first()[0]).cast("bigint")
+        latest_movie = _note_arrivals(batch.where("user_id IS NULL"), draft)
+        movie_clock = F.lit(draft.manifest.raise_mark(_ARRIVALS, latest_movie)).cast("bigint")
         outcome = F.when(F.col("arrived") <= deadline, RELEASED).when(movie_clock > deadline, ORPHAN).otherwise(WAITING)
-        pending = batch.where("user_id IS NOT NULL").unionByName(draft.read_or_empty("waiting_ratings", batch))
+        pending, keep_waiting = batch.where("user_id IS NOT NULL"), draft.append
+        if latest_movie is not None:
+            pending, keep_waiting = pending.unionByName(draft.read_or_empty(_WAITING_RATINGS, batch)), draft.replace
+        arrivals = draft.read_near(_ARRIVALS, pending)
         early = materialize(
             lookup_join(pending, arrivals, "movie_id", "left", spread_by="src_order")
             .where(F.isnull("arrived") | (F.col("arrived") > received))
@@ -105,7 +124,7 @@ def hold_early_ratings(raw_ratings: DataFrame, raw_movies: DataFrame, max_wait_d
             [
                 lambda: draft.append("released_ratings", rows_that_are(RELEASED, "wait_seconds")),
                 lambda: draft.append("orphan_ratings", rows_that_are(ORPHAN)),
-                lambda: draft.replace("waiting_ratings", rows_that_are(WAITING)),
+                lambda: keep_waiting(_WAITING_RATINGS, rows_that_are(WAITING)),
             ],
         )
 
@@ -113,15 +132,19 @@ def hold_early_ratings(raw_ratings: DataFrame, raw_movies: DataFrame, max_wait_d
     return StreamJob("hold_early_ratings", events, apply, parameters={"max_wait_days": max_wait_days})
 
 
-def _note_arrivals(movie_rows: DataFrame, draft: Draft) -> DataFrame:
-    """Add first arrivals to `movie_arrivals`, and return that table. `arrived` is in microseconds since 1970."""
-    arrived = movie_rows.groupBy("movie_id").agg(F.min(epoch_micros("received_at")).alias("arrived"))
-    draft.append("movie_arrivals", absent_from(draft.read_or_empty("movie_arrivals", arrived), arrived, ["movie_id"]))
-    return draft.read("movie_arrivals")
+def _note_arrivals(movie_rows: DataFrame, draft: Draft) -> int | None:
+    """Keep each movie's first arrival, and return the batch's last. Times are in microseconds since 1970."""
+    arrived = movie_rows.select("movie_id", epoch_micros("received_at").alias("arrived"))
+
+    def earliest(known: DataFrame, buckets: Buckets) -> DataFrame:
+        return buckets.arrange(known.union(arrived).groupBy("movie_id").agg(F.min("arrived").alias("arrived")))
+
+    draft.rewrite(_ARRIVALS, ["movie_id"], arrived, earliest)
+    return arrived.agg(F.max("arrived")).first()[0]
 
 
 def early_rating_outcomes(tables: Snapshot) -> DataFrame:
     """Every held rating with its `outcome`, as if no more movies were to come: a waiting row is an orphan."""
-    outcomes = {"released_ratings": RELEASED, "orphan_ratings": ORPHAN, "waiting_ratings": ORPHAN}
+    outcomes = {"released_ratings": RELEASED, "orphan_ratings": ORPHAN, _WAITING_RATINGS: ORPHAN}
     held = union_all(tables.read(name).withColumn("outcome", F.lit(outcome)) for name, outcome in outcomes.items())
     return held.select("src_order", "user_id", "movie_id", "outcome", "wait_seconds")

@@ -10,10 +10,12 @@ from reelhouse.operators.keyed import last_per_key
 from reelhouse.operators.skew import lookup_join
 from reelhouse.schemas import METADATA_COLUMNS, MOVIES
 from reelhouse.session import run_together
+from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.store import Draft, Snapshot
 from reelhouse.streaming.job import StreamJob
 from reelhouse.workspace import materialize
 
+_REQUESTS = "movie_requests"
 _COUNTED_OUTCOMES = {
     "hits": enrichment.HIT,
     "misses": enrichment.MISS,
@@ -35,8 +37,10 @@ def metadata_updates(responses: DataFrame) -> StreamJob:
     )
 
     def apply(newest_hits: DataFrame, draft: Draft) -> None:
-        asking = draft.read("movies").drop(*METADATA_COLUMNS).withColumn("request", enrichment.request_of_movie())
-        updated = materialize(lookup_join(asking, newest_hits, "request", spread_by="movie_id"), "updated-movies")
+        asking = lookup_join(_movie_requests(draft, newest_hits), newest_hits, "request", spread_by="movie_id")
+        asking = materialize(asking, "answered-movies")
+        updated = draft.read_near("movies", asking).drop(*METADATA_COLUMNS).join(asking, "movie_id")
+        updated = materialize(updated, "updated-movies")
         run_together(
             draft.spark,
             [
@@ -49,6 +53,20 @@ def metadata_updates(responses: DataFrame) -> StreamJob:
     return StreamJob("metadata_updates", newest, apply, state_mode="update")
 
 
+def _movie_requests(draft: Draft, hits: DataFrame) -> DataFrame:
+    """At least the movies that ask what the hits answer, from a table that is bucketed by `request`.
+
+    Titles are parsed for it only at the start, and after another job has published and may have changed them.
+    """
+    if draft.manifest.marks.get(_REQUESTS) != draft.base.version:
+        buckets = Buckets.for_session(draft.spark, ["request"])
+        requests = draft.read("movies").select(enrichment.request_of_movie().alias("request"), "movie_id")
+        # A rebalance also partitions by the request, but lets Spark split the partition of a very common title.
+        draft.replace(_REQUESTS, requests.hint("rebalance", buckets.count, "request"), buckets)
+    draft.manifest.raise_mark(_REQUESTS, draft.version)
+    return draft.read_near(_REQUESTS, hits)
+
+
 def metadata_with_sources(tables: Snapshot) -> DataFrame:
     """Every movie's metadata, with the `reply_id` it came from if the stream has updated it."""
     sourced = tables.read("movies").join(tables.read("metadata_sources"), "movie_id", "left")

@@ -20,14 +20,19 @@ DELIVERIES = 3
 class Feed:
     """A whole table, cut into consecutive deliveries of about equal size, and the `stream` that receives them.
 
-    `order` is an integer column. Rows with equal values are delivered together.
+    `order` is an integer column. Rows with equal values are delivered together. A feed that comes `after` another
+    delivers to the same folder, so a job that has run on that one goes on with this one.
     """
 
-    def __init__(self, rows: DataFrame, table: Table, order: Column, deliveries: int = DELIVERIES):
+    def __init__(
+        self, rows: DataFrame, table: Table, order: Column, deliveries: int = DELIVERIES, after: Feed | None = None
+    ):
         self.spark = rows.sparkSession
         self.deliveries = deliveries
         self._no_rows = rows.limit(0)
-        self._staged, self._inbox = (scratch_path(self.spark, f"{table.name}-{use}") for use in ("staged", "inbox"))
+        self._staged = scratch_path(self.spark, f"{table.name}-staged")
+        self._inbox = after._inbox if after else scratch_path(self.spark, f"{table.name}-inbox")
+        self._first = after._first + after.deliveries if after else 0
 
         shares = [number / deliveries for number in range(1, deliveries + 1)]
         self.row_count, ends = rows.agg(F.count("*"), F.percentile_approx(order, shares, 100)).first()
@@ -38,7 +43,8 @@ class Feed:
 
     def deliver(self, number: int) -> None:
         """Let all files of one delivery appear in the stream's folder at once. A delivery may be empty."""
-        staged, arrived = files.join(self._staged, f"delivery={number}"), files.join(self._inbox, str(number))
+        staged = files.join(self._staged, f"delivery={number}")
+        arrived = files.join(self._inbox, str(self._first + number))
         if files.exists(self.spark, staged):
             files.rename(self.spark, staged, arrived)
         else:

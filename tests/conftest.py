@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "6g",
+        # Some tests count the rows that their stages read, so no stage may be forgotten early.
+        "spark.ui.retainedStages": "1000000",
     }
     # Each task gets two attempts, so that tests can show what a lost task does to a job.
     session = build_session("local[*,2]", settings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -36,6 +37,21 @@ def plan_of(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Once the block ends: the rows that its stages `read` from files, `shuffled` and `wrote`."""
+    scheduler, work = spark._jsc.sc(), {"read": 0, "shuffled": 0, "wrote": 0}
+    first = scheduler.dagScheduler().numTotalJobs()
+    yield work
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, scheduler.dagScheduler().numTotalJobs()))
+    for number in {number for job in jobs if job for number in job.stageIds}:
+        stage = scheduler.statusStore().lastStageAttempt(number)
+        work["read"] += stage.inputRecords()
+        work["shuffled"] += stage.shuffleWriteRecords()
+        work["wrote"] += stage.outputRecords()
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal up to rounding noise."""
     found, wanted = rows_of(actual), _in_order(expected)

@@ -82,6 +82,26 @@ def test_a_call_that_ignores_its_timeout_is_given_up(spark, store):
     assert_rows(replies.select("failed", "error"), [(True, "TimeoutError: no reply within 0.1 seconds")])
 
 
+def test_calls_that_were_given_up_still_count_as_in_flight(spark, store, tmp_path):
+    def hang(request, timeout):
+        (tmp_path / f"{uuid.uuid4().hex}.call").touch()
+        time.sleep(5)
+
+    replies = fetch_replies(requests_for(spark, "ABCDEF"), Service(hang), store, tasks=1, calls_per_task=2, timeout=0.2)
+    assert replies.where("failed").count() == 6 and len(list(tmp_path.glob("*.call"))) == 2
+
+
+def test_waves_keep_their_size_however_many_there_are(spark, store, call_log, monkeypatch):
+    def stop(draft):
+        raise InterruptedError
+
+    service, asked = call_log
+    monkeypatch.setattr(Draft, "publish", stop)
+    with pytest.raises(InterruptedError):
+        fetch_replies(requests_for(spark, map(str, range(6_000))), service(200), store, wave_size=20)
+    assert 0 < len(asked()) < 40
+
+
 def test_after_a_stop_only_unanswered_requests_are_asked(spark, store, call_log, monkeypatch):
     def publish_then_stop(draft, publish=Draft.publish):
         publish(draft)

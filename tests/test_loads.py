@@ -17,6 +17,7 @@ from reelhouse.session import with_settings
 from reelhouse.sources import files
 from tests import example
 from tests.helpers import (
+    NO_BROADCAST,
     assert_matches_sql,
     assert_rows,
     assert_same_tables,
@@ -24,6 +25,7 @@ from tests.helpers import (
     losing_each_task_once,
     plan_of,
     rows_of,
+    work_done,
 )
 
 INPUTS = ("raw_movies", "raw_ratings", "responses")
@@ -95,6 +97,19 @@ def test_ratings_are_routed_without_a_shuffle_even_if_the_catalogue_is_too_large
     )
 
 
+def test_without_broadcasts_the_ratings_are_shuffled_once_and_never_copied(spark, store):
+    movies = spark.range(100).selectExpr(
+        "id AS src_order", "id AS movie_id", "string(id % 99) AS title", "'' AS genres"
+    )
+    raw = spark.range(100_000).selectExpr(
+        "id AS src_order", "id DIV 102 AS user_id", "id % 102 AS movie_id", "4D AS rating", "id AS epoch_seconds"
+    )
+    with with_settings(spark, NO_BROADCAST), work_done(spark) as work:
+        loaded = load_export(Export(movies, raw), store)
+    assert work["shuffled"] < 125_000 and work["wrote"] < 125_000
+    assert loaded.row_counts(["ratings", "quarantined_ratings"]) == {"ratings": 97_060, "quarantined_ratings": 1_960}
+
+
 def test_physical_row_order_changes_nothing(awkward, loaded, store):
     shuffled = (awkward.read(name).repartition(5).sortWithinPartitions(F.rand(3)) for name in INPUTS)
     assert_same_tables(load_export(Export(*shuffled), store), loaded)
@@ -194,4 +209,4 @@ def test_a_merge_keeps_one_file_per_bucket(spark, awkward, export, loaded, store
         merge = merge_export(export, store, ["ratings"])
         assert ("Bucketed: true" in plan_of(merge.changes["ratings"].rows)) == (buckets == 8)
     assert len(merge.after.read("ratings").inputFiles()) == buckets
-    assert_rows(merge.after.read_by_key("ratings"), rows_of(loaded.read("ratings")))
+    assert_rows(merge.after.read_by_key("ratings"), rows_of(loaded.read_by_key("ratings")))

@@ -63,7 +63,9 @@ def test_query_gives_the_defined_result(checks, name, case):
     checks[name, case].result()
 
 
-@pytest.mark.parametrize("name", ["extend_movie_genres", "genre_affinity_rank", "genre_decade_cube"])
+@pytest.mark.parametrize(
+    "name", ["extend_movie_genres", "genre_affinity_rank", "genre_decade_cube", "incremental_load", "cascade_delete"]
+)
 def test_distinct_results_stay_distinct_if_a_store_repeats_a_link(spark, tmp_path, name):
     tables = awkward_tables()
     tables["stored_movie_genres"] += tables["stored_movie_genres"][::2]

@@ -7,7 +7,6 @@ import pytest
 
 from reelhouse.plans import housekeeping
 from reelhouse.session import small_frame, with_settings
-from reelhouse.sources import store as store_module
 from reelhouse.sources.buckets import Buckets
 from reelhouse.sources.dataset import Dataset
 from reelhouse.sources.store import NotInStore, PublishConflict, Store
@@ -20,9 +19,9 @@ def rows(spark):
     return lambda *pairs: small_frame(spark, pairs, "id bigint, value string")
 
 
-def publish_upsert(store, rows, **options):
+def publish_upsert(store, rows):
     draft = store.draft()
-    draft.upsert("t", rows, ["id"], **options)
+    draft.upsert("t", rows, ["id"])
     draft.publish()
 
 
@@ -58,24 +57,19 @@ def test_unknown_tables_and_other_columns_are_refused(store, rows):
         store.draft().append("t", rows((2, "y")).drop("value"))
 
 
-def test_many_upserts_leave_few_folders_and_the_newest_rows(store, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "FOLDERS_TO_COMBINE", 2)
-    store.replace("t", rows((0, "base"), (9, "base")))
+def test_upserts_leave_the_newest_rows_in_plain_files(store, rows):
+    store.replace("t", rows((0, "base"), (9, "base"), (None, "base")))
     for number in range(5):
         publish_upsert(store, rows((number % 3, None if number == 4 else str(number))))
-    assert [folder.increments for folder in store.snapshot().manifest.tables["t"].folders] == [0, 4, 1]
-    assert_rows(store.read("t"), [(0, "3"), (1, None), (2, "2"), (9, "base")])
-
-
-def test_precedence_beats_the_order_of_writes_even_after_compacting(spark, store):
-    def write(value, rank):
-        publish_upsert(store, small_frame(spark, [(1, value, rank)], "id long, value string, r long"), precedence="r")
-
-    write("high", 9)
-    write("low", 1)
-    assert "Exchange" not in plan_of(housekeeping.compact(store).read("t"))
-    write("middle", 5)
-    assert_rows(store.read("t"), [(1, "high")])
+    publish_upsert(store, rows((None, "new")))
+    expected = [(0, "3"), (1, None), (2, "2"), (9, "base"), (None, "new")]
+    assert "Exchange" not in plan_of(store.read("t"))
+    assert_rows(store.read("t"), expected)
+    assert_rows(store.snapshot().read_by_key("t"), expected)
+
+    compacted = housekeeping.compact(store)
+    assert len(compacted.files_of("t").folders) == 1
+    assert_rows(compacted.read_near("t", rows((2, None))).where("id = 2"), [(2, "2")])
 
 
 def test_an_upsert_wins_over_rows_adopted_from_an_older_store(spark, store, rows, tmp_path):

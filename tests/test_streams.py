@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.times import epoch_micros
 from reelhouse.queries.definitions import definition
-from reelhouse.schemas import RAW_MOVIES, RAW_RATINGS, RESPONSES
+from reelhouse.schemas import GENRES, MOVIE_GENRES, RAW_MOVIES, RAW_RATINGS, RESPONSES
 from reelhouse.session import with_settings
 from reelhouse.sources.dataset import DATASET_TABLES
 from reelhouse.sources.store import Draft
@@ -81,14 +81,27 @@ def test_trending_movies_in_small_batches_forget_old_days(awkward, store):
     assert tables.read("recent_raters").select("day").distinct().count() <= 20
 
 
-def test_a_batch_out_of_order_leaves_closed_rankings_alone(spark, store):
-    def row(order, movie, day):
-        return order, order, movie, 4.0, START_SECONDS + day * 86_400, START + timedelta(days=day)
+@pytest.mark.parametrize("name", ["trending_movies", "genre_daily", "rating_sessions"])
+def test_a_batch_out_of_order_leaves_closed_figures_alone_and_its_rows_are_kept(spark, empty, name):
+    def row(order, day):
+        return order, order, 5, 4.0, START_SECONDS + day * 86_400, START + timedelta(days=day)
 
-    rows = frame(spark, RAW_RATINGS, [row(1, 5, day=0), row(2, 6, day=60), row(3, 7, day=0)])
-    feed = Feed(rows, RAW_RATINGS, F.col("src_order"))
-    rankings = replay(activity.trending_movies(feed.stream), store, feed).read("trending_movies")
-    assert_rows(rankings.groupBy("place", "movie_id").count(), [(1, 5, 7), (1, 6, 7)])
+    def catalogue(*names):
+        return frame(spark, MOVIE_GENRES, [(5, 1)]), frame(spark, GENRES, [(1, "Drama")])
+
+    rows = [row(1, day=0), row(2, day=60), row(3, day=1), row(4, day=60)]
+    feed = Feed(frame(spark, RAW_RATINGS, rows), RAW_RATINGS, F.col("src_order"), deliveries=4)
+    job = getattr(activity, name)(feed.stream, *([catalogue] if name == "genre_daily" else []))
+    tables = replay(job, empty.working_store(), feed)
+    assert_rows(tables.read(activity.OVERTAKEN), [rows[2]])
+    counted = {
+        "trending_movies": "sum(user_count) DIV 7",
+        "genre_daily": "sum(rating_count)",
+        "rating_sessions": "sum(row_count)",
+    }
+    assert_rows(
+        (tables.read(name) if name in tables else activity.all_sessions(tables)).selectExpr(counted[name]), [(3,)]
+    )
 
 
 def test_sessions_in_small_batches_are_closed_as_time_passes(awkward):
@@ -98,6 +111,17 @@ def test_sessions_in_small_batches_are_closed_as_time_passes(awkward):
     assert_matches_sql(activity.all_sessions(tables), definition("stream_rating_sessions"), awkward)
 
 
+def test_a_running_job_publishes_its_open_sessions(awkward):
+    feed, store = as_received(awkward.read("raw_ratings"), deliveries=1), awkward.working_store()
+    feed.deliver(0)
+    running = activity.rating_sessions(feed.stream).start(store, every="0 seconds")
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(activity.all_sessions(store.snapshot()), definition("stream_rating_sessions"), awkward)
+
+
 def test_a_row_on_the_limit_of_lateness_joins_two_sessions_even_before_1970(spark, empty):
     def row(order, second, delay):
         return order, 1, 1, 4.0, second, datetime(1970, 1, 1) + timedelta(seconds=second) + delay

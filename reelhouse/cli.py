@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse import schemas
 from reelhouse.analytics import sql
 from reelhouse.operators import audit, quality
-from reelhouse.plans import csv_load, fetch, full_load, housekeeping, incremental, integrity, maintenance
+from reelhouse.plans import csv_load, fetch, full_load, housekeeping, incremental, integrity, maintenance, quarantine
 from reelhouse.plans.export import Export, Responses
 from reelhouse.queries.index import all_queries
 from reelhouse.session import build_session
@@ -60,7 +60,15 @@ def load(spark: SparkSession, options: Namespace) -> None:
 
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Merge an export into the store's tables, and show what changed."""
-    incremental.merge_export(_export(spark, options), Store(spark, options.store)).report().show()
+    export, store = _export(spark, options), Store(spark, options.store)
+    if options.format == "csv":
+        export = export.after(incremental.last_order(store.snapshot()))
+    incremental.merge_export(export, store, only_newer=options.only_newer).report().show()
+
+
+def replay(spark: SparkSession, options: Namespace) -> None:
+    """Load the quarantined ratings whose movies have arrived since."""
+    quarantine.replay_quarantine(Store(spark, options.store)).groupBy("outcome").count().show()
 
 
 def backfill(spark: SparkSession, options: Namespace) -> None:
@@ -142,8 +150,9 @@ def query(spark: SparkSession, options: Namespace) -> None:
 def _export(spark: SparkSession, options: Namespace) -> Export:
     responses = _responses(spark, options)
     if options.format == "csv":
-        paths = options.movies, options.ratings
-        return csv_load.read_csv_export(spark, *paths, responses, multiline_titles=options.multiline_titles)
+        delivery = csv_load.CsvDelivery(spark, options.movies, options.ratings)
+        delivery.require_headings()
+        return delivery.export(responses, multiline_titles=options.multiline_titles)
     raw_movies = read_parquet(spark, options.movies, schemas.RAW_MOVIES)
     return Export(raw_movies, read_parquet(spark, options.ratings, schemas.RAW_RATINGS), responses)
 
@@ -181,11 +190,10 @@ def _parser() -> ArgumentParser:
             added.add_argument("store", help="the root folder of the store")
         return added
 
-    replacing = command("load", load)
-    replacing.add_argument(
-        "--max-error-share", type=float, default=0.5, help="keep the old tables if more rows are errors (default 0.5)"
-    )
-    for loading in (replacing, command("merge", merge)):
+    replacing, merging = command("load", load), command("merge", merge)
+    replacing.add_argument("--max-error-share", type=float, help="keep the old tables if more of the rows are errors")
+    merging.add_argument("--only-newer", action="store_true", help="never replace a rating of a greater src_order")
+    for loading in (replacing, merging):
         loading.add_argument("--movies", required=True, help="a file or folder of movies")
         loading.add_argument("--ratings", required=True, help="a file or folder of ratings")
         loading.add_argument("--format", choices=["csv", "parquet"], default="csv")
@@ -199,6 +207,7 @@ def _parser() -> ArgumentParser:
 
     command("check", check)
     command("repair", repair)
+    command("replay", replay)
     command("delete", delete).add_argument("requests", help="Parquet rows of movie_id, genre_id and user_id")
     command("compact", compact)
     command("roll-back", roll_back).add_argument("version", type=int)

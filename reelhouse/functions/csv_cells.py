@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # quantifiers are possessive, so matching takes linear time and no stack however long the line is.
 _QUOTED = r'"((?:[^"]++|"")*+)"'
 _CELL = rf'({_QUOTED}[^,]*+|(?!")[^,]*+),'
+_STRICT_CELL = rf'(?:{_QUOTED}|(?!")[^,]*+)'
 
 
 def split_cells(line: Column) -> Column:
@@ -22,6 +23,16 @@ def split_cells(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_cells)
 
 
+def is_strict_record(text: Column) -> Column:
+    """Whether every quoted cell is closed, and directly before a comma or the end."""
+    return text.rlike(rf"\A(?:{_STRICT_CELL},)*+{_STRICT_CELL}\z")
+
+
+def ends_in_open_cell(text: Column) -> Column:
+    """Whether the text would be a strict record if a quote were added to close its last cell."""
+    return text.rlike(rf'\A(?:{_STRICT_CELL},)*+"(?:[^"]++|"")*+\z')
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_replace(cell, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inside).otherwise(cell)

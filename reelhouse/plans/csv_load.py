@@ -2,16 +2,51 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelhouse.operators.keyed import union_all
 from reelhouse.plans.export import Export, Responses
 from reelhouse.plans.full_load import LoadOptions, load_export
 from reelhouse.session import run_together
-from reelhouse.sources import csv_files
+from reelhouse.sources.csv_files import MOVIE_FIELDS, RATING_FIELDS, CsvFiles
 from reelhouse.sources.store import Snapshot, Store
 from reelhouse.workspace import scratch_scope
 
 
+class MissingHeadings(ValueError):
+    """A delivery is refused because files lack headings without which none of their rows could be loaded."""
+
+
+class CsvDelivery:
+    """The movie files and the rating files of one export."""
+
+    def __init__(self, spark: SparkSession, movie_folder: str, rating_folder: str):
+        self.spark = spark
+        sources = [(movie_folder, MOVIE_FIELDS), (rating_folder, RATING_FIELDS)]
+        self.movies, self.ratings = run_together(spark, [partial(CsvFiles, spark, *source) for source in sources])
+
+    def heading_report(self) -> DataFrame:
+        """Each file's missing headings with its `source`, and whether any of them gets the `delivery_refused`."""
+        sources = {"movies": self.movies.missing_headings(), "ratings": self.ratings.missing_headings()}
+        report = union_all(rows.select(F.lit(name).alias("source"), "*") for name, rows in sources.items())
+        return report.withColumn("delivery_refused", report.agg(F.count("missing_required") > 0).scalar())
+
+    def require_headings(self) -> None:
+        """Raise `MissingHeadings`, naming every file that lacks a required heading and what it lacks."""
+        lacking = self.heading_report().select("source", "file_name", "missing_required").dropna().collect()
+        if lacking:
+            complaints = (f"{source} file {name} lacks {missing}" for source, name, missing in sorted(lacking))
+            raise MissingHeadings("; ".join(complaints))
+
+    def export(self, responses: Responses | None = None, *, multiline_titles: bool = False) -> Export:
+        """Scan the files, for a full or an incremental load. See `CsvFiles.scan_records` on line breaks."""
+        scans = [self.movies.scan_records if multiline_titles else self.movies.scan, self.ratings.scan]
+        return Export(*run_together(self.spark, scans), responses)
+
+
 def load_csv(
     spark: SparkSession,
     movie_folder: str,
@@ -19,31 +54,22 @@ def load_csv(
     output: str,
     responses: Responses | None = None,
     options: LoadOptions = LoadOptions(),
+    *,
+    check_headings: bool = True,
 ) -> Snapshot:
     """Load CSV files, or folders of them, into the store at `output`, as `full_load.load_export` does.
 
     File names, then line numbers, decide which of two rows is the earlier. Lines that are not loaded are kept in the
     table `rejected_lines`, so that whoever made the files can find and mend them.
+
+    If a file lacks a required heading, `MissingHeadings` is raised before any row is read. Without `check_headings`,
+    that file's rows are rejected one by one and the other files are loaded.
     """
     with scratch_scope(spark):
-        export = read_csv_export(spark, movie_folder, rating_folder, responses)
-        return load_export(export, Store(spark, output), options)
-
-
-def read_csv_export(
-    spark: SparkSession,
-    movie_folder: str,
-    rating_folder: str,
-    responses: Responses | None = None,
-    *,
-    multiline_titles: bool = False,
-) -> Export:
-    """Scan both folders into an export, for a full or an incremental load. See `csv_files.scan` on line breaks."""
-    scans = [
-        lambda: csv_files.scan_movies(spark, movie_folder, multiline=multiline_titles),
-        lambda: csv_files.scan_ratings(spark, rating_folder),
-    ]
-    return Export(*run_together(spark, scans), responses)
+        delivery = CsvDelivery(spark, movie_folder, rating_folder)
+        if check_headings:
+            delivery.require_headings()
+        return load_export(delivery.export(responses), Store(spark, output), options)
 
 
 def malformed_lines(scanned: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse.operators import enrichment, movies
@@ -13,8 +15,8 @@ from reelhouse.sources.dataset import Dataset
 from reelhouse.sources.service import recorded_service
 
 
-def _scan(data: Dataset, lines: str, fields: csv_files.Fields) -> DataFrame:
-    scanned = csv_files.scan(data.spark, data.csv_folder(lines), fields)
+def _scan(data: Dataset, lines: str, fields: Sequence[csv_files.Field]) -> DataFrame:
+    scanned = csv_files.CsvFiles(data.spark, data.csv_folder(lines), fields).scan()
     data.working_store().replace("malformed_lines", malformed_lines(scanned))
     return scanned.drop("line_no", "line_text")
 

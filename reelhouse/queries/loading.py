@@ -55,7 +55,8 @@ def full_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     movie_folder, rating_folder = run_together(
         spark, [lambda: data.csv_folder("movie_csv_lines"), lambda: data.csv_folder("rating_csv_lines")]
     )
-    loaded = load_csv(spark, movie_folder, rating_folder, data.working_store().root, data.read("responses"))
+    store, responses = data.working_store(), data.read("responses")
+    loaded = load_csv(spark, movie_folder, rating_folder, store.root, responses, check_headings=False)
     return _overview(loaded).drop("genre_count")
 
 

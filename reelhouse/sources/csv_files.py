@@ -7,9 +7,6 @@ lines where they are as long as one row per block fits a broadcast:
 1. the first line of every file is turned into a small table that says where each field stands;
 2. every line is split and typed by that table, and written down, so that it is parsed only once;
 3. the lines are counted per block of a file, and running totals of those counts give each row its number.
-
-Subfolders are read too. A very large file may come as a folder `file=<URL-encoded name>` of parts, of which only the
-first has a header. As everywhere in Spark, files whose names start with a dot or an underscore are passed over.
 """
 
 from __future__ import annotations
@@ -17,190 +14,121 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.functions.csv_cells import split_cells
+from reelhouse.functions.csv_cells import is_strict_record, split_cells
 from reelhouse.functions.numbers import to_finite_double, to_integer, to_whole_number
-from reelhouse.functions.text import is_blank, null_if_empty
-from reelhouse.operators.ranking import running_total
+from reelhouse.functions.text import joined_names, null_if_empty
+from reelhouse.operators.ranking import number_rows
 from reelhouse.operators.skew import lookup_join
+from reelhouse.sources.csv_records import join_records
+from reelhouse.sources.text_files import list_parts, number_lines, read_lines, without_return
 from reelhouse.workspace import materialize
 
-PARTS_COLUMN = "file"
-MAX_MULTILINE_CELLS = 100
-
-# What Spark writes in place of an empty name.
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-_BLOCK = ["part_id", "block_start"]
-
 
 @dataclass(frozen=True)
 class Field:
-    """An output column, the heading under which files deliver it, and how its cell is read."""
+    """An output column, the heading under which files deliver it, how its cell is read, and whether a load needs it."""
 
     column: str
     heading: str
     read: Callable[[Column], Column]
+    required: bool = True
 
 
 MOVIE_FIELDS = (
     Field("movie_id", "movieId", to_integer),
     Field("title", "title", null_if_empty),
-    Field("genres", "genres", null_if_empty),
+    Field("genres", "genres", null_if_empty, required=False),
 )
 RATING_FIELDS = (
     Field("user_id", "userId", to_integer),
     Field("movie_id", "movieId", to_integer),
     Field("rating", "rating", to_finite_double),
-    Field("epoch_seconds", "timestamp", to_whole_number),
+    Field("epoch_seconds", "timestamp", to_whole_number, required=False),
 )
 
 
+class CsvFiles:
+    """A CSV file or a folder of them, as `text_files` describes it. Opening them reads each file's first line."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field]):
+        self.spark, self.path, self.fields = spark, str(path), fields
+        self.parts = list_parts(spark, self.path)
+
+    def missing_headings(self) -> DataFrame:
+        """Each `file_name` with the headings that it lacks, as `missing_required` and `missing_optional`.
+
+        Headings compare exactly, and a header with an unclosed quote has none. They are joined by "|", or null.
+        """
+        present = F.coalesce(split_cells(F.col("first_line")), F.array())
+
+        def missing(required: bool) -> Column:
+            wanted = F.lit([field.heading for field in self.fields if field.required == required]).cast("array<string>")
+            return joined_names(F.array_except(wanted, present))
+
+        lists = missing(True).alias("missing_required"), missing(False).alias("missing_optional")
+        return self.parts.where("opens_file").select("file_name", *lists)
+
+    def scan(self) -> DataFrame:
+        """The non-blank data lines: `src_order`, `file_name`, `line_no`, the fields, `malformed` and `line_text`.
+
+        `src_order` numbers the rows from 1 by file name, then by line. Cells are bound by heading; an empty, missing or
+        unreadable cell gives null. A line is malformed if it has an unclosed quote or more cells than its header, and
+        then all its fields are null.
+        """
+        layouts = self.parts.select("part", "part_id", *self._layout(split_cells(F.col("first_line"))))
+        lines = read_lines(self.spark, self.path).withColumn("line_text", without_return("line_text"))
+        typed = self._typed(lookup_join(lines, layouts, "part", spread_by="line_id"), split_cells(F.col("line_text")))
+        numbered = number_lines(materialize(typed.drop("part"), "csv-rows"), self.parts)
+        return numbered.where("row_id IS NOT NULL AND line_no > 1").select(*self._columns)
+
+    def scan_records(self) -> DataFrame:
+        """Like `scan`, but a quoted cell may hold line breaks, and each record comes with its `line_count`.
+
+        A record may have any number of cells and lines. One whose quote is not closed properly is malformed and is
+        only its first line, so it swallows no other. This costs a shuffle of the rows, which `scan` avoids.
+        """
+        part_ids = self.parts.select("part", "part_id")
+        lines = lookup_join(read_lines(self.spark, self.path), part_ids, "part", spread_by="line_id")
+        lines = number_lines(materialize(lines.drop("part"), "csv-lines"), self.parts)
+        records = materialize(join_records(lines), "csv-records")
+        cells = F.when(is_strict_record(F.col("line_text")), split_cells(F.col("line_text")))
+        layouts = materialize(records.where("line_no = 1").select("file_id", *self._layout(cells)), "csv-headers")
+        rows = number_rows(records.where("src_order IS NOT NULL AND line_no > 1"), ["src_order"], "src_order")
+        typed = self._typed(lookup_join(rows, layouts, "file_id", spread_by="line_no"), cells)
+        return typed.select(*self._columns, "line_count")
+
+    @property
+    def _columns(self) -> list[str]:
+        return ["src_order", "file_name", "line_no", *(field.column for field in self.fields), "malformed", "line_text"]
+
+    def _layout(self, header: Column) -> list[Column]:
+        """The `width` of a header, and the `positions` of the fields in it."""
+        positions = F.array(*(F.array_position(header, field.heading) - 1 for field in self.fields))
+        return [F.coalesce(F.array_size(header), F.lit(0)).alias("width"), positions.alias("positions")]
+
+    def _typed(self, rows: DataFrame, cells: Column) -> DataFrame:
+        """Replace the rows' layout by their fields and `malformed`."""
+        values = {
+            field.column: field.read(F.get("cells", F.col("positions")[number].cast("int")))
+            for number, field in enumerate(self.fields)
+        }
+        return (
+            rows.withColumn("cells", cells)
+            .withColumn("cells", F.when(F.array_size("cells") <= F.col("width"), F.col("cells")))
+            .withColumns({**values, "malformed": F.isnull("cells")})
+            .drop("cells", "width", "positions")
+        )
+
+
 def scan_movies(spark: SparkSession, path: str, *, multiline: bool = False) -> DataFrame:
-    """Typed `movie_id`, `title` and `genres` of every line in a file or a folder of files; see `scan`."""
-    return scan(spark, path, MOVIE_FIELDS, multiline=multiline)
+    """Typed `movie_id`, `title` and `genres` of every line, or with `multiline` of every record; see `CsvFiles`."""
+    movie_files = CsvFiles(spark, path, MOVIE_FIELDS)
+    return movie_files.scan_records().drop("line_count") if multiline else movie_files.scan()
 
 
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Typed `user_id`, `movie_id`, `rating` and `epoch_seconds` of every line in a file or folder; see `scan`."""
-    return scan(spark, path, RATING_FIELDS)
-
-
-def scan(spark: SparkSession, path: str, fields: Sequence[Field], *, multiline: bool = False) -> DataFrame:
-    """Each non-blank line below a header as `src_order`, `file_name`, `line_no`, the fields, `malformed`, `line_text`.
-
-    `src_order` numbers the rows from 1 by file name, then by line. Cells are bound by heading; an empty, missing or
-    unreadable cell gives null. A line is malformed if it has an unclosed quote or more cells than its header, and
-    then all its fields are null.
-
-    With `multiline`, a quoted cell may hold line breaks and `line_no` counts records. Use it only for files that need
-    it: a file can then not be split among tasks, an unclosed quote swallows the lines after it, surplus cells go
-    unnoticed if they are empty, only a record's first hundred cells are seen, and `line_text` is rebuilt from them.
-    """
-    lines = _read_lines(spark, str(path), multiline)
-    parts = materialize(_describe_parts(lines, fields), "csv-parts")
-    typed = materialize(_type_lines(lines, parts, fields), "csv-rows")
-    offsets = materialize(_block_offsets(typed, parts), "csv-blocks")
-    return (
-        lookup_join(typed.where("row_id IS NOT NULL"), offsets, _BLOCK, spread_by="line_id")
-        .withColumns({"line_no": F.expr("line_id + line_offset"), "src_order": F.expr("row_id + row_offset")})
-        .where("line_no > 1")
-        .select("src_order", "file_name", "line_no", *(field.column for field in fields), "malformed", "line_text")
-    )
-
-
-def _read_lines(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    """Every line with the `part` and the block it lies in. A file that is not cut into parts is its own only part.
-
-    Only a line feed ends a line. A carriage return before it is dropped, and one elsewhere is part of its cell.
-    """
-    reader = spark.read.option("recursiveFileLookup", True)
-    text = _read_records(reader, path) if multiline else reader.text(path, lineSep="\n")
-    return text.select(
-        F.col("_metadata.file_path").alias("part"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.expr("IF(endswith(value, char(13)), left(value, length(value) - 1), value) AS line_text"),
-    )
-
-
-def _read_records(reader: DataFrameReader, path: str) -> DataFrame:
-    """Spark's CSV reader finds where the records end. Each is put back together as one `value`."""
-    cells = [f"cell_{number}" for number in range(MAX_MULTILINE_CELLS)]
-    dialect = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    records = reader.options(**dialect).csv(path, ", ".join(f"{cell} string" for cell in cells), multiLine=True)
-    return records.withColumn("value", F.regexp_replace(F.to_csv(F.struct(*cells), dialect), r"(?<!,),++\z", ""))
-
-
-def _with_file(parts: DataFrame) -> DataFrame:
-    """Add the path of the `file` that each part belongs to, and its `file_name`."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    folder, encoded_name = (F.regexp_extract("part", rf"(.*/{PARTS_COLUMN}=([^/]*))/[^/]*\z", n) for n in (1, 2))
-    # Spark escapes a folder's name once when it writes it and once more when it reports the path.
-    of_folder = F.url_decode(unescaped(unescaped(F.replace(encoded_name, F.lit(_EMPTY_NAME)))))
-    own_name = unescaped(F.substring_index("part", "/", -1))
-    return parts.withColumns(
-        {
-            "file": F.when(folder != "", folder).otherwise(F.col("part")),
-            "file_name": F.when(folder != "", of_folder).otherwise(own_name),
-        }
-    )
-
-
-def _part_order() -> list[Column]:
-    """Shorter names come first, so that part 99999 precedes part 100000."""
-    return [F.length("part"), F.col("part")]
-
-
-def _describe_parts(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """One row per part, with the `positions` of the fields in its file's header and the header's `width`."""
-    in_file = Window.partitionBy("file").orderBy(*_part_order())
-    first_lines = (
-        lines.where("block_start = 0")
-        .withColumn("line_id", F.monotonically_increasing_id())
-        .groupBy("part")
-        .agg(F.min_by("line_text", "line_id").alias("first_line"))
-    )
-    return (
-        _with_file(first_lines)
-        .withColumn("header_line", F.first("first_line").over(in_file))
-        .withColumn("has_header", (F.row_number().over(in_file) == 1) & ~is_blank("first_line"))
-        .withColumn("header", split_cells(F.col("header_line")))
-        .select(
-            F.monotonically_increasing_id().alias("part_id"),
-            "part",
-            "file",
-            "file_name",
-            "has_header",
-            F.coalesce(F.array_size("header"), F.lit(0)).alias("width"),
-            F.array(*(F.array_position("header", field.heading) - 1 for field in fields)).alias("positions"),
-        )
-    )
-
-
-def _type_lines(lines: DataFrame, parts: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Every line with its fields. Within a block, `line_id` counts all lines and `row_id` the non-blank ones."""
-    counted = lines.select(
-        "part",
-        "block_start",
-        "line_text",
-        F.monotonically_increasing_id().alias("line_id"),
-        F.when(~is_blank("line_text"), F.monotonically_increasing_id()).alias("row_id"),
-    )
-    values = [
-        field.read(F.get("cells", F.col("positions")[number].cast("int"))).alias(field.column)
-        for number, field in enumerate(fields)
-    ]
-    return (
-        lookup_join(counted, parts.select("part", "part_id", "width", "positions"), "part", spread_by="line_id")
-        .withColumn("cells", split_cells(F.col("line_text")))
-        .withColumn("cells", F.when(F.array_size("cells") <= F.col("width"), F.col("cells")))
-        .select(*_BLOCK, "line_id", "row_id", *values, F.isnull("cells").alias("malformed"), "line_text")
-    )
-
-
-def _block_offsets(typed: DataFrame, parts: DataFrame) -> DataFrame:
-    """Per block, what turns a `line_id` into a line number of its file and a `row_id` into a place among all rows."""
-    header_rows = (F.col("has_header") & (F.col("block_start") == 0)).cast("int")
-    in_file = Window.partitionBy("file").orderBy(*_part_order(), "block_start")
-    blocks = (
-        typed.groupBy(*_BLOCK)
-        .agg(
-            F.count("line_id").alias("lines"),
-            F.max("line_id").alias("last_line_id"),
-            F.count("row_id").alias("rows"),
-            F.max("row_id").alias("last_row_id"),
-        )
-        .join(parts.drop("width", "positions"), "part_id")
-        .withColumns({"rows": F.col("rows") - header_rows, "lines_to_block_end": F.sum("lines").over(in_file)})
-    )
-    counted = running_total(blocks, ["file_name", "file", *_part_order(), "block_start"], "rows", "rows_to_block_end")
-    return counted.select(
-        *_BLOCK,
-        "file_name",
-        F.expr("lines_to_block_end - last_line_id AS line_offset"),
-        F.expr("rows_to_block_end - last_row_id AS row_offset"),
-    )
+    """Typed `user_id`, `movie_id`, `rating` and `epoch_seconds` of every line; see `CsvFiles.scan`."""
+    return CsvFiles(spark, path, RATING_FIELDS).scan()

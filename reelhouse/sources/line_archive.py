@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.sources.csv_files import PARTS_COLUMN
+from reelhouse.sources.text_files import PARTS_COLUMN
 
 
 def unpack(lines: DataFrame, folder: str) -> str:

@@ -93,17 +93,32 @@ def test_the_service_is_not_called_without_a_key(run, store, monkeypatch):
 
 def test_swapped_files_are_not_published(run, store, example_files):
     swapped = ["--movies", example_files[1], "--ratings", example_files[0]]
-    assert "10 of 10 rows are errors" in run("load", store.root, *swapped, status=1)
+    complaint = "movies file ratings.csv lacks title; ratings file movies.csv lacks rating|userId"
+    assert complaint in run("load", store.root, *swapped, status=1)
     assert store.newest_version() == 0
 
 
-def test_a_file_that_ends_after_its_header_is_not_published(run, store, example_files, tmp_path):
+def test_a_file_that_ends_after_its_header_is_not_published_on_request(run, store, example_files, tmp_path):
     (tmp_path / "cut.csv").write_text("userId,movieId,rating\n")
-    export = ["--movies", example_files[0], "--ratings", tmp_path / "cut.csv"]
+    export = ["--movies", example_files[0], "--ratings", tmp_path / "cut.csv", "--max-error-share", 0.5]
     assert "ratings: the export has no rows" in run("load", store.root, *export, status=1)
     assert store.newest_version() == 0
 
 
+def test_a_mostly_orphaned_export_loads_and_its_orphans_can_follow_later(run, store, tmp_path):
+    def export(movies, ratings):
+        (tmp_path / "movies.csv").write_text(f"movieId,title\n{movies}")
+        (tmp_path / "ratings.csv").write_text(f"userId,movieId,rating\n{ratings}")
+        return store.root, "--movies", tmp_path / "movies.csv", "--ratings", tmp_path / "ratings.csv"
+
+    first = export("1,A", "7,1,4\n7,2,1\n8,2,2")
+    assert "2 of 3 rows are errors" in run("load", *first, "--max-error-share", 0.5, status=1)
+    run("load", *first)
+    run("merge", *export("2,B", "7,2,5"))
+    assert "superseded" in run("replay", store.root)
+    assert_rows(store.read("ratings").drop("rated_at"), [(7, 1, 4.0), (7, 2, 5.0), (8, 2, 2.0)])
+
+
 def test_mistakes_get_a_message_instead_of_a_traceback(run, store):
     assert "no table named movies" in run("report", store.root, status=1)
     assert "no version 9" in run("roll-back", store.root, 9, status=1)

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import gzip
+import random
+import re
 
+import pytest
+
+from reelhouse.plans.csv_load import CsvDelivery, MissingHeadings, load_csv
 from reelhouse.schemas import CSV_LINES
 from reelhouse.session import with_settings
-from reelhouse.sources import csv_files, line_archive
-from tests.helpers import assert_rows, frame
+from reelhouse.sources import csv_files, line_archive, text_files
+from tests.helpers import assert_rows, frame, rows_of, work_done
 
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
@@ -92,3 +97,64 @@ def test_a_large_archived_file_is_written_by_several_tasks_and_read_as_one(spark
         csv_files.scan_movies(spark, folder).select("src_order", "file_name", "movie_id"),
         [(number, "007", number) for number in range(1, 400)],
     )
+
+
+def test_headers_need_a_scan_only_where_arrow_cannot_reach(spark, tmp_path, monkeypatch):
+    (tmp_path / "é %41.csv").write_text("\ufeffmovieId,title\r\n" + "1,T\r\n" * 100_000)
+    with work_done(spark) as work:
+        parts = text_files.list_parts(spark, str(tmp_path)).drop("part_id")
+    assert work["read"] < 5 and parts.first().first_line == "movieId,title"
+    monkeypatch.setattr(text_files, "_arrow_can_reach", lambda spark, path: False)
+    assert_rows(text_files.list_parts(spark, str(tmp_path)).drop("part_id"), rows_of(parts))
+
+
+def test_a_delivery_that_lacks_required_headings_is_refused_with_all_their_names(spark, store, tmp_path):
+    headers = {
+        "m/a": 'title,x,"movieId",title',
+        "m/b": "MovieId, title,genres",
+        "r/c": 'userId,movieId,"rating',
+        "r/d": "rating,userId,movieId",
+    }
+    for name, header in headers.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(header)
+    assert_rows(
+        CsvDelivery(spark, tmp_path / "m", tmp_path / "r").heading_report(),
+        [
+            ("movies", "a", None, "genres", True),
+            ("movies", "b", "movieId|title", None, True),
+            ("ratings", "c", "movieId|rating|userId", "timestamp", True),
+            ("ratings", "d", None, "timestamp", True),
+        ],
+    )
+    with pytest.raises(
+        MissingHeadings, match=re.escape("b lacks movieId|title; ratings file c lacks movieId|rating|userId")
+    ):
+        load_csv(spark, tmp_path / "m", tmp_path / "r", store.root)
+    assert not (tmp_path / "the store").exists()
+
+
+def test_records_may_be_wide_and_an_unclosed_quote_swallows_nothing(spark, tmp_path):
+    filler = "x," * 100
+    (tmp_path / "wide.csv").write_text(f'movieId,title,{filler}genres\n1,"Open\n2,"A\r\nB",{filler}Drama\n3,"Shut"\n')
+    records = csv_files.CsvFiles(spark, tmp_path, csv_files.MOVIE_FIELDS).scan_records().drop("file_name", "line_text")
+    expected = [
+        (1, 2, None, None, None, True, 1), (2, 3, 2, "A\r\nB", "Drama", False, 2), (3, 5, 3, "Shut", None, False, 1)
+    ]
+    assert_rows(records, expected)
+
+
+def test_records_are_those_that_reading_from_the_top_finds(spark, tmp_path, at_scale):
+    cell = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*)'
+    record, dice, expected = re.compile(rf"{cell}(?:,{cell})*(?=\n)|[^\n]*"), random.Random(4), []
+    for name, pieces in (("a", ['"', '"', ",", "x", "\n", "\n"]), ("b", ['"\n'] * 9 + ['"x\n', "x\n", '",x\n'])):
+        text = "title\n" + "".join(dice.choices(pieces, k=1_500)) + "\n"
+        (tmp_path / name).write_text(text)
+        place, line_no = len("title\n"), 2
+        while place < len(text):
+            found = record.match(text, place)[0]
+            expected += [(name, line_no, found.count("\n") + 1, found)] if found else []
+            place, line_no = place + len(found) + 1, line_no + found.count("\n") + 1
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        records = csv_files.CsvFiles(spark, tmp_path, csv_files.MOVIE_FIELDS).scan_records()
+    assert_rows(records.select("file_name", "line_no", "line_count", "line_text"), expected)

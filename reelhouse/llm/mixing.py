@@ -22,7 +22,8 @@ from reelhouse.llm.words import word_count
 from reelhouse.operators.skew import lookup_join
 from reelhouse.session import REUSE_GENERATED_CODE, with_settings
 
-RELATIVE_TOLERANCE = 1e-6
+# Rounding into copies makes up for what the rates are off by, and single precision could not always do better.
+RELATIVE_TOLERANCE = 1e-5
 MAX_NEWTON_STEPS = 100
 PRIORITY_BINS = 256
 

@@ -70,12 +70,12 @@ def build_index(embeddings: DataFrame, sample_rows: int = 20_000) -> MultiIndex:
     vectors = vectors.where(F.size("vector") == dimensions)
     sample = as_matrix(bounded_sample(vectors, sample_rows, "vec_id", "vector")["vector"], dimensions)
     centroids = min(math.ceil(math.sqrt(rows / ENTRIES_PER_CELL)), MAX_CENTROIDS)
-    left, right = (_k_means(half, centroids) for half in np.array_split(sample.astype(np.float64), 2, axis=1))
+    left, right = (_k_means(half, centroids) for half in _halves(sample))
 
     @F.arrow_udf("int")
     def cell_of(batch: pa.Array) -> pa.Array:
-        to_left, to_right = _half_distances(as_matrix(batch, dimensions), (left, right))
-        return pa.array(to_left.argmin(axis=1) * len(right) + to_right.argmin(axis=1), pa.int32())
+        in_left, in_right = map(_nearest_centroids, _halves(as_matrix(batch, dimensions)), (left, right))
+        return pa.array(in_left * len(right) + in_right, pa.int32())
 
     entries = settle(vectors.withColumn("cell", cell_of("vector")), "entries")
     filled = entries.groupBy("cell").count().toArrow()
@@ -98,8 +98,8 @@ def depth_for_recall(index: MultiIndex, k: int, recall: float = 0.98, probes: in
 
     truth = _best(index.entries.mapInArrow(compare_all, _MATCHES), k).toArrow()
     depths = []
-    for probe_id, to_left, to_right in zip(probe_ids, *_half_distances(vectors, index.codebooks)):
-        distances = np.add.outer(to_left, to_right).ravel()
+    for probe_id, vector in zip(probe_ids, vectors):
+        distances = np.add.outer(*_half_distances(vector, index.codebooks)).ravel()
         cells = truth["cell"].to_numpy()[truth["query_id"].to_numpy() == probe_id]
         nearer = np.searchsorted(np.sort(distances[cells]), distances, "right")
         depths += np.cumsum(np.bincount(nearer, index.cell_sizes))[: len(cells)].tolist()
@@ -127,9 +127,8 @@ def search(index: MultiIndex, queries: DataFrame, k: int = 10, depth: int | None
     def plan_visits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codebooks, sizes, starts = shared.value
         for batch in batches:
-            distances = _half_distances(as_matrix(batch["query"], dimensions), codebooks)
-            for row, (to_left, to_right) in enumerate(zip(*distances)):
-                cells = np.fromiter(nearest_cells(to_left, to_right, sizes, depth), np.int32)
+            for row, vector in enumerate(as_matrix(batch["query"], dimensions)):
+                cells = np.fromiter(nearest_cells(*_half_distances(vector, codebooks), sizes, depth), np.int32)
                 blocks, cells_by_block = _by_block(cells, starts, block_rows)
                 query = batch.take(np.full(len(blocks), row))
                 yield query.add_column(0, "block", pa.array(blocks)).append_column("cells", cells_by_block)
@@ -221,8 +220,17 @@ def _squared_distances(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray
     return np.square(centroids).sum(axis=1) - 2 * vectors @ centroids.T
 
 
-def _half_distances(vectors: np.ndarray, codebooks: Codebooks) -> list[np.ndarray]:
-    return list(map(_squared_distances, np.array_split(vectors.astype(np.float64), 2, axis=1), codebooks))
+def _halves(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(vectors.astype(np.float64), 2, axis=-1)
+
+
+def _half_distances(vector: np.ndarray, codebooks: Codebooks) -> list[np.ndarray]:
+    return list(map(_squared_distances, _halves(vector), codebooks))
+
+
+def _nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    parts = np.array_split(vectors, len(vectors) * len(centroids) // BLOCK_VALUES + 1)
+    return np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
 
 
 def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
@@ -231,8 +239,7 @@ def _k_means(sample: np.ndarray, count: int) -> np.ndarray:
         return np.zeros((1, sample.shape[1]))
     centroids = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:count]]
     for _ in range(LLOYD_STEPS):
-        parts = np.array_split(sample, math.ceil(len(sample) * len(centroids) / BLOCK_VALUES))
-        nearest = np.concatenate([_squared_distances(part, centroids).argmin(axis=1) for part in parts])
+        nearest = _nearest_centroids(sample, centroids)
         members = np.bincount(nearest, minlength=len(centroids))
         sums = np.column_stack([np.bincount(nearest, values, len(centroids)) for values in sample.T])
         centroids[members > 0] = sums[members > 0] / members[members > 0, None]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -16,13 +17,13 @@ from itertools import chain, count
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.frames import settle
 from reelhouse.sources import files
+from reelhouse.sources.files import in_arrow
 
 INDEX = "page_id long, url string, file string, offset long, length long"
 RECORDS = "file string, offset long, stored binary, record binary"
@@ -34,11 +35,6 @@ _READ_BYTES = 1 << 14
 _BATCH_BYTES = 1 << 22
 
 
-def open_folder(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for a path with a scheme, and the path within it."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
-
-
 def write_archive(
     pages: DataFrame, folder: str, fetched_at: datetime | None = None, file_bytes: int = 1 << 30, level: int = 1
 ) -> DataFrame:
@@ -58,7 +54,7 @@ def write_archive(
     date = f"{(fetched_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(folder)
+        file_system, root = in_arrow(folder)
         task, unfinished = TaskContext.get(), {}
         layout = pa.schema(
             {"page_id": pa.int64(), "url": pa.string(), "file": pa.string(), "offset": pa.int64(), "length": pa.int64()}
@@ -93,7 +89,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     folder = files.qualified(spark, folder)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(folder)
+        file_system, root = in_arrow(folder)
         layout = pa.struct({"file": pa.string(), "offset": pa.int64(), "stored": pa.binary(), "record": pa.binary()})
         ready, held = [], 0
         for name in (name for batch in batches for name in batch["file"].to_pylist()):
@@ -144,18 +140,20 @@ def _response(page_id: int | None, url: str | None, html: str | None, date: str)
 
 
 def _members(file: pa.NativeFile) -> Iterator[tuple[int, bytes, bytes | None]]:
-    offset, size = 0, file.size()
+    # The buffer turns the many small reads and steps back into few requests to the file system.
+    offset, size, stream = 0, file.size(), io.BufferedReader(file, _BATCH_BYTES)
     while offset < size:
-        stored, record = _unpack(file, offset) or (_up_to_next_member(file, offset), None)
+        stored, record = _unpack(stream, offset) or (_up_to_next_member(stream, offset), None)
         yield offset, stored, record
         offset += len(stored)
 
 
-def _unpack(file: pa.NativeFile, offset: int) -> tuple[bytes, bytes] | None:
+def _unpack(stream: io.BufferedReader, offset: int) -> tuple[bytes, bytes] | None:
     """The stored and the unpacked bytes of the gzip member at an offset, if it is whole."""
+    stream.seek(offset)
     inflater, stored, record = zlib.decompressobj(_GZIP), bytearray(), bytearray()
     while not inflater.eof:
-        chunk = file.read_at(_READ_BYTES, offset + len(stored))
+        chunk = stream.read(_READ_BYTES)
         if not chunk:
             return None
         stored += chunk
@@ -166,7 +164,8 @@ def _unpack(file: pa.NativeFile, offset: int) -> tuple[bytes, bytes] | None:
     return bytes(stored[: len(stored) - len(inflater.unused_data)]), bytes(record)
 
 
-def _up_to_next_member(file: pa.NativeFile, offset: int) -> bytes:
-    ahead = file.read_at(_BATCH_BYTES + len(_GZIP_MAGIC), offset)
+def _up_to_next_member(stream: io.BufferedReader, offset: int) -> bytes:
+    stream.seek(offset)
+    ahead = stream.read(_BATCH_BYTES + len(_GZIP_MAGIC))
     found = ahead.find(_GZIP_MAGIC, 1)
     return ahead[: _BATCH_BYTES if found < 0 else found]

@@ -120,14 +120,14 @@ def _sign(texts: DataFrame, likeness: Likeness, bands: TensoredBands) -> DataFra
 def _bucket_entries(sets: DataFrame) -> DataFrame:
     """A row for each document and each bucket that it shares, with the bucket's `size` and its leader.
 
-    A bucket holds the documents that have both of its half-keys. So half-keys that nobody shares are dropped before
-    they are paired, and the others are named by a hash of who has them: two near copies that would meet in a hundred
-    tables then meet once. The leader is the member whose half-keys are the most widely shared, which in a crowd of
-    edited copies is the one closest to their original.
+    Half-keys that nobody shares are dropped before they are paired, and the others are named after the first document
+    that has them. Documents that agree on two half-keys still get the same table key, but near copies that would meet
+    in a hundred tables meet in a few. The leader is the member whose half-keys are the most widely shared, which in a
+    crowd of edited copies is the one closest to their original.
     """
     document = ["doc_id", "text_hash", "n_shingles"]
     halves = sets.select("doc_id", F.explode("half_keys").alias("half_key"))
-    holders = halves.groupBy("half_key").agg(F.count("*").alias("uses"), F.bit_xor(F.xxhash64("doc_id")).alias("name"))
+    holders = halves.groupBy("half_key").agg(F.count("*").alias("uses"), F.min("doc_id").alias("name"))
     shared = (
         lookup_join(halves, settle(holders.where("uses > 1"), "half-keys"), "half_key", spread_by="doc_id")
         .groupBy("doc_id")

@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 from reelhouse.session import with_settings
 from reelhouse.workspace import materialize, scratch_path, scratch_scope
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Each batch of texts is held several times outside the heap, in the JVM and in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and let Spark free the shuffles behind them, which would add up on disk."""
-    with with_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    with with_settings(rows.sparkSession, _WHILE_SETTLING):
         return materialize(rows, label)
 
 
@@ -25,7 +29,7 @@ def settle_step(spark: SparkSession, step: Callable[[], DataFrame], label: str)
     path = scratch_path(spark, label)
     with scratch_scope(spark):
         rows = step()
-        with with_settings(spark, _FREE_SHUFFLE_FILES):
+        with with_settings(spark, _WHILE_SETTLING):
             rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -16,6 +16,7 @@ from reelhouse.schemas import (
     MOVIES,
     QUARANTINE,
     RATINGS,
+    REDIRECTS,
     REJECTS,
     STORED_TABLES,
     SUMMARY,
@@ -104,6 +105,7 @@ class _FullLoad:
     def _write_movies(self) -> None:
         if self._wants(MOVIES):
             self._output(MOVIES, self.cleaned.movies())
+            self.draft.leave_out(REDIRECTS.name)
 
     def _write_genres_and_links(self) -> None:
         if self._wants(GENRES, MOVIE_GENRES):

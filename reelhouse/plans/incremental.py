@@ -18,6 +18,7 @@ from reelhouse.schemas import (
     QUARANTINE,
     RATING_ORDER,
     RATINGS,
+    REDIRECTS,
     REJECTS,
     STORED_TABLES,
     USERS,
@@ -30,8 +31,6 @@ from reelhouse.workspace import materialize
 
 ALL_OUTPUTS = (*STORED_TABLES, REJECTS.name)
 RATING_OUTPUTS = (RATINGS.name, USERS.name, REJECTS.name)
-# Where the latest export that had an id sent that id's ratings, if to another id. A replay of the quarantine needs it.
-REDIRECTS = "movie_redirects"
 
 
 @dataclass(frozen=True)
@@ -100,11 +99,11 @@ def merge_export(
         changes["movies"] = _upsert(draft, MOVIES, batch, cleaned.survivors)
 
     def note_redirects() -> None:
-        redirects = movies.duplicate_id_map(cleaned.judged_movies).drop("lost_rows")
+        redirects = REDIRECTS.conform(movies.duplicate_id_map(cleaned.judged_movies))
         delivered = cleaned.judged_movies.where(movies.is_loadable())
         if not delivered.isEmpty():
-            earlier = keyed.absent_from(delivered, draft.read_or_empty(REDIRECTS, redirects), MOVIES.key)
-            draft.replace(REDIRECTS, earlier.unionByName(redirects))
+            earlier = keyed.absent_from(delivered, draft.read_or_empty(REDIRECTS.name, redirects), MOVIES.key)
+            draft.replace(REDIRECTS.name, earlier.unionByName(redirects))
 
     def merge_genres() -> None:
         mentions = cleaned.genre_mentions()

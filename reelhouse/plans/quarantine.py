@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import ratings
 from reelhouse.operators.skew import lookup_join
-from reelhouse.plans.incremental import REDIRECTS, add_users, upsert_ratings
-from reelhouse.schemas import QUARANTINE, RATING_ORDER, RATINGS
+from reelhouse.plans.incremental import add_users, upsert_ratings
+from reelhouse.schemas import QUARANTINE, RATING_ORDER, RATINGS, REDIRECTS
 from reelhouse.session import run_together
 from reelhouse.sources.store import Snapshot, Store
 from reelhouse.workspace import materialize
@@ -50,6 +50,6 @@ def _routes(tables: Snapshot) -> DataFrame:
     """Every id that a rating may name, with its `target_id`. A redirect to a movie that is gone no longer counts."""
     stored = tables.read("movies").select("movie_id")
     targets = stored.withColumnRenamed("movie_id", "canonical_id")
-    redirects = tables.read_or_empty(REDIRECTS, stored.withColumn("canonical_id", F.col("movie_id")))
+    redirects = tables.read_or_empty(REDIRECTS.name, stored.withColumn("canonical_id", F.col("movie_id")))
     known = stored.join(redirects.join(targets, "canonical_id", "left_semi"), "movie_id", "full")
     return materialize(known.select("movie_id", F.coalesce("canonical_id", "movie_id").alias("target_id")), "routes")

@@ -142,6 +142,8 @@ QUARANTINE = Table(
         "reason": "string",
     },
 )
+# The ids that the merges since the last full load found to be duplicates, for the ratings that are loaded later.
+REDIRECTS = Table("movie_redirects", {"movie_id": "bigint", "canonical_id": "bigint"})
 SUMMARY = Table(
     "summary",
     {

@@ -156,7 +156,8 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
     """Group each user's timely rows into sessions that end after thirty idle minutes.
 
     A session is appended to `closed_sessions` once no timely row can extend it. The others are published as
-    `open_sessions` after every batch, or once at the end if the job only catches up.
+    `open_sessions` when the job has caught up. A running job publishes them one batch behind, because Spark opens only
+    the state of a finished batch.
     """
     timely = raw_ratings.where(F.isnotnull("user_id") & is_timely())
     session = F.session_window("event_time", f"{SESSION_GAP_SECONDS} seconds")
@@ -169,6 +170,14 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
         # An earlier copy of the open sessions is withdrawn, so that no session is ever listed twice.
         draft.leave_out("open_sessions")
 
+    def apply_and_report(batch: DataFrame, draft: Draft) -> None:
+        apply(batch, draft)
+        if _SESSIONS_JOB in draft.manifest.stream_batches:
+            # A user's sessions close in the order of time.
+            closed = batch.where("row_count IS NOT NULL").groupBy("user_id").agg(F.max("last_second").alias("until"))
+            earlier = _sessions_in_state(draft).join(closed, "user_id", "left")
+            draft.replace("open_sessions", earlier.where("until IS NULL OR first_second > until").drop("until"))
+
     return StreamJob(
         _SESSIONS_JOB,
         union_all([timely, sessions]),
@@ -177,6 +186,7 @@ def rating_sessions(raw_ratings: DataFrame) -> StreamJob:
         # Sessions are merged before the shuffle too, so a very active user sends sessions instead of rows.
         settings={"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true", **_ONE_WATERMARK},
         report_state=publish_open_sessions,
+        apply_while_running=apply_and_report,
     )
 
 
@@ -187,15 +197,19 @@ def all_sessions(tables: Snapshot) -> DataFrame:
 
 def publish_open_sessions(store: Store) -> None:
     """Copy the sessions that the job's state holds after its last published batch into `open_sessions`."""
-    if re.search(r"[\s%?#\[\]]", store.root):
-        raise ValueError(f"Spark cannot read the state of a stream from a path that needs escaping: {store.root}")
     draft = store.draft()
-    reader = store.spark.read.format("statestore").option("batchId", draft.manifest.stream_batches[_SESSIONS_JOB])
-    state = reader.load(checkpoint_path(store, _SESSIONS_JOB))
-    draft.replace("open_sessions", _as_sessions(state.select("value.*")))
+    draft.replace("open_sessions", _sessions_in_state(draft))
     draft.publish()
 
 
+def _sessions_in_state(tables: Snapshot) -> DataFrame:
+    store = tables.store
+    if re.search(r"[\s%?#\[\]]", store.root):
+        raise ValueError(f"Spark cannot read the state of a stream from a path that needs escaping: {store.root}")
+    reader = store.spark.read.format("statestore").option("batchId", tables.manifest.stream_batches[_SESSIONS_JOB])
+    return _as_sessions(reader.load(checkpoint_path(store, _SESSIONS_JOB)).select("value.*"))
+
+
 def _as_sessions(windows: DataFrame) -> DataFrame:
     return windows.select(
         "user_id",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -52,8 +52,8 @@ class StreamJob:
 
     `state_mode` is the output mode of the stateful operator in `rows`, if there is one. `parameters` are the values
     that shape the job's state and tables; resuming with other values is refused. `settings` are SQL settings that
-    apply to this stream alone. `report_state` publishes what only the state knows: after every batch of a
-    running job, and once for a job that catches up.
+    apply to this stream alone. `report_state` publishes what only the state knows, once the job has caught up.
+    A job that keeps running never has, so it may bring an `apply_while_running` to take the place of `apply`.
     """
 
     name: str
@@ -63,14 +63,16 @@ class StreamJob:
     parameters: Mapping[str, int] = field(default_factory=dict)
     settings: Mapping[str, str] = field(default_factory=dict)
     report_state: Callable[[Store], object] | None = None
+    apply_while_running: Callable[[DataFrame, Draft], object] | None = None
 
     def start(self, store: Store, every: str = "1 minute") -> StreamingQuery:
         """Start or resume the job and leave it running, with one batch per interval."""
-        return self._start(store, WHILE_RUNNING, self.report_state, processingTime=every)
+        running = replace(self, apply=self.apply_while_running or self.apply)
+        return running._start(store, WHILE_RUNNING, processingTime=every)
 
     def catch_up(self, store: Store) -> None:
         """Start or resume the job, process everything that has arrived, and stop."""
-        query = self._start(store, WHILE_CATCHING_UP, None, availableNow=True)
+        query = self._start(store, WHILE_CATCHING_UP, availableNow=True)
         try:
             query.awaitTermination()
         finally:
@@ -78,15 +80,7 @@ class StreamJob:
         if self.report_state and self.name in store.snapshot().manifest.stream_batches:
             self.report_state(store)
 
-    def _start(
-        self, store: Store, defaults: Mapping[str, str], after_batch: Callable | None, **trigger: str | bool
-    ) -> StreamingQuery:
-        def take_batch(batch: DataFrame, number: int) -> None:
-            self._commit(store, batch, number)
-            # Spark opens a stream's state only once a batch is committed. It runs a second one by itself.
-            if after_batch and number > 0:
-                after_batch(store)
-
+    def _start(self, store: Store, defaults: Mapping[str, str], **trigger: str | bool) -> StreamingQuery:
         self._check_resumable(store)
         chosen = {name: store.spark.conf.get(name, value) for name, value in {**STREAM_DEFAULTS, **defaults}.items()}
         # A stream copies the session's settings when it starts, so they can be put back right afterwards.
@@ -94,7 +88,7 @@ class StreamJob:
             return (
                 self.rows.writeStream.outputMode(self.state_mode or "append")
                 .option("checkpointLocation", checkpoint_path(store, self.name))
-                .foreachBatch(take_batch)
+                .foreachBatch(lambda batch, number: self._commit(store, batch, number))
                 .trigger(**trigger)
                 .start()
             )

@@ -115,7 +115,7 @@ def test_liked_together_rules(run):
 
 
 def test_genre_affinity_rank(run):
-    # One user links the seed to movie 2. Every two rounds their total t becomes 0.15 + 0.85² t, starting from 1.
+    # One user links the seed to movie 2. Every two steps their total t becomes 0.15 + 0.85² t, starting from 1.
     total = 1 / 1.85 + (1 - 1 / 1.85) * 0.85**20
     ratings = [(1, 1, 4.0, None), (1, 2, 5.0, None), (2, 3, 4.0, None), (2, 1, 3.5, None)]
     assert_rows(

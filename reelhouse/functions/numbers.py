@@ -41,8 +41,8 @@ def to_finite_double(text: ColumnOrName) -> Column:
 def to_whole_number(text: ColumnOrName) -> Column:
     """A decimal number cut toward zero, if that fits 64 bits. No digit is lost to floating point."""
     before_point = F.get(_matches(text, rf"({_INTEGER})(?:\.[0-9]*+)?"), 0)
-    any_form = F.get(_matches(text, f"({_DECIMAL}(?:[eE]{_INTEGER})?)"), 0)
-    return F.coalesce(before_point.try_cast("bigint"), _digits_before_point(any_form).try_cast("bigint"))
+    any_form = F.get(F.transform(_matches(text, f"({_DECIMAL}(?:[eE]{_INTEGER})?)"), _digits_before_point), 0)
+    return F.coalesce(before_point.try_cast("bigint"), any_form.try_cast("bigint"))
 
 
 def _digits_before_point(number: Column) -> Column:

@@ -90,17 +90,29 @@ def find_near_duplicates(
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns and rows. Rows without an id stay.
+    """Keep the document with the least id of each group, with all its columns. Rows without an id are in no group.
 
-    Only the documents that a Bloom filter cannot clear are shuffled for that.
+    Of rows that agree in both id and text, nulls included, one stays, the same in every run. Only the documents that
+    a Bloom filter cannot clear are shuffled.
     """
     losers = find_near_duplicates(documents, likeness).where("NOT kept")
     losers = settle(losers.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)), "duplicates")
-    in_doubt = might_be_among(losers, "doc_id")
+    documents, in_doubt = _without_repeats(documents), might_be_among(losers, "doc_id")
     cleared = documents.where(in_doubt).join(losers, "doc_id", "left_anti")
     return documents.where(~in_doubt).unionByName(cleared)
 
 
+def _without_repeats(documents: DataFrame) -> DataFrame:
+    """One row for each id and text. Each task thins out its own rows first, so a row may be repeated without end."""
+    repeated = settle(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    in_doubt = might_be_among(repeated, "doc_id")
+    rows = documents.where(in_doubt).select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    once = rows.groupBy("doc_id", "digest").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return documents.where(~in_doubt).union(once.select("row.*"))
+
+
 def _sign(texts: DataFrame, likeness: Likeness, bands: TensoredBands) -> DataFrame:
     def sign_slice(batch: pa.Array) -> pa.Array:
         shingles, bounds = likeness.sets(batch)

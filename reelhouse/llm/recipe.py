@@ -49,7 +49,7 @@ def filter_quality(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 
 def deduplicate(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies. Texts without words all stay."""
+    """Keep the least id of each group of exact and near copies, and a repeated row once. Blank texts are no copies."""
     return drop_near_duplicates(documents, NEAR_COPY)
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelhouse.llm import queries
 from reelhouse.llm.near_duplicates import TensoredBands, drop_near_duplicates, find_near_duplicates
@@ -81,11 +82,11 @@ def test_the_exact_filter_pairs_neither_boilerplate_nor_members_of_one_group(spa
     assert pairs == {(number, 39) for number in range(39)}
 
 
-def test_dropping_keeps_columns_repeated_rows_and_rows_without_an_id(spark):
+def test_dropping_keeps_columns_one_of_repeated_rows_and_rows_without_an_id(spark):
     text, extras = prose(1, 50), ("kept", "group", "text_hash")
     rows = [(1, text), (1, text), (2, text), (2, "short"), (None, text), (3, None), (4, None)]
     documents = with_extras(documents_of(spark, rows), *extras).select("text", "doc_id", *extras)
-    assert_rows(drop_near_duplicates(documents), [(text, doc_id, *extras) for doc_id, text in rows if doc_id != 2])
+    assert_rows(drop_near_duplicates(documents), [(text, doc_id, *extras) for doc_id, text in rows[1:] if doc_id != 2])
 
 
 def test_no_documents(spark):
@@ -100,3 +101,13 @@ def test_a_threshold_of_zero_is_refused():
 def test_the_report_on_a_corpus(spark, corpus):
     rows = rows_of(read_table(spark, corpus, "documents").select("doc_id", "text"))
     assert_rows(queries.near_duplicate_groups(spark, corpus), brute_force(rows, 85))
+
+
+def test_a_row_that_is_a_third_of_the_table_stays_once(spark, at_scale):
+    others = [(number, prose(number, 30)) for number in range(10, 210)]
+    once = [(1, prose(1, 30)), (1, prose(2, 20)), (3, None), (None, "no id"), (None, "another")]
+    rows = [*others, *once, *once, *[once[0]] * 100, (2, prose(1, 30)), (2, prose(1, 30))]
+    documents = with_extras(documents_of(spark, rows), "row", "digest", "count")
+    kept = drop_near_duplicates(documents.withColumn("tags", F.create_map(F.lit("a"), F.lit(1))))
+    assert kept.columns == [*documents.columns, "tags"]
+    assert_rows(kept.drop("tags"), [(*row, "row", "digest", "count") for row in (*others, *once)])

@@ -43,6 +43,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         documents = settle(stage(spark, documents, folder), name)
         ids.append(Counter(row.doc_id for row in documents.select("doc_id").collect()))
     assert [set(kept) for kept in ids[:3]] == [{*clean, *copies, *leaks}, {*clean, *leaks}, set(clean)]
+    assert ids[0][5] == 2 and set(ids[1].values()) == {1}
     assert ids[3] == ids[4] != ids[2] and all(count <= 2 * ids[2][doc_id] for doc_id, count in ids[3].items())
     assert all(row.text == texts[row.doc_id] and row.kept == "kept" for row in documents.collect())
 

@@ -26,7 +26,7 @@ ID_BYTES = 8
 PIECES = 16
 SAMPLES_PER_PIECE = 8
 
-# A record's place in the order: its key, then a hash of its id.
+# A record's place in the order: its key, then a hash of its id and text.
 Place = tuple[str, int]
 _BEFORE_ALL_IDS = -(2**63)
 
@@ -51,14 +51,15 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
     is a hash of the text, which shuffles the corpus and keeps equal texts together; rows of one key are parted only
     where the balance needs it.
 
-    A null text has no bytes, and a null key is the empty one. Rows that agree in both key and id are never parted.
-    With fewer rows than shards, some shards are empty. Columns with the three new names are replaced.
+    A null text has no bytes, and a null key is the empty one. Rows that agree in key, id and text are never parted,
+    and count as one large row in that bound. With fewer rows than shards, some shards are empty. Columns with the
+    three new names are replaced.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("there must be at least one shard, and the tolerance must be above 0")
     key = F.lpad(F.hex(F.xxhash64("text")), 16, "0") if key is None else F.coalesce(key.cast("string"), F.lit(""))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ID_BYTES
-    own = [key.alias("key"), F.xxhash64("doc_id").alias("tie"), size.alias("size")]
+    own = [key.alias("key"), F.xxhash64("doc_id", "text").alias("tie"), size.alias("size")]
     splitters, ranges = _choose_ranges(settle(documents.select(*own), "keys"), shards, tolerance)
 
     total, filled = sum(part.size for part in ranges), Counter()

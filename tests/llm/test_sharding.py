@@ -48,6 +48,12 @@ def test_shards_follow_a_given_key_and_can_be_written(spark, tmp_path):
     assert_lawful(written, 5)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_hot_key_is_parted_even_if_its_rows_have_no_ids_of_their_own(spark, doc_id):
+    rows = [(doc_id if number % 3 == 0 else number, prose(number, 20)) for number in range(900)]
+    assert_lawful(assign_shards(documents_of(spark, rows), 8, key=F.col("doc_id")).collect(), 8)
+
+
 @pytest.mark.parametrize("shards", [1, 3, 50])
 def test_odd_rows_and_clashing_columns(spark, shards):
     rows = [*enumerate(ODD_TEXTS), (None, None), (None, "x"), (7, "twice"), (7, "twice"), (8, prose(1, 200_000))]

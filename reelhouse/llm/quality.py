@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm.arrays import as_matrix, from_matrix
 from reelhouse.llm.frames import bounded_sample, settle
 from reelhouse.llm.text_signals import SIGNALS, text_signals
+from reelhouse.operators.skew import lookup_join
 
 # The quantiles of a signal between which its effect on the score is linear. Poor text lies in the tails.
 KNOT_QUANTILES = (0.001, 0.01, 0.03, 0.1, 0.5, 0.9, 0.97, 0.99, 0.999)
@@ -93,8 +94,9 @@ def fit_quality_model(documents: DataFrame, trusted_ids: DataFrame, sample_rows:
         return from_matrix(text_signals(texts))
 
     trusted_ids = trusted_ids.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    measured = documents.select("doc_id", signals_of("text").alias("signals")).join(trusted_ids, "doc_id", "left")
-    measured = settle(measured, "signals")
+    measured = documents.select("doc_id", signals_of("text").alias("signals"))
+    measured = lookup_join(settle(measured, "signals"), trusted_ids, "doc_id", "left", spread_by="signals")
+    measured = settle(measured, "labelled-signals")
     trusted, unlabelled = (
         as_matrix(bounded_sample(rows, sample_rows, "doc_id", "signals")["signals"], len(SIGNALS))
         for rows in (measured.where("trusted"), measured)

@@ -57,6 +57,14 @@ def test_odd_rows_clashing_columns_and_junk_at_the_end_of_a_very_long_text(spark
     assert keep_good_documents(documents, model).columns == documents.columns
 
 
+def test_rows_without_an_id_are_unlabelled_even_if_they_are_a_third_of_all(spark, at_scale):
+    rows = [(None, spam(number)) if number % 3 == 0 else (number, prose(number, 80)) for number in range(1500)]
+    documents = documents_of(spark, rows)
+    model = fit_quality_model(documents, documents.where("doc_id IS NULL OR doc_id % 2 = 0"))
+    assert model.prior == pytest.approx(2 / 3, abs=0.05)
+    assert keep_good_documents(documents, model).where("doc_id IS NULL").isEmpty()
+
+
 def test_without_trusted_documents_every_text_scores_a_half(spark):
     nothing, documents = documents_of(spark, []), documents_of(spark, [(1, "a"), (2, None)])
     assert_rows(documents.select(fit_quality_model(documents, nothing).score("text")), [(0.5,), (0.0,)])

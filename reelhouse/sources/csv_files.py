@@ -5,7 +5,8 @@ flags an unclosed quote. The load needs all three, so files are read as splittab
 lines where they are as long as one row per block fits a broadcast:
 
 1. the first line of every file is turned into a small table that says where each field stands;
-2. every line is split and typed by that table, and written down, so that it is parsed only once;
+2. every line is split and typed by that table, and written down, so that it is parsed only once; its text is written
+   only if the typed fields do not spell it exactly;
 3. the lines are counted per block of a file, and running totals of those counts give each row its number.
 """
 
@@ -78,11 +79,14 @@ class CsvFiles:
         unreadable cell gives null. A line is malformed if it has an unclosed quote or more cells than its header, and
         then all its fields are null.
         """
-        layouts = self.parts.select("part", "part_id", *self._layout(split_cells(F.col("first_line"))))
+        header = split_cells(F.col("first_line"))
+        layouts = self.parts.select("part", "part_id", *self._layout(header), *self._fields_by_cell(header))
         lines = read_lines(self.spark, self.path).withColumn("line_text", without_return("line_text"))
         typed = self._typed(lookup_join(lines, layouts, "part", spread_by="line_id"), split_cells(F.col("line_text")))
+        typed = typed.withColumn("line_text", F.nullif("line_text", self._spelled()))
         numbered = number_lines(materialize(typed.drop("part"), "csv-rows"), self.parts)
-        return numbered.where("row_id IS NOT NULL AND line_no > 1").select(*self._columns)
+        rows = numbered.where("row_id IS NOT NULL AND line_no > 1")
+        return rows.withColumn("line_text", F.coalesce("line_text", self._spelled())).select(*self._columns)
 
     def scan_records(self) -> DataFrame:
         """Like `scan`, but a quoted cell may hold line breaks, and each record comes with its `line_count`.
@@ -109,6 +113,17 @@ class CsvFiles:
         positions = F.array(*(F.array_position(header, field.heading) - 1 for field in self.fields))
         return [F.coalesce(F.array_size(header), F.lit(0)).alias("width"), positions.alias("positions")]
 
+    def _fields_by_cell(self, header: Column) -> list[Column]:
+        """For each of the first cells of a header, the number of the field that it names, from 1; else 0 or null."""
+        headings = F.lit([field.heading for field in self.fields])
+        cells = range(len(self.fields))
+        return [F.array_position(headings, F.get(header, cell)).cast("int").alias(f"field_in_{cell}") for cell in cells]
+
+    def _spelled(self) -> Column:
+        """A row's typed fields as a line, in the order of its file."""
+        values = [F.lit(None).cast("string"), *(F.col(field.column).cast("string") for field in self.fields)]
+        return F.concat_ws(",", *(F.elt(F.col(f"field_in_{cell}") + 1, *values) for cell in range(len(self.fields))))
+
     def _typed(self, rows: DataFrame, cells: Column) -> DataFrame:
         """Replace the rows' layout by their fields and `malformed`."""
         values = {

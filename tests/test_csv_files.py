@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import random
 import re
+from unittest import mock
 
 import pytest
 
@@ -52,6 +53,16 @@ def test_a_damaged_line_is_flagged_and_harms_no_other(spark, tmp_path):
     )
 
 
+def test_only_the_text_that_its_fields_cannot_spell_is_written_and_all_comes_back(spark, tmp_path):
+    plain, unusual = ["4.5,1,2", "3.0,-1,9007199254740993", "2.0"], ["4,1,2", '"4.5",1,2', "4.5,01,2", "4.5,,2", "x,y"]
+    (tmp_path / "ratings.csv").write_text("\n".join(["rating,userId,movieId", *plain, *unusual]))
+    with mock.patch.object(csv_files, "materialize", wraps=csv_files.materialize) as writes:
+        scanned = csv_files.scan_ratings(spark, tmp_path)
+    assert_rows(scanned.select("src_order", "line_text"), enumerate([*plain, *unusual], 1))
+    written = writes.call_args.args[0].select("line_text").dropna()
+    assert_rows(written, [(line,) for line in ("rating,userId,movieId", *unusual)])
+
+
 def test_byte_order_mark_windows_line_ends_and_compression(spark, tmp_path):
     content = "\ufeffuserId,movieId,rating,timestamp\r\n1,2,3.5,4\r\n\r\n".encode()
     (tmp_path / "1.csv").write_bytes(content)

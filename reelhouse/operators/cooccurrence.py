@@ -1,8 +1,9 @@
 """Which items are held together often: the exact sparse matrix product behind similar movies and rules.
 
 Think of a holder as a user and of an item as a movie. A self-join on the holder would shuffle one row for every two
-items of every holder. Instead, each entry travels to its item as one stripe: an array of the holder's more popular
-items. A task adds up the stripes of a few items in memory and lets out only the pairs that enough holders share.
+items of every holder. Instead, the items are dealt into groups, and a holder's list travels once to each group in which
+it has an item, as one stripe. A task pairs a group's items with the more popular ones of its stripes, adds them up in
+memory and lets out only the pairs that enough holders share.
 
 Every piece of work stays bounded however skewed the data is:
 
@@ -39,7 +40,7 @@ class Limits:
     """The items in a run, the products that a task makes at once on average, and the most it makes for one item."""
 
     run_length: int = 1_000
-    usual_products: int = 200_000
+    usual_products: int = 1_000_000
     most_products: int = 4_000_000
 
 
@@ -52,11 +53,14 @@ def co_occurrences(entries: DataFrame, min_shared: int, limits: Limits = Limits(
     """
     dominant, products = _measure(entries, min(min_shared - 1, _MAX_DOMINANT_HOLDERS), limits)
     is_dominant = F.col("holder").isin(dominant)
-    stripes = _stripes(materialize(_pack_runs(entries.where(~is_dominant), limits.run_length), "runs"))
+    ordinary = entries.where(~is_dominant)
+    runs = materialize(_pack_runs(ordinary, limits.run_length), "runs")
     # An item meets each entry at most once, so in a small table none can be heavy.
-    heavy = _heavy_items(stripes, limits.most_products) if entries.count() > limits.most_products else None
-    groups = max(math.ceil(products / limits.usual_products), 1)
-    pairs = materialize(_add_up(stripes, heavy, groups, needed=min_shared - len(dominant)), "pairs")
+    heavy = _heavy_items(_tiles(runs), limits.most_products) if entries.count() > limits.most_products else None
+    if heavy is not None:
+        runs = materialize(_pack_runs(ordinary, limits.run_length, heavy), "runs")
+    stripes = _stripes(_tiles(runs), groups=max(math.ceil(products / limits.usual_products), 1))
+    pairs = materialize(_add_up(stripes, needed=min_shared - len(dominant), sharded=heavy is not None), "pairs")
     if dominant:
         pairs = _add_holders(pairs, entries.where(is_dominant), dominant)
         pairs = materialize(pairs.where(F.col("shared") >= min_shared), "pairs")
@@ -77,87 +81,101 @@ def _measure(entries: DataFrame, max_dominant: int, limits: Limits) -> tuple[lis
     return [row.holder for row in dominant], total - sum(row.products for row in dominant)
 
 
-def _pack_runs(entries: DataFrame, run_length: int) -> DataFrame:
-    """Each holder's entries in `runs` of about `run_length`, each sorted from the rarest item to the most popular."""
+def _pack_runs(entries: DataFrame, run_length: int, heavy: DataFrame | None = None) -> DataFrame:
+    """Each holder's entries in `runs` of about `run_length`, each sorted from the rarest item to the most popular.
+
+    `shards` has the holder's shard of each `heavy` item, and null for the other items.
+    """
     long_lists = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / run_length).alias("runs")).where("runs > 1")
+    dealt = lookup_join(entries, materialize(long_lists, "long-lists"), _LIST, "left", spread_by="item")
+    shard = F.lit(None).cast("bigint")
+    if heavy is not None:
+        dealt = lookup_join(dealt, heavy, ["scope", "item"], "left", spread_by="holder", keys_like=entries)
+        shard = F.pmod(F.xxhash64("holder"), "shards")
+    arrays = ["run.popularity AS ranks", "run.item AS items", "run.value AS values", "run.shard AS shards"]
     return (
-        lookup_join(entries, materialize(long_lists, "long-lists"), _LIST, "left", spread_by="item")
-        .fillna({"runs": 1})
+        dealt.fillna({"runs": 1})
         .groupBy(*_LIST, "runs", F.pmod(F.xxhash64("item"), "runs").alias("run_no"))
-        .agg(F.sort_array(F.collect_list(F.struct("popularity", "item", "value"))).alias("run"))
-        .selectExpr(*_LIST, "runs", "run_no", "run.popularity AS ranks", "run.item AS items", "run.value AS values")
+        .agg(F.sort_array(F.collect_list(F.struct("popularity", "item", "value", shard.alias("shard")))).alias("run"))
+        .selectExpr(*_LIST, "runs", "run_no", *arrays)
     )
 
 
-def _stripes(runs: DataFrame) -> DataFrame:
-    """Each entry with the more popular items of each of its holder's runs as `others`."""
+def _tiles(runs: DataFrame) -> DataFrame:
+    """Every two runs of a holder, or one twice. `partners` says with how many last `later_items` each item pairs."""
     as_later = ["run_no AS later_no", "ranks AS later_ranks", "items AS later_items", "values AS later_values"]
     every_run, tile = F.explode(F.sequence(F.lit(0), F.col("runs") - 1)), [*_LIST, "run_no", "later_no"]
     split = runs.where("runs > 1")
     later_runs = split.selectExpr(*_LIST, "runs", *as_later).withColumn("run_no", every_run).drop("runs")
     more_popular = "filter(later_items, (other, place) -> array(later_ranks[place], other) > array(ranks[index], item))"
-    across = f"IF(run_no != later_no, transform(items, (item, index) -> size({more_popular})), NULL)"
+    across = f"transform(items, (item, index) -> size({more_popular}))"
     return (
         runs.where("runs = 1")
         .selectExpr("*", *as_later)
         .unionByName(split.withColumn("later_no", every_run).join(later_runs, tile))
         .repartition(shuffle_partitions(runs.sparkSession), *tile)
-        .withColumn("across", F.expr(across))
-        .select("*", F.posexplode("items").alias("index", "item"))
-        .withColumn("partners", F.expr("coalesce(across[index], size(items) - index - 1)"))
-        .where("partners > 0")
+        .withColumn("partners", F.expr(f"IF(run_no = later_no, sequence(size(items) - 1, 0), {across})"))
+    )
+
+
+def _stripes(tiles: DataFrame, groups: int) -> DataFrame:
+    """A row for each tile and `group`: the entries that it has there as `owners`, and all their partners as `others`."""
+    owner = f"""struct(pmod(xxhash64(scope, item, shards[index]), {groups}) AS group, partners[index] AS partners,
+                       item, values[index] AS value, shards[index] IS NULL AS is_whole)"""
+    ends = "filter(sequence(1, size(dealt)), place -> dealt[place - 1].group IS DISTINCT FROM get(dealt, place).group)"
+    return (
+        tiles.withColumn("dealt", F.expr(f"sort_array(transform(items, (item, index) -> {owner}))"))
+        .withColumn("ends", F.expr(ends))
+        # An inner explode would make Spark compute the arrays again for a filter on their length.
+        .select("*", F.posexplode_outer("ends").alias("number", "stop"))
+        .selectExpr("*", "coalesce(get(ends, number - 1), 0) AS start", "dealt[stop - 1] AS rarest")
+        .where("rarest.partners > 0")
         .selectExpr(
-            *_LIST,
-            "item",
-            "partners",
-            "values[index] AS value",
-            "slice(later_items, -partners, partners) AS others",
-            "slice(later_values, -partners, partners) AS other_values",
+            "rarest.group",
+            "scope",
+            "slice(dealt, start + 1, stop - start) AS owners",
+            "slice(later_items, -rarest.partners, rarest.partners) AS others",
+            "slice(later_values, -rarest.partners, rarest.partners) AS other_values",
         )
     )
 
 
-def _add_up(stripes: DataFrame, heavy: DataFrame | None, groups: int, needed: int) -> DataFrame:
+def _add_up(stripes: DataFrame, needed: int, sharded: bool) -> DataFrame:
     """The pairs that have `needed` holders. A shard sees only some holders, so it keeps every pair."""
-    if heavy is None:
-        stripes = stripes.withColumn("shard", F.lit(None).cast("bigint"))
-    else:
-        stripes = lookup_join(stripes, heavy, ["scope", "item"], "left", spread_by="holder")
-        stripes = stripes.withColumn("shard", F.pmod(F.xxhash64("holder"), "shards"))
 
     def pairs_of(group: pa.Table) -> pa.Table:
         return _count_pairs(group, needed)
 
-    pairs = (
-        stripes.withColumn("group", F.pmod(F.xxhash64("scope", "item", "shard"), groups))
-        .selectExpr("group", "scope", "item", "value", "others", "other_values", "shard IS NULL AS is_whole")
-        .groupBy("group")
-        .applyInArrow(pairs_of, _PAIR_SCHEMA)
-    )
-    if heavy is not None:
+    pairs = stripes.groupBy("group").applyInArrow(pairs_of, _PAIR_SCHEMA)
+    if sharded:
         pairs = pairs.groupBy(*_PAIR).agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
     return pairs.where(F.col("shared") >= needed)
 
 
-def _heavy_items(stripes: DataFrame, limit: int) -> DataFrame | None:
+def _heavy_items(tiles: DataFrame, limit: int) -> DataFrame | None:
     """The items with more than `limit` products, each with the number of `shards` it needs."""
-    work = stripes.groupBy("scope", "item").agg(F.ceil(F.sum("partners") / limit).alias("shards"))
+    entries = tiles.select("scope", F.inline(F.arrays_zip("items", "partners")).alias("item", "partners"))
+    work = entries.groupBy("scope", "item").agg(F.ceil(F.sum("partners") / limit).alias("shards"))
     heavy = materialize(work.where("shards > 1"), "heavy-items")
     return None if heavy.isEmpty() else heavy
 
 
 def _count_pairs(stripes: pa.Table, needed: int) -> pa.Table:
     """Count and sum the products in a group of stripes. A whole item keeps only its pairs with `needed` holders."""
-    scope, item, value, is_whole = (stripes[name].to_numpy() for name in ("scope", "item", "value", "is_whole"))
+    owners = pa.Table.from_struct_array(pc.list_flatten(stripes["owners"]))
+    item, value, partners, is_whole = (owners[name].to_numpy() for name in ("item", "value", "partners", "is_whole"))
     other, other_value = (pc.list_flatten(stripes[name]).to_numpy() for name in ("others", "other_values"))
-    stripe = np.repeat(np.arange(len(item)), pc.list_value_length(stripes["others"]).to_numpy())
+    n_owners, n_others = (pc.list_value_length(stripes[name]).to_numpy() for name in ("owners", "others"))
+    scope, stripe_end = np.repeat(stripes["scope"].to_numpy(), n_owners), np.repeat(np.cumsum(n_others), n_owners)
+    owner = np.repeat(np.arange(len(item)), partners)
+    place = np.arange(len(owner)) + (stripe_end - np.cumsum(partners))[owner]
 
-    # An item is named by one of its stripes and a partner by a serial number, so that one integer names a pair.
+    # An item is named by one of its owners and a partner by a serial number, so that one integer names a pair.
     item_no = pd.factorize(pd.factorize(scope)[0] * len(item) + pd.factorize(item)[0])[0]
-    naming_stripe = np.unique(item_no, return_index=True)[1][item_no]
+    naming_owner = np.unique(item_no, return_index=True)[1][item_no]
     other_no, other_ids = pd.factorize(other)
-    pair_no, pairs = pd.factorize(naming_stripe[stripe] * len(other_ids) + other_no)
-    shared, product = np.bincount(pair_no), np.bincount(pair_no, value[stripe] * other_value)
+    pair_no, pairs = pd.factorize(naming_owner[owner] * len(other_ids) + other_no[place])
+    shared, product = np.bincount(pair_no), np.bincount(pair_no, value[owner] * other_value[place])
 
     kept = (shared >= needed) | ~is_whole[pairs // len(other_ids)]
     own, partner = np.divmod(pairs[kept], len(other_ids))

@@ -60,6 +60,16 @@ def test_no_run_holds_the_whole_list_of_any_of_ten_equally_heavy_holders(spark):
     assert_rows(found, [(0, *pair, count, float(count)) for pair, count in shared.items() if count >= 3])
 
 
+def test_a_list_travels_once_to_each_group_however_many_items_it_has_there(spark):
+    rows = [(0, holder, item, 1.0, item % 7) for holder in range(5) for item in range(200)]
+    entries = small_frame(spark, rows, "scope long, holder long, item long, value double, popularity long")
+    tiles = cooccurrence._tiles(cooccurrence._pack_runs(entries, run_length=1_000))
+    stripes = cooccurrence._stripes(tiles, groups=3).collect()
+    assert Counter(stripe.group for stripe in stripes) == {0: 5, 1: 5, 2: 5}
+    assert sum(len(stripe.owners) for stripe in stripes) == len(rows)
+    assert sum(len(stripe.others) for stripe in stripes) < 3 * len(rows)
+
+
 def test_texts_within_one_edit(spark, at_scale):
     def one_apart(a, b):
         places = range(max(len(a), len(b)))

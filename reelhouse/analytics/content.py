@@ -22,9 +22,15 @@ MINHASHES_PER_SPLIT = 3
 MINHASHES = 12
 # Similarities are rounded to this many decimals, so that equal ones tie in whatever order they were added up.
 DECIMALS = 10
+# Beyond their own blocks, movies travel in runs of this many blocks, so that each is copied less often.
+BLOCKS_PER_RUN = 16
+# Rounds an upper bound as a similarity is rounded, with some room for floating-point error.
+_ROUND_UP = 0.51
 _TRAITS_AT_ONCE = 2_048
 _PAIRS = "movie_id long, other_id long, similarity double"
 
+_Values = Column | np.ndarray
+
 
 def weighted_traits(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Every `trait` of every movie with its `weight`: how often the movie has it, times its inverse document frequency.
@@ -55,16 +61,16 @@ def most_alike(traits: DataFrame, k: int = 10, block_size: int = 1_000) -> DataF
 
     The movies that have one trait form a bucket, and are compared within it. A bucket of more than `block_size` is
     split into blocks, never cut short: it is sorted by weighted minhashes of all such common traits, which puts movies
-    that are alike in them side by side. So a movie with any relative gets rows, every score is exact, and a relative
-    can only be missed if all that it shares is common. `shared_traits` names what two movies share.
+    that are alike in them side by side. A movie's `k`-th score from these blocks is a lower bound, and it then meets
+    every other part of its large buckets that could beat that score. The result is therefore exact whatever the
+    `block_size`, which only bounds the work done at once. `shared_traits` names what two movies share.
     """
     vectors = materialize(_vectors(traits, block_size), "vectors")
     members = _blocks(vectors, block_size).join(vectors.select("movie_id", "keys", "weights"), "movie_id")
     block_key = ["bucket", "split", "block"]
     blocks = members.repartition(shuffle_partitions(traits.sparkSession), *block_key).groupBy(*block_key)
-    found = blocks.applyInArrow(lambda block: _nearest_within(block, k), _PAIRS)
-    found = found.groupBy("movie_id", "other_id").agg(F.max("similarity").alias("similarity"))
-    best = materialize(top_per_group(found, ["movie_id"], [F.desc("similarity"), "other_id"], k), "related")
+    near = _best(blocks.applyInArrow(lambda block: _nearest_within(block, k), _PAIRS), k)
+    best = _best(near.drop("place").unionByName(_across_blocks(vectors, near, k, block_size)), k)
 
     theirs = vectors.selectExpr("movie_id AS other_id", "traits AS theirs")
     named = lookup_join(best, theirs, "other_id", spread_by="movie_id").join(vectors, "movie_id")
@@ -72,8 +78,17 @@ def most_alike(traits: DataFrame, k: int = 10, block_size: int = 1_000) -> DataF
     return named.select("movie_id", "place", "other_id", "similarity", shared.alias("shared_traits"))
 
 
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    """Each movie's first `k` pairs. A pair that was scored on only some of its traits as well keeps its full score."""
+    pairs = pairs.groupBy("movie_id", "other_id").agg(F.max("similarity").alias("similarity"))
+    return materialize(top_per_group(pairs, ["movie_id"], [F.desc("similarity"), "other_id"], k), "related")
+
+
 def _vectors(traits: DataFrame, block_size: int) -> DataFrame:
-    """Each movie's `traits` with their hashed `keys` and their `weights`, and the `minhashes` of its common traits."""
+    """Each movie's `traits` with their hashed `keys`, their `weights` and the `length` of those.
+
+    Its `common` traits are listed once more, the rarest first, and have `minhashes`.
+    """
     common = materialize(traits.groupBy("trait").count().where(F.col("count") > block_size), "common-traits")
     key = F.xxhash64("trait").alias("key")
 
@@ -82,11 +97,18 @@ def _vectors(traits: DataFrame, block_size: int) -> DataFrame:
         return F.max_by(key, F.when(F.isnotnull("count"), F.log(draw) / F.pow("weight", 2)))
 
     vector = F.sort_array(F.collect_list(F.struct("trait", key, "weight")))
+    if_common = F.when(F.isnotnull("count"), F.struct("count", key, "weight"))
     return (
         lookup_join(traits, common, "trait", "left", spread_by="movie_id")
         .groupBy("movie_id")
-        .agg(vector.alias("vector"), F.array(*map(minhash, range(MINHASHES))).alias("minhashes"))
-        .selectExpr("movie_id", "minhashes", "vector.trait AS traits", "vector.key AS keys", "vector.weight AS weights")
+        .agg(
+            vector.alias("vector"),
+            F.array(*map(minhash, range(MINHASHES))).alias("minhashes"),
+            F.sort_array(F.collect_list(if_common)).alias("common"),
+            F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
+        )
+        .selectExpr("*", "vector.trait AS traits", "vector.key AS keys", "vector.weight AS weights")
+        .drop("vector")
     )
 
 
@@ -108,24 +130,109 @@ def _blocks(vectors: DataFrame, block_size: int) -> DataFrame:
     return lookup_join(members, needed, dealt, spread_by="movie_id").selectExpr("movie_id", *dealt, block)
 
 
+def _across_blocks(vectors: DataFrame, near: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Pairs that beat a movie's `k`-th in `near`, among them all of its nearest that the blocks kept from it.
+
+    Such a pair shares common traits only. In the bucket of the rarest of them its cosine is the product of the two
+    tails, and so at most the product of their lengths. In other buckets its tails give less, which does no harm.
+    """
+    tails = _tails(vectors, BLOCKS_PER_RUN * block_size)
+    runs = tails.groupBy("bucket", F.col("run").alias("other_run")).agg(
+        F.max("reach").alias("other_reach"), F.min("movie_id").alias("least_id")
+    )
+    last = near.where(F.col("place") == k).selectExpr(
+        "movie_id", f"bigint(round(similarity * {10**DECIMALS})) AS last_units", "other_id AS last_id"
+    )
+    # A movie that has fewer than `k` relatives so far takes any.
+    asking = tails.join(last, "movie_id", "left").fillna({"last_units": -1, "last_id": 0})
+    bound = F.floor(F.col("reach") * F.col("other_reach") * 10**DECIMALS + _ROUND_UP)
+    asking = lookup_join(asking, materialize(runs, "runs"), "bucket", spread_by="movie_id", keys_like=tails)
+    asking = asking.where(_beats(bound, F.col("least_id"), F.col("last_units"), F.col("last_id")))
+
+    meeting = ["bucket", "run", "other_run"]
+    meetings = materialize(asking.select(*meeting).distinct(), "meetings")
+    offered = tails.withColumnRenamed("run", "other_run")
+    offered = lookup_join(offered, meetings, ["bucket", "other_run"], spread_by="movie_id")
+    both = asking.drop("other_reach", "least_id").unionByName(offered, allowMissingColumns=True)
+    both = both.repartition(shuffle_partitions(vectors.sparkSession), *meeting).groupBy(*meeting)
+    return both.applyInArrow(lambda rows: _better_across(rows, k, block_size), _PAIRS)
+
+
+def _tails(vectors: DataFrame, run_size: int) -> DataFrame:
+    """For each common trait of a movie, the part of its unit vector from that trait on, whose length is its `reach`.
+
+    Every bucket is cut into runs by falling reach.
+    """
+    tails = vectors.selectExpr("movie_id", "length", "common", "posexplode(common.key) AS (place, bucket)")
+    tails = tails.withColumn("tail", F.expr("slice(common, place + 1, size(common))")).selectExpr(
+        "movie_id", "bucket", "tail.key AS keys", "transform(tail.weight, weight -> weight / length) AS weights"
+    )
+    tails = tails.withColumn("reach", F.expr("sqrt(aggregate(weights, 0D, (sum, weight) -> sum + weight * weight))"))
+    tails = number_rows(tails, ["bucket", F.desc("reach"), "movie_id"], "run")
+    return tails.withColumn("run", F.expr(f"run DIV {run_size}"))
+
+
+def _beats(units: _Values, other_id: _Values, last_units: _Values, last_id: _Values) -> _Values:
+    return (units > last_units) | ((units == last_units) & (other_id < last_id))
+
+
 def _nearest_within(block: pa.Table, k: int) -> pa.Table:
     """Each movie's `k` nearest within a block, from the product of the block's vectors with themselves."""
     block = block.sort_by("movie_id")
-    ids, weights = block["movie_id"].to_numpy(), pc.list_flatten(block["weights"]).to_numpy()
-    row = np.repeat(np.arange(len(ids)), pc.list_value_length(block["keys"]).to_numpy())
-    weights = weights / np.sqrt(np.bincount(row, weights**2))[row]
-    stripe, column = np.divmod(np.unique(pc.list_flatten(block["keys"]), return_inverse=True)[1], _TRAITS_AT_ONCE)
-
-    cosines = np.zeros((len(ids), len(ids)))
+    ids, products = block["movie_id"].to_numpy(), _products(block, block)
+    lengths = np.sqrt(products.diagonal())
+    units = np.rint(products / np.outer(lengths, lengths) * 10**DECIMALS).astype(np.int64)
+    np.fill_diagonal(units, -1)
+    own, other = _greatest(units, min(k, len(ids) - 1))
+    return _pairs(ids[own], ids[other], units[own, other])
+
+
+def _better_across(rows: pa.Table, k: int, block_size: int) -> pa.Table:
+    """For the tails that have a last relative to beat, up to `k` that do so from each block of the other tails."""
+    asks = pc.is_valid(rows["last_units"])
+    asking = rows.filter(asks).combine_chunks()
+    offered = rows.filter(pc.invert(asks)).sort_by([("reach", "descending"), ("movie_id", "ascending")])
+    ids, reach, last_units, last_id = (asking[c].to_numpy() for c in ("movie_id", "reach", "last_units", "last_id"))
+    found = [_pairs(ids[:0], ids[:0], last_units[:0])]
+    for start in range(0, len(offered), block_size):
+        block = offered.slice(start, block_size).sort_by("movie_id")
+        others = block["movie_id"].to_numpy()
+        bound = np.floor(reach * offered["reach"][start].as_py() * 10**DECIMALS + _ROUND_UP)
+        hopeful = np.flatnonzero(_beats(bound, others.min(), last_units, last_id))
+        for first in range(0, len(hopeful), block_size):
+            some = hopeful[first : first + block_size]
+            units = np.rint(_products(asking.take(some), block) * 10**DECIMALS).astype(np.int64)
+            units[ids[some, None] == others] = -1
+            own, other = _greatest(units, min(k, len(others)))
+            own, other, units = some[own], others[other], units[own, other]
+            better = (ids[own] != other) & _beats(units, other, last_units[own], last_id[own])
+            found.append(_pairs(ids[own][better], other[better], units[better]))
+    return pa.concat_tables(found)
+
+
+def _products(ones: pa.Table, others: pa.Table) -> np.ndarray:
+    """The dot product of each vector of `ones` with each of `others`."""
+    both = ones if ones is others else pa.concat_tables([ones, others])
+    weights = pc.list_flatten(both["weights"]).to_numpy()
+    row = np.repeat(np.arange(len(both)), pc.list_value_length(both["keys"]).to_numpy())
+    stripe, column = np.divmod(np.unique(pc.list_flatten(both["keys"]), return_inverse=True)[1], _TRAITS_AT_ONCE)
+
+    products = np.zeros((len(ones), len(others)))
     for number in range(stripe.max() + 1):
         within = stripe == number
-        dense = np.zeros((len(ids), column[within].max() + 1))
+        dense = np.zeros((len(both), column[within].max() + 1))
         dense[row[within], column[within]] = weights[within]
-        cosines += dense @ dense.T
-    # One integer orders by falling similarity and then by id, and puts a movie itself last.
-    units = np.rint(cosines * 10**DECIMALS).astype(np.int64)
-    np.fill_diagonal(units, -1)
-    count = min(k, len(ids) - 1)
-    other = np.argpartition(np.arange(len(ids)) - units * len(ids), count, axis=1)[:, :count].ravel()
-    own = np.repeat(np.arange(len(ids)), count)
-    return pa.table({"movie_id": ids[own], "other_id": ids[other], "similarity": units[own, other] / 10**DECIMALS})
+        products += dense[: len(ones)] @ dense[-len(others) :].T
+    return products
+
+
+def _greatest(units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the `count` greatest entries of each row; ties go to earlier columns."""
+    rows, columns = units.shape
+    # One integer orders by falling similarity and then by column.
+    chosen = np.argpartition(np.arange(columns) - units * columns, count - 1, axis=1)[:, :count]
+    return np.repeat(np.arange(rows), count), chosen.ravel()
+
+
+def _pairs(ids: np.ndarray, other_ids: np.ndarray, units: np.ndarray) -> pa.Table:
+    return pa.table({"movie_id": ids, "other_id": other_ids, "similarity": units / 10**DECIMALS})

@@ -154,6 +154,21 @@ def test_split_buckets_leave_no_movie_out_and_miss_few_relatives(sample):
     assert len({(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in exact}) >= 0.95 * len(exact)
 
 
+def test_split_buckets_give_exactly_the_nearest(sample):
+    tables = sample.stored("movies", "movie_genres", "genres")
+    found = content.most_alike(content.weighted_traits(*tables), block_size=40)
+    assert_rows(found.drop("shared_traits"), nearest_by_content(*map(rows_of, tables)))
+
+
+def test_ties_and_short_lists_are_exact_when_every_trait_is_common(spark, at_scale):
+    chance, vocabulary = random.Random(5), ["ship", "storm", "king", "thief", "river", "ghost"]
+    plots = [" ".join(chance.choices(vocabulary, k=chance.randrange(1, 6))) for _ in range(250)] + ["ship king"] * 150
+    movies = frame(spark, MOVIES, [(movie, "T", None, None, None, None, plot) for movie, plot in enumerate(plots, -9)])
+    tables = movies, frame(spark, MOVIE_GENRES, []), frame(spark, GENRES, [])
+    found = content.most_alike(content.weighted_traits(*tables), block_size=6)
+    assert_rows(found.drop("shared_traits"), nearest_by_content(*map(rows_of, tables)))
+
+
 def test_every_co_director_relates_films(spark):
     credits = ["Ann, Zed", "Bob, Zed", "Ann", "Bob", "Zed"]
     by_zed = related_movies(spark, [(credit,) for credit in credits], 10).where("shared_traits = 'director: zed'")

@@ -27,6 +27,8 @@ from reelhouse.operators.bloom import might_be_among
 from reelhouse.operators.graph import connected_components
 from reelhouse.operators.skew import lookup_join
 
+_TEXT = ["owner_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class TensoredBands:
@@ -69,39 +71,69 @@ def find_near_duplicates(
     overlooked once in a million, and closer pairs far more rarely.
 
     A null or blank text is a group of its own. Rows without an id are left out. Rows with the same id are one
-    document, for which the text with the most shingles stands. Other columns are ignored.
+    document: each of its texts can link it to others, and `n_shingles` is that of the fullest. Other columns are
+    ignored.
     """
-    bands = bands or TensoredBands.for_threshold(likeness.threshold)
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
-    signed = settle(_sign(texts.where("doc_id IS NOT NULL"), likeness, bands), "signatures")
-
-    # Documents with equal sets go through the search as one, the first of them.
-    first = F.min_by(F.struct("doc_id", "text_hash", "n_shingles", "half_keys"), "doc_id").alias("first")
-    sets = settle(signed.where("n_shingles > 0").groupBy("set_hash").agg(first).select("set_hash", "first.*"), "sets")
-    entries = settle(_bucket_entries(sets), "buckets")
-    groups = _link(entries, settle(_texts_of(entries, texts), "candidates"), likeness)
-
-    by_set = sets.join(groups, "doc_id", "left").select("set_hash", F.coalesce("group", "doc_id").alias("group"))
-    return (
-        lookup_join(signed.drop("half_keys"), by_set, "set_hash", "left", spread_by="doc_id")
-        .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id"))
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    texts = _group_texts(documents, likeness, bands)
+    found = texts.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"), F.min("group").alias("group"), F.max("group").alias("last_group")
     )
+    found = settle(found, "folded")
+    # A document whose texts lie in several groups unites them.
+    divided = found.where("`group` < last_group").selectExpr("doc_id", "`group` AS least")
+    if not divided.isEmpty():
+        bridges = lookup_join(texts, divided, "doc_id", spread_by="text_hash").where("`group` != least")
+        found = found.drop("group").join(_merge(found, bridges, "group", "least"), "doc_id")
+    return found.selectExpr("doc_id", "n_shingles", "`group` AS component_id", "doc_id = `group` AS kept")
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Keep the document with the least id of each group, with all its columns. Rows without an id are in no group.
+    """Keep the text with the least id of each group, with all its columns. Rows without an id are in no group.
 
-    Of rows that agree in both id and text, nulls included, one stays, the same in every run. Only the documents that
-    a Bloom filter cannot clear are shuffled.
+    Different texts under one id are judged each by itself. Of rows that agree in both id and text, nulls included, one
+    stays, the same in every run. Only the documents that a Bloom filter cannot clear are shuffled.
     """
-    losers = find_near_duplicates(documents, likeness).where("NOT kept")
-    losers = settle(losers.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)), "duplicates")
+    losers = _group_texts(documents, likeness).where("NOT kept")
+    own_id = F.col("doc_id").cast(documents.schema["doc_id"].dataType)
+    losers = settle(losers.select(own_id, "text_hash"), "duplicates")
     documents, in_doubt = _without_repeats(documents), might_be_among(losers, "doc_id")
-    cleared = documents.where(in_doubt).join(losers, "doc_id", "left_anti")
+    is_loser = F.expr("doubted.doc_id = losers.doc_id AND xxhash64(doubted.text) = losers.text_hash")
+    cleared = documents.where(in_doubt).alias("doubted").join(losers.alias("losers"), is_loser, "left_anti")
     return documents.where(~in_doubt).unionByName(cleared)
 
 
+def _group_texts(documents: DataFrame, likeness: Likeness, bands: TensoredBands | None = None) -> DataFrame:
+    """Each distinct `doc_id` and `text_hash` with `n_shingles` and the least id of its `group`.
+
+    One text of a group is `kept`: that of the least id, and the fullest if this id has several in the group.
+    """
+    bands = bands or TensoredBands.for_threshold(likeness.threshold)
+    texts = documents.selectExpr("bigint(doc_id) AS owner_id", "xxhash64(text) AS text_hash", "text")
+    signed = settle(_sign(texts.where("owner_id IS NOT NULL"), likeness, bands), "signatures")
+
+    # Texts with equal sets go through the search as one, the first of them. Their owners' ids may repeat, so there
+    # each gets a `doc_id` of its own, which is fixed by being written and has no bearing on the result.
+    rank = F.struct("owner_id", (-F.col("n_shingles")).alias("brevity"), "text_hash")
+    first = F.min_by(F.struct("owner_id", "text_hash", "n_shingles", "half_keys"), rank).alias("first")
+    sets = signed.where("n_shingles > 0").groupBy("set_hash").agg(first)
+    sets = settle(sets.select("set_hash", "first.*", F.monotonically_increasing_id().alias("doc_id")), "sets")
+    entries = settle(_bucket_entries(sets), "buckets")
+    groups = _link(entries, settle(_texts_of(entries, sets, texts), "candidates"), likeness)
+
+    linked = settle(sets.join(groups, "doc_id").select("set_hash", "group", rank.alias("rank")), "linked")
+    winners = linked.groupBy("group").agg(F.min("rank").alias("winner"))
+    winners = lookup_join(linked, winners, "group", spread_by="set_hash")
+    by_set = sets.join(winners, "set_hash", "left").select("set_hash", F.coalesce("winner", rank).alias("winner"))
+    winner = F.coalesce("winner", rank)
+    return lookup_join(signed.drop("half_keys"), by_set, "set_hash", "left", spread_by=_TEXT).select(
+        F.col("owner_id").alias("doc_id"),
+        "text_hash",
+        "n_shingles",
+        winner["owner_id"].alias("group"),
+        (winner == rank).alias("kept"),
+    )
+
+
 def _without_repeats(documents: DataFrame) -> DataFrame:
     """One row for each id and text. Each task thins out its own rows first, so a row may be repeated without end."""
     repeated = settle(documents.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
@@ -124,9 +156,8 @@ def _sign(texts: DataFrame, likeness: Likeness, bands: TensoredBands) -> DataFra
     def signature(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([sign_slice(part) for part in text_slices(batch)])
 
-    signed = texts.select("doc_id", "text_hash", signature("text").alias("signature"))
-    fullest = signed.groupBy("doc_id").agg(F.max(F.struct("signature", "text_hash")).alias("fullest"))
-    return fullest.select("doc_id", "fullest.text_hash", "fullest.signature.*")
+    signed = texts.select(*_TEXT, signature("text").alias("signature"))
+    return signed.dropDuplicates(_TEXT).select(*_TEXT, "signature.*")
 
 
 def _bucket_entries(sets: DataFrame) -> DataFrame:
@@ -137,7 +168,7 @@ def _bucket_entries(sets: DataFrame) -> DataFrame:
     in a hundred tables meet in a few. The leader is the member whose half-keys are the most widely shared, which in a
     crowd of edited copies is the one closest to their original.
     """
-    document = ["doc_id", "text_hash", "n_shingles"]
+    document = ["doc_id", "n_shingles"]
     halves = sets.select("doc_id", F.explode("half_keys").alias("half_key"))
     holders = halves.groupBy("half_key").agg(F.count("*").alias("uses"), F.min("doc_id").alias("name"))
     shared = (
@@ -157,11 +188,11 @@ def _bucket_entries(sets: DataFrame) -> DataFrame:
     return lookup_join(entries, buckets.where("size > 1"), "bucket", spread_by="doc_id").drop("popularity")
 
 
-def _texts_of(entries: DataFrame, texts: DataFrame) -> DataFrame:
+def _texts_of(entries: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The text of each document in a bucket. A Bloom filter keeps the rest of the corpus out of the shuffle."""
-    wanted = settle(entries.select("doc_id", "text_hash").distinct(), "wanted")
-    likely = texts.where(might_be_among(wanted, "doc_id"))
-    return likely.join(wanted, wanted.columns, "left_semi").dropDuplicates(wanted.columns)
+    wanted = settle(sets.select("doc_id", *_TEXT).join(entries.select("doc_id").distinct(), "doc_id"), "wanted")
+    likely = texts.where(might_be_among(wanted, "owner_id"))
+    return likely.dropDuplicates(_TEXT).join(wanted, _TEXT).select("doc_id", "text")
 
 
 def _link(entries: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -86,7 +86,16 @@ def test_dropping_keeps_columns_one_of_repeated_rows_and_rows_without_an_id(spar
     text, extras = prose(1, 50), ("kept", "group", "text_hash")
     rows = [(1, text), (1, text), (2, text), (2, "short"), (None, text), (3, None), (4, None)]
     documents = with_extras(documents_of(spark, rows), *extras).select("text", "doc_id", *extras)
-    assert_rows(drop_near_duplicates(documents), [(text, doc_id, *extras) for doc_id, text in rows[1:] if doc_id != 2])
+    assert_rows(drop_near_duplicates(documents), [(text, doc_id, *extras) for doc_id, text in (rows[0], *rows[3:])])
+
+
+def test_every_text_of_a_repeated_id_is_searched(spark):
+    long, short, other = prose("long", 90), prose("short", 40), prose("other", 60)
+    kept = [(1, long), (2, short), (4, f"{other} more")]
+    documents = documents_of(spark, [*kept, (2, long), (3, f"{short} more"), (4, other)])
+    assert_rows(drop_near_duplicates(documents), kept)
+    groups = [(1, 86, 1, True), (2, 86, 1, False), (3, 37, 1, False), (4, 57, 4, True)]
+    assert_rows(find_near_duplicates(documents), groups)
 
 
 def test_no_documents(spark):

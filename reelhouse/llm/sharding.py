@@ -2,14 +2,16 @@
 
 Keys are sampled with chances in proportion to the sizes of their records, and quantiles of the sample become the
 splitters of key ranges. The ranges are then measured exactly, and the overfull ones are sampled and subdivided again.
-All this runs on keys and sizes alone; the records themselves are shuffled once, by their final ranges.
+All this runs on keys and sizes alone; the records themselves are shuffled once, by their final ranges. Copies of one
+record that overfill a range have no splitter between them, so they are numbered and cut by their numbers instead.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.arrays import struct_of
 from reelhouse.llm.frames import settle, uniform, unused_name, with_fields
+from reelhouse.operators.ranking import number_rows
 from reelhouse.session import shuffle_partitions
 
 ID_BYTES = 8
@@ -51,30 +54,40 @@ def assign_shards(documents: DataFrame, shards: int, key: Column | None = None,
     is a hash of the text, which shuffles the corpus and keeps equal texts together; rows of one key are parted only
     where the balance needs it.
 
-    A null text has no bytes, and a null key is the empty one. Rows that agree in key, id and text are never parted,
-    and count as one large row in that bound. With fewer rows than shards, some shards are empty. Columns with the
-    three new names are replaced.
+    A null text has no bytes, and a null key is the empty one. Rows that agree in key, id and text are parted like
+    any others. With fewer rows than shards, some shards are empty. Columns with the three new names are replaced.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("there must be at least one shard, and the tolerance must be above 0")
     key = F.lpad(F.hex(F.xxhash64("text")), 16, "0") if key is None else F.coalesce(key.cast("string"), F.lit(""))
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ID_BYTES
     own = [key.alias("key"), F.xxhash64("doc_id", "text").alias("tie"), size.alias("size")]
-    splitters, ranges = _choose_ranges(settle(documents.select(*own), "keys"), shards, tolerance)
+    records = documents.select(*own).groupBy("key", "tie")
+    records = records.agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.max("size").alias("largest"))
+    splitters, ranges, runs = _choose_ranges(settle(records, "keys"), shards, tolerance)
 
-    total, filled = sum(part.size for part in ranges), Counter()
+    total, filled, pieces = sum(part.size for part in ranges), Counter(), []
     homes = np.zeros((len(splitters) + 1, 2), np.int64)
     for part in ranges:
-        shard = (2 * part.start + part.size) * shards // (2 * total)
-        homes[part.number] = shard, filled[shard]
-        filled[shard] += part.rows
+        if part.number in runs:
+            for shard, count in _cut_run(part, shards, total):
+                pieces.append((shard, filled[shard], count))
+                filled[shard] += count
+        else:
+            shard = _shard_of(part.start, part.size, shards, total)
+            homes[part.number] = shard, filled[shard]
+            filled[shard] += part.rows
 
     rows = documents.select(F.struct("*").alias("row"), *own)
     rows = _in_ranges(rows, splitters, shard=homes[:, 0], first_slot=homes[:, 1])
     within = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie", "size")) - 1
+    in_run = F.col("range").isin(runs) if runs else F.lit(False)
+    slotted = rows.where(~in_run).select("row", "size", "shard", (F.col("first_slot") + within).alias("slot"))
+    if runs:
+        slotted = slotted.unionByName(_place_copies(rows.where(in_run), pieces))
     found = unused_name(documents, "placed")
-    placed = F.struct("size", F.col("shard").cast("int").alias("shard"), (F.col("first_slot") + within).alias("slot"))
-    return with_fields(rows.select("row.*", placed.alias(found)), F.col(found), ["size", "shard", "slot"]).drop(found)
+    placed = F.struct("size", F.col("shard").cast("int").alias("shard"), "slot").alias(found)
+    return with_fields(slotted.select("row.*", placed), F.col(found), ["size", "shard", "slot"]).drop(found)
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
@@ -82,25 +95,64 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _choose_ranges(records: DataFrame, shards: int, tolerance: float) -> tuple[list[Place], list[_Range]]:
-    """Subdivide until no range is too much for one task, or so large that a shard which ends in it gets uneven."""
-    total, largest = records.agg(F.sum("size"), F.max("size")).first()
+def _shard_of(start: int, size: int, shards: int, total: int) -> int:
+    """The shard that holds the middle of these bytes."""
+    return (2 * start + size) * shards // (2 * total)
+
+
+def _cut_run(run: _Range, shards: int, total: int) -> Iterator[tuple[int, int]]:
+    """The shards that a run of copies reaches into, each with the number of copies that it takes."""
+    size, done = run.size // run.rows, 0
+
+    def home(copy: int) -> int:
+        return _shard_of(run.start + copy * size, size, shards, total)
+
+    while done < run.rows:
+        end = bisect_left(range(run.rows), home(done) + 1, key=home)
+        yield home(done), end - done
+        done = end
+
+
+def _place_copies(copies: DataFrame, pieces: list[tuple[int, int, int]]) -> DataFrame:
+    """Number the rows of all runs, and deal them in that order to pieces of a shard, a first slot and a row count."""
+    shard, first_slot, count = np.array(pieces, np.int64).T
+    starts = np.cumsum(count) - count + 1
+
+    @F.arrow_udf("shard long, slot long")
+    def locate(batch: pa.Array) -> pa.Array:
+        numbers = batch.to_numpy()
+        piece = np.searchsorted(starts, numbers, "right") - 1
+        return struct_of(shard=shard[piece], slot=first_slot[piece] + numbers - starts[piece])
+
+    # Copies may differ in their other columns. Only where those agree too does an arbitrary number decide.
+    order = {"rest": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+    copies = settle(copies.select("row", "size", "range").withColumns(order), "copies")
+    numbered = number_rows(copies, ["range", *order], "number")
+    return with_fields(numbered, locate("number"), ["shard", "slot"]).select("row", "size", "shard", "slot")
+
+
+def _choose_ranges(records: DataFrame, shards: int, tolerance: float) -> tuple[list[Place], list[_Range], set[int]]:
+    """Subdivide until no range is too much for one task, or so large that a shard which ends in it gets uneven.
+
+    The ranges that stay overfull are runs of copies of one record. Their numbers are returned last.
+    """
+    total, largest = records.agg(F.sum("size"), F.max("largest")).first()
     if total is None:
-        return [], []
+        return [], [], set()
     slack = tolerance * total / shards
     task_bytes = max(total / shuffle_partitions(records.sparkSession), largest)
 
     def is_overfull(part: _Range) -> bool:
         holds_an_end = part.start * shards // total != (part.start + part.size - 1) * shards // total
         allowed = max(slack, largest) if part.first[0] == part.last[0] else slack
-        return part.first != part.last and (part.size > task_bytes or (holds_an_end and part.size > allowed))
+        return part.rows > 1 and (part.size > task_bytes or (holds_an_end and part.size > allowed))
 
     splitters: list[Place] = []
     while True:
         ranges = _measure(records, splitters)
-        overfull = [part for part in ranges if is_overfull(part)]
+        overfull = [part for part in ranges if is_overfull(part) and part.first != part.last]
         if not overfull:
-            return splitters, ranges
+            return splitters, ranges, {part.number for part in ranges if is_overfull(part)}
         pieces = {part: PIECES * math.ceil(part.size / min(task_bytes, total / shards)) for part in overfull}
         splitters = sorted({*splitters, *_subdivide(records, splitters, pieces)})
 
@@ -122,7 +174,7 @@ def _in_ranges(records: DataFrame, splitters: list[Place], **by_range: np.ndarra
 def _measure(records: DataFrame, splitters: list[Place]) -> list[_Range]:
     place, ranges, start = F.struct("key", "tie"), [], 0
     by_range = _in_ranges(records, splitters).groupBy("range")
-    measured = by_range.agg(F.sum("size"), F.count("*"), F.min(place), F.max(place))
+    measured = by_range.agg(F.sum("size"), F.sum("rows"), F.min(place), F.max(place))
     for number, size, rows, first, last in sorted(measured.collect()):
         ranges.append(_Range(number, start, size, rows, tuple(first), tuple(last)))
         start += size
@@ -149,7 +201,8 @@ def _quantiles(part: _Range, sample: list[tuple[Place, int]], pieces: int) -> se
     picks = np.searchsorted(weights, weights[-1] * np.arange(1, pieces) / pieces) if sample else []
     places = [sample[pick][0] for pick in picks]
     if part.first[0] == part.last[0]:
-        return {place for place in places if place > part.first} or {part.last}
+        ends = [(key, tie + 1) for (key, tie), times in Counter(places).items() if times > 1]
+        return {place for place in (*places, *ends) if part.first < place <= part.last} or {part.last}
     times_picked = Counter(key for key, _ in places)
     # A key that fills several quantiles is closed off at its end as well, and so gets a range of its own.
     keys = {*times_picked, *(f"{key}\0" for key, times in times_picked.items() if times > 1)}

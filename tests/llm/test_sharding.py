@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.llm import queries
 from reelhouse.llm.sharding import assign_shards, write_shards
 from reelhouse.llm.tables import read_table
+from reelhouse.session import small_frame
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, with_extras
 
@@ -54,6 +55,17 @@ def test_a_hot_key_is_parted_even_if_its_rows_have_no_ids_of_their_own(spark, do
     assert_lawful(assign_shards(documents_of(spark, rows), 8, key=F.col("doc_id")).collect(), 8)
 
 
+def test_repeated_rows_are_parted_and_keep_their_other_columns(spark):
+    rows = [(7, prose("hot", 20))] * 500 + [(None, prose("no id", 20))] * 500 + [(8, prose("hot", 20))]
+    rows += [(number, prose(number, 20)) for number in range(500)]
+    rows = [(*row, number % 50) for number, row in enumerate(rows)]
+    documents = small_frame(spark, rows, "doc_id long, text string, copy long")
+    assigned = assign_shards(documents, 24)
+    assert_lawful(assigned.collect(), 24)
+    assert_rows(assigned.select(documents.columns), rows)
+    assert rows_of(assign_shards(documents.repartition(5), 24)) == rows_of(assigned)
+
+
 @pytest.mark.parametrize("shards", [1, 3, 50])
 def test_odd_rows_and_clashing_columns(spark, shards):
     rows = [*enumerate(ODD_TEXTS), (None, None), (None, "x"), (7, "twice"), (7, "twice"), (8, prose(1, 200_000))]

@@ -13,31 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms in the addresses of adult, gambling and counterfeit-pharmacy sites. One strict term is enough to block a page.
-STRICT_TERMS = ("cialis", "hentai", "onlinecasino", "porn", "porno", "viagra", "xxx")
-# These are also at home on harmless sites. The commonest of them count half.
-SOFT_TERMS = {
-    "adult": 1.0,
-    "bet": 1.0,
-    "betting": 1.0,
-    "bonus": 0.5,
-    "buy": 0.5,
-    "casino": 1.0,
-    "cheap": 1.0,
-    "escort": 1.0,
-    "free": 0.5,
-    "jackpot": 1.0,
-    "loans": 1.0,
-    "nude": 1.0,
-    "payday": 1.0,
-    "pharmacy": 1.0,
-    "pills": 1.0,
-    "poker": 1.0,
-    "replica": 1.0,
-    "sex": 1.0,
-    "slots": 1.0,
-    "webcam": 0.5,
-}
+from reelhouse.llm.url_terms import SOFT_TERMS, STRICT_TERMS
 
 
 @dataclass(frozen=True)

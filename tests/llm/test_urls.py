@@ -32,6 +32,23 @@ def test_one_strict_or_several_distinct_whole_soft_terms_block(spark):
     assert_rows(judged.select("url", "strict_terms", "soft_terms", "soft_score", "verdict"), expected)
 
 
+def test_addresses_labelled_by_hand(spark):
+    unwanted = """
+        roulette-and-blackjack.test best-casinos.test/jackpots sportsbook.test/parlays bookies.test/wagers/today
+        bingo-bonus.test a.test/?q=free+bets pokies.test/win/free-spins onlinepoker.test win-lotto.test casinobonus.test
+        sexy-escorts.test a.test/erotic/nudes sexcams.test a.test/pornstars fetish.test/hookups a.test/nude_webcams
+        cheapest-tramadol.test payday-loans.test
+    """.split()
+    harmless = """
+        news.test/same-sex-marriage-wins school.test/adult-education/free clinic.test/free-slots a.test/naked-mole-rat
+        help.test/gambling-addiction films.test/casino-royale sussex.test/alphabets cars.test/ford-escort/buy
+        sport.test/win-against-the-odds a.test/nobel-prize-winners diy.test/paint-stripper a.test/visa-lottery-winners
+        health.test/pharmacy/opening-hours a.test/carbon-dating town.test/free-webcams a.test/firm-bets-on-wind
+    """.split()
+    expected = [(f"https://{url}", "block" if url in unwanted else "allow") for url in (*unwanted, *harmless)]
+    assert_rows(judge_urls(pages_of(spark, [url for url, _ in expected])).select("url", "verdict"), expected)
+
+
 def test_the_longest_rule_wins_and_rules_go_before_the_vocabulary(spark):
     rules = [
         Rule("allow", "org", "/"), Rule("block", "Site.org", "/es/"), Rule("allow", "tie.net"), Rule("block", "tie.net")
@@ -66,7 +83,7 @@ def test_the_report_on_a_corpus_reads_no_page_and_shuffles_nothing(spark, corpus
         ]
         if rule := max(fitting, key=lambda rule: len(rule.name), default=None):
             return host, path, rule.name, rule.verdict
-        terms = set(re.findall("[a-z]+", url.lower()))
+        terms = {*re.findall("[a-z]+", url.lower()), *re.findall("(?<![a-z])(?=([a-z]+[-_+ ][a-z]+))", url.lower())}
         blocked = terms & set(STRICT_TERMS) or sum(SOFT_TERMS.get(term, 0) for term in terms) >= 2
         return host, path, None, "block" if blocked else "allow"
 

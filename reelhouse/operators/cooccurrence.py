@@ -33,6 +33,9 @@ _LIST = ["scope", "holder"]
 _PAIR = ["scope", "item", "other"]
 _PAIR_SCHEMA = "scope bigint, item bigint, other bigint, shared bigint, product double"
 _MAX_DOMINANT_HOLDERS = 8
+# A task sorts the stripes of this many groups, which fit its memory.
+_GROUPS_PER_TASK = 24
+_HASH_FACTOR = np.int64(0x61C8864680B583EB)
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,9 @@ def co_occurrences(entries: DataFrame, min_shared: int, limits: Limits = Limits(
     heavy = _heavy_items(_tiles(runs), limits.most_products) if entries.count() > limits.most_products else None
     if heavy is not None:
         runs = materialize(_pack_runs(ordinary, limits.run_length, heavy), "runs")
-    stripes = _stripes(_tiles(runs), groups=max(math.ceil(products / limits.usual_products), 1))
+    groups = max(math.ceil(products / limits.usual_products), 1)
+    tasks = max(shuffle_partitions(entries.sparkSession), groups // _GROUPS_PER_TASK)
+    stripes = _stripes(_tiles(runs, tasks), groups).repartition(tasks, "group")
     pairs = materialize(_add_up(stripes, needed=min_shared - len(dominant), sharded=heavy is not None), "pairs")
     if dominant:
         pairs = _add_holders(pairs, entries.where(is_dominant), dominant)
@@ -101,35 +106,41 @@ def _pack_runs(entries: DataFrame, run_length: int, heavy: DataFrame | None = No
     )
 
 
-def _tiles(runs: DataFrame) -> DataFrame:
+def _tiles(runs: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every two runs of a holder, or one twice. `partners` says with how many last `later_items` each item pairs."""
     as_later = ["run_no AS later_no", "ranks AS later_ranks", "items AS later_items", "values AS later_values"]
     every_run, tile = F.explode(F.sequence(F.lit(0), F.col("runs") - 1)), [*_LIST, "run_no", "later_no"]
     split = runs.where("runs > 1")
     later_runs = split.selectExpr(*_LIST, "runs", *as_later).withColumn("run_no", every_run).drop("runs")
-    more_popular = "filter(later_items, (other, place) -> array(later_ranks[place], other) > array(ranks[index], item))"
-    across = f"transform(items, (item, index) -> size({more_popular}))"
+    # When both runs are sorted together, an item moves back by the number of later items that are rarer than it.
+    merged = """sort_array(concat(zip_with(ranks, items, (rank, item) -> struct(rank, item, true AS own)),
+                      zip_with(later_ranks, later_items, (rank, item) -> struct(rank, item, false AS own))))"""
+    places = f"filter(transform({merged}, (entry, place) -> IF(entry.own, place, -1)), place -> place >= 0)"
+    across = f"transform({places}, (place, index) -> size(later_items) - (place - index))"
     return (
         runs.where("runs = 1")
         .selectExpr("*", *as_later)
         .unionByName(split.withColumn("later_no", every_run).join(later_runs, tile))
-        .repartition(shuffle_partitions(runs.sparkSession), *tile)
+        .repartition(tasks or shuffle_partitions(runs.sparkSession), *tile)
         .withColumn("partners", F.expr(f"IF(run_no = later_no, sequence(size(items) - 1, 0), {across})"))
     )
 
 
 def _stripes(tiles: DataFrame, groups: int) -> DataFrame:
     """A row for each tile and `group`: the entries that it has there as `owners`, and all their partners as `others`."""
-    owner = f"""struct(pmod(xxhash64(scope, item, shards[index]), {groups}) AS group, partners[index] AS partners,
-                       item, values[index] AS value, shards[index] IS NULL AS is_whole)"""
+    # An array that is looked up inside a lambda may be computed anew for every element, so they are zipped first.
+    entries = "arrays_zip(items, values, shards, partners)"
+    owner = f"""struct(pmod(xxhash64(scope, entry.items, entry.shards), {groups}) AS group, entry.partners AS partners,
+                       entry.items AS item, entry.values AS value, entry.shards IS NULL AS is_whole)"""
     ends = "filter(sequence(1, size(dealt)), place -> dealt[place - 1].group IS DISTINCT FROM get(dealt, place).group)"
     return (
-        tiles.withColumn("dealt", F.expr(f"sort_array(transform(items, (item, index) -> {owner}))"))
+        tiles.withColumn("dealt", F.expr(f"sort_array(transform({entries}, entry -> {owner}))"))
         .withColumn("ends", F.expr(ends))
         # An inner explode would make Spark compute the arrays again for a filter on their length.
         .select("*", F.posexplode_outer("ends").alias("number", "stop"))
         .selectExpr("*", "coalesce(get(ends, number - 1), 0) AS start", "dealt[stop - 1] AS rarest")
-        .where("rarest.partners > 0")
+        # So would a plain comparison, for a filter on their being null.
+        .where("coalesce(rarest.partners, 0) > 0")
         .selectExpr(
             "rarest.group",
             "scope",
@@ -167,15 +178,14 @@ def _count_pairs(stripes: pa.Table, needed: int) -> pa.Table:
     other, other_value = (pc.list_flatten(stripes[name]).to_numpy() for name in ("others", "other_values"))
     n_owners, n_others = (pc.list_value_length(stripes[name]).to_numpy() for name in ("owners", "others"))
     scope, stripe_end = np.repeat(stripes["scope"].to_numpy(), n_owners), np.repeat(np.cumsum(n_others), n_owners)
-    owner = np.repeat(np.arange(len(item)), partners)
-    place = np.arange(len(owner)) + (stripe_end - np.cumsum(partners))[owner]
+    owner, place = _hopeful_products(item, other, partners, stripe_end, np.where(is_whole, needed, 1))
 
     # An item is named by one of its owners and a partner by a serial number, so that one integer names a pair.
     item_no = pd.factorize(pd.factorize(scope)[0] * len(item) + pd.factorize(item)[0])[0]
     naming_owner = np.unique(item_no, return_index=True)[1][item_no]
-    other_no, other_ids = pd.factorize(other)
-    pair_no, pairs = pd.factorize(naming_owner[owner] * len(other_ids) + other_no[place])
-    shared, product = np.bincount(pair_no), np.bincount(pair_no, value[owner] * other_value[place])
+    other_no, other_ids = pd.factorize(other[place])
+    pair_no, pairs = pd.factorize(naming_owner[owner] * len(other_ids) + other_no)
+    shared, product = np.bincount(pair_no), np.bincount(pair_no, value[owner] * other_value[place]).astype(float)
 
     kept = (shared >= needed) | ~is_whole[pairs // len(other_ids)]
     own, partner = np.divmod(pairs[kept], len(other_ids))
@@ -183,6 +193,25 @@ def _count_pairs(stripes: pa.Table, needed: int) -> pa.Table:
     return pa.table([scope[own], lesser, greater, shared[kept], product[kept]], [*_PAIR, "shared", "product"])
 
 
+def _hopeful_products(
+    item: np.ndarray, other: np.ndarray, partners: np.ndarray, stripe_end: np.ndarray, needed: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the place in `other` of every product whose pair may have the holders `needed` for that owner.
+
+    Most pairs have far too few. Counting by hash slot rules them out cheaply, and can only overstate a pair's holders.
+    """
+    place = np.repeat(stripe_end - np.cumsum(partners), partners)
+    place += np.arange(len(place))
+    slot = np.repeat(item * _HASH_FACTOR, partners)
+    slot ^= other[place]
+    slot *= _HASH_FACTOR
+    bits = max(len(place).bit_length(), 1)
+    slot >>= 64 - bits
+    slot &= 2**bits - 1
+    hopeful = np.flatnonzero(np.bincount(slot)[slot] >= np.repeat(needed, partners))
+    return np.repeat(np.arange(len(item)), partners)[hopeful], place[hopeful]
+
+
 def _add_holders(pairs: DataFrame, entries: DataFrame, holders: list[int]) -> DataFrame:
     """Add the entries of a handful of holders to pairs that were counted without them."""
     values = F.array(*(F.max(F.when(F.col("holder") == holder, F.col("value"))) for holder in holders))

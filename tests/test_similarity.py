@@ -19,6 +19,7 @@ from reelhouse.operators.graph import connected_components
 from reelhouse.operators.matching import overlapping_sets, within_one_edit
 from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES
 from reelhouse.session import small_frame
+from reelhouse.workspace import materialize
 from tests.helpers import assert_rows, frame, plan_of, rows_of
 
 LIMITS = {
@@ -70,6 +71,17 @@ def test_a_list_travels_once_to_each_group_however_many_items_it_has_there(spark
     assert sum(len(stripe.others) for stripe in stripes) < 3 * len(rows)
 
 
+def test_the_partners_in_a_long_list_are_worked_out_once_and_not_for_each_item(spark):
+    length = 2_500
+    entries = spark.range(length).selectExpr(
+        "0L AS scope", "0L AS holder", "id AS item", "1D AS value", "id % 7 AS popularity"
+    )
+    runs = materialize(cooccurrence._pack_runs(entries, Limits().run_length), "runs")
+    stripes = cooccurrence._stripes(cooccurrence._tiles(runs), groups=3)
+    assert not [line for line in plan_of(stripes).splitlines() if line.startswith("Condition") and "lambda" in line]
+    assert sum(owner.partners for stripe in stripes.collect() for owner in stripe.owners) == math.comb(length, 2)
+
+
 def test_texts_within_one_edit(spark, at_scale):
     def one_apart(a, b):
         places = range(max(len(a), len(b)))

@@ -22,6 +22,7 @@ from reelhouse.operators.genres import named_links
 from reelhouse.operators.keyed import union_all
 from reelhouse.operators.ranking import top_per_group
 from reelhouse.operators.skew import lookup_join
+from reelhouse.session import bounded_partitions
 from reelhouse.workspace import materialize
 
 CORRELATED_ATTRIBUTES = {
@@ -90,11 +91,18 @@ def decade_cube(movies: DataFrame, ratings: DataFrame, movie_genres: DataFrame,
     cells = materialize(union_all([decades.join(known_links, "movie_id"), decades]), "cube-cells")
 
     per_movie = roll_up(rating_totals(ratings, "movie_id").join(cells, "movie_id"), "movie_id", "genre_id", "decade")
+    per_movie = materialize(per_movie, "cube-movies")
     raters = lookup_join(ratings.select("user_id", "movie_id"), cells, "movie_id", spread_by="user_id")
-    per_user = raters.select("genre_id", "decade", "user_id").distinct()
+    # Few of these rows repeat, so a task that drops the repeats keeps nearly all it reads. Its share is bounded first.
+    partitions = bounded_partitions(ratings.sparkSession, roll_up(per_movie).first().rating_count)
+    per_user = (
+        raters.repartition(partitions, "genre_id", "user_id")
+        .selectExpr("genre_id", "explode(array(decade, NULL)) AS decade", "user_id")
+        .distinct()
+    )
     # Every row now stands for one movie or one user of its cell, so plain counts do for distinct ones.
     totals = roll_up(
-        union_all([per_movie, per_movie.drop("decade"), per_user, per_user.drop("decade").distinct()]),
+        union_all([per_movie, per_movie.drop("decade"), per_user]),
         "genre_id",
         "decade",
         movie_count=F.count("movie_id"),

@@ -179,7 +179,9 @@ def enrich(movies: DataFrame, responses: DataFrame | None) -> DataFrame:
         return movies.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in added.items()))
     asking = movies.withColumn("request", request_of_movie())
     # Only replies that are asked for are parsed, each once however many movies share it, and no body enters the join.
-    asked_for = latest_replies(responses).join(asking.select("request").distinct(), "request", "left_semi")
+    # There are about as many requests and answers as movies, so neither is broadcast.
+    requests = asking.select("request").distinct().hint("merge")
+    asked_for = latest_replies(responses).join(requests, "request", "left_semi")
     answers = parse_replies(asked_for).drop("service_error")
-    answered = lookup_join(asking, answers, "request", "left", spread_by=["movie_id", "title"])
+    answered = lookup_join(asking, answers, "request", "left", spread_by=["movie_id", "title"], broadcast=False)
     return answered.fillna({"outcome": NO_REPLY}).drop("request")

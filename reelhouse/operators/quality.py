@@ -47,10 +47,11 @@ def _dangling_per_reference(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     for child in STORED_TABLES.values():
         for column, parent in child.parents.items():
             if child.name in tables and parent in tables:
-                # Counting first leaves one row per id, so a hot id never reaches the join.
+                # Counting first leaves one row per id, so a hot id never reaches the join. The ids are partitioned
+                # by then, so the parents go to them and not through the driver.
                 ids = tables[child.name].groupBy(column).agg(F.count("*").alias("row_count"))
                 found.append(
-                    absent_from(tables[parent], ids, [column]).select(
+                    absent_from(tables[parent].hint("merge"), ids, [column]).select(
                         F.lit(child.name).alias("table_name"),
                         F.lit(column).alias("column_name"),
                         F.col(column).alias("missing_id"),

@@ -28,6 +28,8 @@ SMOOTHING = 1
 EVIDENCE = 2
 # The part of a movie's overall popularity that counts in every group. It orders what a group never rated.
 POPULARITY_SHARE = 0.01
+# In every iteration a movie's numbers travel to and from each partition that has a rater of it, so these are few.
+RATINGS_PER_PARTITION = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -49,11 +51,14 @@ class Recommender:
         favoured_by = F.pmod(F.xxhash64("movie_id"), tastes)
         at_start = {name: F.when(favoured_by == n, HEAD_START).otherwise(0.0) for n, name in enumerate(names)}
         users = _weigh_tastes(edges.withColumns(at_start), names)
-        with both_directions(edges, "movie_id", "user_id") as (from_movies, from_users):
+        with both_directions(edges, "movie_id", "user_id", RATINGS_PER_PARTITION) as (from_movies, from_users):
             for _ in range(iterations):
                 counts, totals = _count_by_taste(from_users.carrying(users), names)
                 likelihoods = [f"ln(({name} + {SMOOTHING}) / {total}D) AS {name}" for name, total in totals.items()]
-                users = _weigh_tastes(from_movies.carrying(counts.selectExpr("movie_id", *likelihoods)), names)
+                rated = from_movies.carrying(counts.selectExpr("movie_id", *likelihoods))
+                # Partial sums by user would be nearly as many as the ratings, and all different. The ratings
+                # themselves come sorted by movie and repeat its numbers, which the shuffle compresses away.
+                users = _weigh_tastes(from_users.arrange(rated, "movie_id"), names)
             weights = F.array(*names)
             taste = (F.array_position(weights, F.array_max(weights)) - 1).cast("int")
             members = materialize(users.select("user_id", taste.alias("taste")), "taste-members")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.operators.skew import Spread, lookup_join
-from reelhouse.session import REUSE_GENERATED_CODE, partitions_for, run_together, with_settings
+from reelhouse.session import REUSE_GENERATED_CODE, ROWS_PER_PARTITION, partitions_for, run_together, with_settings
 from reelhouse.workspace import materialize
 
 
@@ -25,6 +25,7 @@ class Adjacency:
 
     edges: DataFrame
     spread: Spread
+    partitions: int
 
     @classmethod
     def of(cls, edges: DataFrame, source: str, target: str, partitions: int) -> Adjacency:
@@ -37,18 +38,26 @@ class Adjacency:
         )
         # The planner trusts a cached table's partitioning only once the table is filled.
         laid_out.count()
-        return cls(laid_out, spread)
+        return cls(laid_out, spread, partitions)
+
+    def arrange(self, edges: DataFrame, target: str) -> DataFrame:
+        """Partition other edges like these, so that sums by source are made where `carrying` needs them."""
+        return self.spread.split(edges, target).repartition(self.partitions, *self.spread.join_key)
 
     def carrying(self, values: DataFrame) -> DataFrame:
         """The edges of the source nodes in `values`, each with its source's values."""
-        return self.edges.join(self.spread.replicate(values).hint("merge"), self.spread.join_key)
+        # If the values came in more partitions than the edges have, Spark would move the edges to them.
+        values = self.spread.replicate(values).repartition(self.partitions, *self.spread.join_key)
+        return self.edges.join(values.hint("merge"), self.spread.join_key)
 
 
 @contextmanager
-def both_directions(edges: DataFrame, one: str, other: str) -> Iterator[tuple[Adjacency, Adjacency]]:
+def both_directions(
+    edges: DataFrame, one: str, other: str, edges_per_partition: int = ROWS_PER_PARTITION
+) -> Iterator[tuple[Adjacency, Adjacency]]:
     """The edges of a bipartite graph from the `one` side and from the `other`, cached for the block."""
     spark = edges.sparkSession
-    partitions = partitions_for(spark, edges.count())
+    partitions = partitions_for(spark, edges.count(), edges_per_partition)
     directions = [(one, other), (other, one)]
     forth, back = run_together(spark, [partial(Adjacency.of, edges, *ends, partitions) for ends in directions])
     try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from reelhouse.operators import enrichment, movies, quality
+from reelhouse.queries.merging import upsert_movies
 from tests.helpers import plan_of
 
 
@@ -12,3 +13,8 @@ def test_a_load_broadcasts_no_titles_replies_or_parent_tables(awkward):
     for step in (judged, enriched, quality.violation_counts(awkward.stored_tables())):
         step.collect()
         assert "Broadcast" not in plan_of(step)
+
+
+def test_an_upsert_of_movies_broadcasts_nothing(spark, awkward):
+    merged = upsert_movies(spark, awkward.folder)
+    assert merged.collect() and "Broadcast" not in plan_of(merged)

@@ -124,7 +124,7 @@ def merge_export(
 
     def quarantine_ratings() -> None:
         held = ratings.for_quarantine(cleaned.rejected_ratings())
-        draft.append(QUARANTINE.name, held.subtract(draft.read(QUARANTINE.name)) if QUARANTINE.name in draft else held)
+        draft.append(QUARANTINE.name, _not_held_yet(held, draft))
 
     steps = {
         "movies": [merge_movies, note_redirects],
@@ -161,6 +161,14 @@ def _stored(draft: Draft, table: Table) -> DataFrame:
     return draft.base.read_by_key(table.name) if table.name in draft.base else small_frame(draft.spark, [], table.ddl)
 
 
+def _not_held_yet(held: DataFrame, draft: Draft) -> DataFrame:
+    """The rows that the quarantine lacks. Only its rows within their span of `src_order` are compared with them."""
+    if QUARANTINE.name not in draft:
+        return held
+    first, last = held.agg(F.min("src_order"), F.max("src_order")).first()
+    return held.subtract(draft.read(QUARANTINE.name).where(F.col("src_order").between(first, last)))
+
+
 def _with_stored_metadata(batch: DataFrame, stored: DataFrame) -> DataFrame:
     same_film = ["movie_id", "title"]
     return batch.drop(*METADATA_COLUMNS).join(stored.select(*same_film, *METADATA_COLUMNS), same_film, "left")

@@ -137,6 +137,15 @@ def test_a_replay_loads_what_it_can_and_a_second_one_changes_nothing(spark, fill
     assert_same_tables(filled.snapshot(), once)
 
 
+def test_a_merge_does_not_shuffle_what_earlier_deliveries_left_in_the_quarantine(spark, filled):
+    orphans = [(number, 1, 9_999, 3.0) for number in range(20_000)]
+    merge_ratings(filled, *orphans)
+    with work_done(spark) as work:
+        merge_ratings(filled, orphans[-1], (len(orphans), 1, 9_999, 3.0))
+    assert work["shuffled"] < len(orphans) / 2
+    assert filled.read(QUARANTINE.name).count() == len(orphans) + 1
+
+
 def test_upkeep_ends_alike_whatever_the_dividing_dates(spark, awkward):
     maintained = upkeep.maintain_store(spark, awkward.folder, live_from="2024-01-15", daily_from="2024-02-01")
     assert_matches_sql(maintained, definition("maintain_store"), awkward)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,31 +13,31 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import director_names, words
 from reelhouse.operators.genres import named_links
 from reelhouse.operators.keyed import union_all
-from reelhouse.operators.ranking import number_rows, top_per_group
+from reelhouse.operators.ranking import top_per_group
 from reelhouse.operators.skew import lookup_join
-from reelhouse.session import shuffle_partitions
+from reelhouse.session import bounded_partitions, shuffle_partitions
 from reelhouse.workspace import materialize
 
-# A large bucket is split this many times over, each time in the order of some other minhashes.
-SPLITS = 2
-MINHASHES_PER_SPLIT = 3
-MINHASHES = 12
+# A trait with more holders than this is common.
+BLOCK_SIZE = 1_000
+# The holders of a common trait travel in runs of about this many blocks, so that each is copied less often.
+BLOCKS_PER_RUN = 64
 # Similarities are rounded to this many decimals, so that equal ones tie in whatever order they were added up.
 DECIMALS = 10
-# Beyond their own blocks, movies travel in runs of this many blocks, so that each is copied less often.
-BLOCKS_PER_RUN = 16
 # Rounds an upper bound as a similarity is rounded, with some room for floating-point error.
 _ROUND_UP = 0.51
-_TRAITS_AT_ONCE = 2_048
-_PAIRS = "movie_id long, other_id long, similarity double"
-
-_Values = Column | np.ndarray
+# Blocks shrink where they have so many different traits that their matrix would have more cells than this.
+_CELLS_AT_ONCE = 2_000_000
+# A similarity travels as a whole number of `units` of its last decimal.
+_PAIRS = "movie_id long, other_id long, units long"
+# A movie that has too few relatives so far takes any.
+_TAKES_ANY = {"last_units": -1, "last_id": 0}
 
 
 def weighted_traits(movies: DataFrame, movie_genres: DataFrame, genres: DataFrame) -> DataFrame:
     """Every `trait` of every movie with its `weight`: how often the movie has it, times its inverse document frequency.
 
-    A trait is a director, a genre or a word from anywhere in the plot.
+    A trait is a director, a genre or a word from anywhere in the plot. `holders` counts the movies that have it.
     """
 
     def traits(rows: DataFrame, kind: str, names: Column) -> DataFrame:
@@ -43,196 +45,274 @@ def weighted_traits(movies: DataFrame, movie_genres: DataFrame, genres: DataFram
         return named.select("movie_id", F.concat(F.lit(f"{kind}: "), "name").alias("trait"))
 
     spread_out = movies.repartition(shuffle_partitions(movies.sparkSession), "movie_id")
-    mentions = union_all(
-        [
-            traits(movies, "director", director_names(F.lower("omdb_director"))),
-            traits(named_links(movie_genres, genres).join(movies, "movie_id", "left_semi"), "genre", F.array("genre")),
-            traits(spread_out, "plot", words("omdb_plot")),
-        ]
-    )
-    counted = materialize(mentions.groupBy("movie_id", "trait").count(), "traits")
-    rarity = counted.groupBy("trait").agg(F.log((movies.count() + 1) / F.count("*")).alias("rarity"))
-    weighted = lookup_join(counted, rarity, "trait", spread_by="movie_id")
-    return weighted.selectExpr("movie_id", "trait", "count * rarity AS weight")
-
-
-def most_alike(traits: DataFrame, k: int = 10, block_size: int = 1_000) -> DataFrame:
+    mentions = [
+        traits(movies, "director", director_names(F.lower("omdb_director"))),
+        traits(named_links(movie_genres, genres).join(movies, "movie_id", "left_semi"), "genre", F.array("genre")),
+        traits(spread_out, "plot", words("omdb_plot")),
+    ]
+    counted = materialize(union_all(kind.groupBy("movie_id", "trait").count() for kind in mentions), "traits")
+    holders = materialize(counted.groupBy("trait").agg(F.count("*").alias("holders")), "holders")
+    # The few common traits make up most rows. The others are many, but none of them is a hot key.
+    common = materialize(holders.where(F.col("holders") > BLOCK_SIZE), "common-traits")
+    marked = lookup_join(counted, common, "trait", "left", spread_by="movie_id")
+    rare = marked.where("holders IS NULL").drop("holders").join(holders.hint("merge"), "trait")
+    weight = F.col("count") * F.log((movies.count() + 1) / F.col("holders"))
+    held = marked.where("holders IS NOT NULL").unionByName(rare)
+    return held.select("movie_id", "trait", weight.alias("weight"), "holders")
+
+
+def most_alike(traits: DataFrame, k: int = 10, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For every movie, the `k` others with the greatest cosine `similarity` over all traits; ties go to lesser ids.
 
-    The movies that have one trait form a bucket, and are compared within it. A bucket of more than `block_size` is
-    split into blocks, never cut short: it is sorted by weighted minhashes of all such common traits, which puts movies
-    that are alike in them side by side. A movie's `k`-th score from these blocks is a lower bound, and it then meets
-    every other part of its large buckets that could beat that score. The result is therefore exact whatever the
-    `block_size`, which only bounds the work done at once. `shared_traits` names what two movies share.
+    The movies that have one of the `weighted_traits` form a bucket. A movie first meets its buckets of up to
+    `block_size` whole, and one block of movies that are like it in the other, common traits. Its `k`-th score from
+    these is a lower bound, and it then meets every part of its large buckets that could beat that score. The result is
+    therefore exact whatever the `block_size`, which only bounds the work done at once. `shared_traits` names what two
+    movies share.
     """
     vectors = materialize(_vectors(traits, block_size), "vectors")
-    members = _blocks(vectors, block_size).join(vectors.select("movie_id", "keys", "weights"), "movie_id")
-    block_key = ["bucket", "split", "block"]
-    blocks = members.repartition(shuffle_partitions(traits.sparkSession), *block_key).groupBy(*block_key)
-    near = _best(blocks.applyInArrow(lambda block: _nearest_within(block, k), _PAIRS), k)
-    best = _best(near.drop("place").unionByName(_across_blocks(vectors, near, k, block_size)), k)
-
-    theirs = vectors.selectExpr("movie_id AS other_id", "traits AS theirs")
-    named = lookup_join(best, theirs, "other_id", spread_by="movie_id").join(vectors, "movie_id")
-    shared = F.array_join(F.array_intersect("traits", "theirs"), " | ")
-    return named.select("movie_id", "place", "other_id", "similarity", shared.alias("shared_traits"))
+    likely = _in_small_buckets(vectors, k, block_size).union(_among_neighbours(vectors, k, block_size))
+    near = materialize(_best(likely, k), "near")
+    best = materialize(_best(near.drop("place").union(_in_large_buckets(vectors, near, k, block_size)), k), "related")
+
+    theirs = vectors.selectExpr("movie_id AS other_id", "keys AS theirs")
+    named = lookup_join(best, theirs, "other_id", spread_by="movie_id", broadcast=False)
+    shared = "filter(traits, (trait, i) -> array_contains(theirs, keys[i]))"
+    return named.join(vectors.hint("merge"), "movie_id").selectExpr(
+        "movie_id",
+        "place",
+        "other_id",
+        f"units / {10**DECIMALS} AS similarity",
+        f"array_join(sort_array({shared}), ' | ') AS shared_traits",
+    )
 
 
 def _best(pairs: DataFrame, k: int) -> DataFrame:
     """Each movie's first `k` pairs. A pair that was scored on only some of its traits as well keeps its full score."""
-    pairs = pairs.groupBy("movie_id", "other_id").agg(F.max("similarity").alias("similarity"))
-    return materialize(top_per_group(pairs, ["movie_id"], [F.desc("similarity"), "other_id"], k), "related")
+    pairs = pairs.repartition("movie_id").groupBy("movie_id", "other_id").agg(F.max("units").alias("units"))
+    return top_per_group(pairs, ["movie_id"], [F.desc("units"), "other_id"], k)
 
 
 def _vectors(traits: DataFrame, block_size: int) -> DataFrame:
-    """Each movie's `traits` with their hashed `keys`, their `weights` and the `length` of those.
+    """Each movie's `traits`, the rarest first, with their hashed `keys` and the `weights` of its unit vector.
 
-    Its `common` traits are listed once more, the rarest first, and have `minhashes`.
+    The first `rare` of them have small buckets. `reaches` are the lengths of the vector from each trait on.
     """
-    common = materialize(traits.groupBy("trait").count().where(F.col("count") > block_size), "common-traits")
-    key = F.xxhash64("trait").alias("key")
-
-    def minhash(seed: int) -> Column:
-        draw = (F.shiftrightunsigned(F.xxhash64("trait", F.lit(seed)), 12) + 0.5) / 2.0**52
-        return F.max_by(key, F.when(F.isnotnull("count"), F.log(draw) / F.pow("weight", 2)))
-
-    vector = F.sort_array(F.collect_list(F.struct("trait", key, "weight")))
-    if_common = F.when(F.isnotnull("count"), F.struct("count", key, "weight"))
     return (
-        lookup_join(traits, common, "trait", "left", spread_by="movie_id")
+        traits.where("movie_id IS NOT NULL")
+        .repartition(shuffle_partitions(traits.sparkSession), "movie_id")
         .groupBy("movie_id")
         .agg(
-            vector.alias("vector"),
-            F.array(*map(minhash, range(MINHASHES))).alias("minhashes"),
-            F.sort_array(F.collect_list(if_common)).alias("common"),
-            F.sqrt(F.sum(F.pow("weight", 2))).alias("length"),
+            F.sort_array(F.collect_list(F.struct("holders", F.xxhash64("trait").alias("key"), "trait", "weight"))),
+            F.sqrt(F.sum(F.pow("weight", 2))),
+            F.count_if(F.col("holders") <= block_size).cast("int"),
+        )
+        .toDF("movie_id", "vector", "length", "rare")
+        .withColumn("weights", F.expr("transform(vector.weight, weight -> weight / length)"))
+        .selectExpr(
+            "movie_id",
+            "rare",
+            "vector.trait AS traits",
+            "vector.key AS keys",
+            "weights",
+            "transform(weights, (weight, i) ->"
+            " sqrt(aggregate(slice(weights, i + 1, size(weights)), 0D, (sum, w) -> sum + w * w))) AS reaches",
         )
-        .selectExpr("*", "vector.trait AS traits", "vector.key AS keys", "vector.weight AS weights")
-        .drop("vector")
     )
 
 
-def _blocks(vectors: DataFrame, block_size: int) -> DataFrame:
-    """Each movie's `block` in every `split` of the `bucket` of each trait that it shares. Blocks are equally large."""
-    # Buckets start at different minhashes, so that two movies which one of them parts may meet in another.
-    first = F.pmod("bucket", MINHASHES).cast("int") + F.col("split") * MINHASHES_PER_SPLIT
-    order = {f"by_{step}": F.get("minhashes", (first + step) % MINHASHES) for step in range(MINHASHES_PER_SPLIT)}
-    members = (
-        vectors.select("movie_id", "minhashes", F.explode("keys").alias("bucket"))
-        .withColumn("split", F.explode(F.lit(list(range(SPLITS)))))
-        .withColumns(order)
+def _tails(vectors: DataFrame, where: str, *more_columns: str) -> DataFrame:
+    """In the `bucket` of each trait whose `place` is chosen, the vector from that trait on; its length is its `reach`.
+
+    In the bucket of the rarest trait that two movies share, their cosine is the product of their tails, and so at most
+    that of their reaches. In other buckets their tails give less, which does no harm.
+    """
+    return (
+        vectors.selectExpr("*", "posexplode(keys) AS (place, bucket)")
+        .where(where)
+        .selectExpr(
+            "movie_id",
+            "bucket",
+            "reaches[place] AS reach",
+            *(f"slice({column}, place + 1, size(keys)) AS {column}" for column in ("keys", "weights")),
+            *more_columns,
+        )
     )
-    dealt = ["bucket", "split"]
-    members = number_rows(members.drop("minhashes"), [*dealt, *order, "movie_id"], "number")
-    buckets = members.groupBy(*dealt).agg(F.min("number").alias("first"), F.count("*").alias("size"))
-    needed = buckets.where(f"size > IF(split = 0, 1, {block_size})")
-    block = f"(number - first) * ceil(size / {block_size}) DIV size AS block"
-    return lookup_join(members, needed, dealt, spread_by="movie_id").selectExpr("movie_id", *dealt, block)
 
 
-def _across_blocks(vectors: DataFrame, near: DataFrame, k: int, block_size: int) -> DataFrame:
-    """Pairs that beat a movie's `k`-th in `near`, among them all of its nearest that the blocks kept from it.
+def _in_small_buckets(vectors: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Each movie's `k` nearest in the bucket of each of its rare traits. Buckets travel in packs of about a block."""
+    tails = _tails(vectors, "place < rare")
+    count = tails.count()
+    packed = tails.withColumn("pack", F.pmod("bucket", F.lit(count // block_size + 1)))
+    packs = packed.repartition(bounded_partitions(vectors.sparkSession, count), "pack").groupBy("pack")
+    return packs.applyInArrow(lambda pack: _nearest_within(pack, k, block_size), _PAIRS)
 
-    Such a pair shares common traits only. In the bucket of the rarest of them its cosine is the product of the two
-    tails, and so at most the product of their lengths. In other buckets its tails give less, which does no harm.
-    """
-    tails = _tails(vectors, BLOCKS_PER_RUN * block_size)
-    runs = tails.groupBy("bucket", F.col("run").alias("other_run")).agg(
-        F.max("reach").alias("other_reach"), F.min("movie_id").alias("least_id")
-    )
-    last = near.where(F.col("place") == k).selectExpr(
-        "movie_id", f"bigint(round(similarity * {10**DECIMALS})) AS last_units", "other_id AS last_id"
-    )
-    # A movie that has fewer than `k` relatives so far takes any.
-    asking = tails.join(last, "movie_id", "left").fillna({"last_units": -1, "last_id": 0})
-    bound = F.floor(F.col("reach") * F.col("other_reach") * 10**DECIMALS + _ROUND_UP)
-    asking = lookup_join(asking, materialize(runs, "runs"), "bucket", spread_by="movie_id", keys_like=tails)
-    asking = asking.where(_beats(bound, F.col("least_id"), F.col("last_units"), F.col("last_id")))
 
-    meeting = ["bucket", "run", "other_run"]
-    meetings = materialize(asking.select(*meeting).distinct(), "meetings")
-    offered = tails.withColumnRenamed("run", "other_run")
-    offered = lookup_join(offered, meetings, ["bucket", "other_run"], spread_by="movie_id")
-    both = asking.drop("other_reach", "least_id").unionByName(offered, allowMissingColumns=True)
-    both = both.repartition(shuffle_partitions(vectors.sparkSession), *meeting).groupBy(*meeting)
-    return both.applyInArrow(lambda rows: _better_across(rows, k, block_size), _PAIRS)
+def _among_neighbours(vectors: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Each movie's `k` nearest in one block, when all are sorted by their common traits, the rarest first."""
 
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), block_size):
+                yield from _nearest_within(pa.table(batch.slice(start, block_size)), k, block_size).to_batches()
 
-def _tails(vectors: DataFrame, run_size: int) -> DataFrame:
-    """For each common trait of a movie, the part of its unit vector from that trait on, whose length is its `reach`.
+    order = [*(F.get("keys", place) for place in range(3)), "movie_id"]
+    tails = _tails(vectors, "place = rare").withColumn("bucket", F.lit(0))
+    ranges = tails.repartitionByRange(shuffle_partitions(vectors.sparkSession), *order)
+    return ranges.sortWithinPartitions(*order).mapInArrow(search, _PAIRS)
 
-    Every bucket is cut into runs by falling reach.
-    """
-    tails = vectors.selectExpr("movie_id", "length", "common", "posexplode(common.key) AS (place, bucket)")
-    tails = tails.withColumn("tail", F.expr("slice(common, place + 1, size(common))")).selectExpr(
-        "movie_id", "bucket", "tail.key AS keys", "transform(tail.weight, weight -> weight / length) AS weights"
-    )
-    tails = tails.withColumn("reach", F.expr("sqrt(aggregate(weights, 0D, (sum, weight) -> sum + weight * weight))"))
-    tails = number_rows(tails, ["bucket", F.desc("reach"), "movie_id"], "run")
-    return tails.withColumn("run", F.expr(f"run DIV {run_size}"))
 
+def _in_large_buckets(vectors: DataFrame, near: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Pairs that beat a movie's `k`-th in `near`, among them all of its nearest that share common traits only.
 
-def _beats(units: _Values, other_id: _Values, last_units: _Values, last_id: _Values) -> _Values:
+    A tail asks only if its bucket's greatest reach could be enough for it, and is offered only if its own could be
+    enough for one that asks. Both sides of a bucket are cut into runs, and every two runs meet.
+    """
+    last = near.where(F.col("place") == k).selectExpr("movie_id", "units AS last_units", "other_id AS last_id")
+    bounded = vectors.drop("traits").join(last.hint("merge"), "movie_id", "left").fillna(_TAKES_ANY)
+    tails = _tails(materialize(bounded, "bounded"), "place >= rare", *_TAKES_ANY)
+    need = (F.col("last_units") - 1) / 10**DECIMALS / F.col("reach")
+    asks, is_offered = need <= F.col("most_reach"), F.col("reach") >= F.col("least_need")
+
+    def tails_with(buckets: DataFrame) -> DataFrame:
+        return lookup_join(tails, buckets, "bucket", spread_by="movie_id")
+
+    limits = tails.groupBy("bucket").agg(F.max("reach").alias("most_reach"), F.min(need).alias("least_need"))
+    limits = materialize(limits.where("least_need <= most_reach"), "limits")
+    sides = F.count_if(asks).alias("asking"), F.count_if(is_offered).alias("offered")
+    sizes = materialize(tails_with(limits).groupBy(*limits.columns).agg(*sides), "sizes")
+    runs, other_runs = (F.ceil(F.col(side) / (BLOCKS_PER_RUN * block_size)) for side in ("asking", "offered"))
+
+    def dealt(rows: DataFrame, run: str, among: Column, met_run: str, met: Column) -> DataFrame:
+        every_run = F.explode(F.sequence(F.lit(0), met - 1))
+        return rows.select(*tails.columns, F.pmod(F.xxhash64("movie_id"), among).alias(run), every_run.alias(met_run))
+
+    sized = tails_with(sizes)
+    asking = dealt(sized.where(asks), "run", runs, "other_run", other_runs)
+    offered = dealt(sized.where(is_offered), "other_run", other_runs, "run", runs).drop(*_TAKES_ANY)
+    count = sizes.agg(F.sum(F.col("asking") * other_runs + F.col("offered") * runs)).first()[0] or 0
+
+    def search(rows: pa.Table) -> pa.Table:
+        is_asking = pc.is_valid(rows["last_units"])
+        return _nearest(rows.filter(is_asking), rows.filter(pc.invert(is_asking)), k, block_size)
+
+    meeting = ["bucket", "run", "other_run"]
+    both = union_all([asking, offered]).repartition(bounded_partitions(vectors.sparkSession, count), *meeting)
+    return both.groupBy(*meeting).applyInArrow(search, _PAIRS)
+
+
+def _nearest_within(tails: pa.Table, k: int, block_size: int) -> pa.Table:
+    """Each tail's `k` nearest among the others of its bucket."""
+    for column, value in _TAKES_ANY.items():
+        tails = tails.append_column(column, pa.repeat(value, len(tails)))
+    return _nearest(tails, tails, k, block_size)
+
+
+def _nearest(asking: pa.Table, offered: pa.Table, k: int, block_size: int) -> pa.Table:
+    """For each asking tail, up to `k` nearest among the offered ones of its bucket that beat its last relative."""
+    keys = pc.unique(pc.list_flatten(pa.concat_tables([asking, offered])["keys"]))
+    others = _Tails(offered.sort_by([("reach", "descending"), ("movie_id", "ascending")]), keys)
+    # Tails that need about the same reach give up at about the same block.
+    asking = asking.take(np.argsort(asking["last_units"].to_numpy() / asking["reach"].to_numpy()))
+    step = _rows_at_once(len(keys), block_size)
+    blocks = (asking.slice(start, step) for start in range(0, len(asking), step))
+    return pa.concat_tables(_nearest_of_block(block, others, keys, k, block_size) for block in blocks)
+
+
+def _nearest_of_block(block: pa.Table, others: _Tails, keys: pa.Array, k: int, block_size: int) -> pa.Table:
+    """Go through the others by falling reach. Each relative that is found raises the score that the rest must beat."""
+    tails = _Tails(block, keys)
+    used = np.unique(tails.keys)
+    # Traits that no asking tail has share a last column, which is zero on the asking side.
+    columns = np.full(len(keys), len(used))
+    columns[used] = np.arange(len(used))
+    exact = tails.matrix(0, len(block), columns, np.float64)
+    rough = exact.astype(np.float32)
+    # Products of positive weights are off by less than half this share in single precision.
+    slack = (np.diff(tails.starts).max() + 4) * float(np.finfo(np.float32).eps)
+
+    last_units, last_id = (block[column].to_numpy()[:, None] for column in _TAKES_ANY)
+    units, ids = last_units.repeat(k, axis=1), last_id.repeat(k, axis=1)
+    step = _rows_at_once(len(used), 2 * block_size)
+    for start in range(0, len(others.ids), step):
+        end = min(start + step, len(others.ids))
+        bound = np.floor(tails.reach * others.reach[start] * 10**DECIMALS + _ROUND_UP)
+        hopeful = np.flatnonzero(_beats(bound, others.ids[start:end].min(), units[:, -1], ids[:, -1]))
+        if not len(hopeful):
+            continue
+        products = rough[hopeful] @ others.matrix(start, end, columns, np.float32).T
+        if others.is_mixed:
+            products *= tails.buckets[hopeful, None] == others.buckets[start:end]
+        # One more than `k` are kept, since a movie meets itself too.
+        own, other = _contenders(products, units[hopeful, -1] / 10**DECIMALS, k + 1, slack)
+        own, other = hopeful[own], start + other
+        found = np.rint(others.products(other, exact, own, columns) * 10**DECIMALS).astype(np.int64)
+        other = others.ids[other]
+        better = (tails.ids[own] != other) & _beats(found, other, units[own, -1], ids[own, -1])
+        _keep_best(units, ids, own[better], found[better], other[better])
+    own, place = np.nonzero(_beats(units, ids, last_units, last_id))
+    return pa.table({"movie_id": tails.ids[own], "other_id": ids[own, place], "units": units[own, place]})
+
+
+class _Tails:
+    """Tails as flat arrays, with their keys numbered by their place among the given ones."""
+
+    def __init__(self, rows: pa.Table, keys: pa.Array):
+        self.ids, self.buckets, self.reach = (rows[column].to_numpy() for column in ("movie_id", "bucket", "reach"))
+        self.is_mixed = self.buckets.min() != self.buckets.max()
+        self.keys = pc.index_in(pc.list_flatten(rows["keys"]), keys).to_numpy()
+        self.weights = pc.list_flatten(rows["weights"]).to_numpy()
+        self.starts = np.append(0, np.cumsum(pc.list_value_length(rows["keys"]).to_numpy()))
+
+    def matrix(self, start: int, end: int, columns: np.ndarray, kind: type) -> np.ndarray:
+        """One row for each tail from `start` to `end`, with every weight in the column of its key."""
+        entries = slice(self.starts[start], self.starts[end])
+        rows = np.repeat(np.arange(end - start), np.diff(self.starts[start : end + 1]))
+        dense = np.zeros((end - start, columns.max() + 1), kind)
+        dense[rows, columns[self.keys[entries]]] = self.weights[entries]
+        return dense
+
+    def products(self, chosen: np.ndarray, matrix: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The dot product of each chosen tail with one of the `rows` of a matrix."""
+        sums, pairs = np.zeros(len(chosen)), np.arange(len(chosen))
+        entries, ends = self.starts[chosen], self.starts[chosen + 1]
+        cells, firsts = matrix.ravel(), rows * matrix.shape[1]
+        while len(pairs):
+            sums[pairs] += cells[firsts[pairs] + columns[self.keys[entries]]] * self.weights[entries]
+            unfinished = entries + 1 < ends[pairs]
+            pairs, entries = pairs[unfinished], entries[unfinished] + 1
+        return sums
+
+
+def _rows_at_once(columns: int, most: int) -> int:
+    return min(max(_CELLS_AT_ONCE // columns, 1), most)
+
+
+def _beats(units: np.ndarray, other_id: np.ndarray, last_units: np.ndarray, last_id: np.ndarray) -> np.ndarray:
     return (units > last_units) | ((units == last_units) & (other_id < last_id))
 
 
-def _nearest_within(block: pa.Table, k: int) -> pa.Table:
-    """Each movie's `k` nearest within a block, from the product of the block's vectors with themselves."""
-    block = block.sort_by("movie_id")
-    ids, products = block["movie_id"].to_numpy(), _products(block, block)
-    lengths = np.sqrt(products.diagonal())
-    units = np.rint(products / np.outer(lengths, lengths) * 10**DECIMALS).astype(np.int64)
-    np.fill_diagonal(units, -1)
-    own, other = _greatest(units, min(k, len(ids) - 1))
-    return _pairs(ids[own], ids[other], units[own, other])
-
-
-def _better_across(rows: pa.Table, k: int, block_size: int) -> pa.Table:
-    """For the tails that have a last relative to beat, up to `k` that do so from each block of the other tails."""
-    asks = pc.is_valid(rows["last_units"])
-    asking = rows.filter(asks).combine_chunks()
-    offered = rows.filter(pc.invert(asks)).sort_by([("reach", "descending"), ("movie_id", "ascending")])
-    ids, reach, last_units, last_id = (asking[c].to_numpy() for c in ("movie_id", "reach", "last_units", "last_id"))
-    found = [_pairs(ids[:0], ids[:0], last_units[:0])]
-    for start in range(0, len(offered), block_size):
-        block = offered.slice(start, block_size).sort_by("movie_id")
-        others = block["movie_id"].to_numpy()
-        bound = np.floor(reach * offered["reach"][start].as_py() * 10**DECIMALS + _ROUND_UP)
-        hopeful = np.flatnonzero(_beats(bound, others.min(), last_units, last_id))
-        for first in range(0, len(hopeful), block_size):
-            some = hopeful[first : first + block_size]
-            units = np.rint(_products(asking.take(some), block) * 10**DECIMALS).astype(np.int64)
-            units[ids[some, None] == others] = -1
-            own, other = _greatest(units, min(k, len(others)))
-            own, other, units = some[own], others[other], units[own, other]
-            better = (ids[own] != other) & _beats(units, other, last_units[own], last_id[own])
-            found.append(_pairs(ids[own][better], other[better], units[better]))
-    return pa.concat_tables(found)
-
-
-def _products(ones: pa.Table, others: pa.Table) -> np.ndarray:
-    """The dot product of each vector of `ones` with each of `others`."""
-    both = ones if ones is others else pa.concat_tables([ones, others])
-    weights = pc.list_flatten(both["weights"]).to_numpy()
-    row = np.repeat(np.arange(len(both)), pc.list_value_length(both["keys"]).to_numpy())
-    stripe, column = np.divmod(np.unique(pc.list_flatten(both["keys"]), return_inverse=True)[1], _TRAITS_AT_ONCE)
-
-    products = np.zeros((len(ones), len(others)))
-    for number in range(stripe.max() + 1):
-        within = stripe == number
-        dense = np.zeros((len(both), column[within].max() + 1))
-        dense[row[within], column[within]] = weights[within]
-        products += dense[: len(ones)] @ dense[-len(others) :].T
-    return products
-
-
-def _greatest(units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the `count` greatest entries of each row; ties go to earlier columns."""
-    rows, columns = units.shape
-    # One integer orders by falling similarity and then by column.
-    chosen = np.argpartition(np.arange(columns) - units * columns, count - 1, axis=1)[:, :count]
-    return np.repeat(np.arange(rows), count), chosen.ravel()
-
-
-def _pairs(ids: np.ndarray, other_ids: np.ndarray, units: np.ndarray) -> pa.Table:
-    return pa.table({"movie_id": ids, "other_id": other_ids, "similarity": units / 10**DECIMALS})
+def _contenders(products: np.ndarray, least: np.ndarray, count: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the rough products that may reach their row's `least` and be among its `count` best."""
+
+    def lowered(scores: np.ndarray) -> np.ndarray:
+        floor = scores.astype(np.float64) * (1 - slack) - 2 / 10**DECIMALS
+        return np.maximum(floor, np.finfo(np.float32).tiny).astype(np.float32)[:, None]
+
+    contends = products >= lowered(least)
+    crowded = np.flatnonzero(np.count_nonzero(np.packbits(contends, axis=1), axis=1) > 2 * count)
+    if len(crowded):
+        rows = products[crowded]
+        contends[crowded] = rows >= lowered(np.partition(rows, -count, axis=1)[:, -count])
+    return np.divmod(np.flatnonzero(contends), products.shape[1])
+
+
+def _keep_best(units: np.ndarray, ids: np.ndarray, own: np.ndarray, new_units: np.ndarray, new_ids: np.ndarray) -> None:
+    """Sort new relatives into the rows `own` of the best ones so far, whose last ones drop out."""
+    rows, k = np.unique(own), units.shape[1]
+    own = np.append(own, rows.repeat(k))
+    new_units, new_ids = np.append(new_units, units[rows]), np.append(new_ids, ids[rows])
+    order = np.lexsort((new_ids, own * 2 * 10**DECIMALS - new_units))
+    best = order[np.searchsorted(own[order], rows)[:, None] + np.arange(k)]
+    units[rows], ids[rows] = new_units[best], new_ids[best]

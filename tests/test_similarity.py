@@ -20,7 +20,7 @@ from reelhouse.operators.matching import overlapping_sets, within_one_edit
 from reelhouse.schemas import GENRES, MOVIE_GENRES, MOVIES
 from reelhouse.session import small_frame
 from reelhouse.workspace import materialize
-from tests.helpers import assert_rows, frame, plan_of, rows_of
+from tests.helpers import assert_rows, frame, plan_of, rows_of, work_done
 
 LIMITS = {
     "one_group": Limits(),
@@ -181,6 +181,28 @@ def test_ties_and_short_lists_are_exact_when_every_trait_is_common(spark, at_sca
     assert_rows(found.drop("shared_traits"), nearest_by_content(*map(rows_of, tables)))
 
 
+def catalogue_of(spark, plots):
+    movies = frame(spark, MOVIES, [(movie, "T", None, None, None, None, plot) for movie, plot in enumerate(plots)])
+    return movies, frame(spark, MOVIE_GENRES, []), frame(spark, GENRES, [])
+
+
+def test_buckets_of_several_runs_give_exactly_the_nearest(spark):
+    chance, vocabulary = random.Random(6), [f"w{number}" for number in range(150)]
+    plots = [" ".join(chance.choices(vocabulary[:4], k=3) + chance.choices(vocabulary, k=2)) for _ in range(300)]
+    tables = catalogue_of(spark, plots)
+    found = content.most_alike(content.weighted_traits(*tables), block_size=2)
+    assert_rows(found.drop("shared_traits"), nearest_by_content(*map(rows_of, tables)))
+
+
+def test_words_that_every_plot_has_cost_no_pairs(spark):
+    filler = " ".join(f"w{number}" for number in range(30))
+    plots = [f"{filler} series{movie % 20}" for movie in range(400)]
+    traits = materialize(content.weighted_traits(*catalogue_of(spark, plots)), "traits")
+    with work_done(spark) as work:
+        assert len(rows_of(content.most_alike(traits, block_size=50))) == 10 * len(plots)
+    assert work["shuffled"] < 5 * traits.count()
+
+
 def test_every_co_director_relates_films(spark):
     credits = ["Ann, Zed", "Bob, Zed", "Ann", "Bob", "Zed"]
     by_zed = related_movies(spark, [(credit,) for credit in credits], 10).where("shared_traits = 'director: zed'")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -143,6 +143,12 @@ def upsert_ratings(draft: Draft, accepted: DataFrame, *, only_newer: bool) -> Ta
     return _upsert(draft, RATINGS, latest, accepted, order=RATING_ORDER, only_newer=only_newer)
 
 
+def keep_newer_ratings(draft: Draft, accepted: DataFrame) -> None:
+    """`upsert_ratings` with `only_newer`, but without counting the changes, which costs time for every stored row."""
+    merge = _merging(RATINGS, ratings.latest_ratings(accepted), order=RATING_ORDER, only_newer=True)
+    _rewrite(draft, RATINGS, accepted, lambda stored, buckets: merge(stored, buckets).drop("action"))
+
+
 def add_users(draft: Draft, accepted: DataFrame) -> TableChange:
     """Add the users of accepted ratings that the draft's table does not have."""
     known = draft.read_near(USERS.name, accepted) if USERS.name in draft else _stored(draft, USERS)
@@ -174,25 +180,34 @@ def _with_stored_metadata(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return batch.drop(*METADATA_COLUMNS).join(stored.select(*same_film, *METADATA_COLUMNS), same_film, "left")
 
 
+def _merging(table: Table, batch: DataFrame, **precedence: str | bool) -> Callable[[DataFrame, Buckets], DataFrame]:
+    def merge(stored: DataFrame, buckets: Buckets) -> DataFrame:
+        return keyed.upsert(buckets.arrange(stored), buckets.arrange(batch), table.key, **precedence)
+
+    return merge
+
+
+def _rewrite(draft: Draft, table: Table, keys: DataFrame, merge: Callable[[DataFrame, Buckets], DataFrame]) -> None:
+    if table.name not in draft:
+        draft.replace(table.name, _stored(draft, table))
+    typed_keys = keys.select(*(F.col(column).cast(table.types[column]) for column in table.key))
+    draft.rewrite(table.name, table.key, typed_keys, merge)
+
+
 def _upsert(draft: Draft, table: Table, batch: DataFrame, keys: DataFrame, **precedence: str | bool) -> TableChange:
     """`keys` has the batch's keys in a form that is cheap to read.
 
     Changes are counted during the write, so stored rows are read once; if bucketed, they are not even shuffled.
     """
     observed: list[Observation] = []
-
-    def merge(stored: DataFrame, buckets: Buckets) -> DataFrame:
-        return keyed.upsert(buckets.arrange(stored), buckets.arrange(batch), table.key, **precedence)
+    merge = _merging(table, batch, **precedence)
 
     def merge_and_count(stored: DataFrame, buckets: Buckets) -> DataFrame:
         observed.append(Observation())
         counters = [F.count_if(F.col("action") == action).alias(action) for action in (keyed.INSERTED, keyed.UPDATED)]
         return merge(stored, buckets).observe(observed[0], *counters).drop("action")
 
-    if table.name not in draft:
-        draft.replace(table.name, _stored(draft, table))
-    typed_keys = keys.select(*(F.col(column).cast(table.types[column]) for column in table.key))
-    draft.rewrite(table.name, table.key, typed_keys, merge_and_count)
+    _rewrite(draft, table, keys, merge_and_count)
     counts = observed[0].get if observed else {}
     whole = merge(_stored(draft, table), draft.buckets_of(table.name) or Buckets.for_session(draft.spark, table.key))
     return TableChange(whole.drop(RATING_ORDER), counts.get(keyed.INSERTED, 0), counts.get(keyed.UPDATED, 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import ratings
 from reelhouse.operators.skew import lookup_join
-from reelhouse.plans.incremental import add_users, upsert_ratings
+from reelhouse.plans.incremental import add_users, keep_newer_ratings
 from reelhouse.schemas import QUARANTINE, RATING_ORDER, RATINGS, REDIRECTS
 from reelhouse.session import run_together
 from reelhouse.sources.store import Snapshot, Store
@@ -33,7 +33,7 @@ def replay_quarantine(store: Store) -> DataFrame:
     run_together(
         store.spark,
         [
-            lambda: upsert_ratings(draft, accepted, only_newer=True),
+            lambda: keep_newer_ratings(draft, accepted),
             lambda: add_users(draft, accepted),
             lambda: draft.replace(QUARANTINE.name, ratings.for_quarantine(judged)),
         ],

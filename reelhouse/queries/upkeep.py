@@ -12,6 +12,7 @@ from reelhouse.plans import integrity, maintenance, quarantine
 from reelhouse.plans.export import Export
 from reelhouse.plans.incremental import RATING_OUTPUTS, merge_export
 from reelhouse.schemas import RAW_RATINGS, STORED_TABLES
+from reelhouse.session import run_together
 from reelhouse.sources.dataset import Dataset
 from reelhouse.streaming.loading import load_ratings
 from reelhouse.streaming.replay import Feed, replay
@@ -30,10 +31,15 @@ def maintain_store(
     raw_movies, raw_ratings = data.read("raw_movies"), data.read("raw_ratings")
     is_daily = F.col("received_at") >= F.lit(daily_from).cast("timestamp_ntz")
     is_backlog = ~is_daily & (F.col("received_at") < F.lit(live_from).cast("timestamp_ntz"))
-    live = Feed(raw_ratings.where(~is_daily & ~is_backlog), RAW_RATINGS, epoch_micros("received_at"), 2)
-    backlog = Feed(raw_ratings.where(is_backlog), RAW_RATINGS, epoch_micros("received_at"), 2, after=live)
 
-    merge_export(Export(raw_movies, responses=data.read("responses")), store)
+    def cut_deliveries() -> tuple[Feed, Feed]:
+        live = Feed(raw_ratings.where(~is_daily & ~is_backlog), RAW_RATINGS, epoch_micros("received_at"), 2)
+        return live, Feed(raw_ratings.where(is_backlog), RAW_RATINGS, epoch_micros("received_at"), 2, after=live)
+
+    def merge_catalogue() -> None:
+        merge_export(Export(raw_movies, responses=data.read("responses")), store)
+
+    (live, backlog), _ = run_together(spark, [cut_deliveries, merge_catalogue])
     stream = load_ratings(live.stream, raw_movies, store.read("movies"))
     replay(stream, store, live)
     merge_export(Export(raw_movies, raw_ratings.where(is_daily)), store, RATING_OUTPUTS, only_newer=True)

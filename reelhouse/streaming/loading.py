@@ -9,7 +9,7 @@ from reelhouse.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_
 from reelhouse.operators import audit, movies, ratings
 from reelhouse.operators.keyed import union_all
 from reelhouse.operators.skew import lookup_join
-from reelhouse.plans.incremental import upsert_ratings
+from reelhouse.plans.incremental import keep_newer_ratings
 from reelhouse.schemas import QUARANTINE, USERS
 from reelhouse.session import run_together
 from reelhouse.sources.buckets import Buckets
@@ -48,7 +48,7 @@ def load_ratings(raw_ratings: DataFrame, raw_movies: DataFrame, stored_movies: D
         run_together(
             draft.spark,
             [
-                lambda: upsert_ratings(draft, accepted, only_newer=True),
+                lambda: keep_newer_ratings(draft, accepted),
                 lambda: draft.rewrite(USERS.name, USERS.key, USERS.conform(accepted), add_users),
                 set_aside,
             ],

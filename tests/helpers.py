@@ -52,6 +52,22 @@ def work_done(spark: SparkSession) -> Iterator[dict[str, int]]:
         work["wrote"] += stage.outputRecords()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Once the block ends: the physical plan of each of its actions, writes included."""
+    bus, history, plans = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore(), []
+
+    def mark() -> int:
+        spark.range(1).collect()
+        bus.waitUntilEmpty()
+        return history.executionsList().last().executionId()
+
+    first = mark()
+    yield plans
+    actions = map(history.execution, range(first + 1, mark()))
+    plans.extend(action.get().physicalPlanDescription() for action in actions if action.isDefined())
+
+
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows in any order, with floats equal up to rounding noise."""
     found, wanted = rows_of(actual), _in_order(expected)

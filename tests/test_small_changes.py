@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from reelhouse.schemas import DELETE_REQUESTS, QUARANTINE, RATINGS, RAW_MOVIES,
 from reelhouse.streaming import averages, loading, lookups
 from reelhouse.streaming.replay import Feed, replay
 from tests.datasets import START
-from tests.helpers import assert_matches_sql, assert_rows, assert_same_tables, frame, plan_of, work_done
+from tests.helpers import assert_matches_sql, assert_rows, assert_same_tables, frame, plan_of, plans_run, work_done
 
 MOVIES = [(movie, movie, f"Film {movie}", None, START) for movie in range(2_000)]
 # User 0 has one rating; all others have rated the same forty movies.
@@ -105,6 +107,17 @@ def test_order_and_layout_outlast_every_rewrite(spark, filled):
     )
 
 
+def test_a_stream_batch_neither_counts_the_stored_ratings_nor_sorts_them_by_bucket(spark, filled):
+    feed = feed_of(spark, RAW_RATINGS, [(user, user, 50, 1.0) for user in range(300)])
+    with plans_run(spark) as plans:
+        replay(loading.load_ratings(feed.stream, frame(spark, RAW_MOVIES, MOVIES)), filled, feed)
+    writes = [plan for plan in plans if "WriteFiles" in plan and "FullOuter" in plan]
+    assert writes and not any(re.search(r"CollectMetrics|pmod\(hash\(.* ASC", plan) for plan in writes)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert filled.read("ratings").count() == len(RATED) + 300
+    assert_bucketed(filled)
+
+
 def test_a_new_export_replaces_ratings_although_its_numbers_start_again(filled):
     merge_ratings(filled, (50, 1, 1, 5.0), (60, 1, 9_999, 5.0))
     merge_ratings(filled, (1, 1, 1, 2.0))
